@@ -38,25 +38,25 @@ def one_point_per_instant(points: DataFrame, arrival: str = "id") -> DataFrame:
     )
 
 
-def with_steps(points: DataFrame, slicing: Slicing, **neighbours: Column) -> DataFrame:
-    """Add the step that leads to each point, and any further ``neighbours`` expressions.
+def step_stages(slicing: Slicing) -> tuple[dict[str, Column], ...]:
+    """The columns of the step that leads to a point, for ``Slicing.with_neighbours``.
 
-    The new columns are ``prev_x``, ``prev_y``, ``dx``, ``dy``, ``dt_ms`` and the length ``step``.
-    All are null for a group's first point.
+    They are ``prev_x``, ``prev_y``, ``dt_ms``, ``dx``, ``dy`` and the length ``step``, and are all
+    null for a group's first point.
     """
-    return slicing.with_neighbours(
-        points,
-        prev_x=slicing.lag("x"),
-        prev_y=slicing.lag("y"),
-        dt_ms=F.col("ts_ms") - slicing.lag("ts_ms"),
-        **neighbours,
-    ).withColumns(
-        {
-            "dx": difference("x", "prev_x"),
-            "dy": difference("y", "prev_y"),
-            "step": length(difference("x", "prev_x"), difference("y", "prev_y")),
-        }
-    )
+    dx, dy = difference("x", "prev_x"), difference("y", "prev_y")
+    previous = {
+        "prev_x": slicing.lag("x"),
+        "prev_y": slicing.lag("y"),
+        "dt_ms": F.col("ts_ms") - slicing.lag("ts_ms"),
+    }
+    return previous, {"dx": dx, "dy": dy, "step": length(dx, dy)}
+
+
+def with_steps(points: DataFrame, slicing: Slicing, **neighbours: Column) -> DataFrame:
+    """Add the step that leads to each point, and any further ``neighbours`` expressions."""
+    previous, step = step_stages(slicing)
+    return slicing.with_neighbours(points, previous | neighbours, **step)
 
 
 def steps(points: DataFrame, order: Sequence[str], keys: Sequence[str] = SOURCE) -> DataFrame:

@@ -10,14 +10,13 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointrail.defaults import GESTURE_POINTS, MATCH_THRESHOLD, SHAPE_SCALE
 from pointrail.functions import shapes
 from pointrail.plans.joins import union_all
-from pointrail.plans.workspace import materialize
+from pointrail.plans.workspace import local_table, materialize
 
 TEMPLATES = (
     "template_id bigint, gesture string, xs array<double>, ys array<double>, threshold double"
@@ -137,14 +136,8 @@ def library_templates(library: DataFrame) -> DataFrame:
 
 def template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """Templates as a table, for storing or for listing beside the library."""
-    columns = {
-        "template_id": pa.array([t.template_id for t in templates], pa.int64()),
-        "gesture": pa.array([t.gesture for t in templates], pa.string()),
-        "xs": pa.array([t.path.real.tolist() for t in templates], pa.list_(pa.float64())),
-        "ys": pa.array([t.path.imag.tolist() for t in templates], pa.list_(pa.float64())),
-        "threshold": pa.array([t.threshold for t in templates], pa.float64()),
-    }
-    return spark.createDataFrame(pa.table(columns))
+    rows = [(t.template_id, t.gesture, t.path.real, t.path.imag, t.threshold) for t in templates]
+    return local_table(spark, rows, TEMPLATES)
 
 
 def load_templates(table: DataFrame) -> list[Template]:

@@ -66,7 +66,7 @@ class Slicing:
     ) -> Slicing:
         """Measure the groups of ``rows`` and choose cuts for the oversized ones.
 
-        ``keys`` and ``order`` name integer or string columns; no keys means one global order.
+        ``keys`` and ``order`` name number or string columns; no keys means one global order.
         ``before`` and ``after`` are how many neighbours each row must be able to see. The result
         fits any table that holds all the (keys, order) values of ``rows``.
         """
@@ -151,9 +151,17 @@ class Slicing:
             .drop("_home")
         )
 
-    def with_neighbours(self, rows: DataFrame, **columns: Column) -> DataFrame:
-        """Add expressions over :attr:`window` that look no further than was planned for."""
-        return self.overlapping(rows).withColumns(columns).where(IS_OWN).drop(IS_OWN)
+    def with_neighbours(
+        self, rows: DataFrame, *stages: dict[str, Column], **columns: Column
+    ) -> DataFrame:
+        """Add ``columns``, expressions over :attr:`window`, after any ``stages`` they build on.
+
+        Taken together they must look no further than was planned for.
+        """
+        rows = self.overlapping(rows)
+        for stage in (*stages, columns):
+            rows = rows.withColumns(stage)
+        return rows.where(IS_OWN).drop(IS_OWN)
 
     def lag(self, column: str, offset: int = 1) -> Column:
         """The value ``offset`` rows earlier (later if negative), for :meth:`with_neighbours`."""

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 _MAX_CONCURRENT_JOBS = 8
@@ -52,6 +55,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame that lives in the plan, so reading it starts no Python worker."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a CPU-bound stage should have."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
