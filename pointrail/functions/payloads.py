@@ -80,47 +80,42 @@ def decode_object(payload: Column, schema: StructType) -> Column:
     null unless that holds and its last occurrence has the declared type: a string, or an integer
     without quotes, fraction or exponent that fits.
     """
+    text, checksum = F.try_validate_utf8(payload.cast("string")), F.crc32(payload)
+    strings = [field.name for field in schema if field.dataType == StringType()]
+
     # The payload is parsed inside an envelope that ends with its checksum. The parser reads that
     # checksum only if the payload closed every bracket it opened and nothing follows it.
-    checksum = F.crc32(payload)
-    envelope = F.concat(
-        F.lit('{"body":['),
-        F.try_validate_utf8(payload.cast("string")),
-        F.lit('],"checksum":'),
-        checksum.cast("string"),
-        F.lit("}"),
-    )
-
-    def parse(field_type: str) -> Column:
-        fields = ", ".join(f"`{name}` {field_type}" for name in schema.names)
+    def parse(body: Column, names: list[str]) -> Column:
+        parts = F.lit('{"body":['), body, F.lit('],"checksum":'), checksum.cast("string"), F.lit("}")
+        fields = ", ".join(f"`{name}` string" for name in names)
         layout = f"body array<struct<{fields}>>, checksum bigint, corrupt string"
-        return F.from_json(envelope, layout, _STRICT_JSON)
+        return F.from_json(F.concat(*parts), layout, _STRICT_JSON)
 
     def decode(parsed: Column) -> Column:
-        texts, variants = F.get(parsed.texts.body, 0), F.get(parsed.variants.body, 0)
+        spaced = F.get(parsed.spaced.body, 0)
         is_object = (
-            parsed.texts.corrupt.isNull()
-            & (parsed.texts.checksum == checksum)
-            & (F.size(parsed.texts.body) == 1)
-            & texts.isNotNull()
+            parsed.spaced.corrupt.isNull()
+            & (parsed.spaced.checksum == checksum)
+            & (F.size(parsed.spaced.body) == 1)
+            & spaced.isNotNull()
         ).eqNullSafe(True)
-        values = [
-            F.when(is_object, _typed(field, texts[field.name], variants[field.name]))
-            for field in schema
-        ]
-        named = [value.alias(name) for value, name in zip(values, schema.names)]
-        return F.struct(is_object.alias("is_object"), *named)
-
-    # Passing the parsed envelope through a lambda evaluates it once, however often it is used.
-    both = F.struct(parse("string").alias("texts"), parse("variant").alias("variants"))
-    return F.transform(F.array(both), decode)[0]
-
-
-def _typed(field: StructField, text: Column, variant: Column) -> Column:
-    """A field's value from its text, provided that its variant form has the declared type."""
-    json_type = "STRING" if field.dataType == StringType() else "BIGINT"
-    fits = (F.schema_of_variant(variant) == json_type) & (variant.try_cast("string") == text)
-    return F.when(fits, text.try_cast(field.dataType))
+
+        def typed(field: StructField) -> Column:
+            token = F.when(is_object, spaced[f" {field.name}"])
+            if field.name in strings:
+                return F.when(token.startswith(" "), F.get(parsed.plain.body, 0)[field.name])
+            return F.when(token.rlike(r"\A-?[0-9]+\z"), token.try_cast(field.dataType))
+
+        return F.struct(is_object.alias("is_object"), *(typed(f).alias(f.name) for f in schema))
+
+    # A space after every quote leaves valid JSON valid and invalid JSON invalid. It makes every
+    # name and every string start with a space, which is how strings are told from numbers.
+    spaced_text = F.replace(text, F.lit('"'), F.lit('" '))
+    parses = [parse(spaced_text, [f" {name}" for name in schema.names]).alias("spaced")]
+    if strings:
+        parses.append(parse(text, strings).alias("plain"))
+    # Passing the parses through a lambda evaluates them once, however often they are used.
+    return F.transform(F.array(F.struct(*parses)), decode)[0]
 
 
 def _encode(schema: StructType, *values: Column) -> Column:

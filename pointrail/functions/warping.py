@@ -47,16 +47,23 @@ def pair_distances(
     return result
 
 
-def alignments(lefts: Sequence[np.ndarray], rights: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """A cheapest alignment of each pair: two rows that list the paired indices from the start."""
+def alignments(
+    lefts: Sequence[np.ndarray],
+    rights: Sequence[np.ndarray],
+    weights: Sequence[np.ndarray] | None = None,
+) -> list[np.ndarray]:
+    """A cheapest alignment of each pair: two rows that list the paired indices from the start.
+
+    ``weights`` say how many points each left point stands for. They all dwell on its first
+    partner, except that one of them moves on to each further partner.
+    """
     result = [None] * len(lefts)
     for pairs, left, right, i, j in _padded_batches(lefts, rights):
-        total, pair = _total_costs(left, right), np.arange(len(pairs))
+        weight = None if weights is None else _pad(weights, pairs).real
+        (same_left, same_right), pair = _moves(left, right, weight), np.arange(len(pairs))
         trail, n_cells = [(i, j)], np.ones(len(pairs), int)
         while (walking := (i > 1) | (j > 1)).any():
-            options = total[i - 1, j - 1, pair], total[i - 1, j, pair], total[i, j - 1, pair]
-            move = np.argmin(options, axis=0)
-            i, j = i - (walking & (move != 2)), j - (walking & (move != 1))
+            i, j = i - (walking & ~same_left[i, j, pair]), j - (walking & ~same_right[i, j, pair])
             trail.append((i, j))
             n_cells += walking
         cells = np.array(trail).T - 1
@@ -96,20 +103,31 @@ def _warp(left, right, left_sizes, right_sizes, limit) -> np.ndarray:
     return result
 
 
-def _total_costs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The whole matrix of least sums for each column pair, with a border of infinity."""
+def _moves(left: np.ndarray, right: np.ndarray, weight: np.ndarray | None) -> np.ndarray:
+    """Whether the best way into each cell keeps the left point, and whether it keeps the right."""
     n, m, count = len(left), len(right), left.shape[1]
-    total = np.full((n + 1, m + 1, count), np.inf)
-    total[0, 0] = 0.0
-    for i in range(n):
-        total[i + 1, 1:] = np.abs(left[i] - right)
-    # In row-major order the cells of an anti-diagonal lie m apart.
-    cells = total.reshape(-1, count)
-    for k in range(2, n + m + 1):
-        start, stop = max(1, k - m) * m + k, min(n, k - 1) * m + k + 1
-        beside, above, corner = (cells[start - back : stop - back : m] for back in (1, m + 1, m + 2))
-        cells[start:stop:m] += np.minimum(np.minimum(beside, above), corner)
-    return total
+    right = np.ascontiguousarray(right[::-1])
+    keeps = np.zeros((2, (n + 1) * (m + 1), count), bool)
+    dwelling, dwell_cost = np.zeros((2, n, count))
+    older, newer = np.full((2, n + 1, count), np.inf)
+    for k in range(n + m - 1):
+        low, high, shift = max(0, k - m + 1), min(n, k + 1), m - 1 - k
+        cost = np.abs(left[low:high] - right[shift + low : shift + high])
+        above, corner = newer[low:high], older[low:high] if k else 0.0
+        onward, sideways = np.minimum(above, corner) + cost, newer[low + 1 : high + 1] + cost
+        if weight is not None:
+            rows = slice(low, high)
+            onward += cost * (weight[rows] - 1)
+            sideways -= dwell_cost[rows] * (dwelling[rows] > 1)
+            dwelling[rows] = np.where(sideways < onward, dwelling[rows] - 1, weight[rows])
+            dwell_cost[rows] = np.where(sideways < onward, dwell_cost[rows], cost)
+        # In row-major order, with a border, the cells of an anti-diagonal lie m apart.
+        cells = slice((low + 1) * m + k + 2, high * m + k + 3, m)
+        keeps[0, cells] = is_sideways = sideways < onward
+        keeps[1, cells] = (above < corner) & ~is_sideways
+        np.minimum(onward, sideways, out=older[low + 1 : high + 1])
+        older, newer = newer, older
+    return keeps.reshape(2, n + 1, m + 1, count)
 
 
 def _padded_batches(lefts, rights) -> Iterator[tuple]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pointrail.defaults import GESTURE_POINTS, MATCH_THRESHOLD, SHAPE_SCALE
 from pointrail.functions import shapes
-from pointrail.plans.joins import union_all
+from pointrail.plans.joins import small_rows, union_all
 from pointrail.plans.workspace import local_table, materialize
 
 TEMPLATES = (
@@ -152,13 +152,13 @@ def over_pages(
     table: DataFrame,
     score: Callable[[list[Template]], DataFrame],
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Apply ``score`` to a template table of any size.
 
     A table of one page is simply sent to the tasks. A larger one is worked off a page at a time,
     and ``merge`` combines the pages' stacked results.
     """
+    page_size = min(PAGE_SIZE, small_rows(table.sparkSession))
     page = _first_templates(table, page_size)
     if len(page) < page_size:
         return score(page)

@@ -16,9 +16,14 @@ _SMALL_ROWS = 500_000
 _BUSY_KEYS = 10_000
 
 
+def small_rows(spark: SparkSession) -> int:
+    """The most rows that count as a small table."""
+    return int(spark.conf.get(SMALL_ROWS_SETTING, str(_SMALL_ROWS)))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are few enough to broadcast. This runs a job that counts them."""
-    return rows.count() <= _small_rows(rows)
+    return rows.count() <= small_rows(rows.sparkSession)
 
 
 def lookup(
@@ -34,7 +39,7 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, how)
 
     counts = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys)
-    busiest = counts.limit(min(_BUSY_KEYS, _small_rows(facts))).select(*keys)
+    busiest = counts.limit(min(_BUSY_KEYS, small_rows(facts.sparkSession))).select(*keys)
     busy = F.broadcast(materialize(busiest))
     busy_side = dimension.join(busy, keys, "left_semi")
     if is_small(busy_side):
@@ -49,7 +54,3 @@ def lookup(
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
-def _small_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SMALL_ROWS_SETTING, str(_SMALL_ROWS)))

@@ -195,7 +195,7 @@ class Slicing:
 
         if self.keys:
             cuts = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(self._literal(self.cuts)))
-            rows = rows.join(F.broadcast(cuts.select(*self.keys)), list(self.keys), "left_semi")
+            rows = _join_per_cut(rows, cuts, self.keys, "left_semi")
         earlier_slices = (
             Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         )
@@ -205,9 +205,9 @@ class Slicing:
             .withColumn("_carried", aggregate(F.col("_carried")).over(earlier_slices))
         )
         return (
-            within_slice.join(F.broadcast(carried), list(self.partition), "left")
+            _join_per_cut(within_slice, carried, self.partition, "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_carried")
+            .select(within_slice.columns)
         )
 
     @property
@@ -221,3 +221,10 @@ class Slicing:
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1 along ``order``; without keys, the whole table."""
     return Slicing.plan(rows, keys, order).numbered(rows, name).drop(SLICE)
+
+
+def _join_per_cut(rows: DataFrame, per_cut: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Broadcast a table of at most two rows per cut. Null keys match, as they do in a window."""
+    renamed = per_cut.withColumnsRenamed({name: f"_cut_{name}" for name in on})
+    is_same = [F.col(name).eqNullSafe(F.col(f"_cut_{name}")) for name in on]
+    return rows.join(F.broadcast(renamed), is_same, how)

@@ -17,3 +17,8 @@ def plain_sql(name: str) -> str:
     """The DuckDB statement for a query. ``{part}`` in it stands for ``sql/parts/part.sql``."""
     text = resources.files(__name__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda match: plain_sql(f"parts/{match[1]}"), text)
+
+
+def has_plain_sql(name: str) -> bool:
+    """Whether a query's result is also stated in SQL."""
+    return resources.files(__name__).joinpath(f"sql/{name}.sql").is_file()

@@ -25,6 +25,9 @@ _KAFKA_PARTITION_SLOTS = 65_536
 class Topic(Protocol):
     """An ordered log of keyed messages."""
 
+    def create(self) -> Topic:
+        """Make sure that readers can start before anything has been published."""
+
     def stream(self) -> DataFrame:
         """The messages as a stream. Each reader's checkpoint holds its own position."""
 
@@ -47,7 +50,6 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def create(self) -> FolderTopic:
-        """Make the folder if it is absent, so that readers can start ahead of the publisher."""
         self._table().folder.create()
         return self
 
@@ -84,6 +86,10 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def create(self) -> KafkaTopic:
+        """Kafka topics are created on the broker, so there is nothing to do here."""
+        return self
+
     def stream(self) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "latest", **self._connection()}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())

@@ -39,8 +39,8 @@ class Application:
         lateness_ms: int | None = None,
     ):
         self.checkpoints = checkpoints or f"{output}/_checkpoints"
-        self.positions = positions or FolderTopic(spark, f"{output}/{POSITION_TOPIC}").create()
-        self.gestures = gestures or FolderTopic(spark, f"{output}/{GESTURE_TOPIC}").create()
+        self.positions = (positions or FolderTopic(spark, f"{output}/{POSITION_TOPIC}")).create()
+        self.gestures = (gestures or FolderTopic(spark, f"{output}/{GESTURE_TOPIC}")).create()
         self.archive = Archive(spark, f"{output}/archive")
         self.publisher = PositionPublisher(spark, f"{output}/publisher", self.positions)
         self.readers = {
