@@ -7,25 +7,14 @@ has the wrong type. The decoders here close those gaps without leaving the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
-# The message formats, with the fields in the order in which they are written.
-POSITION_PAYLOAD = StructType(
-    [
-        StructField("timestamp", LongType()),
-        StructField("x", IntegerType()),
-        StructField("y", IntegerType()),
-    ]
-)
-GESTURE_PAYLOAD = StructType(
-    [
-        StructField("type", StringType()),
-        StructField("gesture", StringType()),
-        StructField("timestamp", LongType()),
-    ]
-)
+
+# The message formats: each field's name and type, in the order in which they are written.
+POSITION_PAYLOAD = {"timestamp": "bigint", "x": "int", "y": "int"}
+GESTURE_PAYLOAD = {"type": "string", "gesture": "string", "timestamp": "bigint"}
 GESTURE_MESSAGE_TYPE = "gesture"
 
 _STRICT_JSON = {
@@ -34,11 +23,18 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# A position as devices write it, with numbers too short to overflow their columns.
+# A position as devices write it, with numbers too short to overflow their columns, and SQL
+# that reads such a payload.
 _USUAL_POSITION = (
     r'\A\{"timestamp": ?[1-9][0-9]{0,17}, ?'
     r'"x": ?-?(?:0|[1-9][0-9]{0,8}), ?"y": ?-?(?:0|[1-9][0-9]{0,8})\}\z'
 )
+_USUAL_FIELDS = {
+    "is_object": "true",
+    "timestamp": """bigint(substring_index(substr(payload, length('{"timestamp":') + 1), ',', 1))""",
+    "x": "int(substring_index(substring_index(payload, ':', -2), ',', 1))",
+    "y": "int(substring_index(substring_index(payload, ':', -1), '}', 1))",
+}
 
 
 def encode_position(ts_ms: Column, x: Column, y: Column) -> Column:
@@ -51,73 +47,69 @@ def encode_gesture(gesture: Column, ts_ms: Column) -> Column:
     return _encode(GESTURE_PAYLOAD, F.lit(GESTURE_MESSAGE_TYPE), gesture, ts_ms)
 
 
-def decode_position(payload: Column) -> Column:
-    """:func:`decode_object` for positions.
+def with_position(messages: DataFrame) -> DataFrame:
+    """:func:`with_fields` for position payloads.
 
-    Nearly all payloads have the usual spelling. Their numbers are cut out of the text, which is
+    Nearly all of them have the usual spelling. Their numbers are cut out of the text, which is
     many times cheaper than starting a JSON parser.
     """
-    text = payload.cast("string")
-
-    def number_before(delimiter: str, occurrence: int) -> Column:
-        return F.substring_index(F.substring_index(text, delimiter, occurrence), ":", -1)
-
-    usual = F.struct(
-        F.lit(True).alias("is_object"),
-        number_before(",", 1).try_cast("long").alias("timestamp"),
-        number_before(",", 2).try_cast("int").alias("x"),
-        number_before("}", 1).try_cast("int").alias("y"),
-    )
-    return F.when(text.rlike(_USUAL_POSITION), usual).otherwise(
-        decode_object(payload, POSITION_PAYLOAD)
-    )
+    parses, fields = _strict_parse(POSITION_PAYLOAD)
+    parses = {name: F.when(F.expr("_usual IS FALSE"), parse) for name, parse in parses.items()}
+    fields = {name: f"if(_usual, {_USUAL_FIELDS[name]}, {value})" for name, value in fields.items()}
+    marked = messages.selectExpr("*", f"string(payload) RLIKE r'{_USUAL_POSITION}' AS _usual")
+    return _add_fields(marked, parses, fields).drop("_usual")
 
 
-def decode_object(payload: Column, schema: StructType) -> Column:
-    """Decode a binary payload into a struct of ``is_object`` and the fields of ``schema``.
+def with_fields(messages: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """Decode the binary ``payload`` into ``is_object`` and a column for each field of ``schema``.
 
     ``is_object`` tells whether the payload is exactly one strict UTF-8 JSON object. A field is
     null unless that holds and its last occurrence has the declared type: a string, or an integer
     without quotes, fraction or exponent that fits.
     """
-    text, checksum = F.try_validate_utf8(payload.cast("string")), F.crc32(payload)
-    strings = [field.name for field in schema if field.dataType == StringType()]
+    return _add_fields(messages, *_strict_parse(schema))
+
+
+def _strict_parse(schema: Mapping[str, str]) -> tuple[dict, dict]:
+    """The columns that parse a payload, and SQL for ``is_object`` and each field in terms of them."""
 
     # The payload is parsed inside an envelope that ends with its checksum. The parser reads that
     # checksum only if the payload closed every bracket it opened and nothing follows it.
-    def parse(body: Column, names: list[str]) -> Column:
-        parts = F.lit('{"body":['), body, F.lit('],"checksum":'), checksum.cast("string"), F.lit("}")
+    def parse(body: str, names: list[str]) -> Column:
+        envelope = F.expr(f"""'{{"body":[' || {body} || '],"checksum":' || crc32(payload) || '}}'""")
         fields = ", ".join(f"`{name}` string" for name in names)
         layout = f"body array<struct<{fields}>>, checksum bigint, corrupt string"
-        return F.from_json(F.concat(*parts), layout, _STRICT_JSON)
-
-    def decode(parsed: Column) -> Column:
-        spaced = F.get(parsed.spaced.body, 0)
-        is_object = (
-            parsed.spaced.corrupt.isNull()
-            & (parsed.spaced.checksum == checksum)
-            & (F.size(parsed.spaced.body) == 1)
-            & spaced.isNotNull()
-        ).eqNullSafe(True)
-
-        def typed(field: StructField) -> Column:
-            token = F.when(is_object, spaced[f" {field.name}"])
-            if field.name in strings:
-                return F.when(token.startswith(" "), F.get(parsed.plain.body, 0)[field.name])
-            return F.when(token.rlike(r"\A-?[0-9]+\z"), token.try_cast(field.dataType))
-
-        return F.struct(is_object.alias("is_object"), *(typed(f).alias(f.name) for f in schema))
+        return F.from_json(envelope, layout, _STRICT_JSON)
 
     # A space after every quote leaves valid JSON valid and invalid JSON invalid. It makes every
     # name and every string start with a space, which is how strings are told from numbers.
-    spaced_text = F.replace(text, F.lit('"'), F.lit('" '))
-    parses = [parse(spaced_text, [f" {name}" for name in schema.names]).alias("spaced")]
-    if strings:
-        parses.append(parse(text, strings).alias("plain"))
-    # Passing the parses through a lambda evaluates them once, however often they are used.
-    return F.transform(F.array(F.struct(*parses)), decode)[0]
-
-
-def _encode(schema: StructType, *values: Column) -> Column:
-    named = [value.alias(name) for value, name in zip(values, schema.names, strict=True)]
+    text = "try_validate_utf8(string(payload))"
+    parses = {"_spaced": parse(f"""replace({text}, '"', '" ')""", [f" {name}" for name in schema])}
+    is_object = """(
+        _spaced.checksum = crc32(payload) AND _spaced.corrupt IS NULL
+        AND size(_spaced.body) = 1 AND get(_spaced.body, 0) IS NOT NULL
+    ) IS TRUE"""
+    fields = {"is_object": is_object}
+    for name, kind in schema.items():
+        token = f"get(_spaced.body, 0).` {name}`"
+        if kind == "string":
+            has_type, value = f"startswith({token}, ' ')", f"get(_plain.body, 0).`{name}`"
+        else:
+            has_type, value = f"{token} RLIKE '^-?[0-9]+$'", f"try_cast({token} AS {kind})"
+        fields[name] = f"if({is_object} AND {has_type}, {value}, NULL)"
+    if "string" in schema.values():
+        parses["_plain"] = parse(text, list(schema))
+    return parses, fields
+
+
+def _add_fields(messages: DataFrame, parses: dict, fields: dict) -> DataFrame:
+    # Filters cannot be pushed through a generator, so the payload is parsed once per message
+    # rather than once for every condition on a decoded field.
+    values = ", ".join(f"{value} AS `{name}`" for name, value in fields.items())
+    parsed = messages.withColumns(parses)
+    return parsed.selectExpr("*", f"inline(array(struct({values})))").drop(*parses)
+
+
+def _encode(schema: Mapping[str, str], *values: Column) -> Column:
+    named = [value.alias(name) for value, name in zip(values, schema, strict=True)]
     return F.to_json(F.struct(*named)).cast("binary")

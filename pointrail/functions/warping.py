@@ -11,27 +11,33 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from pointrail.defaults import SHAPE_SCALE
+
 # Pairs per batch: enough to hide the cost of a NumPy call, few enough to stay in the CPU cache.
 _BATCH_PAIRS = 1_024
 _BATCH_CELLS = 8_000_000
+
 _ABANDON_EVERY = 6
+_CORNER_BANDS = 5
+_GRID_TICKS = 101
 
 
 def template_distances(
     paths: np.ndarray, template: np.ndarray, limit: float | np.ndarray = np.inf
 ) -> np.ndarray:
-    """Distance from each column of ``paths`` to one template.
+    """Distance from each column of ``paths``, a normalised shape, to one template.
 
     Distances up to ``limit`` are exact; a larger one may be reported as infinity.
     """
     size, count = paths.shape
-    limit = np.broadcast_to(limit, count)
-    result = np.empty(count)
-    for start in range(0, count, _BATCH_PAIRS):
-        batch = slice(start, start + _BATCH_PAIRS)
-        left = np.ascontiguousarray(paths[:, batch])
-        right = np.repeat(template[:, None], left.shape[1], axis=1)
-        sizes = np.full(left.shape[1], size), np.full(left.shape[1], len(template))
+    limit, hopeful = np.broadcast_to(limit, count), np.arange(count)
+    if np.isfinite(limit).any():
+        hopeful = np.flatnonzero(_lower_bounds(paths, template) * (1 - 1e-9) <= limit)
+    result = np.full(count, np.inf)
+    for start in range(0, len(hopeful), _BATCH_PAIRS):
+        batch = hopeful[start : start + _BATCH_PAIRS]
+        left, right = paths.take(batch, axis=1), np.repeat(template[:, None], len(batch), axis=1)
+        sizes = np.full(len(batch), size), np.full(len(batch), len(template))
         result[batch] = _warp(left, right, *sizes, limit[batch])
     return result
 
@@ -72,6 +78,29 @@ def alignments(
     return result
 
 
+def _lower_bounds(paths: np.ndarray, template: np.ndarray) -> np.ndarray:
+    """A cheap bound on each column's distance, after Tan, Petitjean and Webb (2019).
+
+    An alignment crosses each L-shaped band around the two corners of the cost matrix, and every
+    point in between costs at least its distance to the template, which is looked up on a grid.
+    """
+    bands, bound = min(_CORNER_BANDS, len(template), len(paths) // 2), 0.0
+    for left, right in (paths, template[:, None]), (paths[::-1], template[::-1, None]):
+        for k in range(bands):
+            band = np.concatenate([left[:k] - right[k], left[k] - right[: k + 1]])
+            bound += np.abs(band).min(axis=0)
+
+    ticks, pitch = np.linspace(-SHAPE_SCALE, SHAPE_SCALE, _GRID_TICKS, retstep=True)
+    gap_x, gap_y = (
+        np.maximum(np.abs(ticks[:, None] - axis) - pitch / 2, 0) ** 2
+        for axis in (template.real, template.imag)
+    )
+    clearance = np.sqrt((gap_x[:, None] + gap_y).min(axis=2))
+    middle = np.ascontiguousarray(paths[bands : len(paths) - bands]).view(float)
+    tick = (middle * (1 / pitch) + _GRID_TICKS / 2).astype(np.int16)
+    return bound + clearance.take(tick[:, ::2] * _GRID_TICKS + tick[:, 1::2]).sum(axis=0)
+
+
 def _warp(left, right, left_sizes, right_sizes, limit) -> np.ndarray:
     """Distances of padded column pairs. A pair is dropped once it must exceed its limit."""
     n, m, count = len(left), len(right), left.shape[1]

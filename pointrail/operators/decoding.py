@@ -24,7 +24,7 @@ REJECTED = "seq bigint, source_id bigint, reason string, payload binary, n_copie
 
 def decode_positions(messages: DataFrame) -> DataFrame:
     """Add ``ts_ms``, ``x`` and ``y``, and the ``reason`` for rejection, null if there is none."""
-    decoded = _with_body(messages, payloads.decode_position(F.col("payload")))
+    decoded = _normalised(payloads.with_position(messages))
     reason = (
         _unreadable()
         .when(~has_valid_time(), "bad_timestamp")
@@ -35,7 +35,7 @@ def decode_positions(messages: DataFrame) -> DataFrame:
 
 def decode_gestures(messages: DataFrame) -> DataFrame:
     """Add ``type``, ``gesture`` and ``ts_ms``, and the ``reason`` for rejection, if any."""
-    body = payloads.decode_object(F.col("payload"), payloads.GESTURE_PAYLOAD)
+    decoded = _normalised(payloads.with_fields(messages, payloads.GESTURE_PAYLOAD))
     has_name = F.char_length("gesture").between(1, GESTURE_NAME_LENGTH).eqNullSafe(True)
     reason = (
         _unreadable()
@@ -43,7 +43,7 @@ def decode_gestures(messages: DataFrame) -> DataFrame:
         .when(~has_name, "bad_name")
         .when(~has_valid_time(), "bad_timestamp")
     )
-    return _with_body(messages, body).withColumn("reason", reason)
+    return decoded.withColumn("reason", reason)
 
 
 def has_valid_time() -> Column:
@@ -81,14 +81,8 @@ def encode_gestures(events: DataFrame) -> DataFrame:
     return events.withColumn("payload", payloads.encode_gesture(F.col("gesture"), F.col("ts_ms")))
 
 
-def _with_body(messages: DataFrame, body: Column) -> DataFrame:
-    # Filters cannot be pushed through a generator, so the payload is decoded once per message
-    # rather than once for every condition on a decoded field.
-    return (
-        messages.withColumn("source_id", F.coalesce("source_id", F.lit(UNKEYED_SOURCE)))
-        .select("*", F.inline(F.array(body)))
-        .withColumnRenamed("timestamp", "ts_ms")
-    )
+def _normalised(decoded: DataFrame) -> DataFrame:
+    return decoded.fillna({"source_id": UNKEYED_SOURCE}).withColumnRenamed("timestamp", "ts_ms")
 
 
 def _unreadable() -> Column:

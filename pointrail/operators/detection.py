@@ -13,11 +13,13 @@ from pointrail.defaults import GESTURE_POINTS
 from pointrail.functions.shapes import normalize, resample
 from pointrail.functions.times import floor_div
 from pointrail.functions.warping import template_distances
-from pointrail.operators.points import ARRIVAL_ORDER, SOURCE
+from pointrail.operators.points import SOURCE
 from pointrail.operators.templates import Template, over_pages
-from pointrail.operators.windows import Windows, plan_windows, scan_windows
+from pointrail.operators.windows import Windows, number_points, scan_windows
 from pointrail.plans.ranking import top_k
-from pointrail.plans.slicing import Slicing
+from pointrail.plans.slicing import IS_OWN, Blocks
+
+_PLACE = ("source_id", "point_no")
 
 # Rankings compare distances to this many decimals, so that floating-point noise breaks no tie.
 _RANK_DECIMALS = 6
@@ -43,28 +45,26 @@ def score_windows(
                     "distance": _distances(paths, template),
                 }
 
-    points = points.select("source_id", "id", "x", "y")
+    points = number_points(points).select(*_PLACE, "id", "x", "y")
     schema = "last_id bigint, gesture string, source_id bigint, distance double"
-    return scan_windows(points, plan_windows(points, ARRIVAL_ORDER, size), [size], score, schema)
+    return scan_windows(points, [size], score, schema)
 
 
 def detect_gestures(
     points: DataFrame,
     templates: Sequence[Template],
-    order: Sequence[str] = ARRIVAL_ORDER,
-    carry: Sequence[str] = (),
+    carry: Sequence[str] = ("id",),
     sizes: Sequence[int] = (GESTURE_POINTS,),
-    slicing: Slicing | None = None,
 ) -> DataFrame:
     """One row per window whose nearest template is nearer than that template's threshold.
 
-    A row has the ``order`` and ``carry`` columns of the window's last point, the ``order``
-    columns of its first point prefixed with ``first_``, the window's ``n_points``, and
+    A row has ``source_id``, ``point_no`` and the ``carry`` columns of the window's last point, the
+    ``carry`` columns of its first point prefixed with ``first_``, the window's ``n_points``, and
     ``gesture``, ``distance`` and ``confidence``, which falls from 1 to 0 at the threshold.
     """
     names = np.array([template.gesture for template in templates], dtype=object)
     thresholds = np.array([template.threshold for template in templates], dtype=float)
-    from_last = ["source_id", *order, *carry]
+    from_last = [*_PLACE, *carry]
 
     def detect(batches: Iterator[Windows]) -> Iterator[dict]:
         for windows in batches if templates else ():
@@ -73,22 +73,21 @@ def detect_gestures(
             found, nearest, distance = windows.only(is_match), nearest[is_match], distance[is_match]
             yield {
                 **{name: found.last(name) for name in from_last},
-                **{f"first_{name}": found.first(name) for name in order},
+                **{f"first_{name}": found.first(name) for name in carry},
                 "n_points": np.full(len(nearest), windows.size),
                 "gesture": names[nearest],
                 "distance": distance,
                 "confidence": 1 - distance / thresholds[nearest],
             }
 
-    points = points.select(*from_last, "x", "y")
+    points = number_points(points).select(*from_last, "x", "y")
     types = dict(points.dtypes)
     schema = ", ".join(
         [f"{name} {types[name]}" for name in from_last]
-        + [f"first_{name} {types[name]}" for name in order]
+        + [f"first_{name} {types[name]}" for name in carry]
         + ["n_points int, gesture string, distance double, confidence double"]
     )
-    slicing = slicing or plan_windows(points, order, max(sizes))
-    return scan_windows(points, slicing, sizes, detect, schema)
+    return scan_windows(points, sizes, detect, schema)
 
 
 def spot_gestures(
@@ -98,15 +97,9 @@ def spot_gestures(
     block_points: int = _BLOCK_POINTS,
 ) -> DataFrame:
     """Each drawn shape once: the matches, of any window size, that beat all they overlap."""
-    slicing = plan_windows(points, ARRIVAL_ORDER, max(sizes))
-    numbered = slicing.numbered(points, "point_no")
-    matches = detect_gestures(numbered, templates, carry=["point_no"], sizes=sizes, slicing=slicing)
-
-    # A match is copied to the next block if a rival that overlaps it may end there.
     end, reach = F.col("point_no"), max(sizes) - 1
-    blocks = F.sequence(floor_div(end - reach, block_points), floor_div(end + reach, block_points))
-    merit = F.struct(F.round("distance", _RANK_DECIMALS), "point_no", "n_points")
-    nearby = Window.partitionBy("source_id", "block").orderBy(end).rangeBetween(-reach, reach)
+    blocks = Blocks(SOURCE, "point_no", block_points, before=reach, after=reach)
+    nearby = Window.partitionBy(*blocks.partition).orderBy(end).rangeBetween(-reach, reach)
 
     def beats_this(rival: Column) -> Column:
         overlaps = (rival.point_no - rival.n_points < end) & (
@@ -115,9 +108,10 @@ def spot_gestures(
         return overlaps & (rival < F.col("merit"))
 
     return (
-        matches.select("*", merit.alias("merit"), F.explode(blocks).alias("block"))
+        blocks.overlapping(detect_gestures(points, templates, sizes=sizes))
+        .withColumn("merit", F.struct(F.round("distance", _RANK_DECIMALS), "point_no", "n_points"))
         .withColumn("rivals", F.collect_list("merit").over(nearby))
-        .where((F.col("block") == floor_div(end, block_points)) & ~F.exists("rivals", beats_this))
+        .where(F.col(IS_OWN) & ~F.exists("rivals", beats_this))
         .withColumnRenamed("id", "last_id")
         .select("last_id", "source_id", "first_id", "n_points", "gesture", "distance")
     )
@@ -174,8 +168,7 @@ def search_templates(
     Each task keeps only its own ``k`` leaders per template. The last of them bounds the distance
     that still matters, so most windows are abandoned after a few cells; the result is exact.
     """
-    points = points.select("source_id", "id", "x", "y")
-    slicing = plan_windows(points, ARRIVAL_ORDER, size)
+    points = number_points(points).select(*_PLACE, "id", "x", "y")
     schema = "template_id bigint, source_id bigint, merit double, last_id bigint, distance double"
 
     def search_page(page: list[Template]) -> DataFrame:
@@ -189,7 +182,7 @@ def search_templates(
             for template_id, best in leaders.items():
                 yield {"template_id": np.full(len(best["merit"]), template_id), **best}
 
-        return scan_windows(points, slicing, [size], search, schema)
+        return scan_windows(points, [size], search, schema)
 
     per_source = (
         over_pages(templates, search_page)
@@ -205,13 +198,12 @@ def search_templates(
 def _distances(paths: np.ndarray, template: Template, limit=np.inf) -> np.ndarray:
     """Distances of normalised windows; those of a still pointer are all alike and scored once."""
     is_still = ~paths.any(axis=0)
-    is_scored = ~is_still
-    is_scored[is_still.argmax()] = True
-    limit = np.where(is_still, np.inf, limit)[is_scored]
-    result = np.empty(len(is_still))
-    result[is_scored] = template_distances(paths.compress(is_scored, axis=1), template.path, limit)
-    result[is_still] = result[is_still.argmax()]
-    return result
+    if not is_still.any():
+        return template_distances(paths, template.path, limit)
+    limit = np.where(is_still, -1.0, limit)
+    limit[is_still.argmax()] = np.inf
+    result = template_distances(paths, template.path, limit)
+    return np.where(is_still, result[is_still.argmax()], result)
 
 
 def _nearest(paths: np.ndarray, templates: Sequence[Template], limit: float):

@@ -18,11 +18,12 @@ from pyspark.sql.types import StructType
 
 from pointrail.defaults import GESTURE_POINTS
 from pointrail.operators.points import ARRIVAL_ORDER, SOURCE, one_point_per_instant
-from pointrail.plans.slicing import IS_OWN, Slicing
+from pointrail.plans.slicing import IS_OWN, Blocks, Slicing, numbered
 from pointrail.plans.workspace import spread
 
-# Matching a window costs far more than sorting a row, so sources are cut into smaller slices.
-_MIN_SLICE_ROWS = 2_000
+# Matching a window costs far more than shuffling a point, so sources are dealt out to the tasks
+# in small blocks, of this many window lengths.
+_BLOCK_WINDOWS = 10
 
 
 class Windows(NamedTuple):
@@ -70,23 +71,27 @@ def trajectory_windows(points: DataFrame, size: int = GESTURE_POINTS) -> DataFra
     )
 
 
-def plan_windows(points: DataFrame, order: Sequence[str], size: int) -> Slicing:
-    """A slicing of the sources for :func:`scan_windows` with windows of up to ``size`` points."""
-    return Slicing.plan(points, SOURCE, order, before=size - 1, min_rows=_MIN_SLICE_ROWS)
+def number_points(points: DataFrame) -> DataFrame:
+    """Add ``point_no``, a point's place in its source's arrival order, unless it is there."""
+    if "point_no" in points.columns:
+        return points
+    return numbered(points, SOURCE, ARRIVAL_ORDER, "point_no")
 
 
 def scan_windows(
     points: DataFrame,
-    slicing: Slicing,
     sizes: Sequence[int],
     evaluate: Callable[[Iterator[Windows]], Iterator[dict]],
     schema: str,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Pass every full window of each of the ``sizes`` to ``evaluate`` exactly once.
 
     ``evaluate`` runs once per task. It receives the task's windows in batches and yields result
-    columns by name. The columns of ``points`` must be non-null numbers or timestamps.
+    columns by name. The columns of ``points`` must be non-null numbers or timestamps. The
+    windows follow ``point_no``, or the order of ``slicing`` if there is one.
     """
+    slicing = slicing or Blocks(SOURCE, "point_no", _BLOCK_WINDOWS * max(sizes), max(sizes) - 1)
     partition = slicing.partition
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
@@ -129,7 +134,7 @@ def repeated_movements(points: DataFrame, size: int = GESTURE_POINTS) -> DataFra
     slicing = Slicing.plan(points, SOURCE, ["ts_ms"], before=size - 1)
     schema = "pattern binary, source_id bigint, id bigint, distance double"
     return (
-        scan_windows(one_point_per_instant(points), slicing, [size], patterns, schema)
+        scan_windows(one_point_per_instant(points), [size], patterns, schema, slicing)
         .groupBy("pattern")
         .agg(
             F.min("id").alias("example_id"),

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from pointrail.plans.workspace import parallelism
+from pointrail.functions.times import floor_div
+from pointrail.plans.workspace import estimated_bytes, parallelism
 
 SLICE = "_slice"
 IS_OWN = "_is_own"
@@ -31,6 +32,9 @@ IS_OWN = "_is_own"
 SLICE_ROWS_SETTING = "spark.pointrail.sliceRows"
 _MIN_SLICE_ROWS = 20_000
 
+# A table of only some ten slices is sorted in less time than it would take to measure it.
+_UNMEASURED_BYTES_PER_SLICE_ROW = 300
+
 # These bound the number of cuts, and with it the sample and all that is collected or broadcast.
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 32_768
@@ -43,12 +47,13 @@ class Slicing:
 
     ``cuts`` are the first rows of the slices after a group's first, as JSON and in ascending
     order. ``lead_ins`` and ``lead_outs`` are the ends of the overlap around each cut.
+    ``largest_group`` is 0 for a table that was too small to be worth measuring.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     place_type: StructType
-    largest_group: int
+    largest_group: int = 0
     cuts: tuple[str, ...] = ()
     lead_ins: tuple[str, ...] = ()
     lead_outs: tuple[str, ...] = ()
@@ -62,7 +67,6 @@ class Slicing:
         *,
         before: int = 0,
         after: int = 0,
-        min_rows: int = _MIN_SLICE_ROWS,
     ) -> Slicing:
         """Measure the groups of ``rows`` and choose cuts for the oversized ones.
 
@@ -72,10 +76,13 @@ class Slicing:
         """
         spark = rows.sparkSession
         places = rows.select(*keys, *order)
-        total, largest = places.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        uncut = cls(tuple(keys), tuple(order), places.schema, largest or 0)
+        uncut = cls(tuple(keys), tuple(order), places.schema)
+        min_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+        if estimated_bytes(places) <= min_rows * _UNMEASURED_BYTES_PER_SLICE_ROW:
+            return uncut
 
-        min_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(min_rows)))
+        total, largest = places.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+        uncut = replace(uncut, largest_group=largest or 0)
         max_slices = min(_MAX_SLICES, _SLICES_PER_TASK * parallelism(spark))
         slice_rows = max(min_rows, (total or 0) // max_slices)
         if uncut.largest_group <= 2 * slice_rows:
@@ -116,11 +123,13 @@ class Slicing:
         return Window.partitionBy(*self.partition).orderBy(*self.order)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, unless an earlier step of this slicing has done so.
+        """Add each row's slice number, unless there are no cuts or the rows have it already.
 
         The number is the count of cuts at or before the row, found by binary search with one
         projection per level so that it stays in generated code.
         """
+        if not self.cuts:
+            return rows
         stamp = {"slicing": str(hash((self.keys, self.order, self.cuts)))}
         if SLICE in rows.columns and rows.schema[SLICE].metadata == stamp:
             return rows
@@ -218,6 +227,38 @@ class Slicing:
         return F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(self.place_type))
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Slices of exactly ``size`` rows, for rows that are numbered within their groups already.
+
+    No measuring is needed, and the overlap is exactly ``before`` and ``after`` numbers.
+    """
+
+    keys: tuple[str, ...]
+    number: str
+    size: int
+    before: int = 0
+    after: int = 0
+
+    @property
+    def partition(self) -> tuple[str, ...]:
+        """The columns that identify a block."""
+        return *self.keys, SLICE
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The order within a block."""
+        return (self.number,)
+
+    def overlapping(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`Slicing.overlapping`."""
+        first, home, last = (
+            floor_div(F.col(self.number) + shift, self.size) for shift in (-self.after, 0, self.before)
+        )
+        copied = rows.withColumn(SLICE, F.explode(F.sequence(first, last)))
+        return copied.withColumn(IS_OWN, F.col(SLICE) == home)
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1 along ``order``; without keys, the whole table."""
     return Slicing.plan(rows, keys, order).numbered(rows, name).drop(SLICE)

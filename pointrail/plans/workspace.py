@@ -62,6 +62,11 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, columns))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's size estimate, by which Spark chooses broadcast joins. It runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a CPU-bound stage should have."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

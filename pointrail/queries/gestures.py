@@ -157,7 +157,7 @@ def gesture_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _detect_in_archive(spark: SparkSession, data_dir: str, shapes: list) -> DataFrame:
-    matches = detection.detect_gestures(archived_points(spark, data_dir), shapes, carry=["ts"])
+    matches = detection.detect_gestures(archived_points(spark, data_dir), shapes, ["id", "ts"])
     return matches.select(
         F.col("id").alias("last_id"), "source_id", "ts", "gesture", "distance", "confidence"
     )

@@ -91,11 +91,11 @@ class KafkaTopic:
         return self
 
     def stream(self) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "latest", **self._connection()}
+        options = {"startingOffsets": "latest", **self._subscription()}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def read(self) -> DataFrame:
-        options = {"subscribe": self.name, **self._connection(), "startingOffsets": "earliest"}
+        options = {**self._subscription(), "startingOffsets": "earliest"}
         return from_kafka_records(self.spark.read.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, order: Sequence[str], tag: str | None = None) -> None:
@@ -105,6 +105,11 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
+    def _subscription(self) -> dict[str, str]:
+        # minPartitions divides the Kafka partition of a busy source between several tasks.
+        tasks = str(parallelism(self.spark))
+        return {"subscribe": self.name, "minPartitions": tasks, **self._connection()}
+
 
 def open_topic(spark: SparkSession, location: str, default_name: str) -> Topic:
     """The topic at a folder path or at ``kafka://host:port[/name][?option=value]``."""

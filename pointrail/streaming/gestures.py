@@ -61,9 +61,7 @@ class GestureDetector(PointJob):
     def process(self, points: DataFrame, tag: str) -> None:
         with cached(self._continue_paths(points, tag)) as paths:
             # Fewer than ``size`` points are carried over, so every full window is a new one.
-            matches = detect_gestures(
-                paths, self.templates, ["point_no"], ["seq", "ts_ms"], [self.size]
-            )
+            matches = detect_gestures(paths, self.templates, ["seq", "ts_ms"], [self.size])
             newest = top_k(paths, SOURCE, [F.desc("point_no")], self.size - 1, "age")
             run_together(
                 self.spark,
