@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointrail.defaults import GESTURE_POINTS
 from pointrail.functions.shapes import normalize, resample
-from pointrail.functions.times import floor_div
+from pointrail.functions.times import floor_to
 from pointrail.functions.warping import template_distances
 from pointrail.operators.points import SOURCE
 from pointrail.operators.templates import Template, over_pages
@@ -134,30 +133,25 @@ def first_matches(
     def through_block(free: Column, block: Column) -> Column:
         return F.get(block.free_after, F.greatest(free - block.start, F.lit(0)).cast("int"))
 
-    def walk(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("point_no")
-        point_nos, kept = block["point_no"].to_numpy(), []
-        free = block["free"].iloc[0]
-        while (index := np.searchsorted(point_nos, free)) < len(point_nos):
-            kept.append(index)
-            free = point_nos[index] + size
-        return block.iloc[kept].drop(columns=["start", "free"])
-
-    keys = ["source_id", "start"]
-    blocked = matches.withColumn("start", floor_div(F.col("point_no"), block_points) * block_points)
+    def keep_if_free(kept: Column, point_no: Column) -> Column:
+        free = F.coalesce(F.try_element_at(kept, F.lit(-1)) + size, F.col("free"))
+        return F.when(point_no >= free, F.concat(kept, F.array(point_no))).otherwise(kept)
+
     free_after = F.transform(
         F.sequence("start", F.col("start") + size - 1),
         lambda free: F.aggregate("point_nos", free, next_free),
     )
     earlier = Window.partitionBy(*SOURCE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
-        blocked.groupBy(*keys)
+    kept = (
+        matches.groupBy("source_id", floor_to(F.col("point_no"), block_points).alias("start"))
         .agg(F.sort_array(F.collect_list("point_no")).alias("point_nos"))
         .withColumn("free_after", free_after)
         .withColumn("earlier", F.collect_list(F.struct("start", "free_after")).over(earlier))
-        .select(*keys, F.aggregate("earlier", F.lit(0).cast("long"), through_block).alias("free"))
+        .withColumn("free", F.aggregate("earlier", F.lit(0).cast("long"), through_block))
+        .withColumn("kept", F.aggregate("point_nos", F.array().cast("array<long>"), keep_if_free))
+        .select("source_id", F.explode_outer("kept").alias("point_no"))
     )
-    return blocked.join(inherited, keys).groupBy(*keys).applyInPandas(walk, matches.schema)
+    return matches.join(kept, list(_PLACE), "left_semi")
 
 
 def search_templates(

@@ -81,7 +81,8 @@ def without_resends(positions: DataFrame) -> DataFrame:
 
 def compacted_archive(spark, path: str) -> SplitTable:
     """The table that :func:`compact` writes, with one folder per day."""
-    return SplitTable(spark, path, f"{POSITIONS}, archive_day string", "archive_day")
+    schema = f"{POSITIONS}, archive_day string"
+    return SplitTable(spark, path, schema, "archive_day", ["source_id", "ts", "id"])
 
 
 def compact(positions: DataFrame, output: str) -> DataFrame:

@@ -39,11 +39,13 @@ def simplify_sessions(
 ) -> DataFrame:
     """The points to keep so that each session's path stays within ``tolerance`` pixels."""
     slicing = Slicing.plan(points, SOURCE, TIME_ORDER, before=1)
-    rows = slicing.numbered(with_sessions(points, gap_ms, slicing), "point_no").select(
-        "source_id", "session_no", F.lit(0).cast("long").alias("span"), "point_no", "id", "x", "y"
+    rows = (
+        with_sessions(points, gap_ms, slicing)
+        .withColumns({"span": F.lit(0).cast("long"), "point_no": slicing.ordinal()})
+        .select(*_SPAN, "point_no", "id", "x", "y")
     )
     if slicing.largest_group > max_task_points:
-        rows = _split_long_spans(rows, tolerance, max_task_points)
+        rows = _split_long_spans(materialize(rows), tolerance, max_task_points)
 
     def thin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (_thin_spans(spans, tolerance) for spans in _whole_spans(frames))

@@ -25,6 +25,10 @@ from pointrail.plans.workspace import spread
 # in small blocks, of this many window lengths.
 _BLOCK_WINDOWS = 10
 
+_WINDOW_ROWS = (
+    "last_id bigint, source_id bigint, first_id bigint, ts timestamp, xs array<int>, ys array<int>"
+)
+
 
 class Windows(NamedTuple):
     """Windows of ``size`` points that end at the positions ``ends`` of the sorted ``rows``."""
@@ -35,8 +39,11 @@ class Windows(NamedTuple):
 
     def paths(self) -> np.ndarray:
         """The windows as the columns of a complex matrix, oldest point first."""
-        path = self.rows["x"] + 1j * self.rows["y"]
-        return path[np.arange(1 - self.size, 1)[:, None] + self.ends]
+        return (self.rows["x"] + 1j * self.rows["y"])[self._positions()]
+
+    def values(self, column: str) -> np.ndarray:
+        """A column's values in each window, laid out as :meth:`paths` are."""
+        return self.rows[column][self._positions()]
 
     def first(self, column: str) -> np.ndarray:
         """A column's value at each window's first point."""
@@ -50,25 +57,27 @@ class Windows(NamedTuple):
         """The windows picked by a mask or by indices."""
         return self._replace(ends=self.ends[chosen])
 
+    def _positions(self) -> np.ndarray:
+        return np.arange(1 - self.size, 1)[:, None] + self.ends
+
 
 def trajectory_windows(points: DataFrame, size: int = GESTURE_POINTS) -> DataFrame:
     """One row per full window in arrival order, with its coordinates as ``xs`` and ``ys``."""
-    slicing = Slicing.plan(points, SOURCE, ARRIVAL_ORDER, before=size - 1)
-    frame = slicing.window.rowsBetween(1 - size, Window.currentRow)
-    return (
-        spread(slicing.overlapping(points), *slicing.partition)
-        .select(
-            F.col("id").alias("last_id"),
-            "source_id",
-            slicing.lag("id", size - 1).alias("first_id"),
-            "ts",
-            F.collect_list("x").over(frame).alias("xs"),
-            F.collect_list("y").over(frame).alias("ys"),
-            IS_OWN,
-        )
-        .where(F.col(IS_OWN) & F.col("first_id").isNotNull())
-        .drop(IS_OWN)
-    )
+
+    def as_rows(batches: Iterator[Windows]) -> Iterator[dict]:
+        for windows in batches:
+            offsets = np.arange(len(windows.ends) + 1) * size
+            yield {
+                "last_id": windows.last("id"),
+                "source_id": windows.last("source_id"),
+                "first_id": windows.first("id"),
+                "ts": windows.last("ts"),
+                "xs": pa.ListArray.from_arrays(offsets, windows.values("x").T.ravel()),
+                "ys": pa.ListArray.from_arrays(offsets, windows.values("y").T.ravel()),
+            }
+
+    points = number_points(points).select("source_id", "point_no", "id", "ts", "x", "y")
+    return scan_windows(points, [size], as_rows, _WINDOW_ROWS)
 
 
 def number_points(points: DataFrame) -> DataFrame:

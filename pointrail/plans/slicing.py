@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -102,8 +103,8 @@ class Slicing:
                 F.lead(place, after).over(in_order).alias("lead_out"),
             )
             .where((F.col("sample_no") % samples_per_slice == 0) & F.col("lead_out").isNotNull())
-            .repartition(1)
-            .sortWithinPartitions("cut")
+            .orderBy("cut")
+            .limit(2 * _MAX_SLICES)
             .select(F.to_json("cut"), F.to_json("lead_in"), F.to_json("lead_out"))
             .collect()
         )
@@ -126,18 +127,23 @@ class Slicing:
         """Add each row's slice number, unless there are no cuts or the rows have it already.
 
         The number is the count of cuts at or before the row, found by binary search with one
-        projection per level so that it stays in generated code.
+        projection per level so that it stays in generated code. Rows that plainly belong to no cut
+        group skip the comparisons and share a negative number.
         """
         if not self.cuts:
             return rows
         stamp = {"slicing": str(hash((self.keys, self.order, self.cuts)))}
         if SLICE in rows.columns and rows.schema[SLICE].metadata == stamp:
             return rows
-        rows = rows.withColumn(SLICE, F.lit(0))
+        number, start = F.col(SLICE), F.lit(0)
+        if self.keys:
+            cut_keys = F.array_distinct(self._literal(self.cuts).getField(self.keys[0]))
+            start = F.when(~F.array_contains(cut_keys, F.col(self.keys[0])), -1).otherwise(0)
+        rows = rows.withColumn(SLICE, start)
+        earlier, later = 2 * number, 2 * number + 1
         for level in reversed(range(len(self.cuts).bit_length())):
-            pivots = self._literal(self.cuts[2**level - 1 :: 2 ** (level + 1)])
-            is_past = F.get(pivots, F.col(SLICE)) <= self._place
-            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(is_past, 1).otherwise(0))
+            pivot = F.get(self._literal(self.cuts[2**level - 1 :: 2 ** (level + 1)]), number)
+            rows = rows.withColumn(SLICE, F.when(pivot <= self._place, later).otherwise(earlier))
         return rows.withMetadata(SLICE, stamp)
 
     def overlapping(self, rows: DataFrame) -> DataFrame:
@@ -176,6 +182,11 @@ class Slicing:
         """The value ``offset`` rows earlier (later if negative), for :meth:`with_neighbours`."""
         return F.lag(column, offset).over(self.window)
 
+    def ordinal(self) -> Column:
+        """A number that rises along each group, with gaps; cheaper than :meth:`numbered`."""
+        within_slice = F.row_number().over(self.window).cast("long")
+        return within_slice + F.col(SLICE) * 2**32 if self.cuts else within_slice
+
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, counted from 1."""
         return self.running_sum(rows, name, F.lit(1))
@@ -219,7 +230,7 @@ class Slicing:
             .select(within_slice.columns)
         )
 
-    @property
+    @cached_property
     def _place(self) -> Column:
         return F.struct(*self.keys, *self.order)
 

@@ -59,7 +59,7 @@ def heatmap_auto_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def heatmap_pyramid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store daily heatmaps at six zoom levels, replacing the dates that were stored before."""
     path = output or new_folder(spark, "heatmap-pyramid")
-    table = SplitTable(spark, path, heatmaps.PYRAMID, "heatmap_date")
+    table = SplitTable(spark, path, heatmaps.PYRAMID, "heatmap_date", ["cell_size", *heatmaps.CELL])
     table.write(heatmaps.daily_pyramid(archived_points(spark, data_dir)))
     return table.read()
 

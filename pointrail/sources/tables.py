@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pointrail.plans.workspace import parallelism
 from pointrail.sources.folders import Folder
 
 _UNTAGGED = "adhoc"
@@ -137,16 +138,22 @@ class SplitTable(Table):
     """A table with one folder per value of ``column``, in which a write replaces whole values.
 
     Readers take each value from the newest commit that has it, so a filter on ``column`` skips
-    folders and a rerun for some days leaves the other days standing.
+    folders and a rerun for some days leaves the other days standing. Within a folder the rows are
+    sorted by ``order``, which lets filters on those columns skip data too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, column: str, order: Sequence[str]
+    ):
         super().__init__(spark, path, schema)
-        self.column = column
+        self.column, self.order = column, order
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        # Rebalancing gives small values one file each and splits large ones over many tasks.
-        rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(path)
+        # Ranges give a small value one or two files and divide a large one between many tasks.
+        ranged = rows.repartitionByRange(parallelism(self.spark), self.column, *self.order)
+        ranged.sortWithinPartitions(self.column, *self.order).write.parquet(
+            path, partitionBy=self.column
+        )
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         names = {commit.name for commit in commits}

@@ -49,7 +49,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_a_split_table_replaces_only_the_days_written(spark, tmp_path):
     schema, (first, second) = "day date, value string", (date(2024, 1, 1), date(2024, 1, 2))
-    table = SplitTable(spark, tmp_path, schema, "day")
+    table = SplitTable(spark, tmp_path, schema, "day", ["value"])
     table.write(local_table(spark, [(first, "a"), (second, "b"), (second, "c")], schema))
     table.write(local_table(spark, [(second, "d")], schema))
     assert rows(table.read()) == [(first, "a"), (second, "d")]
