@@ -31,7 +31,7 @@ _USUAL_POSITION = (
 )
 _USUAL_FIELDS = {
     "is_object": "true",
-    "timestamp": """bigint(substring_index(substr(payload, length('{"timestamp":') + 1), ',', 1))""",
+    "timestamp": "bigint(substring_index(substr(payload, instr(payload, ':') + 1), ',', 1))",
     "x": "int(substring_index(substring_index(payload, ':', -2), ',', 1))",
     "y": "int(substring_index(substring_index(payload, ':', -1), '}', 1))",
 }
@@ -71,15 +71,15 @@ def with_fields(messages: DataFrame, schema: Mapping[str, str]) -> DataFrame:
 
 
 def _strict_parse(schema: Mapping[str, str]) -> tuple[dict, dict]:
-    """The columns that parse a payload, and SQL for ``is_object`` and each field in terms of them."""
+    """The columns that parse a payload, and SQL that gets the decoded columns from them."""
 
     # The payload is parsed inside an envelope that ends with its checksum. The parser reads that
     # checksum only if the payload closed every bracket it opened and nothing follows it.
     def parse(body: str, names: list[str]) -> Column:
-        envelope = F.expr(f"""'{{"body":[' || {body} || '],"checksum":' || crc32(payload) || '}}'""")
+        envelope = f"""'{{"body":[' || {body} || '],"checksum":' || crc32(payload) || '}}'"""
         fields = ", ".join(f"`{name}` string" for name in names)
         layout = f"body array<struct<{fields}>>, checksum bigint, corrupt string"
-        return F.from_json(envelope, layout, _STRICT_JSON)
+        return F.from_json(F.expr(envelope), layout, _STRICT_JSON)
 
     # A space after every quote leaves valid JSON valid and invalid JSON invalid. It makes every
     # name and every string start with a space, which is how strings are told from numbers.

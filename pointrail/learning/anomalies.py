@@ -53,7 +53,10 @@ def unusual_sessions(points: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
         scored = scored.withColumns(_compare(trait, overall))
 
     z_scores = {trait: F.zeroifnull(f"{trait}_z") for trait in TRAITS}
-    causes = (F.struct(F.abs(z).alias("size"), F.lit(t).alias("trait")) for t, z in z_scores.items())
+    causes = (
+        F.struct(F.abs(z).alias("size"), F.lit(trait).alias("trait"))
+        for trait, z in z_scores.items()
+    )
     scored = scored.select(
         *_SESSION,
         "start_ts",

@@ -167,10 +167,7 @@ def _outline_features(outlines: np.ndarray) -> np.ndarray:
 def _predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     kept = examples.drop("features").columns
     if model is None:
-        nothing = F.lit(None)
-        return examples.select(
-            *kept, nothing.cast("string").alias("predicted"), nothing.cast("double").alias("confidence")
-        )
+        return examples.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
     confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
     scored = model.transform(_with_vector(examples))
     return scored.select(*kept, "predicted", confidence.alias("confidence"))

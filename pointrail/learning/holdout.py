@@ -1,4 +1,4 @@
-"""The held-out share of the data on which models are judged, and the reports about it."""
+"""The held-out share of the data on which models are tested, and the reports about it."""
 
 from __future__ import annotations
 

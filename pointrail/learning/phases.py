@@ -132,7 +132,10 @@ def _stretches(described: DataFrame, slicing: Slicing, components: list) -> Data
     chances = described.withColumns(densities).withColumns({p: F.col(p) / total for p in densities})
 
     around = slicing.window.rowsBetween(-_REACH, _REACH)
-    votes = (F.struct(F.sum(p).over(around).alias("votes"), F.lit(p).alias("name")) for p in densities)
+    votes = (
+        F.struct(F.sum(phase).over(around).alias("votes"), F.lit(phase).alias("name"))
+        for phase in densities
+    )
     labelled = slicing.with_neighbours(
         chances,
         {"phase": F.greatest(*votes).getField("name")},

@@ -34,6 +34,7 @@ def learn_templates(strokes: DataFrame, size: int = GESTURE_POINTS, passes: int
     Learning starts from the pointwise mean of the resampled strokes and keeps the best template
     that it has measured, so the result is never worse than that start.
     """
+    examples = strokes.where(F.col("label") != NO_GESTURE).select("label", "xs", "ys")
 
     def refine(page: list[Template]) -> DataFrame:
         best, paths = {}, {template.gesture: template.path for template in page}
@@ -51,7 +52,7 @@ def learn_templates(strokes: DataFrame, size: int = GESTURE_POINTS, passes: int
             rows.append((template_id, label, xs, ys, threshold, n_strokes, mean_distance))
         return local_table(strokes.sparkSession, rows, LEARNED_TEMPLATES)
 
-    with cached(strokes.where(F.col("label") != NO_GESTURE).select("label", "xs", "ys")) as examples:
+    with cached(examples):
         return over_pages(_pointwise_means(examples, size), refine)
 
 
@@ -85,9 +86,8 @@ def _pulls(examples: DataFrame, templates: dict[str, np.ndarray]) -> pd.DataFram
             partner = np.concatenate([j for _, j in cells])
             gap = np.abs(drawn - template[partner])
             pull = 1 / np.maximum(gap, _MIN_GAP)
-            x, y, weight, cost = (
-                np.bincount(partner, term) for term in (pull * drawn.real, pull * drawn.imag, pull, gap)
-            )
+            terms = pull * drawn.real, pull * drawn.imag, pull, gap
+            x, y, weight, cost = (np.bincount(partner, term) for term in terms)
             yield _point_rows(label, x + 1j * y, weight=weight, cost=cost, n_strokes=len(paths))
 
     measures = ("weight", "cost", "n_strokes")

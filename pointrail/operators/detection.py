@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,9 +131,6 @@ def first_matches(
     def next_free(free: Column, point_no: Column) -> Column:
         return F.when(point_no >= free, point_no + size).otherwise(free)
 
-    def through_block(free: Column, block: Column) -> Column:
-        return F.get(block.free_after, F.greatest(free - block.start, F.lit(0)).cast("int"))
-
     def keep_if_free(kept: Column, point_no: Column) -> Column:
         free = F.coalesce(F.try_element_at(kept, F.lit(-1)) + size, F.col("free"))
         return F.when(point_no >= free, F.concat(kept, F.array(point_no))).otherwise(kept)
@@ -141,13 +139,18 @@ def first_matches(
         F.sequence("start", F.col("start") + size - 1),
         lambda free: F.aggregate("point_nos", free, next_free),
     )
-    earlier = Window.partitionBy(*SOURCE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    start = floor_to(F.col("point_no"), block_points).alias("start")
+    blocks = matches.groupBy("source_id", start).agg(
+        F.sort_array(F.collect_list("point_no")).alias("point_nos")
+    )
+    inherited = (
+        blocks.select("source_id", "start", free_after.alias("free_after"))
+        .repartition("source_id")
+        .sortWithinPartitions("source_id", "start")
+        .mapInArrow(_chain_blocks, "source_id bigint, start bigint, free bigint")
+    )
     kept = (
-        matches.groupBy("source_id", floor_to(F.col("point_no"), block_points).alias("start"))
-        .agg(F.sort_array(F.collect_list("point_no")).alias("point_nos"))
-        .withColumn("free_after", free_after)
-        .withColumn("earlier", F.collect_list(F.struct("start", "free_after")).over(earlier))
-        .withColumn("free", F.aggregate("earlier", F.lit(0).cast("long"), through_block))
+        blocks.join(inherited, ["source_id", "start"])
         .withColumn("kept", F.aggregate("point_nos", F.array().cast("array<long>"), keep_if_free))
         .select("source_id", F.explode_outer("kept").alias("point_no"))
     )
@@ -189,6 +192,18 @@ def search_templates(
     )
 
 
+def _chain_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first point of each sorted block at which the buffer is full again."""
+    source, free = None, 0
+    for batch in batches:
+        inherited = []
+        for block_source, start, free_after in zip(*batch.to_pydict().values()):
+            free = max(free, start) if block_source == source else start
+            inherited.append(free)
+            source, free = block_source, free_after[free - start]
+        yield batch.drop_columns("free_after").append_column("free", pa.array(inherited, "int64"))
+
+
 def _distances(paths: np.ndarray, template: Template, limit=np.inf) -> np.ndarray:
     """Distances of normalised windows; those of a still pointer are all alike and scored once."""
     is_still = ~paths.any(axis=0)

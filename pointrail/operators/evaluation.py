@@ -59,13 +59,14 @@ def threshold_sweep(
 def calibrate_thresholds(
     strokes: DataFrame, templates: DataFrame, thresholds: Sequence[int] = THRESHOLDS
 ) -> DataFrame:
-    """The template table with, for each, the ``threshold`` that judges most of its strokes right.
+    """The templates, each with the ``threshold`` that is right about most of its strokes.
 
     Its strokes are those nearest to it, and it should accept just the ones labelled with its
     name. Among equally good thresholds the one nearest to the default wins.
     """
     tallies = _tally(_labelled_matches(strokes, templates), thresholds)
-    preference = F.struct(-F.col("n_right"), F.abs(F.col("threshold") - MATCH_THRESHOLD), "threshold")
+    off_default = F.abs(F.col("threshold") - MATCH_THRESHOLD)
+    preference = F.struct(-F.col("n_right"), off_default, "threshold")
     best = (
         _at_each(union_all([tallies, templates.select("template_id")]), thresholds)
         .groupBy("template_id", "threshold")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pointrail.defaults import SESSION_GAP_MS, STEP_GAP_MS
 from pointrail.functions.geometry import length
+from pointrail.functions.times import floor_div
 from pointrail.operators.points import (
     SOURCE,
     TIME_ORDER,
@@ -19,6 +20,7 @@ from pointrail.operators.points import (
     with_steps,
     within,
 )
+from pointrail.operators.statistics import bounding_box, merged_box
 from pointrail.plans.slicing import Slicing
 
 
@@ -47,6 +49,32 @@ def sessions(points: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
+def time_spans(points: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Reduce points, without sorting them, to spans of time that each lie within one session."""
+    periods = points.groupBy("source_id", floor_div(F.col("ts_ms"), gap_ms).alias("period"))
+    return periods.agg(
+        F.min("ts_ms").alias("start_ms"),
+        F.max("ts_ms").alias("end_ms"),
+        F.count("*").alias("n_points"),
+        *bounding_box(),
+    ).drop("period")
+
+
+def merge_spans(spans: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions from :func:`time_spans`: join the spans that overlap or are at most a gap apart."""
+
+    def combined(rows: DataFrame, start: str) -> DataFrame:
+        return rows.groupBy("source_id", F.col(start).alias("start_ms")).agg(
+            F.max("end_ms").alias("end_ms"), F.sum("n_points").alias("n_points"), *merged_box()
+        )
+
+    slicing = Slicing.plan(spans, SOURCE, ["start_ms"], before=1)
+    reached = slicing.running_max(combined(spans, "start_ms"), "reached_ms", F.col("end_ms"))
+    paused = slicing.with_neighbours(reached, dt_ms=F.col("start_ms") - slicing.lag("reached_ms"))
+    opening = F.when(~within(gap_ms), F.col("start_ms"))
+    return combined(slicing.running_max(paused, "session_ms", opening), "session_ms")
+
+
 def idle_periods(
     points: DataFrame, min_duration_ms: int = 2_000, gap_ms: int = SESSION_GAP_MS
 ) -> DataFrame:

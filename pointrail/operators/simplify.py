@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pointrail.defaults import SESSION_GAP_MS
 from pointrail.operators.points import SOURCE, TIME_ORDER
-from pointrail.operators.runs import with_sessions
+from pointrail.operators.runs import merge_spans, time_spans, with_sessions
 from pointrail.plans.joins import lookup
 from pointrail.plans.slicing import Slicing
 from pointrail.plans.workspace import materialize, new_folder, spread
@@ -45,7 +45,9 @@ def simplify_sessions(
         .select(*_SPAN, "point_no", "id", "x", "y")
     )
     if slicing.largest_group > max_task_points:
-        rows = _split_long_spans(materialize(rows), tolerance, max_task_points)
+        sessions = merge_spans(materialize(time_spans(points, gap_ms)), gap_ms)
+        if not sessions.where(F.col("n_points") > max_task_points).isEmpty():
+            rows = _split_long_spans(materialize(rows), tolerance, max_task_points)
 
     def thin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (_thin_spans(spans, tolerance) for spans in _whole_spans(frames))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointrail.plans.workspace import materialize
@@ -13,7 +13,10 @@ from pointrail.plans.workspace import materialize
 # Session setting: the most (narrow) rows that may be broadcast or handled by a single task.
 SMALL_ROWS_SETTING = "spark.pointrail.smallTableRows"
 _SMALL_ROWS = 500_000
+
+# How many keys count as busy, and the share of the facts that is enough to find them.
 _BUSY_KEYS = 10_000
+_KEY_SAMPLE = 0.01
 
 
 def small_rows(spark: SparkSession) -> int:
@@ -38,9 +41,9 @@ def lookup(
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    counts = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys)
-    busiest = counts.limit(min(_BUSY_KEYS, small_rows(facts.sparkSession))).select(*keys)
-    busy = F.broadcast(materialize(busiest))
+    counts = facts.sample(_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    busiest = counts.orderBy(F.desc("count")).limit(min(_BUSY_KEYS, small_rows(facts.sparkSession)))
+    busy = F.broadcast(materialize(busiest.select(*keys)))
     busy_side = dimension.join(busy, keys, "left_semi")
     if is_small(busy_side):
         busy_side = F.broadcast(busy_side)

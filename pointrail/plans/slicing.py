@@ -263,9 +263,8 @@ class Blocks:
 
     def overlapping(self, rows: DataFrame) -> DataFrame:
         """As :meth:`Slicing.overlapping`."""
-        first, home, last = (
-            floor_div(F.col(self.number) + shift, self.size) for shift in (-self.after, 0, self.before)
-        )
+        shifts = -self.after, 0, self.before
+        first, home, last = (floor_div(F.col(self.number) + shift, self.size) for shift in shifts)
         copied = rows.withColumn(SLICE, F.explode(F.sequence(first, last)))
         return copied.withColumn(IS_OWN, F.col(SLICE) == home)
 

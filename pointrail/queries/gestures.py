@@ -1,4 +1,4 @@
-"""Recognising drawn shapes in the archive and in recorded strokes, and judging the results."""
+"""Recognising drawn shapes in the archive and in recorded strokes, and measuring the results."""
 
 from __future__ import annotations
 

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%d'), 'unknown') AS archive_day,
+    SELECT *,
+           coalesce(strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%d'), 'unknown') AS archive_day,
            ts IS NULL OR id = min(id) OVER (PARTITION BY source_id, ts, x, y) AS kept
     FROM pointer_positions
 )

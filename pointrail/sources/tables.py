@@ -18,67 +18,51 @@ from pyspark.sql.types import StructType
 from pointrail.plans.workspace import parallelism
 from pointrail.sources.folders import Folder
 
-_UNTAGGED = "adhoc"
+_COMMIT_NAME = "commit={last:010d}-{first}-{tag}"
+_COMMIT_PATTERN = r"(commit=(\d{10})-(\d+)-([\w-]+))"
 
 
 class _Commit(NamedTuple):
+    """A subfolder that stands for the writes numbered ``first`` to ``last``."""
+
     name: str
-    number: str
-    kind: str
+    last: int
+    first: int
     tag: str
 
 
 class Table:
     """An append-only table, or with ``key`` one in which a write replaces its keys' rows.
 
-    Every ``snapshot_every`` commits a keyed table stores all its current rows, which bounds the
-    number of commits that a reader has to merge.
+    A keyed table merges every ``fan_in`` commits into one, every ``fan_in`` of those again, and so
+    on. The commits that a reader must open, and the times that a row is rewritten, then both grow
+    only with the logarithm of the table's age.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str] = (),
-        snapshot_every: int = 100,
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), fan_in: int = 16
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        self.snapshot_every = snapshot_every
+        self.fan_in = fan_in
 
     def has_commits(self, before: str | None = None) -> bool:
         """Whether anything was written at all, or ahead of the commit tagged ``before``."""
-        return bool(self._live_commits(before))
+        return bool(_live(self._commits(), before))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ahead of the commit tagged ``before``."""
-        commits = self._live_commits(before)
-        rows = self._scan(commits)
-        if not self.key or len(commits) <= 1:
-            return rows
-        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        return (
-            rows.withColumn("_commit", F.substring(folder, len("commit=") + 1, 10).cast("long"))
-            .withColumn("_newest", F.max("_commit").over(Window.partitionBy(*self.key)))
-            .where(F.col("_commit") == F.col("_newest"))
-            .drop("_commit", "_newest")
-        )
+        return self._current_rows(_live(self._commits(), before))
 
     def write(self, rows: DataFrame, tag: str | None = None) -> None:
         """Append or upsert ``rows``, unless a commit with this ``tag`` exists already."""
-        if self.key and len(self._live_commits(tag)) >= self.snapshot_every:
-            rows = self._conform(rows)
-            untouched = self.read(tag).join(rows, self.key, "left_anti")
-            self._commit(untouched.unionByName(rows), "full", tag)
-        else:
-            self._commit(rows, "delta", tag)
+        self._commit(rows, tag, replaces=False)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole content. They may be computed from this very table."""
-        self._commit(rows, "full", tag)
+        self._commit(rows, tag, replaces=True)
 
     def written_by(self, tag: str) -> DataFrame:
         """The rows of the commit tagged ``tag``."""
@@ -89,19 +73,38 @@ class Table:
 
         Only the newest commit that has rows is read, not the table.
         """
-        for commit in reversed(self._live_commits(before)):
+        for commit in reversed(_live(self._commits(), before)):
             value = self._scan([commit]).agg(F.max(column)).first()[0]
             if value is not None:
                 return value
         return None
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+    def superseded_folders(self) -> list[str]:
+        """The commits that neither a new reader nor a replay needs, for a retention job."""
+        commits = self._commits()
+        needed = {*_live(commits, None), *_live(commits[:-1], None)}
+        return [self._path(commit) for commit in commits if commit not in needed]
+
+    def _commit(self, rows: DataFrame, tag: str | None, replaces: bool) -> None:
         commits = self._commits()
         if any(commit.tag == tag for commit in commits):
             return
-        number = int(commits[-1].number) + 1 if commits else 0
-        with self.folder.adding(f"commit={number:010d}-{kind}-{tag or _UNTAGGED}") as draft:
-            self._save(self._conform(rows), draft)
+        number = commits[-1].last + 1 if commits else 0
+        if self.key and number and not replaces:
+            self._merge_before(number, _live(commits, None))
+        self._add(self._conform(rows), 0 if replaces else number, number, tag or "untagged")
+
+    def _merge_before(self, number: int, live: list[_Commit]) -> None:
+        span = 1
+        while number % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        due = [commit for commit in live if commit.last >= number - span]
+        if len(due) > 1:
+            self._add(self._current_rows(due), due[0].first, due[-1].last, "merged")
+
+    def _add(self, rows: DataFrame, first: int, last: int, tag: str) -> None:
+        with self.folder.adding(_COMMIT_NAME.format(first=first, last=last, tag=tag)) as draft:
+            self._save(rows, draft)
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
@@ -112,26 +115,31 @@ class Table:
         )
 
     def _commits(self) -> list[_Commit]:
-        found = self.folder.find("commit=*", r"(commit=(\d{10})-(delta|full)-([\w-]+))")
-        return [_Commit(*parts) for parts in found]
-
-    def _live_commits(self, before: str | None) -> list[_Commit]:
-        live = []
-        for commit in self._commits():
-            if commit.tag == before:
-                break
-            if commit.kind == "full":
-                live.clear()
-            live.append(commit)
-        return live
+        found = self.folder.find("commit=*", _COMMIT_PATTERN)
+        commits = (_Commit(name, int(last), int(first), tag) for name, last, first, tag in found)
+        return sorted(commits, key=lambda commit: (commit.last, -commit.first))
+
+    def _path(self, commit: _Commit) -> str:
+        return f"{self.folder.path}/{commit.name}"
+
+    def _current_rows(self, commits: Sequence[_Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        if not self.key or len(commits) <= 1:
+            return rows
+        number = F.substring(F.substring_index("_metadata.file_path", "commit=", -1), 1, 10)
+        return (
+            rows.withColumn("_commit", number.cast("long"))
+            .withColumn("_newest", F.max("_commit").over(Window.partitionBy(*self.key)))
+            .where(F.col("_commit") == F.col("_newest"))
+            .drop("_commit", "_newest")
+        )
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             # The optimiser sees that this is empty and drops the joins and unions that use it.
             return self.spark.range(1).select(*nulls).limit(0)
-        paths = (f"{self.folder.path}/{commit.name}" for commit in commits)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, commits))
 
 
 class SplitTable(Table):
@@ -158,8 +166,21 @@ class SplitTable(Table):
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         names = {commit.name for commit in commits}
         found = self.folder.find(f"commit=*/{self.column}=*", r"(commit=[\w-]+)/([^/,}]+)")
-        newest = {part: f"{self.folder.path}/{name}/{part}" for name, part in found if name in names}
+        newest = {part: name for name, part in found if name in names}
         if not newest:
             return super()._scan([])
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*newest.values()).select(*self.schema.names)
+        paths = (f"{self.folder.path}/{name}/{part}" for part, name in newest.items())
+        return reader.parquet(*paths).select(*self.schema.names)
+
+
+def _live(commits: Sequence[_Commit], before: str | None) -> list[_Commit]:
+    """The commits, up to the one tagged ``before``, that no later one stands in for."""
+    live: list[_Commit] = []
+    for commit in commits:
+        if commit.tag == before:
+            break
+        while live and live[-1].last >= commit.first:
+            live.pop()
+        live.append(commit)
+    return live

@@ -85,8 +85,7 @@ class Application:
         When all readers have caught up, ``n_published``, ``n_window_points`` and ``n_archived``
         are equal.
         """
-        one, dashboard = F.lit(1), self.readers["dashboard"]
-        shown = dashboard.trajectories.read().join(dashboard.current.read(), dashboard.summaries.key)
+        one, shown = F.lit(1), self.readers["dashboard"].current_trajectories()
         sources = F.coalesce("source_id", F.lit(UNKEYED_SOURCE)).alias("source_id")
         outputs = [
             self.positions.read().select(sources, one.alias("n_published")),

@@ -84,12 +84,15 @@ class DashboardFeed(PointJob):
             (F.col("refresh_ms") == F.col("current_ms")).alias("is_current"),
         )
 
+    def current_trajectories(self) -> DataFrame:
+        """The points of each source's latest refresh."""
+        return self.current.read().join(self.trajectories.read(), _REFRESH)
+
     def current_panels(self) -> DataFrame:
         """What the dashboard shows now: per source, the trajectory and the summary's text."""
         vertices = F.zip_with("xs", "ys", lambda x, y: F.concat_ws(",", x, y))
         return (
-            self.current.read()
-            .join(self.trajectories.read(), _REFRESH)
+            self.current_trajectories()
             .join(self.summaries.read(), _REFRESH)
             .select(
                 "source_id",
@@ -182,7 +185,7 @@ class LiveHeatmap(StreamJob):
         """Start the heatmap from archived points, unless it has been started already."""
         if not self.cells.has_commits():
             counts = cell_counts(points, cell_size=self.cell_size).toDF(*CELL, "n_archived")
-            self.cells.write(counts.withColumn("n_live", F.lit(0)), "archive")
+            self.cells.write(counts.withColumn("n_live", F.lit(0)))
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -190,7 +193,7 @@ class LiveHeatmap(StreamJob):
         return cell_counts(points, cell_size=self.cell_size).toDF(*CELL, "n_live")
 
     def commit(self, batch: DataFrame, tag: str) -> None:
-        archived = self.cells.written_by("archive").drop("n_live")
+        archived = stored_for(self.cells, batch, tag, list(CELL)).drop("n_live")
         self.cells.write(batch.join(archived, list(CELL), "left").fillna({"n_archived": 0}), tag)
 
     def result(self) -> DataFrame:
@@ -229,7 +232,8 @@ class HotZones(PointJob):
         if self.panes.has_commits(before=tag):
             older = near_in_time(self.panes.read(before=tag), "start_ms", fresh, self.window_ms)
             changed = parts.select("start_ms").distinct()
-            parts = parts.unionByName(self._in_windows(older).join(changed, "start_ms", "left_semi"))
+            older_parts = self._in_windows(older).join(changed, "start_ms", "left_semi")
+            parts = parts.unionByName(older_parts)
         cells = parts.groupBy("start_ms", *CELL).agg(F.sum("n_points").alias("n_points"))
         self.rankings.write(busiest_cells(cells, ["start_ms"], self.k), tag)
 

@@ -134,9 +134,12 @@ class GestureAreas(StreamJob):
     @staticmethod
     def both_topics(gesture_messages: DataFrame, position_messages: DataFrame) -> DataFrame:
         """The two message streams, decoded and merged into one."""
-        gestures = decoding.decode_gestures(gesture_messages).withColumn("topic", F.lit("gestures"))
-        points = decoding.decode_positions(position_messages).withColumn("topic", F.lit("positions"))
-        return decoding.without_usable_payloads(union_all([gestures, points]))
+        decoded = {
+            "gestures": decoding.decode_gestures(gesture_messages),
+            "positions": decoding.decode_positions(position_messages),
+        }
+        marked = (stream.withColumn("topic", F.lit(name)) for name, stream in decoded.items())
+        return decoding.without_usable_payloads(union_all(marked))
 
     def commit(self, batch: DataFrame, tag: str) -> None:
         run_together(

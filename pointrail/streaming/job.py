@@ -119,7 +119,8 @@ def near_in_time(stored: DataFrame, column: str, fresh: DataFrame, margin_ms: in
     """
     is_timestamp = dict(fresh.dtypes)[column] == "timestamp"
     ms = F.unix_millis(column) if is_timestamp else F.col(column)
-    days = fresh.groupBy(floor_div(ms, DAY_MS)).agg(F.min(ms) - margin_ms, F.max(ms) + margin_ms + 1)
+    reach = F.min(ms) - margin_ms, F.max(ms) + margin_ms + 1
+    days = fresh.groupBy(floor_div(ms, DAY_MS)).agg(*reach)
     ranges = days.limit(_MAX_TIME_RANGES + 1).collect()
     if len(ranges) > _MAX_TIME_RANGES:
         return stored

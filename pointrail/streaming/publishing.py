@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pointrail.operators.decoding import encode_gestures, encode_samples
 from pointrail.operators.points import is_complete
-from pointrail.plans.workspace import run_together
+from pointrail.plans.workspace import cached, run_together
 from pointrail.sources.inputs import SAMPLES
 from pointrail.sources.topics import Topic
 from pointrail.streaming.job import StreamJob, with_copy_no
@@ -26,7 +26,8 @@ class PositionPublisher(StreamJob):
         if samples.isStreaming:
             self.drain(samples, checkpoint)
         else:
-            self.commit(samples, None)
+            with cached(samples):
+                self.commit(samples, None)
 
     def commit(self, batch: DataFrame, tag: str | None) -> None:
         messages = encode_samples(with_copy_no(batch))

@@ -165,18 +165,18 @@ class StatisticsChangelog(PointJob):
         ).agg(
             F.count("*").alias("n_new"),
             *(F.sum(axis).alias(f"new_{axis}") for axis in "xy"),
-            F.lit(True).alias("is_changed"),
+            F.lit(True).alias("changed"),
         )
         so_far = Window.partitionBy(*window).orderBy("delivery_ms")
         revisions = (
             union_all([deliveries, stored_for(self.log, deliveries, tag, window, "window_ms")])
             .groupBy(*self.log.key)
-            .agg(*(F.sum(new).alias(new) for new in totals), F.max("is_changed").alias("is_changed"))
+            .agg(*(F.sum(new).alias(new) for new in totals), F.max("changed").alias("changed"))
             .withColumns({total: F.sum(new).over(so_far) for new, total in totals.items()})
             .withColumn("revision", F.row_number().over(so_far))
-            .withColumn("is_changed", F.max("is_changed").over(so_far))
+            .withColumn("changed", F.max("changed").over(so_far))
         )
-        self.log.write(revisions.where("is_changed"), tag)
+        self.log.write(revisions.where("changed"), tag)
 
     def result(self) -> DataFrame:
         """The log, with each revision's new points and the window's totals so far."""

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointrail.defaults import SESSION_GAP_MS
-from pointrail.functions.times import floor_div
 from pointrail.operators.decoding import TYPED_POSITIONS
-from pointrail.operators.points import SOURCE, steps
-from pointrail.operators.statistics import bounding_box, merged_box
+from pointrail.operators.points import steps
+from pointrail.operators.runs import merge_spans, time_spans
 from pointrail.operators.zones import crossings
 from pointrail.plans.joins import union_all
-from pointrail.plans.slicing import Slicing
 from pointrail.plans.workspace import cached, run_together
 from pointrail.streaming.job import TOPIC_ORDER, PointJob, stored_for
 
@@ -118,29 +116,19 @@ class SessionTracker(PointJob):
         )
 
     def process(self, points: DataFrame, tag: str) -> None:
-        # Points within one gap-long period always share a session, so they merge before sorting.
-        fresh = (
-            points.groupBy("source_id", floor_div(F.col("ts_ms"), self.gap_ms).alias("period"))
-            .agg(
-                F.min("ts_ms").alias("start_ms"),
-                F.max("ts_ms").alias("end_ms"),
-                F.count("*").alias("n_points"),
-                *bounding_box(),
-            )
-            .drop("period")
-        )
+        fresh = time_spans(points, self.gap_ms)
         reach = fresh.groupBy("source_id").agg(
             (F.min("start_ms") - self.gap_ms).alias("from_ms"),
             (F.max("end_ms") + self.gap_ms).alias("to_ms"),
         )
         within_reach = (
-            self.sessions.read(before=tag)
+            stored_for(self.sessions, points, tag, ["source_id"])
             .join(reach, "source_id")
             .where((F.col("end_ms") >= F.col("from_ms")) & (F.col("start_ms") <= F.col("to_ms")))
             .select(*fresh.columns)
         )
-        with cached(_combine(fresh.union(within_reach), "start_ms")) as spans:
-            merged = self._merge(spans)
+        with cached(fresh.union(within_reach)) as spans:
+            merged = merge_spans(spans, self.gap_ms)
             superseded = within_reach.join(merged, self.sessions.key, "left_anti")
             self.sessions.write(union_all([merged, superseded.select(self.sessions.key)]), tag)
 
@@ -152,17 +140,3 @@ class SessionTracker(PointJob):
             .withColumns({name: F.timestamp_millis(name) for name in ("start_ms", "end_ms")})
             .withColumnsRenamed({"start_ms": "start_ts", "end_ms": "end_ts"})
         )
-
-    def _merge(self, spans: DataFrame) -> DataFrame:
-        """Merge each source's time spans that overlap or are at most the gap apart."""
-        slicing = Slicing.plan(spans, SOURCE, ["start_ms"], before=1)
-        reached = slicing.running_max(spans, "reached_ms", F.col("end_ms"))
-        paused = slicing.with_neighbours(reached, pause=F.col("start_ms") - slicing.lag("reached_ms"))
-        opening = F.when(~(F.col("pause") <= self.gap_ms).eqNullSafe(True), F.col("start_ms"))
-        return _combine(slicing.running_max(paused, "session_ms", opening), "session_ms")
-
-
-def _combine(spans: DataFrame, start: str) -> DataFrame:
-    return spans.groupBy("source_id", F.col(start).alias("start_ms")).agg(
-        F.max("end_ms").alias("end_ms"), F.sum("n_points").alias("n_points"), *merged_box()
-    )

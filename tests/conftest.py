@@ -9,7 +9,7 @@ from pointrail.plans.joins import SMALL_ROWS_SETTING
 from pointrail.plans.slicing import SLICE_ROWS_SETTING
 from pointrail.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import open_tables, settings
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with an odd offset and daylight saving exposes any dependence on it.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -45,15 +45,10 @@ def small_data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
-    """Input tables with about 250,000 positions, enough to judge models by."""
+    """Input tables with about 250,000 positions, enough to measure models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
-@pytest.fixture(scope="session")
-def duck(data_dir):
-    return open_tables(data_dir)
-
-
 @pytest.fixture
 def as_if_huge(spark):
     """Make small tables take the plans of huge ones: sliced groups, no broadcast, many batches."""

@@ -112,7 +112,8 @@ def test_pixel_coverage_is_close_and_ignores_repeats(spark, request, folder):
 
 
 def test_display_sample_is_fair_complete_and_repeatable(spark, data_dir):
-    found = rows(movement.display_point_sample(spark, data_dir), "source_id", "x", "y", "id", "weight")
+    sample = movement.display_point_sample(spark, data_dir)
+    found = rows(sample, "source_id", "x", "y", "id", "weight")
     for source, track in brute.tracks(data_dir, "points", "id", "id").items():
         place = {point: index + 0.5 for index, point in enumerate(track)}
         own = {row[1:4]: row[4] for row in found if row[0] == source}

@@ -46,7 +46,8 @@ def test_going_straight_on_turns_by_exactly_nothing(spark):
 
 def test_cells_and_windows_are_half_open_also_below_zero(spark):
     before_1970 = -START_MS - 0.5
-    points = path_points(spark, [(0, 0, 0), (4_999.999, 119, 119), (5_000, 120, 0), (before_1970, -1, 0)])
+    path = [(0, 0, 0), (4_999.999, 119, 119), (5_000, 120, 0), (before_1970, -1, 0)]
+    points = path_points(spark, path)
     assert rows(heatmaps.cell_counts(points)) == [(-1, 0, 1), (0, 0, 2), (1, 0, 1)]
     windows = rows(statistics.window_stats(points), "window_start", "n_points")
     assert windows == [(at(-START_MS - 5_000), 1), (at(0), 2), (at(5_000), 1)]

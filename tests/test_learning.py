@@ -14,7 +14,7 @@ from pointrail.operators.strokes import nearest_templates
 from pointrail.operators.templates import TEMPLATES, load_templates
 from pointrail.plans.joins import union_all
 from pointrail.queries import gestures, models, plain_sql
-from pointrail.queries.loading import archived_points, recorded_strokes
+from pointrail.queries.loading import recorded_strokes
 from pointrail.sources.tables import Table
 from tests import brute_force as brute
 from tests.awkward import circle, square, zigzag
@@ -46,7 +46,8 @@ def test_gesture_classifier_is_accurate_and_can_be_reloaded(spark, data_dir, tmp
 def test_gesture_classifier_labels_every_stroke_and_copies_alike(spark, tables):
     stroke_ids, labels, paths = brute.strokes(tables)
     found = rows(models.gesture_classifier(spark, tables))
-    assert [row[:3] for row in found] == [(n, split_of(n, a), a) for n, a in zip(stroke_ids, labels)]
+    expected = [(n, split_of(n, label), label) for n, label in zip(stroke_ids, labels)]
+    assert [row[:3] for row in found] == expected
     assert {row[3] for row in found} <= {row[2] for row in found if row[1] == "train"}
     assert all(0 <= row[4] <= 1 for row in found)
     verdicts = {(path.tobytes(), *row[3:]) for path, row in zip(paths, found)}
@@ -128,7 +129,8 @@ def test_learned_templates_beat_the_pointwise_mean(spark, tables):
 def test_the_detector_can_use_learned_templates(spark, data_dir, tmp_path):
     models.learned_templates(spark, data_dir, str(tmp_path))
     templates = load_templates(Table(spark, tmp_path, TEMPLATES).read())
-    assert rows(detect_gestures(path_points(spark, circle()), templates), "gesture") == [("circle",)]
+    found = detect_gestures(path_points(spark, circle()), templates)
+    assert rows(found, "gesture") == [("circle",)]
     drawn = recorded_strokes(spark, data_dir).where("label != 'none'")
     matches = rows(nearest_templates(drawn, templates, ["label"]), "label", "gesture")
     assert np.mean([label == gesture for label, gesture in matches]) >= 0.8

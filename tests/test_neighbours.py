@@ -14,7 +14,7 @@ from tests.support import rows
 
 
 def check_ranking(found, ids, exact, k, sign):
-    """Return (reported value, the item's true k-th best) per row; ``sign`` is -1 if high is good."""
+    """Return each row's value and its item's true k-th best; ``sign`` is -1 if high is good."""
     place, by_item = {item: index for index, item in enumerate(ids)}, defaultdict(list)
     for item, rank, other, value in found:
         assert other != item and rank == len(by_item[item]) + 1

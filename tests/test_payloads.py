@@ -55,7 +55,8 @@ def as_messages(spark, payloads):
 
 
 def check_positions(spark, payloads):
-    decoded = rows(decode_positions(as_messages(spark, payloads)), "seq", "ts_ms", "x", "y", "reason")
+    messages = as_messages(spark, payloads)
+    decoded = rows(decode_positions(messages), "seq", "ts_ms", "x", "y", "reason")
     for payload, row in zip(payloads, decoded, strict=True):
         assert row[1:] == expected_position(payload), payload
 
@@ -84,7 +85,8 @@ def test_randomly_damaged_payloads(spark):
         damaged = bytearray(rng.choice(originals).encode())
         for _ in range(rng.randint(1, 3)):
             place = rng.randrange(len(damaged))
-            damaged[place : place + rng.randint(0, 2)] = rng.sample(b'{}[]",:-.e09 \\', rng.randint(0, 2))
+            junk = rng.sample(b'{}[]",:-.e09 \\', rng.randint(0, 2))
+            damaged[place : place + rng.randint(0, 2)] = junk
         payloads.append(bytes(damaged))
     check_positions(spark, payloads)
 

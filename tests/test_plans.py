@@ -40,7 +40,8 @@ def test_sliced_windows_equal_plain_ones(skewed, as_if_huge, keys):
 
 
 def test_a_hot_group_is_cut_evenly_with_little_overlap(spark):
-    table = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id * id AS place")
+    key = "if(id % 3 = 0, -1, id % 1000) AS key"
+    table = spark.range(3_000_000).selectExpr(key, "id * id AS place")
     slicing = Slicing.plan(table, ["key"], ["place"], before=1)
     sizes = slicing.overlapping(table).groupBy(*slicing.partition).count()
     assert sizes.where("key >= 0").count() == 1_000

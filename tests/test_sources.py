@@ -26,20 +26,29 @@ def test_a_replayed_batch_adds_nothing_and_sees_the_same_past(spark, tmp_path):
     assert (table.highest("key"), table.highest("key", before="b")) == (2, 1)
 
 
-def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, tmp_path):
-    table, expected = Table(spark, tmp_path, PAIRS, ["key"], snapshot_every=3), {}
-    for n in range(8):
+def test_upserts_replace_all_rows_of_a_key_across_merges(spark, tmp_path):
+    table, current, expected = Table(spark, tmp_path, PAIRS, ["key"], fan_in=3), {}, []
+    for n in range(11):
         batch = {n % 3: [f"{n}-{copy}" for copy in range(3 - n % 2)], 10 + n: ["once"]}
-        table.write(local_table(spark, [(k, v) for k in batch for v in batch[k]], PAIRS), str(n))
-        expected |= batch
-        assert_rows(table.read(), [(k, v) for k in expected for v in expected[k]])
-    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) <= 3
+        written = [(key, value) for key in batch for value in batch[key]]
+        table.write(local_table(spark, written, PAIRS), str(n))
+        assert_rows(table.read(before=str(n)), expected)
+        assert_rows(table.written_by(str(n)), written)
+        current |= batch
+        expected = [(key, value) for key in current for value in current[key]]
+    assert_rows(table.read(), expected)
+
+    in_use = {path.split("/")[-2] for path in table.read().inputFiles()}
+    superseded = {path.split("/")[-1] for path in table.superseded_folders()}
+    assert len(in_use) == 3
+    assert superseded == {path.name for path in tmp_path.iterdir()} - in_use
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, tmp_path, PAIRS)
     table.write(local_table(spark, [(1, "a")], PAIRS))
-    failing = spark.range(8).selectExpr("id AS key", "if(id < 7, 'b', raise_error('planned')) value")
+    value = "if(id < 7, 'b', raise_error('planned')) AS value"
+    failing = spark.range(8).selectExpr("id AS key", value)
     with pytest.raises(Exception, match="planned"):
         table.replace(failing)
     assert rows(table.read()) == [(1, "a")]

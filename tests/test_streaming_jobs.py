@@ -50,7 +50,8 @@ def test_every_matching_window_is_stored_and_published(spark, tables, tmp_path):
     assert expected
     assert_rows(live.stream_gesture_detect(spark, tables, str(tmp_path)), expected)
 
-    sent = rows(FolderTopic(spark, f"{tmp_path}/{GESTURE_TOPIC}").read(), "source_id", "seq", "payload")
+    topic = FolderTopic(spark, f"{tmp_path}/{GESTURE_TOPIC}")
+    sent = rows(topic.read(), "source_id", "seq", "payload")
     assert [(source, *json.loads(payload).items()) for source, _, payload in sent] == [
         (source, ("type", kind), ("gesture", name), ("timestamp", ts_ms))
         for source, _, kind, name, ts_ms in sorted(expected)
@@ -130,7 +131,8 @@ def test_the_watermark_accepts_late_points_until_their_window_closes(spark, tmp_
 
 
 def test_the_preview_shows_at_most_five_whole_rows(spark, awkward_dir, tmp_path, capsys):
-    WindowStatistics(spark, tmp_path, preview=True).drain(position_topic(spark, awkward_dir).stream())
+    job = WindowStatistics(spark, tmp_path, preview=True)
+    job.drain(position_topic(spark, awkward_dir).stream())
     lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert len(lines) == 1 + 5 and not any("..." in line for line in lines)
 
@@ -206,7 +208,8 @@ def test_readers_resume_from_their_stored_offsets(spark, awkward_dir, tmp_path):
     fail_at_every_write(run)
 
     every_seq = rows(open_tables(awkward_dir).sql("SELECT DISTINCT seq FROM position_messages"))
-    starts = dict(rows(open_tables(awkward_dir).sql(plain_sql("reader_resume")), "reader", "resumed_after"))
+    committed = open_tables(awkward_dir).sql(plain_sql("reader_resume"))
+    starts = dict(rows(committed, "reader", "resumed_after"))
     for name, progress in run().items():
         start = halfway if starts[name] is None else starts[name]
         end = max(start, *every_seq[-1])

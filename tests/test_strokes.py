@@ -14,7 +14,7 @@ from tests.support import assert_rows, rows
 THRESHOLDS = range(100, 5001, 100)
 
 
-def judged_matches(tables):
+def labelled_matches(tables):
     """(template index, distance, whether the label is the template's name) per labelled stroke."""
     names = brute.library(tables)[1]
     return [
@@ -117,7 +117,7 @@ def test_threshold_sweep(spark, tables):
     n_gestures = sum(label not in (None, "none") for label in brute.strokes(tables)[1])
     expected = []
     for threshold in THRESHOLDS:
-        hits = [right for _, distance, right in judged_matches(tables) if distance < threshold]
+        hits = [right for _, distance, right in labelled_matches(tables) if distance < threshold]
         precision = sum(hits) / len(hits) if hits else None
         expected.append((threshold, len(hits), sum(hits), precision, sum(hits) / n_gestures))
     assert_rows(gestures.threshold_sweep(spark, tables), expected)
@@ -126,7 +126,7 @@ def test_threshold_sweep(spark, tables):
 def test_calibrated_thresholds_are_the_best_and_reach_the_detector(spark, tables, tmp_path):
     expected = []
     for index, template_id in enumerate(brute.library(tables)[0]):
-        own = [match[1:] for match in judged_matches(tables) if match[0] == index]
+        own = [match[1:] for match in labelled_matches(tables) if match[0] == index]
         n_right = {t: sum((distance < t) == right for distance, right in own) for t in THRESHOLDS}
         best = min(THRESHOLDS, key=lambda t: (-n_right[t], abs(t - 1000), t))
         expected.append((template_id, best, len(own), n_right[best]))

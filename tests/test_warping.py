@@ -59,4 +59,5 @@ def test_normalising_ignores_place_and_size(path, shift, factor):
     shape = normalize(path)
     assert (normalize(path + shift) == shape).all()
     assert normalize(path * factor) == pytest.approx(shape)
-    assert shape.view(float) == pytest.approx(brute.normalize(path.view(float).reshape(-1, 2)).ravel())
+    expected = brute.normalize(path.view(float).reshape(-1, 2))
+    assert shape.view(float) == pytest.approx(expected.ravel())
