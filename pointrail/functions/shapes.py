@@ -7,6 +7,7 @@ a matrix.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -14,8 +15,10 @@ from pointrail.defaults import SHAPE_SCALE
 
 
 def to_paths(xs: Iterable, ys: Iterable) -> list[np.ndarray]:
-    """One path for each pair of coordinate arrays."""
-    return [np.asarray(x) + 1j * np.asarray(y) for x, y in zip(xs, ys)]
+    """One path for each pair of coordinate arrays, of which there must be at least one."""
+    xs, ys = list(xs), list(ys)
+    points = np.concatenate(xs) + 1j * np.concatenate(ys)
+    return [points[start:end] for start, end in pairwise(accumulate(map(len, xs), initial=0))]
 
 
 def normalize(paths: np.ndarray, scale: float = SHAPE_SCALE) -> np.ndarray:

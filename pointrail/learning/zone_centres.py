@@ -28,15 +28,16 @@ def zone_centres(
     """The centres after ``iterations`` of Lloyd's algorithm, with their sizes and spreads.
 
     They start in the middles of a ``columns`` by ``rows`` grid, and off-screen points count at
-    the nearest pixel on the screen. The archive is read once, into a count per pixel, so the
-    iterations cost the same however many points there are.
+    the nearest pixel on the screen. The archive is read once, into a count per pixel with one row
+    per screen line, so the iterations cost the same however many points there are.
     """
     on_screen = clamp(F.col("x"), 0, width - 1), clamp(F.col("y"), 0, height - 1)
-    pixels = materialize(points.groupBy(*on_screen).count().toDF("x", "y", "n"))
+    pixels = points.groupBy(*on_screen).count().toDF("x", "y", "n")
+    lines = materialize(pixels.groupBy("y").agg(F.collect_list(F.struct("*")).alias("pixels")))
     row, column = np.divmod(np.arange(columns * rows), columns)
     centres = np.array([(column + 0.5) * width / columns, (row + 0.5) * height / rows])
     for _ in range(iterations):
-        n, *sums, squares = _moments(pixels, centres)
+        n, *sums, squares = _moments(lines, centres)
         previous, centres = centres, np.where(n > 0, sums / np.maximum(n, 1), centres)
         if np.array_equal(previous, centres):
             break
@@ -49,16 +50,17 @@ def zone_centres(
     return local_table(points.sparkSession, result, _CENTRES)
 
 
-def _moments(pixels: DataFrame, centres: np.ndarray) -> np.ndarray:
+def _moments(lines: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Per centre, over the points nearest to it: their count and sums of x, y and x² + y²."""
 
     def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y, n = (column.to_numpy().astype(float) for column in batch.columns)
+            pixels = batch["pixels"].flatten()
+            x, y, n = (pixels.field(name).to_numpy().astype(float) for name in "xyn")
             gaps = (x[:, None] - centres[0]) ** 2 + (y[:, None] - centres[1]) ** 2
             nearest, terms = gaps.argmin(axis=1), (1, x, y, x * x + y * y)
             moments = [np.bincount(nearest, n * term, centres.shape[1]) for term in terms]
             yield pa.record_batch({"moments": [np.ravel(moments)]})
 
-    partial = pixels.mapInArrow(partial_moments, "moments array<double>").collect()
+    partial = lines.mapInArrow(partial_moments, "moments array<double>").collect()
     return np.reshape(partial, (-1, 4, centres.shape[1])).sum(axis=0)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,10 +26,6 @@ from pointrail.plans.workspace import spread
 # in small blocks, of this many window lengths.
 _BLOCK_WINDOWS = 10
 
-_WINDOW_ROWS = (
-    "last_id bigint, source_id bigint, first_id bigint, ts timestamp, xs array<int>, ys array<int>"
-)
-
 
 class Windows(NamedTuple):
     """Windows of ``size`` points that end at the positions ``ends`` of the sorted ``rows``."""
@@ -39,11 +36,11 @@ class Windows(NamedTuple):
 
     def paths(self) -> np.ndarray:
         """The windows as the columns of a complex matrix, oldest point first."""
-        return (self.rows["x"] + 1j * self.rows["y"])[self._positions()]
+        return (self.rows["x"] + 1j * self.rows["y"])[self.positions()]
 
-    def values(self, column: str) -> np.ndarray:
-        """A column's values in each window, laid out as :meth:`paths` are."""
-        return self.rows[column][self._positions()]
+    def positions(self) -> np.ndarray:
+        """Where in ``rows`` each point of :meth:`paths` lies."""
+        return np.arange(1 - self.size, 1)[:, None] + self.ends
 
     def first(self, column: str) -> np.ndarray:
         """A column's value at each window's first point."""
@@ -57,27 +54,38 @@ class Windows(NamedTuple):
         """The windows picked by a mask or by indices."""
         return self._replace(ends=self.ends[chosen])
 
-    def _positions(self) -> np.ndarray:
-        return np.arange(1 - self.size, 1)[:, None] + self.ends
 
+def trajectory_windows(
+    points: DataFrame, size: int = GESTURE_POINTS, separator: str | None = None
+) -> DataFrame:
+    """One row per full window in arrival order, with its coordinates as ``xs`` and ``ys``.
+
+    These are arrays, or with a ``separator`` text, in which each point is formatted only once.
+    """
 
-def trajectory_windows(points: DataFrame, size: int = GESTURE_POINTS) -> DataFrame:
-    """One row per full window in arrival order, with its coordinates as ``xs`` and ``ys``."""
+    def coordinates(windows: Windows, axis: str) -> pa.Array:
+        values, positions = pa.array(windows.rows[axis]), windows.positions().T.ravel()
+        offsets = np.arange(0, len(positions) + 1, size)
+        if separator is None:
+            return pa.ListArray.from_arrays(offsets, values.take(positions))
+        texts = pa.ListArray.from_arrays(offsets, values.cast("string").take(positions))
+        return pc.binary_join(texts, separator)
 
     def as_rows(batches: Iterator[Windows]) -> Iterator[dict]:
         for windows in batches:
-            offsets = np.arange(len(windows.ends) + 1) * size
             yield {
                 "last_id": windows.last("id"),
                 "source_id": windows.last("source_id"),
                 "first_id": windows.first("id"),
                 "ts": windows.last("ts"),
-                "xs": pa.ListArray.from_arrays(offsets, windows.values("x").T.ravel()),
-                "ys": pa.ListArray.from_arrays(offsets, windows.values("y").T.ravel()),
+                "xs": coordinates(windows, "x"),
+                "ys": coordinates(windows, "y"),
             }
 
+    kind = "array<int>" if separator is None else "string"
+    schema = f"last_id long, source_id long, first_id long, ts timestamp, xs {kind}, ys {kind}"
     points = number_points(points).select("source_id", "point_no", "id", "ts", "x", "y")
-    return scan_windows(points, [size], as_rows, _WINDOW_ROWS)
+    return scan_windows(points, [size], as_rows, schema)
 
 
 def number_points(points: DataFrame) -> DataFrame:

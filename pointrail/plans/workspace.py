@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 _MAX_CONCURRENT_JOBS = 8
+_CPU_BOUND_BYTES_PER_TASK = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,18 +71,26 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a CPU-bound stage should have."""
+    """How many tasks a large stage has in this session."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def task_count(rows: DataFrame) -> int:
+    """Tasks for CPU-bound work on ``rows``: one per core, or more if there is enough to do."""
+    cores, most = rows.sparkSession.sparkContext.defaultParallelism, parallelism(rows.sparkSession)
+    if most == cores:
+        return cores
+    return min(most, max(cores, estimated_bytes(rows) // _CPU_BOUND_BYTES_PER_TASK))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash ``rows`` over all cores ahead of CPU-bound work.
 
     The count is explicit because adaptive execution sizes partitions by bytes and would merge
     rows that are small but expensive.
     """
-    return rows.repartition(parallelism(rows.sparkSession), *columns)
+    return rows.repartition(task_count(rows), *columns)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

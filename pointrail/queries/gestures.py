@@ -42,9 +42,7 @@ def gesture_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trajectory_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 50 points at every point of the archive, as gesture matching sees them."""
-    return windows.trajectory_windows(archived_points(spark, data_dir)).withColumns(
-        {name: F.array_join(F.col(name).cast("array<string>"), ",") for name in ("xs", "ys")}
-    )
+    return windows.trajectory_windows(archived_points(spark, data_dir), separator=",")
 
 
 def normalize_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:

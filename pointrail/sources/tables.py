@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pointrail.plans.workspace import parallelism
+from pointrail.plans.workspace import task_count
 from pointrail.sources.folders import Folder
 
 _COMMIT_NAME = "commit={last:010d}-{first}-{tag}"
@@ -158,7 +158,7 @@ class SplitTable(Table):
 
     def _save(self, rows: DataFrame, path: str) -> None:
         # Ranges give a small value one or two files and divide a large one between many tasks.
-        ranged = rows.repartitionByRange(parallelism(self.spark), self.column, *self.order)
+        ranged = rows.repartitionByRange(task_count(rows), self.column, *self.order)
         ranged.sortWithinPartitions(self.column, *self.order).write.parquet(
             path, partitionBy=self.column
         )

@@ -75,6 +75,8 @@ class StreamJob(ABC):
         # Spark keeps this id in the checkpoint. A new checkpoint numbers its batches from 0
         # again but has another id, so its batches are not mistaken for replays.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query_id is None:
+            raise RuntimeError("The query's id is not visible; PYSPARK_PIN_THREAD must stay on")
         with cached(batch):
             if batch.count():
                 self.commit(batch, f"{query_id}-{batch_id}")
@@ -124,11 +126,9 @@ def near_in_time(stored: DataFrame, column: str, fresh: DataFrame, margin_ms: in
     ranges = days.limit(_MAX_TIME_RANGES + 1).collect()
     if len(ranges) > _MAX_TIME_RANGES:
         return stored
-    is_near = F.lit(False)
-    for _, *ends in ranges:
-        bounds = (F.timestamp_millis(F.lit(end)) if is_timestamp else end for end in ends)
-        is_near |= F.col(column).between(*bounds)
-    return stored.where(is_near)
+    bound = "timestamp_millis({})" if is_timestamp else "{}"
+    is_near = (f"{column} BETWEEN {bound} AND {bound}".format(*ends) for _, *ends in ranges)
+    return stored.where(" OR ".join(is_near) or "false")
 
 
 def stored_for(

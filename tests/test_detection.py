@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pointrail.operators import detection
 from pointrail.operators.templates import Template, calibrated_templates, literal_templates
+from pointrail.operators.windows import trajectory_windows
 from pointrail.plans.workspace import local_table
 from pointrail.queries import gestures
 from pointrail.queries.loading import archived_points, user_templates
@@ -122,6 +123,11 @@ def test_calibrated_templates_recognise_all_three_shapes(spark):
     assert [found[50], found[100], found[150]] == ["circle", "square", "zigzag"]
 
 
+def test_windows_as_arrays(spark):
+    found = trajectory_windows(path_points(spark, [(1, -1), (2, -2), (3, -3)]), size=2)
+    assert rows(found, "first_id", "xs", "ys") == [(1, [1, 2], [-1, -2]), (2, [2, 3], [-2, -3])]
+
+
 def test_nothing_is_matched_before_a_window_is_full(spark):
     assert detection.score_windows(path_points(spark, STILL[:49]), literal_templates()).isEmpty()
 
