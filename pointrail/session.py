@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each expression slows the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together these let all micro-batches of all jobs reuse the code that Spark generated.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # No job emits anything when only the watermark moves; closed windows go with the next batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

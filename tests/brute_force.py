@@ -21,32 +21,35 @@ def normalize(path) -> np.ndarray:
     return centred / extent * 100 if extent else centred
 
 
-def distances(paths, template) -> np.ndarray:
-    """Textbook time warping, cell by cell, of each path against one template."""
-    if len(paths) == 0:
-        return np.zeros(0)
+def distance_matrix(paths, templates) -> np.ndarray:
+    """Time warping distances, with one row per path and one column per template."""
+    templates = list(templates)
+    step = 6_000 // len(templates)
+    parts = [_warp(paths[n : n + step], templates) for n in range(0, len(paths), step)]
+    return np.concatenate([np.zeros((0, len(templates))), *parts])
+
+
+def _warp(paths, templates) -> np.ndarray:
+    """The textbook recurrence, cell by cell, for all pairs side by side."""
     sizes, points = np.array([len(path) for path in paths]), np.concatenate(paths)
     starts, active = sizes.cumsum() - sizes, np.arange(len(paths))
-    (tx, ty), result = np.transpose(template)[:, :, None], np.zeros(len(paths))
-    above = np.full((len(template) + 1, len(paths)), np.inf)
+    lengths = [len(template) for template in templates]
+    tx, ty = np.transpose([np.resize(template, (max(lengths), 2)) for template in templates])
+    result = np.zeros((len(paths), len(templates)))
+    above = np.full((max(lengths) + 1, len(templates), len(paths)), np.inf)
     above[0] = 0
     for i in range(sizes.max()):
         if (sizes[active] == i).any():
-            above, active = above[:, sizes[active] > i], active[sizes[active] > i]
+            above, active = above[..., sizes[active] > i], active[sizes[active] > i]
         x, y = points[starts[active] + i].T.copy()
+        costs = np.sqrt((x - tx[..., None]) ** 2 + (y - ty[..., None]) ** 2, order="C")
         row = np.full(above.shape, np.inf)
-        for j in range(len(template)):
-            cost = np.sqrt((x - tx[j]) ** 2 + (y - ty[j]) ** 2)
+        for j, cost in enumerate(costs):
             row[j + 1] = cost + np.minimum(np.minimum(above[j + 1], above[j]), row[j])
-        result[active], above = row[-1], row
+        result[active], above = row[lengths, range(len(templates))].T, row
     return result
 
 
-def distance_matrix(paths, templates) -> np.ndarray:
-    """One row per path and one column per template."""
-    return np.transpose([distances(paths, template) for template in templates])
-
-
 def _along(corners, share: float) -> tuple[float, float]:
     side = min(int(share * (len(corners) - 1)), len(corners) - 2)
     rest = share * (len(corners) - 1) - side

@@ -24,6 +24,13 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with an odd offset and daylight saving exposes any dependence on it.
             "spark.sql.session.timeZone": "America/St_Johns",
+            # The jobs must also cope with the empty batches that Spark runs by default.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+            # On a local disk this manager commits without starting a process for each file.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -4,16 +4,18 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pointrail.operators import maintenance
 from pointrail.plans.workspace import local_table
 from pointrail.queries import activity
-from pointrail.sources.inputs import SAMPLES, read_table
+from pointrail.sources.inputs import MESSAGES, SAMPLES, read_table
 from pointrail.sources.tables import SplitTable, Table
 from pointrail.sources.topics import KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.support import assert_rows, at, rows
 
 PAIRS = "key bigint, value string"
+KAFKA_RECORDS = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
 
 def test_a_replayed_batch_adds_nothing_and_sees_the_same_past(spark, tmp_path):
@@ -94,6 +96,19 @@ def test_kafka_locations_name_servers_topic_and_options(spark):
     assert open_topic(spark, "kafka://a:9092/named", "default").name == "named"
 
 
+def test_a_new_kafka_reader_starts_at_the_end_unless_told_otherwise(spark, monkeypatch):
+    requested = []
+    monkeypatch.setattr(DataStreamReader, "options", lambda r, **kw: requested.append(kw) or r)
+    monkeypatch.setattr(DataStreamReader, "load", lambda r: local_table(spark, [], KAFKA_RECORDS))
+    for location in ("kafka://a:9092", "kafka://a:9092?startingOffsets=earliest"):
+        stream = open_topic(spark, location, "positions").stream()
+        assert stream.dtypes == local_table(spark, [], MESSAGES).dtypes
+    assert [options["startingOffsets"] for options in requested] == ["latest", "earliest"]
+    assert {"kafka.bootstrap.servers": "a:9092", "subscribe": "positions"}.items() <= (
+        requested[0].items()
+    )
+
+
 def test_messages_survive_the_trip_through_kafka_records(spark):
     sent = [(3, 7, b"c"), (1, 7, b"a"), (2, 7, b"b"), (4, None, b"d")]
     messages = local_table(spark, sent, "id bigint, source_id bigint, payload binary")
@@ -101,7 +116,6 @@ def test_messages_survive_the_trip_through_kafka_records(spark):
         (key and key.encode(), value, n // 3, n, at(n))
         for n, (key, value) in enumerate(to_kafka_records(messages, ["id"]).collect())
     ]
-    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    received = from_kafka_records(local_table(spark, records, schema))
+    received = from_kafka_records(local_table(spark, records, KAFKA_RECORDS))
     in_order = [(row[0], row[2]) for row in rows(received, "source_id", "seq", "payload")]
     assert in_order == [row[1:] for row in sorted(sent)]

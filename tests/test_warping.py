@@ -16,7 +16,7 @@ quick = settings(max_examples=60, deadline=None, database=None, derandomize=True
 
 
 def textbook(left, right):
-    return brute.distances([left.view(float).reshape(-1, 2)], right.view(float).reshape(-1, 2))[0]
+    return brute.distance_matrix(*([p.view(float).reshape(-1, 2)] for p in (left, right))).item()
 
 
 def test_distance_is_a_sum_of_unsquared_lengths():
