@@ -9,12 +9,13 @@ order, called slices, which are processed independently:
   reaches back ``before`` *sampled* rows, so it is certain to hold that many real rows.
 * For running totals, each slice's total is handed on through a table of one row per cut.
 
-Groups of ordinary size are never cut, and without an oversized group the plan is a plain window.
-Results do not depend on where the cuts fall.
+Groups of ordinary size are never cut, and without an oversized group, or in a table of only a few
+megabytes, the plan is a plain window. Results do not depend on where the cuts fall.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -33,8 +34,10 @@ IS_OWN = "_is_own"
 SLICE_ROWS_SETTING = "spark.pointrail.sliceRows"
 _MIN_SLICE_ROWS = 20_000
 
-# A table of only some ten slices is sorted in less time than it would take to measure it.
-_UNMEASURED_BYTES_PER_SLICE_ROW = 300
+# A table of a few megabytes (this many bytes per row of a slice) is sorted in less time than it
+# would take to measure its groups. Without keys all rows share a task, so the limit is lower.
+_UNMEASURED_BYTES_KEYED = 250
+_UNMEASURED_BYTES_UNKEYED = 25
 
 # These bound the number of cuts, and with it the sample and all that is collected or broadcast.
 _SLICES_PER_TASK = 8
@@ -79,7 +82,8 @@ class Slicing:
         places = rows.select(*keys, *order)
         uncut = cls(tuple(keys), tuple(order), places.schema)
         min_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-        if estimated_bytes(places) <= min_rows * _UNMEASURED_BYTES_PER_SLICE_ROW:
+        unmeasured = _UNMEASURED_BYTES_KEYED if keys else _UNMEASURED_BYTES_UNKEYED
+        if estimated_bytes(places) <= min_rows * unmeasured:
             return uncut
 
         total, largest = places.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
@@ -135,11 +139,8 @@ class Slicing:
         stamp = {"slicing": str(hash((self.keys, self.order, self.cuts)))}
         if SLICE in rows.columns and rows.schema[SLICE].metadata == stamp:
             return rows
-        number, start = F.col(SLICE), F.lit(0)
-        if self.keys:
-            cut_keys = F.array_distinct(self._literal(self.cuts).getField(self.keys[0]))
-            start = F.when(~F.array_contains(cut_keys, F.col(self.keys[0])), -1).otherwise(0)
-        rows = rows.withColumn(SLICE, start)
+        rows = rows.withColumn(SLICE, F.when(self._may_be_cut, 0).otherwise(-1))
+        number = F.col(SLICE)
         earlier, later = 2 * number, 2 * number + 1
         for level in reversed(range(len(self.cuts).bit_length())):
             pivot = F.get(self._literal(self.cuts[2**level - 1 :: 2 ** (level + 1)]), number)
@@ -213,7 +214,8 @@ class Slicing:
         if not self.cuts:
             return within_slice
 
-        if self.keys:
+        rows = rows.where(self._may_be_cut)
+        if len(self.keys) > 1:
             cuts = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(self._literal(self.cuts)))
             rows = _join_per_cut(rows, cuts, self.keys, "left_semi")
         earlier_slices = (
@@ -234,6 +236,15 @@ class Slicing:
     def _place(self) -> Column:
         return F.struct(*self.keys, *self.order)
 
+    @cached_property
+    def _may_be_cut(self) -> Column:
+        """Whether a row's first key is that of a cut group; as a filter, this reaches the scan."""
+        if not self.keys:
+            return F.lit(True)
+        key, values = F.col(self.keys[0]), {json.loads(cut).get(self.keys[0]) for cut in self.cuts}
+        is_listed = key.isin(sorted(values - {None}))
+        return is_listed | key.isNull() if None in values else is_listed
+
     def _literal(self, places: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(self.place_type))
 

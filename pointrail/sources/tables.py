@@ -8,7 +8,7 @@ one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +21,8 @@ from pointrail.sources.folders import Folder
 _COMMIT_NAME = "commit={last:010d}-{first}-{tag}"
 _COMMIT_PATTERN = r"(commit=(\d{10})-(\d+)-([\w-]+))"
 
+_Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class _Commit(NamedTuple):
     """A subfolder that stands for the writes numbered ``first`` to ``last``."""
@@ -52,9 +54,12 @@ class Table:
         """Whether anything was written at all, or ahead of the commit tagged ``before``."""
         return bool(_live(self._commits(), before))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood ahead of the commit tagged ``before``."""
-        return self._current_rows(_live(self._commits(), before))
+    def read(self, before: str | None = None, narrow: _Narrowing | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood ahead of the commit tagged ``before``.
+
+        ``narrow`` picks rows by their key before upserts are resolved, so only those are shuffled.
+        """
+        return self._current_rows(_live(self._commits(), before), narrow)
 
     def write(self, rows: DataFrame, tag: str | None = None) -> None:
         """Append or upsert ``rows``, unless a commit with this ``tag`` exists already."""
@@ -122,13 +127,15 @@ class Table:
     def _path(self, commit: _Commit) -> str:
         return f"{self.folder.path}/{commit.name}"
 
-    def _current_rows(self, commits: Sequence[_Commit]) -> DataFrame:
-        rows = self._scan(commits)
+    def _current_rows(
+        self, commits: Sequence[_Commit], narrow: _Narrowing | None = None
+    ) -> DataFrame:
+        rows, narrow = self._scan(commits), narrow or (lambda rows: rows)
         if not self.key or len(commits) <= 1:
-            return rows
+            return narrow(rows) if commits else rows
         number = F.substring(F.substring_index("_metadata.file_path", "commit=", -1), 1, 10)
         return (
-            rows.withColumn("_commit", number.cast("long"))
+            narrow(rows.withColumn("_commit", number.cast("long")))
             .withColumn("_newest", F.max("_commit").over(Window.partitionBy(*self.key)))
             .where(F.col("_commit") == F.col("_newest"))
             .drop("_commit", "_newest")

@@ -16,6 +16,7 @@ from pointrail.sources.topics import FolderTopic, Topic
 from pointrail.streaming.archiving import PositionArchiver
 from pointrail.streaming.dashboard import DashboardFeed
 from pointrail.streaming.gestures import GestureDetector
+from pointrail.streaming.job import await_all
 from pointrail.streaming.publishing import PositionPublisher
 from pointrail.streaming.statistics import WindowStatistics
 
@@ -70,13 +71,7 @@ class Application:
     def drain(self, samples: DataFrame) -> Application:
         """Publish the waiting samples, then let the four readers catch up side by side."""
         self.publisher.publish(samples, f"{self.checkpoints}/publisher")
-        queries = self.start_readers().values()
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        await_all(self.start_readers().values())
         return self
 
     def result(self) -> DataFrame:

@@ -103,7 +103,7 @@ class DashboardFeed(PointJob):
         )
 
     def _write_panels(self, points: DataFrame, tag: str) -> None:
-        self.trajectories.write(self._continue_refreshes(self._newest_points(points), tag), tag)
+        self.trajectories.write(self._continue_refreshes(points, tag), tag)
         shown = self.trajectories.written_by(tag)
         positions = shown.select(*_REFRESH, F.inline(F.arrays_zip("xs", "ys")).alias("x", "y"))
         run_together(
@@ -126,11 +126,12 @@ class DashboardFeed(PointJob):
             .select(*_REFRESH, "n_received", *(F.col(f"path.{a}").alias(f"{a}s") for a in "xy"))
         )
 
-    def _continue_refreshes(self, fresh: DataFrame, tag: str) -> DataFrame:
-        """Put the points that earlier batches had for the same refresh in front."""
+    def _continue_refreshes(self, points: DataFrame, tag: str) -> DataFrame:
+        """The batch's trajectories, after any points that earlier batches had for their refresh."""
+        fresh = self._newest_points(points)
         if not self.trajectories.has_commits(before=tag):
             return fresh
-        begun = stored_for(self.trajectories, fresh, tag, _REFRESH, "refresh_ms").select(
+        begun = stored_for(self.trajectories, points, tag, _REFRESH, "refresh_ms").select(
             *_REFRESH, F.struct("n_received", "xs", "ys").alias("begun")
         )
 

@@ -127,7 +127,6 @@ class GestureAreas(StreamJob):
         self.areas = self.table(
             "areas",
             f"gesture_seq bigint, source_id bigint, gesture string, ts_ms bigint, {box}",
-            "ts_ms",
             "gesture_seq",
         )
 
@@ -160,15 +159,15 @@ class GestureAreas(StreamJob):
         self.instants.write(instants(points), tag)
         known = self.instants.read()
         if self.areas.has_commits(before=tag):
-            touched = self._within_span(self.areas.read(before=tag), points, blocks_ahead=1)
+            touched = self.areas.read(tag, lambda areas: self._within_span(areas, points, side=1))
             gestures = gestures.union(touched.select(*gestures.columns))
-            known = self._within_span(known, gestures, blocks_ahead=-1)
-        self.areas.write(drawing_areas(gestures.distinct(), known), tag)
+            known = self._within_span(known, gestures, side=-1)
+        self.areas.write(drawing_areas(gestures.distinct(), known, self.span_ms), tag)
 
-    def _within_span(self, stored: DataFrame, fresh: DataFrame, blocks_ahead: int) -> DataFrame:
-        """The stored rows in the same block of time as a fresh row of their source, or the next."""
+    def _within_span(self, stored: DataFrame, fresh: DataFrame, side: int) -> DataFrame:
+        """The stored rows in a fresh row's block of time, or in the block to one ``side``."""
         block = floor_div(F.col("ts_ms"), self.span_ms)
-        wanted = F.explode(F.array(block, block + blocks_ahead)).alias("block")
+        wanted = F.explode(F.array(block, block + side)).alias("block")
         return (
             near_in_time(stored, "ts_ms", fresh, self.span_ms)
             .withColumn("block", block)

@@ -10,7 +10,7 @@ the same wherever batches are cut and whenever the job is restarted.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,7 +68,7 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame, checkpoint: str | None = None) -> Self:
         """Process everything that is waiting and return when that is done."""
-        self.start(stream, checkpoint).awaitTermination()
+        await_all([self.start(stream, checkpoint)])
         return self
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -104,6 +104,16 @@ class PointJob(StreamJob):
         """Bring the job's tables up to date with the points of one micro-batch."""
 
 
+def await_all(queries: Collection[StreamingQuery]) -> None:
+    """Wait for the queries to end. If one fails or the wait is interrupted, stop the others."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def with_copy_no(batch: DataFrame) -> DataFrame:
     """Tell identical rows apart, so that even a flood of copies can be split between tasks.
 
@@ -138,12 +148,13 @@ def stored_for(
 
     ``time`` names the key, if any, that holds epoch milliseconds.
     """
-    stored = table.read(before=tag)
-    if not table.has_commits(before=tag):
-        return stored
-    if time is not None:
-        stored = near_in_time(stored, time, fresh)
-    return stored.join(fresh.select(*keys).distinct(), keys, "left_semi")
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        if time is not None:
+            stored = near_in_time(stored, time, fresh)
+        return stored.join(fresh.select(*keys).distinct(), keys, "left_semi")
+
+    return table.read(tag, narrow)
 
 
 def accumulate(
@@ -154,11 +165,14 @@ def accumulate(
     merge: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> None:
     """Add a batch's aggregates to a keyed table's, by sum or by the function in ``merge``."""
-    if table.has_commits(before=tag):
-        measures = [name for name in table.schema.names if name not in table.key]
-        partial = (
+    if not table.has_commits(before=tag):
+        table.write(partial, tag)
+        return
+    measures = [name for name in table.schema.names if name not in table.key]
+    with cached(partial):
+        totals = (
             partial.unionByName(stored_for(table, partial, tag, table.key, time))
             .groupBy(*table.key)
             .agg(*((merge or {}).get(name, F.sum)(name).alias(name) for name in measures))
         )
-    table.write(partial, tag)
+        table.write(totals, tag)

@@ -1,4 +1,4 @@
-"""Live window statistics, three views of lateness, and the feed of their revisions."""
+"""Live window statistics, the feed of their revisions, and accounts of late points."""
 
 from __future__ import annotations
 

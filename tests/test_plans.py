@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pointrail.operators.runs import sessions
 from pointrail.plans import workspace
 from pointrail.plans.joins import lookup
 from pointrail.plans.ranking import top_k
 from pointrail.plans.slicing import Slicing, numbered
+from pointrail.queries.loading import archived_points
 from tests.support import assert_rows, rows
 
 
@@ -49,8 +51,10 @@ def test_a_hot_group_is_cut_evenly_with_little_overlap(spark):
     assert largest < 100_000 and total < 3_100_000
 
 
-def test_ordinary_groups_are_not_cut(skewed):
-    assert Slicing.plan(skewed, ["key"], ["place"]).partition == ("key",)
+def test_ordinary_groups_are_not_cut(spark):
+    table = spark.range(3_000_000).selectExpr("id % 1000 AS key", "id AS place")
+    slicing = Slicing.plan(table, ["key"], ["place"])
+    assert (slicing.largest_group, slicing.partition) == (3_000, ("key",))
 
 
 def test_numbering_an_empty_table(skewed, any_plan):
@@ -82,3 +86,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_DIR_SETTING):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_carrying_totals_reads_only_the_cut_sources_again(spark, awkward_dir, as_if_huge, capsys):
+    sessions(archived_points(spark, awkward_dir)).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert sorted("In(source_id" in scan for scan in scans) == [False, True]

@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 
 from pointrail.defaults import GESTURE_TOPIC
 from pointrail.queries import ingest, live, plain_sql
-from pointrail.queries.loading import position_topic
+from pointrail.queries.loading import gesture_topic, position_topic
 from pointrail.sources.archive import Archive
 from pointrail.sources.inputs import SAMPLES, read_table, stream_files, table_path
 from pointrail.sources.topics import FolderTopic
 from pointrail.streaming.application import Application
 from pointrail.streaming.archiving import GestureIngest, PositionArchiver
 from pointrail.streaming.dashboard import DashboardFeed
+from pointrail.streaming.gestures import GestureAreas
 from pointrail.streaming.publishing import PositionPublisher
 from pointrail.streaming.readers import ResumingReader, reader_folder
 from pointrail.streaming.statistics import WindowStatistics
 from pointrail.streaming.tracking import Odometer, SessionTracker
 from tests import brute_force as brute
-from tests.awkward import position_payload
+from tests.awkward import gesture_payload, position_payload
 from tests.feeding import Feed, fail_at_every_write
 from tests.support import assert_rows, assert_same_table, at, open_tables, rows, write_tables
 
@@ -153,6 +154,23 @@ def test_a_late_point_joins_two_sessions(spark, tmp_path):
     assert rows(job.result(), "start_ts", "end_ts", "n_points") == expected
 
 
+def test_totals_stay_right_over_enough_batches_for_tables_to_merge(spark, tmp_path):
+    stream = in_batches(spark, tmp_path, [[100 * n] for n in range(18)])
+    job = Odometer(spark, tmp_path / "output").drain(stream)
+    assert_rows(job.result().select("n_points", "distance", "last_x"), [(18, 17 * 2**0.5, 17)])
+    assert len(job.totals.superseded_folders()) == 16
+
+
+def test_a_gesture_covers_the_chosen_span_before_it(spark, tmp_path):
+    points = [(n, 1, at(0), position_payload(n, n, n), None) for n in range(9)]
+    report = (0, 1, at(0), gesture_payload(6, "circle"), None)
+    tables = write_tables(tmp_path, position_messages=points, gesture_messages=[report])
+    job = GestureAreas(spark, tmp_path / "output", span_ms=4)
+    topics = gesture_topic(spark, tables), position_topic(spark, tables)
+    job.drain(job.both_topics(*(topic.stream() for topic in topics)))
+    assert rows(job.result(), "n_points", "min_x", "max_x") == [(4, 3, 6)]
+
+
 def test_invalid_messages_are_set_aside_with_their_payloads(spark, awkward_dir, tmp_path):
     job = Odometer(spark, tmp_path).drain(position_topic(spark, awkward_dir).stream())
     rejected = job.rejected.read().withColumn("payload", F.hex("payload"))
