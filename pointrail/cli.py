@@ -109,8 +109,7 @@ def _summary(documented: object) -> str:
 
 
 def _list(args: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name:30}{_summary(query)}")
+    print("\n".join(f"{name:30}{_summary(query)}" for name, query in QUERIES.items()))
 
 
 def _query(args: argparse.Namespace) -> None:

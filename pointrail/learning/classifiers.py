@@ -17,7 +17,8 @@ from pointrail.functions.shapes import normalize, resample_by_length, to_paths
 from pointrail.learning.holdout import is_held_out, publish_report
 from pointrail.operators.motion import kinematics
 from pointrail.operators.points import TIME_ORDER
-from pointrail.plans.workspace import materialize, run_together
+from pointrail.plans.tasks import run_together
+from pointrail.plans.workspace import materialize
 from pointrail.sources.folders import Folder
 from pointrail.sources.tables import Table
 

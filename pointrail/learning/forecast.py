@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pointrail.functions.geometry import difference, length
 from pointrail.learning.holdout import is_held_out, publish_report
 from pointrail.operators.points import SOURCE, TIME_ORDER
+from pointrail.plans.literals import local_table, matrix
 from pointrail.plans.slicing import Slicing
-from pointrail.plans.workspace import cached, local_table
+from pointrail.plans.workspace import cached
 from pointrail.sources.tables import Table
 
 # A longer step is a jump or a glitch: it predicts nothing, and an error counts only up to here.
@@ -134,8 +135,7 @@ def _with_history(points: DataFrame) -> DataFrame:
 
 
 def _with_weights(history: DataFrame, weights: np.ndarray) -> DataFrame:
-    table = F.from_json(F.lit(str(weights.tolist())), "array<array<double>>")
-    return history.withColumn("weights", F.get(table, "regime"))
+    return history.withColumn("weights", F.get(matrix(weights.tolist()), "regime"))
 
 
 def _predicted_step(axis: str) -> Column:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pointrail.defaults import SAMPLE_PERIOD_MS, STEP_GAP_MS
 from pointrail.functions.geometry import signed_turn
 from pointrail.operators.points import SOURCE, TIME_ORDER, step_stages, sum_where, within
+from pointrail.plans.literals import local_table
 from pointrail.plans.slicing import Slicing
-from pointrail.plans.workspace import local_table, materialize
+from pointrail.plans.workspace import materialize
 from pointrail.sources.tables import Table
 
 # Each feature with its greatest value; the histogram has _BINS bins up to there.

@@ -19,8 +19,9 @@ from pointrail.functions.shapes import resample, to_paths
 from pointrail.functions.warping import alignments
 from pointrail.operators.strokes import NO_GESTURE
 from pointrail.operators.templates import TEMPLATES, Template, over_pages
+from pointrail.plans.literals import local_table
 from pointrail.plans.slicing import numbered
-from pointrail.plans.workspace import cached, local_table, materialize
+from pointrail.plans.workspace import cached, materialize
 
 LEARNED_TEMPLATES = f"{TEMPLATES}, n_strokes bigint, mean_distance double"
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pointrail.defaults import SCREEN_HEIGHT, SCREEN_WIDTH
 from pointrail.functions.geometry import clamp
-from pointrail.plans.workspace import local_table, materialize
+from pointrail.plans.literals import local_table
+from pointrail.plans.workspace import materialize
 
 _CENTRES = "zone_no int, center_x double, center_y double, n_points bigint, rms_radius double"
 

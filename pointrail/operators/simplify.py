@@ -19,7 +19,8 @@ from pointrail.operators.points import SOURCE, TIME_ORDER
 from pointrail.operators.runs import merge_spans, time_spans, with_sessions
 from pointrail.plans.joins import lookup
 from pointrail.plans.slicing import Slicing
-from pointrail.plans.workspace import materialize, new_folder, spread
+from pointrail.plans.tasks import spread
+from pointrail.plans.workspace import materialize, new_folder
 from pointrail.sources.tables import Table
 
 # ``span`` is 0 for the span that starts a session, and otherwise its first point's number.

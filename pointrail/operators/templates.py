@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pointrail.defaults import GESTURE_POINTS, MATCH_THRESHOLD, SHAPE_SCALE
 from pointrail.functions import shapes
 from pointrail.plans.joins import small_rows, union_all
-from pointrail.plans.workspace import local_table, materialize
+from pointrail.plans.literals import local_table
+from pointrail.plans.workspace import materialize
 
 TEMPLATES = (
     "template_id bigint, gesture string, xs array<double>, ys array<double>, threshold double"

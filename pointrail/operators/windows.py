@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from pointrail.defaults import GESTURE_POINTS
 from pointrail.operators.points import ARRIVAL_ORDER, SOURCE, one_point_per_instant
 from pointrail.plans.slicing import IS_OWN, Blocks, Slicing, numbered
-from pointrail.plans.workspace import spread
+from pointrail.plans.tasks import spread
 
 # Matching a window costs far more than shuffling a point, so sources are dealt out to the tasks
 # in small blocks, of this many window lengths.

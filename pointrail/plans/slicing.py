@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from pointrail.functions.times import floor_div
-from pointrail.plans.workspace import estimated_bytes, parallelism
+from pointrail.plans.tasks import estimated_bytes, parallelism
 
 SLICE = "_slice"
 IS_OWN = "_is_own"

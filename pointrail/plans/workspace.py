@@ -1,22 +1,15 @@
-"""The shared folder for intermediate results, and helpers for sizing and overlapping jobs."""
+"""Where intermediate results are kept: the folder that all executors share, and the cache."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
-_MAX_CONCURRENT_JOBS = 8
-_CPU_BOUND_BYTES_PER_TASK = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,45 +49,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows as a DataFrame that lives in the plan, so reading it starts no Python worker."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's size estimate, by which Spark chooses broadcast joins. It runs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks a large stage has in this session."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-
-
-def task_count(rows: DataFrame) -> int:
-    """Tasks for CPU-bound work on ``rows``: one per core, or more if there is enough to do."""
-    cores, most = rows.sparkSession.sparkContext.defaultParallelism, parallelism(rows.sparkSession)
-    if most == cores:
-        return cores
-    return min(most, max(cores, estimated_bytes(rows) // _CPU_BOUND_BYTES_PER_TASK))
-
-
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Hash ``rows`` over all cores ahead of CPU-bound work.
-
-    The count is explicit because adaptive execution sizes partitions by bytes and would merge
-    rows that are small but expensive.
-    """
-    return rows.repartition(task_count(rows), *columns)
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time, in the caller's job group."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]

@@ -12,7 +12,8 @@ from pointrail.operators import decoding, local_time, maintenance
 from pointrail.operators.points import SOURCE
 from pointrail.plans.joins import union_all
 from pointrail.plans.slicing import numbered
-from pointrail.plans.workspace import cached, materialize, new_folder, run_together
+from pointrail.plans.tasks import run_together
+from pointrail.plans.workspace import cached, materialize, new_folder
 from pointrail.queries.loading import gesture_topic, position_topic
 from pointrail.sources.archive import Archive, with_running_ids
 from pointrail.sources.inputs import SAMPLES, read_table, stream_files, table_path

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pointrail.plans.workspace import task_count
+from pointrail.plans.tasks import task_count
 from pointrail.sources.folders import Folder
 
 _COMMIT_NAME = "commit={last:010d}-{first}-{tag}"

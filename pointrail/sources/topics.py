@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointrail.plans.slicing import numbered
-from pointrail.plans.workspace import parallelism
+from pointrail.plans.tasks import parallelism
 from pointrail.sources.inputs import MESSAGES, stream_files
 from pointrail.sources.tables import Table
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pointrail.operators import decoding
 from pointrail.operators.templates import Template
-from pointrail.plans.workspace import cached, run_together
+from pointrail.plans.tasks import run_together
+from pointrail.plans.workspace import cached
 from pointrail.sources.archive import Archive
 from pointrail.streaming.gestures import EVENT_ORDER, GestureDetector
 from pointrail.streaming.job import TOPIC_ORDER, PointJob, StreamJob, near_in_time

@@ -13,7 +13,7 @@ from pointrail.operators.decoding import accepted, decode_positions
 from pointrail.operators.heatmaps import CELL, busiest_cells, cell_counts
 from pointrail.plans.joins import lookup
 from pointrail.plans.slicing import Slicing
-from pointrail.plans.workspace import run_together
+from pointrail.plans.tasks import run_together
 from pointrail.streaming.job import (
     TOPIC_ORDER,
     PointJob,

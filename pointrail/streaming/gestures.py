@@ -18,7 +18,8 @@ from pointrail.operators.templates import Template, calibrated_templates, litera
 from pointrail.plans.joins import union_all
 from pointrail.plans.ranking import top_k
 from pointrail.plans.slicing import Slicing
-from pointrail.plans.workspace import cached, run_together
+from pointrail.plans.tasks import run_together
+from pointrail.plans.workspace import cached
 from pointrail.sources.topics import FolderTopic, Topic
 from pointrail.streaming.job import TOPIC_ORDER, PointJob, StreamJob, near_in_time, stored_for
 

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pointrail.functions.times import DAY_MS, floor_div
 from pointrail.operators import decoding
-from pointrail.plans.workspace import cached, run_together
+from pointrail.plans.tasks import run_together
+from pointrail.plans.workspace import cached
 from pointrail.sources.tables import Table
 
 # Arrival order within a micro-batch. Redeliveries share a seq; copy_no tells them apart.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pointrail.operators.decoding import encode_gestures, encode_samples
 from pointrail.operators.points import is_complete
-from pointrail.plans.workspace import cached, run_together
+from pointrail.plans.tasks import run_together
+from pointrail.plans.workspace import cached
 from pointrail.sources.inputs import SAMPLES
 from pointrail.sources.topics import Topic
 from pointrail.streaming.job import StreamJob, with_copy_no

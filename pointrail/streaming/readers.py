@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointrail.plans.joins import union_all
-from pointrail.plans.workspace import run_together
+from pointrail.plans.tasks import run_together
 from pointrail.sources.inputs import MESSAGES
 from pointrail.sources.topics import Topic
 from pointrail.streaming.job import StreamJob

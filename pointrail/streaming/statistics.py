@@ -12,7 +12,7 @@ from pointrail.operators.points import SOURCE, sum_where
 from pointrail.operators.statistics import window_stats
 from pointrail.plans.joins import union_all
 from pointrail.plans.slicing import Slicing
-from pointrail.plans.workspace import run_together
+from pointrail.plans.tasks import run_together
 from pointrail.streaming.job import TOPIC_ORDER, PointJob, StreamJob, accumulate, stored_for
 
 PREVIEW_ROWS = 5

@@ -11,7 +11,8 @@ from pointrail.operators.points import steps
 from pointrail.operators.runs import merge_spans, time_spans
 from pointrail.operators.zones import crossings
 from pointrail.plans.joins import union_all
-from pointrail.plans.workspace import cached, run_together
+from pointrail.plans.tasks import run_together
+from pointrail.plans.workspace import cached
 from pointrail.streaming.job import TOPIC_ORDER, PointJob, stored_for
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pointrail.operators.points import complete_points
-from pointrail.plans.workspace import local_table
+from pointrail.plans.literals import local_table
 from pointrail.sources.inputs import POSITIONS, SCHEMAS, table_path
 
 # 2024-01-01 00:00:00 UTC, from which the tests count their times.

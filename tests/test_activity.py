@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pointrail.operators import dashboard, flows, regions, statistics
-from pointrail.plans.workspace import local_table
+from pointrail.plans.literals import local_table
 from pointrail.queries import activity, models, movement, plain_sql
 from pointrail.queries.loading import archived_points
 from tests import brute_force as brute

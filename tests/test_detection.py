@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pointrail.operators import detection
 from pointrail.operators.templates import Template, calibrated_templates, literal_templates
 from pointrail.operators.windows import trajectory_windows
-from pointrail.plans.workspace import local_table
+from pointrail.plans.literals import local_table
 from pointrail.queries import gestures
 from pointrail.queries.loading import archived_points, user_templates
 from tests import brute_force as brute

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pointrail.functions.formatting import ratio_two_decimals
 from pointrail.operators import dashboard, heatmaps, local_time, motion, statistics
-from pointrail.plans.workspace import local_table
+from pointrail.plans.literals import local_table
 from pointrail.sources.inputs import POSITIONS
 from tests.support import START_MS, assert_rows, at, path_points, rows
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pointrail.operators import neighbours
-from pointrail.plans.workspace import local_table
+from pointrail.plans.literals import local_table
 from pointrail.queries import activity, gestures
 from pointrail.queries.loading import archived_points, recorded_strokes
 from tests import brute_force as brute

@@ -4,7 +4,7 @@ import json
 import random
 
 from pointrail.operators.decoding import MAX_TIMESTAMP_MS, decode_gestures, decode_positions
-from pointrail.plans.workspace import local_table
+from pointrail.plans.literals import local_table
 from pointrail.sources.inputs import MESSAGES
 from tests.support import at, rows
 

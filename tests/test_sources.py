@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pointrail.operators import maintenance
-from pointrail.plans.workspace import local_table
+from pointrail.plans.literals import local_table
 from pointrail.queries import activity
 from pointrail.sources.inputs import MESSAGES, SAMPLES, read_table
 from pointrail.sources.tables import SplitTable, Table
