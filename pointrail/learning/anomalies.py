@@ -8,7 +8,7 @@ borrows from the behaviour of all sources, and a short session is allowed more s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pointrail.defaults import SESSION_GAP_MS, STEP_GAP_MS
@@ -116,7 +116,7 @@ def _moments() -> list[Column]:
     ]
 
 
-def _compare(trait: str, overall) -> dict[str, Column]:
+def _compare(trait: str, overall: Row) -> dict[str, Column]:
     """A trait's usual value in the source's other sessions, and this session's z-score."""
     size, total, squares = (overall[f"{trait}_{power}"] or 0.0 for power in range(3))
     prior_mean = total / size if size else 0.0

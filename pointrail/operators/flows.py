@@ -62,7 +62,9 @@ def flow_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
     return edges.groupBy().applyInPandas(rank, "bin_x bigint, bin_y bigint, score double")
 
 
-def _rank_by_joins(edges: DataFrame, damping: float, tolerance: float, iterations: int):
+def _rank_by_joins(
+    edges: DataFrame, damping: float, tolerance: float, iterations: int
+) -> DataFrame:
     cells = edges.select(*_FROM).union(edges.select(*_TO)).toDF(*CELL).distinct()
     n_cells = cells.count()
     scores = cells.withColumn("score", F.lit(1 / n_cells))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pointrail.defaults import WINDOW_MS
@@ -52,17 +52,18 @@ def instants(points: DataFrame) -> DataFrame:
     return points.groupBy("source_id", "ts_ms").agg(F.count("*").alias("n_points"), *bounding_box())
 
 
-def drawing_areas(gestures: DataFrame, instants: DataFrame, span_ms: int = WINDOW_MS) -> DataFrame:
+def drawing_areas(gestures: DataFrame, moments: DataFrame, span_ms: int = WINDOW_MS) -> DataFrame:
     """Add the count and bounding box of the source's points in the ``span_ms`` up to ``ts_ms``.
 
-    With time cut into blocks of ``span_ms``, such a span is the end of one block and the start
-    of the next (van Herk, 1992). Running aggregates from either end of each block answer all
-    spans in linear time, and a block has at most one row per millisecond.
+    The points come as ``moments``, the result of :func:`instants`. With time cut into blocks of
+    ``span_ms``, a span is the end of one block and the start of the next (van Herk, 1992). Running
+    aggregates from either end of each block answer all spans in linear time, and a block has at
+    most one row per millisecond.
     """
     now = F.col("ts_ms")
     marks = union_all(
         [
-            instants,
+            moments,
             gestures.select("source_id", "ts_ms", F.lit(True).alias("ends_span")),
             gestures.select(
                 "source_id", (now - span_ms).alias("ts_ms"), F.lit(True).alias("precedes_span")
@@ -79,7 +80,7 @@ def drawing_areas(gestures: DataFrame, instants: DataFrame, span_ms: int = WINDO
     up_to_here = block.orderBy(now).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after_here = block.orderBy(now.desc()).rowsBetween(Window.unboundedPreceding, -1)
 
-    def part(span_end, frame):
+    def part(span_end: Column, frame: WindowSpec) -> Column:
         measures = (merge(name).over(frame).alias(name) for name, merge in _MEASURES.items())
         return F.struct(span_end.alias("ts_ms"), *measures)
 

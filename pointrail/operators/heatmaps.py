@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointrail.defaults import CELL_SIZE, SCREEN_HEIGHT, SCREEN_WIDTH
@@ -64,7 +64,7 @@ def screen_relative_heatmap(
         "source_id", "screen_width", "screen_height"
     )
 
-    def relative(axis: str, extent: str, default: int, count: int):
+    def relative(axis: str, extent: str, default: int, count: int) -> Column:
         index = floor_div(F.col(axis).cast("long") * count, F.coalesce(extent, F.lit(default)))
         return clamp(index, -1, count).alias(f"bin_{axis}")
 

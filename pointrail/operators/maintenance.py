@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointrail.functions.times import date_of
@@ -79,7 +79,7 @@ def without_resends(positions: DataFrame) -> DataFrame:
     return first.select("id", "source_id", "ts", "x", "y")
 
 
-def compacted_archive(spark, path: str) -> SplitTable:
+def compacted_archive(spark: SparkSession, path: str) -> SplitTable:
     """The table that :func:`compact` writes, with one folder per day."""
     schema = f"{POSITIONS}, archive_day string"
     return SplitTable(spark, path, schema, "archive_day", ["source_id", "ts", "id"])

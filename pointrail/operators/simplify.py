@@ -1,13 +1,19 @@
 """Thinning paths for drawing and storage (Douglas and Peucker, 1973).
 
 A span is a stretch between two kept points. Its farthest point is kept if it lies beyond the
-tolerance, which splits the span into two independent ones. Spans that fit a task are finished
-there; longer ones are first split by distributed passes, so a session may be of any length.
+tolerance, which splits the span into two independent ones. A session that fits a task is finished
+there.
+
+A longer session is cut into blocks. The farthest point of a span that crosses blocks is always
+one of the few that are exposed on a block's outline, so those spans are settled first, on the
+exposed points alone and if need be in the same way again. What is left then lies within single
+blocks. The result is exact, and no task holds more than a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointrail.defaults import SESSION_GAP_MS
+from pointrail.functions.outlines import farthest_points, is_exposed
+from pointrail.functions.times import floor_div
 from pointrail.operators.points import SOURCE, TIME_ORDER
 from pointrail.operators.runs import merge_spans, time_spans, with_sessions
 from pointrail.plans.joins import lookup
@@ -23,54 +31,86 @@ from pointrail.plans.tasks import spread
 from pointrail.plans.workspace import materialize, new_folder
 from pointrail.sources.tables import Table
 
-# ``span`` is 0 for the span that starts a session, and otherwise its first point's number.
+# ``span`` tells apart the stretches of a session that are processed separately. Splitting stops
+# between two points of the same ``block``, and a point that ``is_pinned`` is kept in any case.
 _SPAN = ["source_id", "session_no", "span"]
-_ROWS = "source_id bigint, session_no bigint, span bigint, point_no bigint, id bigint, x int, y int"
+_COLUMNS = [*_SPAN, "point_no", "block", "is_pinned", "id", "x", "y"]
 _ENDS = ["start_x", "start_y", "end_x", "end_y"]
 
-# Floating point only shortlists the points within this factor of the farthest.
-_SHORTLIST = 1 - 1e-5
-
 
 def simplify_sessions(
     points: DataFrame,
     tolerance: float = 2,
     gap_ms: int = SESSION_GAP_MS,
-    max_task_points: int = 1_000_000,
+    max_task_points: int = 100_000,
 ) -> DataFrame:
     """The points to keep so that each session's path stays within ``tolerance`` pixels."""
-    slicing = Slicing.plan(points, SOURCE, TIME_ORDER, before=1)
-    rows = (
-        with_sessions(points, gap_ms, slicing)
-        .withColumns({"span": F.lit(0).cast("long"), "point_no": slicing.ordinal()})
-        .select(*_SPAN, "point_no", "id", "x", "y")
-    )
-    if slicing.largest_group > max_task_points:
+
+    def as_spans(rows: DataFrame) -> DataFrame:
+        whole = {"span": F.lit(0).cast("long"), "block": rows.point_no, "is_pinned": F.lit(False)}
+        return rows.withColumns(whole).select(_COLUMNS)
+
+    def has_long_session() -> bool:
         sessions = merge_spans(materialize(time_spans(points, gap_ms)), gap_ms)
-        if not sessions.where(F.col("n_points") > max_task_points).isEmpty():
-            rows = _split_long_spans(materialize(rows), tolerance, max_task_points)
+        return not sessions.where(F.col("n_points") > max_task_points).isEmpty()
+
+    slicing = Slicing.plan(points, SOURCE, TIME_ORDER, before=1)
+    rows = with_sessions(points, gap_ms, slicing)
+    if slicing.largest_group > max_task_points and has_long_session():
+        rows = materialize(as_spans(slicing.numbered(rows, "point_no")))
+        kept = _thin_any_length(rows, tolerance, max_task_points)
+    else:
+        kept = _thin(as_spans(rows.withColumn("point_no", slicing.ordinal())), tolerance)
+    return kept.select("id", "source_id", "session_no", "x", "y")
 
-    def thin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_thin_spans(spans, tolerance) for spans in _whole_spans(frames))
 
-    return (
-        spread(rows, *_SPAN)
-        .sortWithinPartitions(*_SPAN, "point_no")
-        .mapInPandas(thin, _ROWS)
-        .select("id", "source_id", "session_no", "x", "y")
+def _thin_any_length(
+    rows: DataFrame, tolerance: float, max_points: int, block_size: int = 1
+) -> DataFrame:
+    """The kept rows of whole sessions of any length, in blocks of up to ``block_size`` rows."""
+    sizes = rows.groupBy(*_SPAN).agg(F.count("*").alias("size"))
+    long_spans = materialize(sizes.where(F.col("size") > max_points))
+    if long_spans.isEmpty():
+        return _thin(rows, tolerance)
+    if block_size > max_points // 2:
+        # So many points are exposed that larger blocks would not fit a task.
+        halves = _thin(_split_until_short(rows, tolerance, max_points), tolerance)
+        return halves.dropDuplicates(["id"])
+
+    marked = lookup(rows, long_spans, _SPAN)
+    short = marked.where(F.col("size").isNull()).select(_COLUMNS)
+    blocks = (
+        marked.where(F.col("size").isNotNull())
+        .withColumn("span", floor_div(F.col("block"), max_points // block_size))
+        .select(_COLUMNS)
     )
+    rejoined = {"block": F.col("span"), "span": F.lit(0).cast("long")}
+    outline = materialize(_map_spans(blocks, _exposed_rows).withColumns(rejoined))
+    most_exposed = outline.groupBy(*_SPAN, "block").count().agg(F.max("count")).first()[0]
+    corners = materialize(_thin_any_length(outline, tolerance, max_points, most_exposed))
+    reach = corners.groupBy("source_id", "session_no", F.col("block").alias("span")).agg(
+        F.min("point_no").alias("from_no"), F.max("point_no").alias("to_no")
+    )
+    between_corners = (
+        blocks.join(reach, _SPAN)
+        .where(F.col("point_no").between(F.col("from_no"), F.col("to_no")))
+        .join(corners.select("id", F.lit(True).alias("is_corner")), "id", "left")
+        .withColumn("is_pinned", F.col("is_corner").isNotNull())
+    )
+    return _thin(short.union(between_corners.select(_COLUMNS)), tolerance)
 
 
-def _split_long_spans(rows: DataFrame, tolerance: float, max_points: int) -> DataFrame:
+def _split_until_short(rows: DataFrame, tolerance: float, max_points: int) -> DataFrame:
     """Split spans at their farthest points, one level per pass, until all fit a task."""
 
     def farthest_rows(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values([*_SPAN, "point_no"])
         point, start, end = np.split(frame[["x", "y", *_ENDS]].to_numpy("int64").T, 3)
         span = _span_starts(frame).cumsum()
-        return frame.iloc[_farthest(point - start, end - start, span, tolerance)]
+        return frame.iloc[farthest_points(point - start, end - start, span, tolerance)]
 
-    finished = Table(rows.sparkSession, new_folder(rows.sparkSession, "spans"), _ROWS)
+    spark = rows.sparkSession
+    finished = Table(spark, new_folder(spark, "spans"), ", ".join(map(" ".join, rows.dtypes)))
     point_no, split = F.col("point_no"), F.col("split_no")
     while True:
         ends = rows.groupBy(*_SPAN).agg(
@@ -99,7 +139,29 @@ def _split_long_spans(rows: DataFrame, tolerance: float, max_points: int) -> Dat
             F.when(point_no >= split, split),
         )
         divided = lookup(too_long, splits, _SPAN).withColumn("span", F.explode(halves))
-        rows = materialize(divided.where(F.col("span").isNotNull()).select(*rows.columns))
+        rows = materialize(divided.where(F.col("span").isNotNull()).select(_COLUMNS))
+
+
+def _thin(rows: DataFrame, tolerance: float) -> DataFrame:
+    return _map_spans(rows, partial(_kept_rows, tolerance=tolerance))
+
+
+def _map_spans(rows: DataFrame, choose: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Let ``choose`` pick rows from sorted batches, recut so that no span is divided."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unfinished = None
+        for frame in frames:
+            frame = pd.concat([unfinished, frame], ignore_index=True)
+            last_start = np.flatnonzero(_span_starts(frame))[-1]
+            if last_start:
+                yield choose(frame.iloc[:last_start])
+            unfinished = frame.iloc[last_start:]
+        if unfinished is not None:
+            yield choose(unfinished)
+
+    in_order = spread(rows, *_SPAN).sortWithinPartitions(*_SPAN, "point_no")
+    return in_order.mapInPandas(run, rows.schema)
 
 
 def _span_starts(frame: pd.DataFrame) -> np.ndarray:
@@ -107,56 +169,24 @@ def _span_starts(frame: pd.DataFrame) -> np.ndarray:
     return np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1)))
 
 
-def _whole_spans(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Recut sorted batches so that no span is divided between two of them."""
-    unfinished = None
-    for frame in frames:
-        frame = pd.concat([unfinished, frame], ignore_index=True)
-        last_start = np.flatnonzero(_span_starts(frame))[-1]
-        if last_start:
-            yield frame.iloc[:last_start]
-        unfinished = frame.iloc[last_start:]
-    if unfinished is not None:
-        yield unfinished
+def _exposed_rows(frame: pd.DataFrame) -> pd.DataFrame:
+    xy, starts = frame[["x", "y"]].to_numpy("int64").T, np.flatnonzero(_span_starts(frame))
+    return frame[np.concatenate([is_exposed(span) for span in np.split(xy, starts[1:], axis=1)])]
 
 
-def _thin_spans(frame: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+def _kept_rows(frame: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     """Simplify many spans together, one level of splitting at a time."""
-    xy, starts = frame[["x", "y"]].to_numpy("int64").T, _span_starts(frame)
-    keep = starts | np.append(starts[1:], True)
+    xy, block = frame[["x", "y"]].to_numpy("int64").T, frame["block"].to_numpy()
+    starts = _span_starts(frame)
+    keep = starts | np.append(starts[1:], True) | frame["is_pinned"].to_numpy()
     undecided = np.flatnonzero(~keep)
     while len(undecided):
         kept = np.flatnonzero(keep)
         span = np.searchsorted(kept, undecided)
-        start, end = xy[:, kept[span - 1]], xy[:, kept[span]]
-        farthest = _farthest(xy[:, undecided] - start, end - start, span, tolerance)
+        first, last = kept[span - 1], kept[span]
+        point, start, end = (xy.take(index, axis=1) for index in (undecided, first, last))
+        farthest = farthest_points(point - start, end - start, span, tolerance)
+        farthest = farthest[block[first[farthest]] != block[last[farthest]]]
         keep[undecided[farthest]] = True
         undecided = undecided[np.isin(span, span[farthest]) & ~keep[undecided]]
-    # A later span's first point is also the last point of the span before it.
-    return frame[keep & ~(starts & (frame["span"].to_numpy() != 0))]
-
-
-def _farthest(offset: np.ndarray, chord: np.ndarray, span: np.ndarray, tolerance: float):
-    """Index of each span's earliest farthest point, for the spans where that is beyond tolerance.
-
-    Ties and the tolerance are decided in Python's unbounded integers, so they are exact.
-    """
-
-    def contenders(far, scale, span, factor):
-        starts = np.flatnonzero(np.diff(span, prepend=-1))
-        peak = np.repeat(np.maximum.reduceat(far, starts), np.diff(starts, append=len(span)))
-        return np.flatnonzero((far >= peak * factor) & (far > scale * tolerance**2 * factor))
-
-    near = contenders(*_remoteness(offset.astype(float), chord.astype(float)), span, _SHORTLIST)
-    exact = _remoteness(offset[:, near].astype(object), chord[:, near].astype(object))
-    best = near[contenders(*exact, span[near], 1)]
-    return best[np.diff(span[best], prepend=-1) != 0]
-
-
-def _remoteness(offset: np.ndarray, chord: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distance from the segment ``0..chord`` as a fraction: numerator and denominator."""
-    length, along = (chord * chord).sum(axis=0), (offset * chord).sum(axis=0)
-    across = offset[0] * chord[1] - offset[1] * chord[0]
-    beyond = np.maximum(np.maximum(-along, along - length), 0)
-    from_point = (offset * offset).sum(axis=0)
-    return np.where(length > 0, across**2 + beyond**2, from_point), np.maximum(length, 1)
+    return frame[keep]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointrail.plans.joins import union_all
+from pointrail.plans.literals import local_table
 from pointrail.plans.tasks import run_together
 from pointrail.sources.inputs import MESSAGES
 from pointrail.sources.topics import Topic
@@ -56,7 +57,7 @@ class ResumingReader(TopicCopy):
         elif last_seq is None:
             self.offset.replace(topic.read().agg(F.max("seq").alias("last_seq")))
         else:
-            self.offset.replace(self.spark.sql("select :seq as last_seq", {"seq": last_seq}))
+            self.offset.replace(local_table(self.spark, [(last_seq,)], "last_seq bigint"))
         self.drain(topic.stream())
 
         read_now = self.result()
@@ -95,7 +96,7 @@ def resume_readers(commits: DataFrame, topic: Topic, output: str) -> DataFrame:
     if len(readers) > _MAX_READERS:
         raise ValueError(f"The commit log names more than {_MAX_READERS} readers")
     if not readers:
-        return spark.createDataFrame([], _PROGRESS)
+        return local_table(spark, [], _PROGRESS)
 
     def resume(name: str, last_seq: int | None) -> DataFrame:
         progress = ResumingReader(spark, reader_folder(output, name)).resume(topic, last_seq)

@@ -1,9 +1,14 @@
 """Path simplification against the recursive definition in exact arithmetic."""
 
+import cmath
 import random
+from unittest import mock
 
+import numpy as np
 import pytest
 
+from pointrail.functions.outlines import farthest_points, is_exposed
+from pointrail.operators import simplify
 from pointrail.operators.simplify import simplify_sessions
 from pointrail.queries import movement
 from tests import brute_force as brute
@@ -15,6 +20,10 @@ def kept_indices(spark, path, **options):
     return [n - 1 for (n,) in rows(simplify_sessions(path_points(spark, path), **options), "id")]
 
 
+def spy(name):
+    return mock.patch.object(simplify, name, wraps=getattr(simplify, name))
+
+
 def test_every_session_is_simplified(spark, tables):
     expected = []
     for source, track in brute.tracks(tables, "points", "id, ts_ms", "ts_ms, id").items():
@@ -42,9 +51,41 @@ def test_borderline_distances(spark, path, kept):
     assert kept_indices(spark, path) == kept == brute.douglas_peucker(path)
 
 
-def test_a_session_too_long_for_one_task_gives_the_same_points(spark):
-    rng, path = random.Random(1), [(0, 0)]
-    for _ in range(500):
-        path.append((path[-1][0] + rng.randint(-3, 4), path[-1][1] + rng.randint(-4, 4)))
-    path += [path[-1]] * 200
-    assert kept_indices(spark, path, max_task_points=120) == brute.douglas_peucker(path)
+def roaming(rng):
+    """Movement within a box, with rests, a straight stretch and glitches that tie exactly."""
+    path = [(0, 0)]
+    for _ in range(4_000):
+        moved = (min(max(value + rng.randint(-40, 40), -100), 100) for value in path[-1])
+        path += [tuple(value + rng.randint(-9, 9) for value in moved)] * rng.choice((1, 1, 1, 5))
+        if rng.random() < 0.01:
+            path += [rng.choice([(LOW, LOW), (HIGH, HIGH), (LOW, HIGH)]), path[-1]]
+    return path + [(5, 5)] * 2_000
+
+
+def spiralling(rng):
+    """An outward spiral, on which every point is exposed."""
+    turns = (cmath.rect(5 * n + rng.random(), n / 150) for n in range(1_500))
+    return [(round(z.real), round(z.imag)) for z in turns] + [(n, n % 2) for n in range(700)]
+
+
+@pytest.mark.parametrize("make_path, needs_passes", [(roaming, False), (spiralling, True)])
+def test_a_session_too_long_for_one_task_gives_the_same_points(
+    spark, as_if_huge, make_path, needs_passes
+):
+    path = make_path(random.Random(1))
+    with spy("_split_until_short") as passes, spy("_thin_any_length") as levels:
+        assert kept_indices(spark, path, max_task_points=600) == brute.douglas_peucker(path)
+    assert passes.called == needs_passes and levels.call_count >= (2 if needs_passes else 3)
+
+
+def test_the_farthest_point_of_any_prefix_or_suffix_is_exposed():
+    rng = np.random.default_rng(2)
+    for reach in (4, 30, HIGH):
+        points = rng.integers(-reach, reach, (2, 300), endpoint=True).repeat(2, axis=1)
+        exposed = is_exposed(points)
+        assert exposed.mean() < 0.4
+        for _ in range(300):
+            start, end = rng.integers(-reach, reach, (2, 2, 1))
+            for part in np.split(np.arange(600), [2 * rng.integers(1, 300)]):
+                chord, span = (end - start).repeat(len(part), axis=1), np.zeros(len(part), int)
+                assert exposed[part[farthest_points(points[:, part] - start, chord, span, 0)]].all()
