@@ -31,10 +31,11 @@ def farthest_points(
 
 
 def is_exposed(points: np.ndarray) -> np.ndarray:
-    """Which points may be the earliest farthest, from some segment, in a prefix or a suffix.
+    """Which points of a block may be the earliest farthest of a span that reaches beyond it.
 
-    Such a point lies on the convex hull of the points before it or of those after it, and does
-    not merely repeat the point before. Both end points count as exposed.
+    Such a span covers a prefix of the block, or starts in the block and covers all the rest. Its
+    farthest point lies on the convex hull of the points before it or of those after it, and does
+    not merely repeat the point before. Both end points of the block count as exposed.
     """
     exposed = ~(_is_surrounded(points) & _is_surrounded(points[:, ::-1])[::-1])
     exposed[1:-1] &= (points[:, 1:-1] != points[:, :-2]).any(axis=0)

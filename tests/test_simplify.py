@@ -78,14 +78,15 @@ def test_a_session_too_long_for_one_task_gives_the_same_points(
     assert passes.called == needs_passes and levels.call_count >= (2 if needs_passes else 3)
 
 
-def test_the_farthest_point_of_any_prefix_or_suffix_is_exposed():
+def test_the_farthest_point_of_a_span_that_leaves_a_block_is_exposed():
     rng = np.random.default_rng(2)
     for reach in (4, 30, HIGH):
         points = rng.integers(-reach, reach, (2, 300), endpoint=True).repeat(2, axis=1)
         exposed = is_exposed(points)
         assert exposed.mean() < 0.4
         for _ in range(300):
-            start, end = rng.integers(-reach, reach, (2, 2, 1))
-            for part in np.split(np.arange(600), [2 * rng.integers(1, 300)]):
+            outside, end = rng.integers(-reach, reach, (2, 2, 1))
+            prefix, suffix = np.split(np.arange(600), [rng.integers(1, 600)])
+            for part, start in (prefix, outside), (suffix, points[:, suffix[:1]]):
                 chord, span = (end - start).repeat(len(part), axis=1), np.zeros(len(part), int)
                 assert exposed[part[farthest_points(points[:, part] - start, chord, span, 0)]].all()
