@@ -31,7 +31,8 @@ _SPEED_BANDS = (0.5, 3.0, 10.0, 30.0, 100.0, MAX_ERROR)
 _ACCELERATION_BANDS = (0.5, 0.85, 1.2, 2.0)
 _N_REGIMES = (len(_SPEED_BANDS) + 1) * (len(_ACCELERATION_BANDS) + 1)
 _MODEL = "regime int, weights array<double>"
-_TERMS = ("last", "second", "third", "turned")
+_STEPS = ("last", "second", "third")
+_TERMS = (*_STEPS, "turned")
 
 # A regime with little evidence stays close to "repeat the last step".
 _PRIOR_WEIGHTS = np.array([1.0, 0.0, 0.0, 0.0])
@@ -78,7 +79,7 @@ class Forecaster:
         return _result(_forecast(_with_history(points), np.array([row.weights for row in saved])))
 
     def _fit(self, history: DataFrame) -> np.ndarray:
-        vectors = [f"{name}_{axis}" for name in (*_TERMS, "next") for axis in "xy"]
+        vectors = [f"{name}_{axis}" for name in (*_STEPS, "next") for axis in "xy"]
         pairs = list(itertools.product(_TERMS, (*_TERMS, "next")))
         sums = [
             F.expr(f"sum(({left}_x * {right}_x + {left}_y * {right}_y) / greatest(miss, 1))")
@@ -100,42 +101,40 @@ class Forecaster:
 
 
 def _with_history(points: DataFrame) -> DataFrame:
-    """Each point with two earlier ones, its regime and terms, and the step to it as ``next``."""
-    slicing = Slicing.plan(points, SOURCE, TIME_ORDER, before=4)
-    lags = {f"back{n}_{axis}": slicing.lag(axis, n) for n in range(1, 5) for axis in "xy"}
-    steps = {
-        f"{name}_{axis}": F.zeroifnull(difference(f"back{n}_{axis}", f"back{n + 1}_{axis}")) * 1.0
-        for n, name in enumerate(_TERMS[:3], start=1)
-        for axis in "xy"
-    }
-    sizes = {name: length(F.col(f"{name}_x"), F.col(f"{name}_y")) for name in _TERMS[:3]}
-    credible = {
-        column: F.when(F.col(column[:-2]) <= MAX_ERROR, F.col(column)).otherwise(0.0)
-        for column in steps
-    }
+    """Each point with two earlier ones, with its regime, the steps before it and the ``next``."""
+    slicing = Slicing.plan(points, SOURCE, TIME_ORDER, before=len(_STEPS) + 1)
+    lags = {f"back{n}_{a}": slicing.lag(a, n) for n in range(1, len(_STEPS) + 2) for a in "xy"}
+    steps, sizes = {f"next_{axis}": difference(axis, f"back1_{axis}") for axis in "xy"}, {}
+    for n, name in enumerate(_STEPS, start=1):
+        step = {axis: difference(f"back{n}_{axis}", f"back{n + 1}_{axis}") for axis in "xy"}
+        sizes[name] = length(*step.values())
+        for axis, value in step.items():
+            steps[f"{name}_{axis}"] = F.when(F.col(name) <= MAX_ERROR, value).otherwise(0)
 
     def band(value: Column, edges: tuple[float, ...]) -> Column:
         return reduce(add, ((value > edge).cast("int") for edge in edges))
 
-    speed, speed_before = F.col("last"), F.greatest("second", F.lit(0.5))
-    regime = band(speed, _SPEED_BANDS) * (len(_ACCELERATION_BANDS) + 1) + band(
-        speed / speed_before, _ACCELERATION_BANDS
-    )
-    x1, y1, x2, y2 = (F.col(column) for column in ("last_x", "last_y", "second_x", "second_y"))
-    scale = F.greatest(speed, F.lit(0.5)) * speed_before
-    cos, sin = (x2 * x1 + y2 * y1) / scale, (x2 * y1 - y2 * x1) / scale
+    speed = band(F.col("last"), _SPEED_BANDS)
+    acceleration = band(F.col("last") / F.greatest("second", F.lit(0.5)), _ACCELERATION_BANDS)
     return (
-        slicing.with_neighbours(points, **lags)
+        slicing.with_neighbours(points, lags, sizes, steps)
         .where(F.col("back2_x").isNotNull())
-        .withColumns(steps | {f"next_{a}": difference(a, f"back1_{a}") * 1.0 for a in "xy"})
-        .withColumns(sizes)
-        .withColumns(credible | {"regime": regime})
-        .withColumns({"turned_x": cos * x1 - sin * y1, "turned_y": sin * x1 + cos * y1})
+        .withColumn("regime", speed * (len(_ACCELERATION_BANDS) + 1) + acceleration)
     )
 
 
 def _with_weights(history: DataFrame, weights: np.ndarray) -> DataFrame:
-    return history.withColumn("weights", F.get(matrix(weights.tolist()), "regime"))
+    """Add the regime's ``weights`` and the ``turned`` term."""
+    x1, y1, x2, y2 = (F.col(f"{name}_{axis}") for name in ("last", "second") for axis in "xy")
+    scale = F.greatest(length(x1, y1) * length(x2, y2), F.lit(1.0))
+    cos, sin = (x2 * x1 + y2 * y1) / scale, (x2 * y1 - y2 * x1) / scale
+    return history.withColumns(
+        {
+            "weights": F.get(matrix(weights.tolist()), "regime"),
+            "turned_x": cos * x1 - sin * y1,
+            "turned_y": sin * x1 + cos * y1,
+        }
+    )
 
 
 def _predicted_step(axis: str) -> Column:

@@ -44,10 +44,11 @@ def busiest_cells(cells: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
 def top_zones(points: DataFrame, k: int = 5, cell_size: int = CELL_SIZE) -> DataFrame:
     """Each source's ``k`` busiest cells and their share of its points."""
     cells = cell_counts(points, ["source_id"], cell_size)
-    totals = cells.groupBy("source_id").agg(F.sum("n_points").alias("total"))
+    totals = cells.groupBy("source_id").sum("n_points").toDF("owner", "total")
+    # A plain equality would add a null filter to one side, and the two would not share a shuffle.
     return (
         busiest_cells(cells, ["source_id"], k)
-        .join(totals, "source_id", "left")
+        .join(totals, F.col("source_id").eqNullSafe(F.col("owner")))
         .withColumn("share", F.col("n_points") / F.col("total"))
         .select("source_id", "zone_rank", *CELL, "n_points", "share")
     )
