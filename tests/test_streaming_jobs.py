@@ -3,6 +3,7 @@
 import json
 import time
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pointrail.streaming.statistics import WindowStatistics
 from pointrail.streaming.tracking import Odometer, SessionTracker
 from tests import brute_force as brute
 from tests.awkward import gesture_payload, position_payload
-from tests.feeding import Feed, fail_at_every_write
+from tests.feeding import Feed, fail_after_batch, fail_at_every_write
 from tests.support import assert_rows, assert_same_table, at, open_tables, rows, write_tables
 
 
@@ -147,6 +148,12 @@ def test_without_a_lateness_limit_batch_cuts_lose_no_statistics(spark, awkward_d
     assert_same_table(job.result(), open_tables(awkward_dir).sql(plain_sql("stream_window_stats")))
 
 
+def test_a_backlog_that_is_replayed_after_a_crash_is_not_late(spark, awkward_dir, tmp_path):
+    run = partial(live.stream_window_stats, spark, awkward_dir, str(tmp_path))
+    fail_after_batch(run)
+    assert_same_table(run(), open_tables(awkward_dir).sql(plain_sql("stream_window_stats")))
+
+
 def test_a_late_point_joins_two_sessions(spark, tmp_path):
     batches = [[10_000, 70_000, 100_001], [40_000], [-20_000]]
     job = SessionTracker(spark, tmp_path / "output").drain(in_batches(spark, tmp_path, batches))
