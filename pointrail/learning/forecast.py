@@ -8,18 +8,17 @@ few numbers per regime whatever the size of the archive.
 
 from __future__ import annotations
 
-import itertools
-from functools import reduce
-from operator import add
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointrail.functions.geometry import difference, length
+from pointrail.functions.geometry import length
 from pointrail.learning.holdout import is_held_out, publish_report
 from pointrail.operators.points import SOURCE, TIME_ORDER
-from pointrail.plans.literals import local_table, matrix
+from pointrail.plans.literals import local_table
 from pointrail.plans.slicing import Slicing
 from pointrail.plans.workspace import cached
 from pointrail.sources.tables import Table
@@ -31,12 +30,15 @@ _SPEED_BANDS = (0.5, 3.0, 10.0, 30.0, 100.0, MAX_ERROR)
 _ACCELERATION_BANDS = (0.5, 0.85, 1.2, 2.0)
 _N_REGIMES = (len(_SPEED_BANDS) + 1) * (len(_ACCELERATION_BANDS) + 1)
 _MODEL = "regime int, weights array<double>"
-_STEPS = ("last", "second", "third")
-_TERMS = (*_STEPS, "turned")
+
+# A point's own coordinates, and those of the points before it, newest first.
+_POINTS_BACK = 4
+_COORDINATES = ["x", "y", *(f"back{n}_{a}" for n in range(1, _POINTS_BACK + 1) for a in "xy")]
 
 # A regime with little evidence stays close to "repeat the last step".
 _PRIOR_WEIGHTS = np.array([1.0, 0.0, 0.0, 0.0])
 _PRIOR_STRENGTH = 20.0
+_N_TERMS = len(_PRIOR_WEIGHTS)
 
 
 class Forecaster:
@@ -79,73 +81,75 @@ class Forecaster:
         return _result(_forecast(_with_history(points), np.array([row.weights for row in saved])))
 
     def _fit(self, history: DataFrame) -> np.ndarray:
-        vectors = [f"{name}_{axis}" for name in (*_STEPS, "next") for axis in "xy"]
-        pairs = list(itertools.product(_TERMS, (*_TERMS, "next")))
-        sums = [
-            F.expr(f"sum(({left}_x * {right}_x + {left}_y * {right}_y) / greatest(miss, 1))")
-            for left, right in pairs
-        ]
         weights = np.tile(_PRIOR_WEIGHTS, (_N_REGIMES, 1))
-        with cached(history.select("regime", *vectors)) as training:
+        with cached(history.select(*_COORDINATES)) as training:
             for _ in range(self.passes):
-                miss = length(*(F.col(f"next_{a}") - _predicted_step(a) for a in "xy"))
-                fitted = _with_weights(training, weights).withColumn("miss", miss)
-                totals = fitted.where(F.col("miss") < MAX_ERROR).groupBy("regime").agg(*sums)
-                for regime, *values in totals.collect():
-                    equations = np.reshape(values, (len(_TERMS), -1))
-                    weights[regime] = np.linalg.solve(
-                        equations[:, :-1] + _PRIOR_STRENGTH * np.eye(len(_TERMS)),
-                        equations[:, -1] + _PRIOR_STRENGTH * _PRIOR_WEIGHTS,
-                    )
+                equations = _normal_equations(training, weights)
+                weights = np.linalg.solve(
+                    equations[..., :-1] + _PRIOR_STRENGTH * np.eye(_N_TERMS),
+                    equations[..., -1:] + _PRIOR_STRENGTH * _PRIOR_WEIGHTS[:, None],
+                )[..., 0]
         return weights
 
 
 def _with_history(points: DataFrame) -> DataFrame:
-    """Each point with two earlier ones, with its regime, the steps before it and the ``next``."""
-    slicing = Slicing.plan(points, SOURCE, TIME_ORDER, before=len(_STEPS) + 1)
-    lags = {f"back{n}_{a}": slicing.lag(a, n) for n in range(1, len(_STEPS) + 2) for a in "xy"}
-    steps, sizes = {f"next_{axis}": difference(axis, f"back1_{axis}") for axis in "xy"}, {}
-    for n, name in enumerate(_STEPS, start=1):
-        step = {axis: difference(f"back{n}_{axis}", f"back{n + 1}_{axis}") for axis in "xy"}
-        sizes[name] = length(*step.values())
-        for axis, value in step.items():
-            steps[f"{name}_{axis}"] = F.when(F.col(name) <= MAX_ERROR, value).otherwise(0)
-
-    def band(value: Column, edges: tuple[float, ...]) -> Column:
-        return reduce(add, ((value > edge).cast("int") for edge in edges))
-
-    speed = band(F.col("last"), _SPEED_BANDS)
-    acceleration = band(F.col("last") / F.greatest("second", F.lit(0.5)), _ACCELERATION_BANDS)
-    return (
-        slicing.with_neighbours(points, lags, sizes, steps)
-        .where(F.col("back2_x").isNotNull())
-        .withColumn("regime", speed * (len(_ACCELERATION_BANDS) + 1) + acceleration)
+    """Each point that has two earlier ones, with the last four; a missing one repeats the next."""
+    slicing = Slicing.plan(points, SOURCE, TIME_ORDER, before=_POINTS_BACK)
+    lags = {f"back{n}_{a}": slicing.lag(a, n) for n in range(1, _POINTS_BACK + 1) for a in "xy"}
+    filled = (
+        {f"back{n}_{a}": F.coalesce(f"back{n}_{a}", f"back{n - 1}_{a}") for a in "xy"}
+        for n in range(3, _POINTS_BACK + 1)
     )
+    return slicing.with_neighbours(points, lags, *filled).where(F.col("back2_x").isNotNull())
 
 
-def _with_weights(history: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add the regime's ``weights`` and the ``turned`` term."""
-    x1, y1, x2, y2 = (F.col(f"{name}_{axis}") for name in ("last", "second") for axis in "xy")
-    scale = F.greatest(length(x1, y1) * length(x2, y2), F.lit(1.0))
-    cos, sin = (x2 * x1 + y2 * y1) / scale, (x2 * y1 - y2 * x1) / scale
-    return history.withColumns(
-        {
-            "weights": F.get(matrix(weights.tolist()), "regime"),
-            "turned_x": cos * x1 - sin * y1,
-            "turned_y": sin * x1 + cos * y1,
-        }
-    )
+def _positions(coordinates: pd.DataFrame) -> np.ndarray:
+    """Alternating x and y columns as complex rows."""
+    values = coordinates.to_numpy(float).T
+    return values[::2] + 1j * values[1::2]
+
+
+def _regimes_and_terms(earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the earlier positions, newest first: each point's regime and its row of terms."""
+    steps = earlier[:-1] - earlier[1:]
+    speed, speed_before = np.abs(steps[:2])
+    acceleration = np.searchsorted(_ACCELERATION_BANDS, speed / np.maximum(speed_before, 0.5))
+    regime = np.searchsorted(_SPEED_BANDS, speed) * (len(_ACCELERATION_BANDS) + 1) + acceleration
+    last, second, third = np.where(np.abs(steps) <= MAX_ERROR, steps, 0)
+    turn = last * second.conj()
+    return regime, np.transpose([last, second, third, last * turn / np.maximum(np.abs(turn), 1)])
 
 
-def _predicted_step(axis: str) -> Column:
-    terms = (F.col("weights")[n] * F.col(f"{name}_{axis}") for n, name in enumerate(_TERMS))
-    return reduce(add, terms)
+def _normal_equations(training: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Per regime, the least-squares system in which each point counts by 1 / its present error."""
+
+    def partial_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = np.zeros((_N_REGIMES, _N_TERMS, _N_TERMS + 1))
+        for positions in map(_positions, frames):
+            (regime, terms), step = _regimes_and_terms(positions[1:]), positions[0] - positions[1]
+            miss = np.abs(step - (terms * weights[regime]).sum(axis=1))
+            pulled = terms.conj() * ((miss < MAX_ERROR) / np.maximum(miss, 1))[:, None]
+            sides = np.column_stack([terms, step])
+            for index in np.unique(regime):
+                totals[index] += (pulled[regime == index].T @ sides[regime == index]).real
+        yield pd.DataFrame({"entry": np.arange(totals.size), "total": totals.ravel()})
+
+    summed = training.mapInPandas(partial_sums, "entry bigint, total double").groupBy("entry")
+    entry, total = (column.to_numpy() for column in summed.sum("total").toArrow())
+    size = _N_REGIMES * _N_TERMS * (_N_TERMS + 1)
+    return np.bincount(entry, total, size).reshape(_N_REGIMES, _N_TERMS, -1)
 
 
 def _forecast(history: DataFrame, weights: np.ndarray) -> DataFrame:
-    return _with_weights(history, weights).withColumns(
-        {f"predicted_{axis}": F.col(f"back1_{axis}") + _predicted_step(axis) for axis in "xy"}
-    )
+    @F.pandas_udf("predicted_x double, predicted_y double")
+    def predict(coordinates: pd.DataFrame) -> pd.DataFrame:
+        earlier = _positions(coordinates)
+        regime, terms = _regimes_and_terms(earlier)
+        place = earlier[0] + (terms * weights[regime]).sum(axis=1)
+        return pd.DataFrame({"predicted_x": place.real, "predicted_y": place.imag})
+
+    predicted = history.withColumn("forecast", predict(F.struct(*_COORDINATES[2:])))
+    return predicted.select(*history.columns, "forecast.*")
 
 
 def _result(forecasts: DataFrame) -> DataFrame:
