@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointrail.plans.tasks import parallelism
 from pointrail.plans.workspace import materialize
 
 # Session setting: the most (narrow) rows that may be broadcast or handled by a single task.
@@ -54,6 +55,20 @@ def lookup(
     )
 
 
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join in which the facts of a frequent key are divided between all tasks.
+
+    Facts are salted by the column ``spread_by``, and a dimension row is copied only to the salts
+    that its key really has. Nothing is broadcast. ``facts`` are read twice.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(parallelism(facts.sparkSession)))
+    salted = facts.withColumn("_salt", salt)
+    copies = salted.select(*keys, "_salt").distinct().join(dimension, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
