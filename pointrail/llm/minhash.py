@@ -46,6 +46,12 @@ class MinHash:
         """The Hamming distance, in symbols, up to which the index finds every pair."""
         return self.chunks * (self.chunk_errors + 1) - 1
 
+    @property
+    def _key_symbols(self) -> np.ndarray:
+        """For each of a chunk's keys, the symbols that it is made of."""
+        kept = combinations(range(self.chunk_size), self.chunk_size - self.chunk_errors)
+        return np.array(list(kept))
+
     def shingle_sets(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingle hashes of each text, and their offsets.
 
@@ -76,20 +82,21 @@ class MinHash:
         return (minima & (2**self.bits - 1)).astype("<u2")
 
     def index_keys(self, signatures: np.ndarray) -> np.ndarray:
-        """The keys of each signature, by chunk and by the symbols that the key ignores."""
+        """One row of keys per signature, by chunk and then by the symbols that a key ignores."""
         shape = len(signatures), self.chunks, self.chunk_size
         symbols = placed(signatures, np.arange(1, signatures.shape[1] + 1)).reshape(shape)
-        kept = combinations(range(self.chunk_size), self.chunk_size - self.chunk_errors)
-        return np.stack([symbols[:, :, list(some)].sum(axis=2) for some in kept], axis=2)
+        return symbols[:, :, self._key_symbols].sum(axis=3).reshape(len(signatures), -1)
 
     def are_close(self, differences: np.ndarray) -> np.ndarray:
         """Whether signatures that differ at the marked symbols are within the Hamming distance."""
         return differences.sum(axis=-1, dtype=np.uint16) <= self.max_distance
 
-    def first_shared_chunk(self, differences: np.ndarray) -> np.ndarray:
-        """The first chunk in which each pair of close signatures shares a key."""
-        errors = differences.reshape(-1, self.chunks, self.chunk_size).sum(axis=2, dtype=np.uint16)
-        return (errors <= self.chunk_errors).argmax(axis=1)
+    def first_shared_key(self, differences: np.ndarray) -> np.ndarray:
+        """The place of the first key that each pair of close signatures shares."""
+        by_chunk = differences.reshape(-1, self.chunks, self.chunk_size)
+        chunk = (by_chunk.sum(axis=2, dtype=np.uint16) <= self.chunk_errors).argmax(axis=1)
+        is_spoilt = by_chunk[np.arange(len(chunk)), chunk][:, self._key_symbols].any(axis=2)
+        return chunk * len(self._key_symbols) + is_spoilt.argmin(axis=1)
 
     def are_similar(
         self, texts: pa.Array | pa.ChunkedArray, first: np.ndarray, second: np.ndarray

@@ -8,12 +8,13 @@
    This settles small groups outright, and ties a huge group of near copies into one family with
    work that is linear in its size.
 4. Buckets that still hold several blocks and families are cut into tiles, leaving out the pairs
-   within their largest family. Signatures are compared there, and blocks between which close
-   pairs remain meet to confirm them.
+   within their largest family. Signatures are compared there, and of each close pair, one
+   document visits the other's block to have its links confirmed.
 5. The confirmed links are closed into connected components.
 
 No pair within the Hamming distance is passed over unless its documents are connected already.
-Pairs exist only inside tasks; what leaves a task is one row per document and tile.
+Pairs exist only inside tasks. The work that is not linear is that for documents which are close
+to a large family without being linked to its hub: each has to be compared with all of it.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ BLOCK_SIZE = 256
 _SHINGLES_PER_PLACE = 2_000
 _PAIRS_AT_ONCE = 1 << 15
 _SIGNATURE_BYTES_AT_ONCE = 1 << 18
-# The low bits of an index key name the chunk that it comes from.
-_CHUNK_MASK = 0xFF
+# The low bits of an index key give its place among the keys of a signature.
+_PLACE_MASK = 0xFF
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, signature binary"
 _ENTRY = "key long, doc_id long"
@@ -123,14 +124,19 @@ def _links(
     )
     followers = store(_hubs(entries).join(classes.select("doc_id", "n_shingles"), "doc_id"))
     members = store(
-        _blocks(followers, block_size)
+        _in_lots(followers, "hub", block_size, "block")
         .join(classes.select("doc_id", "signature"), "doc_id")
         .join(texts, "doc_id")
     )
-    families = store(_confirmed(_block_meetings(members), members, minhash))
-    places = members.select("doc_id", "block", "signature").join(families, "doc_id")
-    meetings = _further_meetings(entries, places, minhash, block_size, store)
-    return families.unionByName(_confirmed(meetings, members, minhash))
+    at_home = _confirmed(_hub_meetings(members), members, minhash)
+    families = store(at_home.where(~F.col("is_guest")).drop("is_guest"))
+    places = members.join(families, "doc_id").select(
+        "doc_id", "block", "signature", "family", (F.col("family") != F.col("hub")).alias("strays")
+    )
+    visits = _visits(entries, places, minhash, block_size, store)
+    visits = store(visits.join(members.select("doc_id", "n_shingles"), "doc_id"))
+    abroad = _confirmed(_visitor_meetings(visits, members, block_size), members, minhash)
+    return families.unionByName(abroad.drop("is_guest"))
 
 
 def _hubs(entries: DataFrame) -> DataFrame:
@@ -144,29 +150,39 @@ def _hubs(entries: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(followers: DataFrame, block_size: int) -> DataFrame:
+def _in_lots(rows: DataFrame, group: str, block_size: int, name: str) -> DataFrame:
+    """Deal each ``group`` of documents into lots of about ``block_size``, and add their ids."""
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    counts = followers.groupBy("hub").agg(F.ceil(F.sum(places) / block_size).alias("n_blocks"))
-    block = F.xxhash64("hub", _lot(F.col("n_blocks"))).alias("block")
-    return salted_join(followers, counts, ["hub"], "doc_id").select("doc_id", "hub", block)
+    counts = rows.groupBy(group).agg(F.ceil(F.sum(places) / block_size).alias("n_lots"))
+    lot = F.xxhash64(group, _lot(F.col("n_lots"))).alias(name)
+    return salted_join(rows, counts, [group], "doc_id").select(*rows.columns, lot)
 
 
 def _lot(count: Column) -> Column:
-    """A number below ``count`` that is drawn evenly from the document's id."""
-    return F.pmod(F.hash("doc_id", F.lit("lot")), count)
+    """A number below ``count``, drawn from the document's id so that lots of any count line up."""
+    return F.floor((F.hash("doc_id", F.lit("lot")) / 2**32 + 0.5) * count)
 
 
-def _block_meetings(members: DataFrame) -> DataFrame:
+def _hub_meetings(members: DataFrame) -> DataFrame:
     """Every block as a meeting, with its hub as a guest."""
     meeting = F.col("block").alias("meeting")
     guests = members.select(meeting, F.col("hub").alias("doc_id"), F.lit(True).alias("is_guest"))
     return guests.distinct().union(members.select(meeting, "doc_id", F.lit(False)))
 
 
-def _further_meetings(
+def _visitor_meetings(visits: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
+    """A meeting of each visited block with each lot of its visitors."""
+    guests = _in_lots(visits, "block", block_size, "meeting")
+    hosts = guests.select("block", "meeting").distinct().join(members, "block")
+    return guests.select("meeting", "doc_id", F.lit(True).alias("is_guest")).union(
+        hosts.select("meeting", "doc_id", F.lit(False))
+    )
+
+
+def _visits(
     entries: DataFrame, places: DataFrame, minhash: MinHash, block_size: int, store: Store
 ) -> DataFrame:
-    """One meeting per two blocks, of their documents that have a close signature in the other."""
+    """Documents with each other ``block`` in which they have a close signature to follow up."""
     buckets = store(
         entries.join(places.drop("signature"), "doc_id")
         .groupBy("key", "family")
@@ -193,9 +209,8 @@ def _further_meetings(
         .withColumn("tile", F.xxhash64(F.least("strip", "facing"), F.greatest("strip", "facing")))
         .repartition(parallelism(entries.sparkSession), "key", "tile")
         .sortWithinPartitions("key", "tile", "strip")
-        .mapInArrow(partial(_hamming_join, minhash), "meeting long, doc_id long")
+        .mapInArrow(partial(_hamming_join, minhash), "doc_id long, block long")
         .distinct()
-        .withColumn("is_guest", F.lit(False))
     )
 
 
@@ -210,13 +225,13 @@ def _confirmed(meetings: DataFrame, members: DataFrame, minhash: MinHash) -> Dat
         first, second = np.nonzero(np.triu(is_close, 1))
         is_link = minhash.are_similar(meeting["text"], first, second)
         family = doc_id[_local_roots(len(doc_id), first[is_link], second[is_link])]
-        return pa.table({"doc_id": doc_id[~is_guest], "family": family[~is_guest]})
+        return pa.table({"doc_id": doc_id, "family": family, "is_guest": is_guest})
 
     return (
         meetings.join(members.select("doc_id", "signature", "text"), "doc_id")
         .repartition(parallelism(members.sparkSession), "meeting")
         .groupBy("meeting")
-        .applyInArrow(confirm_links, "doc_id long, family long")
+        .applyInArrow(confirm_links, "doc_id long, family long, is_guest boolean")
     )
 
 
@@ -235,11 +250,11 @@ def _sketches(minhash: MinHash, batches: Batches) -> Batches:
 
 
 def _index_entries(minhash: MinHash, batches: Batches) -> Batches:
-    chunk = np.arange(minhash.chunks)[:, None] & _CHUNK_MASK
     for batch in sliced(batches, _SIGNATURE_BYTES_AT_ONCE, by="signature"):
         keys = minhash.index_keys(unpack_rows(batch["signature"], "<u2")).view(np.int64)
-        doc_id = np.repeat(batch["doc_id"].to_numpy(), keys[0].size)
-        yield pa.record_batch({"key": (keys & ~_CHUNK_MASK | chunk).ravel(), "doc_id": doc_id})
+        keys = keys & ~_PLACE_MASK | np.arange(keys.shape[1]) & _PLACE_MASK
+        doc_id = np.repeat(batch["doc_id"].to_numpy(), keys.shape[1])
+        yield pa.record_batch({"key": keys.ravel(), "doc_id": doc_id})
 
 
 def _shared_entries(batches: Batches) -> Batches:
@@ -255,21 +270,23 @@ def _hamming_join(minhash: MinHash, batches: Batches) -> Batches:
     for batch in whole_runs(batches, "key", "tile"):
         key, doc_id, block, family = columns(batch, "key", "doc_id", "block", "family")
         signatures = unpack_rows(batch["signature"], "<u2")
-        block_number, blocks = pd.factorize(block)
+        blocks, block_number = np.unique(block, return_inverse=True)
+        # Documents that are not linked to their hub are the fewer, so they do the visiting.
+        mobility = columns(batch, "strays")[0] * len(blocks) + block_number
         visits = []
         for a, b in _tile_pairs(batch):
             is_open = (block[a] != block[b]) & (family[a] != family[b])
             a, b = a[is_open], b[is_open]
             differences = signatures[a] != signatures[b]
             close = np.flatnonzero(minhash.are_close(differences))
-            # A pair meets in many buckets; only those of its first shared chunk report it.
-            chunk = minhash.first_shared_chunk(differences[close])
-            own = close[(chunk ^ key[a[close]]) & _CHUNK_MASK == 0]
-            visitor, host = np.append(a[own], b[own]), np.append(b[own], a[own])
+            # A pair meets in many buckets, and only the first of them reports it.
+            first = minhash.first_shared_key(differences[close])
+            own = close[(first ^ key[a[close]]) & _PLACE_MASK == 0]
+            a, b = a[own], b[own]
+            visitor, host = np.where(mobility[a] > mobility[b], (a, b), (b, a))
             visits.append(pd.unique(visitor * len(blocks) + block_number[host]))
         visitor, host = np.divmod(pd.unique(np.concatenate(visits)), len(blocks))
-        meeting = mix(block[visitor]) + mix(blocks[host])
-        yield pa.record_batch({"meeting": meeting.view(np.int64), "doc_id": doc_id[visitor]})
+        yield pa.record_batch({"doc_id": doc_id[visitor], "block": blocks[host]})
 
 
 def _tile_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
