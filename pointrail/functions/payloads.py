@@ -73,12 +73,14 @@ def with_fields(messages: DataFrame, schema: Mapping[str, str]) -> DataFrame:
 def _strict_parse(schema: Mapping[str, str]) -> tuple[dict, dict]:
     """The columns that parse a payload, and SQL that gets the decoded columns from them."""
 
-    # The payload is parsed inside an envelope that ends with its checksum. The parser reads that
-    # checksum only if the payload closed every bracket it opened and nothing follows it.
+    # The payload is parsed as the middle element of an array, between two seals that hold its own
+    # SHA-256, which it cannot contain. Both seals end up in one array of three only if the payload
+    # is a single value that closes every bracket it opens, and no other.
     def parse(body: str, names: list[str]) -> Column:
-        envelope = f"""'{{"body":[' || {body} || '],"checksum":' || crc32(payload) || '}}'"""
-        fields = ", ".join(f"`{name}` string" for name in names)
-        layout = f"body array<struct<{fields}>>, checksum bigint, corrupt string"
+        seal = """'{"seal":"' || sha2(payload, 256) || '"}'"""
+        envelope = f"""'{{"body":[' || {seal} || ',' || {body} || ',' || {seal} || ']}}'"""
+        fields = ", ".join(f"`{name}` string" for name in ["seal", *names])
+        layout = f"body array<struct<{fields}>>, corrupt string"
         return F.from_json(F.expr(envelope), layout, _STRICT_JSON)
 
     # A space after every quote leaves valid JSON valid and invalid JSON invalid. It makes every
@@ -86,14 +88,15 @@ def _strict_parse(schema: Mapping[str, str]) -> tuple[dict, dict]:
     text = "try_validate_utf8(string(payload))"
     parses = {"_spaced": parse(f"""replace({text}, '"', '" ')""", [f" {name}" for name in schema])}
     is_object = """(
-        _spaced.checksum = crc32(payload) AND _spaced.corrupt IS NULL
-        AND size(_spaced.body) = 1 AND get(_spaced.body, 0) IS NOT NULL
+        _spaced.corrupt IS NULL AND size(_spaced.body) = 3 AND get(_spaced.body, 1) IS NOT NULL
+        AND get(_spaced.body, 0).seal = get(_spaced.body, 2).seal
+        AND get(_spaced.body, 0).seal = sha2(payload, 256)
     ) IS TRUE"""
     fields = {"is_object": is_object}
     for name, kind in schema.items():
-        token = f"get(_spaced.body, 0).` {name}`"
+        token = f"get(_spaced.body, 1).` {name}`"
         if kind == "string":
-            has_type, value = f"startswith({token}, ' ')", f"get(_plain.body, 0).`{name}`"
+            has_type, value = f"startswith({token}, ' ')", f"get(_plain.body, 1).`{name}`"
         else:
             has_type, value = f"{token} RLIKE '^-?[0-9]+$'", f"try_cast({token} AS {kind})"
         fields[name] = f"if({is_object} AND {has_type}, {value}, NULL)"

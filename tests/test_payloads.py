@@ -2,6 +2,7 @@
 
 import json
 import random
+from itertools import product
 
 from pointrail.operators.decoding import MAX_TIMESTAMP_MS, decode_gestures, decode_positions
 from pointrail.plans.literals import local_table
@@ -78,6 +79,22 @@ def test_field_types_repeats_and_surroundings(spark):
     check_positions(spark, [text.encode() for text in texts] + not_utf8)
 
 
+def test_no_suffix_can_balance_the_brackets_of_another_document(spark):
+    closings = ["", "]", "]}", "}", ",{}]", ',{"seal":"0"}]', ',{"seal":"0"}]}']
+    middles = ["", ",", ',"junk":', ',"body":', '{"body":', ',"corrupt":', ',{"a":']
+    openings = ["", "[", "[1", "[{}", f"[{USUAL}", f"[{{}},{USUAL}", '"', '["', "{", "[[1"]
+    suffixes = map("".join, product(closings, middles, openings))
+    check_positions(spark, [(USUAL + suffix).encode() for suffix in suffixes])
+
+
+def test_a_second_body_cannot_forge_a_gesture(spark):
+    genuine = '{"type":"other","gesture":"a","timestamp":5}'
+    forged = '{"type":"gesture","gesture":"forged"}'
+    payloads = [f"{genuine}{seam}{forged}".encode() for seam in ('],"body":[', ',{}],"body":[{},')]
+    decoded = decode_gestures(as_messages(spark, payloads))
+    assert rows(decoded, "gesture", "reason") == [(None, "malformed")] * 2
+
+
 def test_randomly_damaged_payloads(spark):
     rng, payloads = random.Random(11), []
     originals = [USUAL, '{"a": {"x": [1, "}"]}, "timestamp": 1712900000123, "y": -40, "x": 640}']
