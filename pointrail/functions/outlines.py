@@ -42,6 +42,35 @@ def is_exposed(points: np.ndarray) -> np.ndarray:
     return exposed
 
 
+def previous_visits(points: np.ndarray) -> np.ndarray:
+    """For each point, the index of the last one before it on the same pixel, or -1."""
+    order = np.lexsort(points)
+    is_same = (points[:, order[1:]] == points[:, order[:-1]]).all(axis=0)
+    previous = np.full(len(order), -1)
+    previous[order[1:][is_same]] = order[:-1][is_same]
+    return previous
+
+
+def hull_visits(points: np.ndarray) -> np.ndarray:
+    """The first visit to each pixel on the border of the convex hull (Andrew's monotone chain).
+
+    The earliest of the points that are farthest from any segment is always one of these.
+    """
+    pixels, first_visits = np.unique(points, axis=1, return_index=True)
+    in_order, border = list(zip(*pixels.tolist(), first_visits.tolist())), set()
+    for side in in_order, in_order[::-1]:
+        chain = []
+        for x, y, visit in side:
+            while len(chain) > 1:
+                (ax, ay, _), (bx, by, _) = chain[-2:]
+                if (bx - ax) * (y - ay) >= (by - ay) * (x - ax):
+                    break
+                chain.pop()
+            chain.append((x, y, visit))
+        border.update(visit for _, _, visit in chain)
+    return np.array(sorted(border))
+
+
 def _is_surrounded(points: np.ndarray) -> np.ndarray:
     """Whether each point is clearly inside the polygon of the extreme points before it."""
     reach = _COMPASS @ points

@@ -7,7 +7,8 @@ there.
 A longer session is cut into blocks. The farthest point of a span that crosses blocks is always
 one of the few that are exposed on a block's outline, so those spans are settled first, on the
 exposed points alone and if need be in the same way again. What is left then lies within single
-blocks. The result is exact, and no task holds more than a block.
+blocks. Where nearly all points are exposed, as on a loop that is repeated, a span is worked off
+from both ends, a block per pass. The result is exact, and no task holds much more than a block.
 """
 
 from __future__ import annotations
@@ -21,21 +22,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointrail.defaults import SESSION_GAP_MS
-from pointrail.functions.outlines import farthest_points, is_exposed
+from pointrail.functions.outlines import farthest_points, hull_visits, is_exposed, previous_visits
 from pointrail.functions.times import floor_div
 from pointrail.operators.points import SOURCE, TIME_ORDER
 from pointrail.operators.runs import merge_spans, time_spans, with_sessions
-from pointrail.plans.joins import lookup
+from pointrail.plans.joins import lookup, union_all
 from pointrail.plans.slicing import Slicing
 from pointrail.plans.tasks import spread
-from pointrail.plans.workspace import materialize, new_folder
-from pointrail.sources.tables import Table
+from pointrail.plans.workspace import stored
 
 # ``span`` tells apart the stretches of a session that are processed separately. Splitting stops
 # between two points of the same ``block``, and a point that ``is_pinned`` is kept in any case.
 _SPAN = ["source_id", "session_no", "span"]
 _COLUMNS = [*_SPAN, "point_no", "block", "is_pinned", "id", "x", "y"]
-_ENDS = ["start_x", "start_y", "end_x", "end_y"]
+_REST = ["from_no", "split_no", "to_no"]
+
+_stored = partial(stored, name="simplify")
 
 
 def simplify_sessions(
@@ -51,13 +53,13 @@ def simplify_sessions(
         return rows.withColumns(whole).select(_COLUMNS)
 
     def has_long_session() -> bool:
-        sessions = merge_spans(materialize(time_spans(points, gap_ms)), gap_ms)
+        sessions = merge_spans(_stored(time_spans(points, gap_ms)), gap_ms)
         return not sessions.where(F.col("n_points") > max_task_points).isEmpty()
 
     slicing = Slicing.plan(points, SOURCE, TIME_ORDER, before=1)
     rows = with_sessions(points, gap_ms, slicing)
     if slicing.largest_group > max_task_points and has_long_session():
-        rows = materialize(as_spans(slicing.numbered(rows, "point_no")))
+        rows = _stored(as_spans(slicing.numbered(rows, "point_no")))
         kept = _thin_any_length(rows, tolerance, max_task_points)
     else:
         kept = _thin(as_spans(rows.withColumn("point_no", slicing.ordinal())), tolerance)
@@ -69,13 +71,12 @@ def _thin_any_length(
 ) -> DataFrame:
     """The kept rows of whole sessions of any length, in blocks of up to ``block_size`` rows."""
     sizes = rows.groupBy(*_SPAN).agg(F.count("*").alias("size"))
-    long_spans = materialize(sizes.where(F.col("size") > max_points))
+    long_spans = _stored(sizes.where(F.col("size") > max_points))
     if long_spans.isEmpty():
         return _thin(rows, tolerance)
     if block_size > max_points // 2:
         # So many points are exposed that larger blocks would not fit a task.
-        halves = _thin(_split_until_short(rows, tolerance, max_points), tolerance)
-        return halves.dropDuplicates(["id"])
+        return _split_until_short(rows, tolerance, max_points).dropDuplicates(["id"])
 
     marked = lookup(rows, long_spans, _SPAN)
     short = marked.where(F.col("size").isNull()).select(_COLUMNS)
@@ -85,9 +86,9 @@ def _thin_any_length(
         .select(_COLUMNS)
     )
     rejoined = {"block": F.col("span"), "span": F.lit(0).cast("long")}
-    outline = materialize(_map_spans(blocks, _exposed_rows).withColumns(rejoined))
+    outline = _stored(_map_spans(blocks, _exposed_rows).withColumns(rejoined))
     most_exposed = outline.groupBy(*_SPAN, "block").count().agg(F.max("count")).first()[0]
-    corners = materialize(_thin_any_length(outline, tolerance, max_points, most_exposed))
+    corners = _stored(_thin_any_length(outline, tolerance, max_points, most_exposed))
     reach = corners.groupBy("source_id", "session_no", F.col("block").alias("span")).agg(
         F.min("point_no").alias("from_no"), F.max("point_no").alias("to_no")
     )
@@ -101,45 +102,78 @@ def _thin_any_length(
 
 
 def _split_until_short(rows: DataFrame, tolerance: float, max_points: int) -> DataFrame:
-    """Split spans at their farthest points, one level per pass, until all fit a task."""
-
-    def farthest_rows(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values([*_SPAN, "point_no"])
-        point, start, end = np.split(frame[["x", "y", *_ENDS]].to_numpy("int64").T, 3)
-        span = _span_starts(frame).cumsum()
-        return frame.iloc[farthest_points(point - start, end - start, span, tolerance)]
-
-    spark = rows.sparkSession
-    finished = Table(spark, new_folder(spark, "spans"), ", ".join(map(" ".join, rows.dtypes)))
-    point_no, split = F.col("point_no"), F.col("split_no")
+    """The kept rows of spans in which most points are exposed; a span's ends may be repeated.
+
+    In each pass, one task gets the points near both ends of a long span and the convex hulls of
+    what lies between. It makes every split until one falls in between, so each pass shortens the
+    span by half of ``max_points`` at least, however many splits that takes.
+    """
+    kept, point_no, split = [], F.col("point_no"), F.col("split_no")
+    settled_schema = rows.withColumns(dict.fromkeys(_REST, F.lit(None).cast("long"))).schema
     while True:
         ends = rows.groupBy(*_SPAN).agg(
-            F.min(point_no).alias("start_no"),
-            F.max(point_no).alias("end_no"),
-            *(F.min_by(axis, point_no).alias(f"start_{axis}") for axis in "xy"),
-            *(F.max_by(axis, point_no).alias(f"end_{axis}") for axis in "xy"),
+            (F.min(point_no) + max_points // 2).alias("inner_from"),
+            (F.max(point_no) - max_points // 2).alias("inner_to"),
             F.count("*").alias("size"),
         )
-        ends = materialize(ends.where(F.col("size") > max_points))
+        ends = _stored(ends.where(F.col("size") > max_points))
         if ends.isEmpty():
-            return rows.unionByName(finished.read())
-        marked = lookup(rows, ends, _SPAN)
-        finished.write(marked.where(F.col("size").isNull()))
-        too_long = marked.where(F.col("size").isNotNull())
-        splits = materialize(
-            too_long.mapInPandas(lambda frames: map(farthest_rows, frames), too_long.schema)
+            return union_all([*kept, _thin(rows, tolerance)])
+        is_inner = point_no.between(F.col("inner_from"), F.col("inner_to"))
+        marked = lookup(rows, ends, _SPAN).select(*_COLUMNS, is_inner.alias("is_inner"))
+        too_long = marked.where(F.col("is_inner").isNotNull())
+        hulls = too_long.where("is_inner").mapInPandas(_hulls, marked.schema)
+        settled = _stored(
+            spread(too_long.where(~F.col("is_inner")).union(hulls), *_SPAN)
             .groupBy(*_SPAN)
-            .applyInPandas(farthest_rows, too_long.schema)
-            .select(*_SPAN, point_no.alias("split_no"))
+            .applyInPandas(lambda frame: _settle_ends(frame, tolerance), settled_schema)
         )
-        # The split point goes to both halves. Without one, only the span's ends are left.
-        is_end = (point_no == F.col("start_no")) | (point_no == F.col("end_no"))
+        short = marked.where(F.col("is_inner").isNull()).select(_COLUMNS)
+        kept += [_thin(short, tolerance), settled.select(_COLUMNS)]
+
+        # The split point goes to both halves of what is left.
+        rests = settled.where(split.isNotNull()).select(*_SPAN, *_REST).distinct()
         halves = F.array(
-            F.when(F.coalesce(point_no <= split, is_end), F.col("span")),
-            F.when(point_no >= split, split),
+            F.when(point_no.between(F.col("from_no"), split), F.col("from_no")),
+            F.when(point_no.between(split, F.col("to_no")), split),
         )
-        divided = lookup(too_long, splits, _SPAN).withColumn("span", F.explode(halves))
-        rows = materialize(divided.where(F.col("span").isNotNull()).select(_COLUMNS))
+        divided = lookup(too_long, rests, _SPAN, "inner").withColumn("span", F.explode(halves))
+        rows = _stored(divided.where(F.col("span").isNotNull()).select(_COLUMNS))
+
+
+def _hulls(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        frame = frame.sort_values([*_SPAN, "point_no"])
+        xy, starts = frame[["x", "y"]].to_numpy("int64").T, np.flatnonzero(_span_starts(frame))
+        spans = zip(starts, np.split(xy, starts[1:], axis=1))
+        yield frame.iloc[np.concatenate([start + hull_visits(span) for start, span in spans])]
+
+
+def _settle_ends(frame: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+    """The kept rows near the ends of one span, each with the bounds and the split of the rest."""
+    frame = frame.sort_values("point_no", ignore_index=True)
+    xy, block = frame[["x", "y"]].to_numpy("int64").T, frame["block"].to_numpy()
+    is_inner, is_pinned = frame.pop("is_inner").to_numpy(), frame["is_pinned"].to_numpy(copy=True)
+    previous = previous_visits(xy)
+    first, last, split_no = 0, len(frame) - 1, None
+    while split_no is None and block[first] != block[last]:
+        rivals = first + 1 + np.flatnonzero(previous[first + 1 : last] <= first)
+        chord = np.repeat(xy[:, [last]] - xy[:, [first]], len(rivals), axis=1)
+        offset, span = xy[:, rivals] - xy[:, [first]], np.zeros(len(rivals), int)
+        found = rivals[farthest_points(offset, chord, span, tolerance)]
+        if not len(found):
+            break
+        (farthest,) = found
+        is_pinned[farthest] = True
+        if is_inner[farthest]:
+            split_no = frame.at[farthest, "point_no"]
+        elif is_inner[:farthest].any():
+            last = farthest
+        else:
+            first = farthest
+    outer = frame.assign(is_pinned=is_pinned).drop(range(first + 1, last))
+    rest = frame.at[first, "point_no"], split_no, frame.at[last, "point_no"]
+    return _kept_rows(outer, tolerance).assign(**dict(zip(_REST, rest)))
 
 
 def _thin(rows: DataFrame, tolerance: float) -> DataFrame:
@@ -175,18 +209,31 @@ def _exposed_rows(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _kept_rows(frame: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Simplify many spans together, one level of splitting at a time."""
+    """Simplify many spans together, one level of splitting at a time.
+
+    Ties go to the earliest point, so only a span's first visit to each pixel is a rival. A split
+    makes rivals of the next visits to the pixels that it leaves behind.
+    """
     xy, block = frame[["x", "y"]].to_numpy("int64").T, frame["block"].to_numpy()
-    starts = _span_starts(frame)
+    xy, starts = np.ascontiguousarray(xy), _span_starts(frame)
     keep = starts | np.append(starts[1:], True) | frame["is_pinned"].to_numpy()
-    undecided = np.flatnonzero(~keep)
-    while len(undecided):
+    span_start = np.maximum.accumulate(keep * np.arange(len(keep)))
+    rivals = np.flatnonzero(~keep & (previous_visits(xy) <= span_start))
+    next_visit = len(keep) - 1 - previous_visits(xy[:, ::-1])[::-1]
+    while len(rivals):
         kept = np.flatnonzero(keep)
-        span = np.searchsorted(kept, undecided)
+        span = np.searchsorted(kept, rivals)
         first, last = kept[span - 1], kept[span]
-        point, start, end = (xy.take(index, axis=1) for index in (undecided, first, last))
+        point, start, end = (xy.take(index, axis=1) for index in (rivals, first, last))
         farthest = farthest_points(point - start, end - start, span, tolerance)
         farthest = farthest[block[first[farthest]] != block[last[farthest]]]
-        keep[undecided[farthest]] = True
-        undecided = undecided[np.isin(span, span[farthest]) & ~keep[undecided]]
+        splits = rivals[farthest]
+        keep[splits] = True
+
+        n_behind = splits - first[farthest]
+        split, limit = np.repeat([splits, last[farthest]], n_behind, axis=1)
+        steps_back = np.arange(len(split)) - np.repeat(n_behind.cumsum() - n_behind, n_behind)
+        revisits = next_visit[split - steps_back]
+        standing = rivals[np.isin(span, span[farthest]) & ~keep[rivals]]
+        rivals = np.sort(np.append(standing, revisits[(split < revisits) & (revisits < limit)]))
     return frame[keep]

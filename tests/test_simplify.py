@@ -2,6 +2,7 @@
 
 import cmath
 import random
+from functools import cache
 from unittest import mock
 
 import numpy as np
@@ -13,7 +14,7 @@ from pointrail.operators.simplify import simplify_sessions
 from pointrail.queries import movement
 from tests import brute_force as brute
 from tests.awkward import HIGH, LOW
-from tests.support import assert_rows, path_points, rows
+from tests.support import assert_rows, at, path_points, rows, write_tables
 
 
 def kept_indices(spark, path, **options):
@@ -90,3 +91,41 @@ def test_the_farthest_point_of_a_span_that_leaves_a_block_is_exposed():
             for part, start in (prefix, outside), (suffix, points[:, suffix[:1]]):
                 chord, span = (end - start).repeat(len(part), axis=1), np.zeros(len(part), int)
                 assert exposed[part[farthest_points(points[:, part] - start, chord, span, 0)]].all()
+
+
+def looping(n_points):
+    loop = [cmath.rect(200, cmath.tau * n / 100) for n in range(100)]
+    return ([(round(z.real), round(z.imag)) for z in loop] * (n_points // 100 + 1))[:n_points]
+
+
+def test_passes_over_a_repeated_loop_follow_its_length_and_not_its_turns(spark, as_if_huge):
+    path = looping(1_237)
+    with spy("_stored") as writes, spy("_split_until_short") as passes:
+        assert kept_indices(spark, path, max_task_points=400) == brute.douglas_peucker(path)
+    assert passes.called and writes.call_count < 30
+
+
+@cache
+def farthest_step(start, reach, end):
+    loop = np.array(looping(300)).T
+    loop -= loop[:, [start]]
+    offset, chord = loop[:, start + 1 : start + reach], loop[:, end]
+    length = max(int(chord @ chord), 1)
+    nearest = np.outer(chord, np.clip(chord @ offset, 0, length))
+    gaps = ((offset * length - nearest) ** 2).sum(axis=0)
+    return 1 + int(gaps.argmax()) if gaps.max(initial=0) > 4 * length**2 else 0
+
+
+def test_a_loop_of_300_000_points_at_the_default_settings(spark, tmp_path):
+    path = looping(300_000)
+    kept, spans = {0, len(path) - 1}, [(0, len(path) - 1)]
+    while spans:
+        first, last = spans.pop()
+        # Every pixel recurs within 100 points, so the earliest farthest one is among the next 100.
+        step = farthest_step(first % 100, min(last - first, 101), last % 100)
+        if step:
+            kept.add(first + step)
+            spans += [(first, first + step), (first + step, last)]
+    positions = [(n, 1, at(100 * n), x, y) for n, (x, y) in enumerate(path)]
+    result = movement.polyline_simplify(spark, write_tables(tmp_path, pointer_positions=positions))
+    assert rows(result, "id") == [(n,) for n in sorted(kept)]
