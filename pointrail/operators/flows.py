@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pointrail.defaults import CELL_SIZE, SESSION_GAP_MS
 from pointrail.functions.geometry import cell
 from pointrail.operators.heatmaps import CELL
 from pointrail.operators.points import TIME_ORDER, steps, within
-from pointrail.plans.joins import is_small
-from pointrail.plans.workspace import materialize
+from pointrail.plans.workspace import scratch, stored
 
 _FROM, _TO = ["from_x", "from_y"], ["to_x", "to_y"]
+_STEPS_PER_ROUND = 6
 
 
 def cell_transitions(
@@ -38,46 +36,37 @@ def cell_transitions(
     )
 
 
-def flow_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def flow_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """PageRank of the cells in a table of transitions; the scores sum to 1.
 
-    The graph grows with the area that pointers cover, not with the number of points, so it is
-    nearly always small enough to iterate in one task. A larger one is iterated with joins.
+    The scores are in proportion to the visits of walkers that start once from every cell and stop
+    instead of jumping. Counting those needs no total between steps, so a round of several steps is
+    one query, which also measures its own change. The errors sum to about ``tolerance`` at most.
     """
-    edges = materialize(transitions.select(*_FROM, *_TO, "probability"))
-    iterations = math.ceil(math.log(tolerance / 2) / math.log(damping))
-    if not is_small(edges):
-        return _rank_by_joins(edges, damping, tolerance, iterations)
-
-    def rank(graph: pd.DataFrame) -> pd.DataFrame:
-        ends = np.concatenate([graph[_FROM].to_numpy(), graph[_TO].to_numpy()])
-        cells, index = np.unique(ends, axis=0, return_inverse=True)
-        (start, target), weight = index.reshape(2, -1), graph["probability"].to_numpy()
-        score = np.full(len(cells), 1 / len(cells))
-        for _ in range(iterations):
-            followed = damping * np.bincount(target, score[start] * weight, len(cells))
-            score = followed + (1 - followed.sum()) / len(cells)
-        return pd.DataFrame(cells, columns=list(CELL)).assign(score=score)
-
-    return edges.groupBy().applyInPandas(rank, "bin_x bigint, bin_y bigint, score double")
+    decay = damping**_STEPS_PER_ROUND
+    measures = (
+        F.sum("visits").alias("total"),
+        F.sum(F.abs(F.col("visits") - F.col("before"))).alias("change"),
+    )
+    with scratch(transitions.sparkSession, "flow-rank") as store:
+        edges = store(transitions.select(*_FROM, *_TO, "probability"))
+        cells = edges.select(*_FROM).union(edges.select(*_TO)).distinct()
+        starts = store(cells.withColumn("visits", F.lit(1 - damping)))
+        visits, total = starts.withColumn("visits", F.lit(1.0)), 1.0
+        n_rounds = 0 if starts.isEmpty() else math.ceil(math.log(tolerance / 4, decay)) + 1
+        for _ in range(n_rounds):
+            before, measured = visits.withColumnRenamed("visits", "before"), Observation()
+            for _ in range(_STEPS_PER_ROUND):
+                visits = _step(visits, edges, starts, damping)
+            visits = store(visits.join(before, _FROM).observe(measured, *measures).drop("before"))
+            total, change = measured.get["total"], measured.get["change"]
+            if change * decay <= tolerance * total * (1 - decay):
+                break
+        scores = visits.select(*_FROM, F.col("visits") / total).toDF(*CELL, "score")
+        return stored(scores, "flow-scores")
 
 
-def _rank_by_joins(
-    edges: DataFrame, damping: float, tolerance: float, iterations: int
-) -> DataFrame:
-    cells = edges.select(*_FROM).union(edges.select(*_TO)).toDF(*CELL).distinct()
-    n_cells = cells.count()
-    scores = cells.withColumn("score", F.lit(1 / n_cells))
-    for _ in range(iterations):
-        inflow = (
-            edges.join(scores.toDF(*_FROM, "score"), _FROM)
-            .groupBy(*_TO)
-            .agg(damping * F.sum(F.col("score") * F.col("probability")))
-            .toDF(*CELL, "followed")
-        )
-        both = materialize(scores.join(inflow, list(CELL), "left").fillna({"followed": 0.0}))
-        new_score = F.col("followed") + (1 - both.agg(F.sum("followed")).first()[0]) / n_cells
-        scores = both.select(*CELL, new_score.alias("score"))
-        if both.agg(F.sum(F.abs(new_score - F.col("score")))).first()[0] <= tolerance:
-            break
-    return scores
+def _step(visits: DataFrame, edges: DataFrame, starts: DataFrame, damping: float) -> DataFrame:
+    onward = damping * F.col("visits") * F.col("probability")
+    arrivals = starts.union(edges.join(visits, _FROM).select(*_TO, onward))
+    return arrivals.groupBy(*_FROM).agg(F.sum("visits").alias("visits"))

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from pointrail.functions.times import floor_div
 from pointrail.operators.heatmaps import CELL, cell_counts
+from pointrail.plans.components import connected_components
 from pointrail.plans.joins import lookup
-from pointrail.plans.workspace import materialize
+from pointrail.plans.tasks import spread
+from pointrail.plans.workspace import scratch, stored
+
+TILE_CELLS = 32
 
 _REGION = ["region_x", "region_y"]
 
 
 def activity_regions(
-    points: DataFrame, cell_size: int = 20, density: int = 2, tile_cells: int = 512
+    points: DataFrame, cell_size: int = 20, density: int = 2, tile_cells: int = TILE_CELLS
 ) -> DataFrame:
     """One row per dense cell, with the region it belongs to and that region's totals.
 
@@ -40,30 +44,26 @@ def activity_regions(
     return lookup(labelled, totals, _REGION).select(*CELL, "n_points", *totals.columns)
 
 
-def connect_cells(cells: DataFrame, tile_cells: int = 512) -> DataFrame:
+def connect_cells(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     """Label each cell with the least cell that it reaches through shared sides and corners.
 
     Square tiles are labelled independently. Neighbouring tiles share one line of cells, and the
-    labels that such a cell gets on either side are then merged. The tile grid is centred on the
-    origin, so that ordinary screens lie in one tile.
+    labels that such a cell gets on either side are then merged.
     """
     tiled = cells
     for axis in "xy":
-        shifted = F.col(f"bin_{axis}") + tile_cells // 2
-        tiles = F.sequence(floor_div(shifted - 1, tile_cells), floor_div(shifted, tile_cells))
+        place = F.col(f"bin_{axis}")
+        tiles = F.sequence(floor_div(place - 1, tile_cells), floor_div(place, tile_cells))
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(tiles))
     schema = cells.withColumns({"region_x": F.col("bin_x"), "region_y": F.col("bin_y")}).schema
-    pieces = materialize(tiled.groupBy("tile_x", "tile_y").applyInPandas(_label_tile, schema))
-
-    pieces = pieces.withColumn("label", F.struct(*_REGION))
-    links = pieces.select("label", F.min("label").over(Window.partitionBy(*CELL)).alias("other"))
-    links = links.where(F.col("label") != F.col("other"))
-    while not links.isEmpty():
-        roots = _merge_into_neighbours(links)
-        pieces = materialize(_relabel(pieces, "label", roots))
-        links = _relabel(_relabel(links, "label", roots), "other", roots)
-        links = materialize(links.where(F.col("label") != F.col("other")).distinct())
-    return pieces.select(*cells.columns, "label.*").distinct()
+    tiles = spread(tiled, "tile_x", "tile_y").groupBy("tile_x", "tile_y")
+    with scratch(cells.sparkSession, "regions") as store:
+        pieces = store(tiles.applyInPandas(_label_tile, schema))
+        pieces = pieces.select(*cells.columns, F.struct(*_REGION).alias("node"))
+        links = pieces.select("node", F.min("node").over(Window.partitionBy(*CELL)))
+        labelled = pieces.join(connected_components(links, store), "node", "left")
+        merged = labelled.select(*cells.columns, F.coalesce("component", "node").alias("label"))
+        return stored(merged.select(*cells.columns, "label.*").distinct(), "regions")
 
 
 def _label_tile(tile: pd.DataFrame) -> pd.DataFrame:
@@ -80,21 +80,3 @@ def _label_tile(tile: pd.DataFrame) -> pd.DataFrame:
                 frontier.extend(itertools.product((x - 1, x, x + 1), (y - 1, y, y + 1)))
     tile[_REGION] = [region[cell] for cell in cells]
     return tile.drop(columns=["tile_x", "tile_y"])
-
-
-def _merge_into_neighbours(links: DataFrame) -> DataFrame:
-    """Point each label at its least smaller neighbour, then halve the chains until all end."""
-    roots = materialize(
-        links.groupBy(F.greatest("label", "other").alias("old")).agg(
-            F.min(F.least("label", "other")).alias("new")
-        )
-    )
-    while not roots.join(roots.select(F.col("old").alias("new")), "new", "left_semi").isEmpty():
-        roots = materialize(_relabel(roots, "new", roots))
-    return roots
-
-
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    changes = roots.select(F.col("old").alias(column), F.col("new").alias("replacement"))
-    relabelled = lookup(rows, changes, [column])
-    return relabelled.withColumn(column, F.coalesce("replacement", column)).drop("replacement")

@@ -37,7 +37,7 @@ def test_flow_rank_is_the_stationary_distribution(spark, request, folder):
     assert_rows(activity.cell_flow_rank(spark, tables), stationary(transitions, 0.85))
 
 
-def test_flow_rank_with_a_dead_end_by_either_plan(spark, any_plan):
+def test_flow_rank_with_a_dead_end(spark, any_plan):
     edges = [(0, 0, 1, 0, 0.25), (0, 0, 2, 0, 0.75), (1, 0, 0, 0, 1.0), (-5, 3, 1, 0, 1.0)]
     schema = "from_x long, from_y long, to_x long, to_y long, probability double"
     scores = flows.flow_rank(local_table(spark, edges, schema), damping=0.3, tolerance=1e-9)

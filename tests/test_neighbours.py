@@ -61,6 +61,10 @@ def test_similar_sources_when_each_sees_a_small_share_of_the_others(spark, large
     check_sources(neighbours.similar_sources(points, block_size=32), large_data_dir)
 
 
+def test_similar_sources_at_the_default_block_size(spark, large_data_dir):
+    check_sources(activity.similar_heatmaps_approx(spark, large_data_dir), large_data_dir)
+
+
 @pytest.mark.parametrize("n_items", [1, 2, 4, 300])
 def test_copies_get_their_full_number_of_candidates(spark, n_items):
     items = local_table(spark, [(n, [1.0]) for n in range(n_items)], "id long, vector array<float>")
