@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pointrail.functions.shapes import to_paths
+from pointrail.functions.warping import pair_distances
 from pointrail.learning import anomalies, classifiers, medoids
 from pointrail.learning.forecast import Forecaster
 from pointrail.learning.phases import PhaseModel
@@ -149,6 +151,28 @@ def test_no_member_is_a_much_better_medoid(spark, tables, tmp_path):
         assert totals[cluster == index].min() >= 0.9 * totals[medoid]
 
 
+def test_no_member_of_a_large_cluster_is_a_much_better_medoid(spark, large_data_dir):
+    members = models.stroke_clusters(spark, large_data_dir).join(
+        recorded_strokes(spark, large_data_dir), "stroke_id"
+    )
+    members = members.select("medoid_id", "distance", "xs", "ys").toPandas()
+    clusters = {
+        medoid: (to_paths(own["xs"], own["ys"]), own["distance"].sum())
+        for medoid, own in members.groupby("medoid_id")
+    }
+
+    def partial_totals(job):
+        """Each member's summed distance over one eighth of the pairs of its cluster."""
+        paths = clusters[job[0]][0]
+        i, j = (side[job[1] :: 8] for side in np.triu_indices(len(paths), 1))
+        gaps = pair_distances([paths[n] for n in i], [paths[n] for n in j])
+        return job[0], np.bincount(i, gaps, len(paths)) + np.bincount(j, gaps, len(paths))
+
+    jobs = spark.sparkContext.parallelize([(m, part) for part in range(8) for m in clusters], 8)
+    for medoid, totals in jobs.map(partial_totals).reduceByKey(np.add).collect():
+        assert totals.min() >= 0.85 * clusters[medoid][1]
+
+
 def test_medoids_do_not_depend_on_partitioning(spark, small_data_dir):
     strokes = recorded_strokes(spark, small_data_dir)
     first, second = (medoids.find_medoids(table) for table in (strokes, strokes.repartition(3)))
