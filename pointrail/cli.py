@@ -13,7 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pointrail.defaults import GESTURE_TOPIC, LATENESS_MS, POSITION_TOPIC
+from pointrail.defaults import GESTURE_TOPIC, LATENESS_MS, POSITION_TOPIC, REFRESH_MS
+from pointrail.functions.times import duration
 from pointrail.operators.points import complete_points
 from pointrail.operators.templates import BUILT_IN_SETS, TEMPLATES, Template, load_templates
 from pointrail.queries.catalog import QUERIES
@@ -21,7 +22,7 @@ from pointrail.session import build_session
 from pointrail.sources.archive import Archive
 from pointrail.sources.inputs import SAMPLES, SCHEMAS, stream_files
 from pointrail.sources.tables import Table
-from pointrail.sources.topics import Topic, open_topic
+from pointrail.sources.topics import EARLIEST, LATEST, Topic, open_topic, subscribe
 from pointrail.streaming import archiving, dashboard, gestures, readers, statistics, tracking
 from pointrail.streaming.application import Application
 from pointrail.streaming.job import StreamJob
@@ -59,6 +60,7 @@ _JOB_OPTIONS = {
     "lateness_ms": {"type": int, "default": LATENESS_MS, "help": "how late a point may come"},
     "preview": {"action": "store_true", "help": "print a few changed rows of every batch"},
 }
+_BATCH_FILES = {"type": int, "help": "most files of a folder that one micro-batch takes"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -78,6 +80,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="folder for the tables or model that the query writes")
+    query.add_argument("--checkpoint", help="folder for the progress (default: under --output)")
+    query.add_argument("--batch-files", **_BATCH_FILES)
     query.add_argument("--save", help="new Parquet folder for the result (default: print a sample)")
     query.set_defaults(run=_query)
 
@@ -92,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     app = _with_locations(commands.add_parser("app", help="run the publisher and the four readers"))
     app.add_argument("--position-topic", help="default: a folder under --output")
     app.add_argument("--gesture-topic", help="default: a folder under --output")
+    app.add_argument("--lateness-ms", **_JOB_OPTIONS["lateness_ms"])
     app.set_defaults(run=_app)
     return parser
 
@@ -100,7 +105,14 @@ def _with_locations(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     parser.add_argument("--source", required=True, help="topic to read, or samples to publish")
     parser.add_argument("--output", required=True, help="folder for the result tables")
     parser.add_argument("--checkpoint", help="folder for the progress (default: under --output)")
-    parser.add_argument("--every", help="keep running at this interval, such as '5 seconds'")
+    parser.add_argument(
+        "--every",
+        nargs="?",
+        const=duration(REFRESH_MS),
+        help="keep running at this interval, such as '5 seconds' (if none is named: %(const)s)",
+    )
+    parser.add_argument("--batch-files", **_BATCH_FILES)
+    parser.add_argument("--start", choices=(EARLIEST, LATEST), help="where a new reader begins")
     return parser
 
 
@@ -113,9 +125,11 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    query, options = QUERIES[args.name], {"output": args.output} if args.output else {}
-    if options and "output" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} writes no tables of its own; use --save for its result")
+    query, given = QUERIES[args.name], vars(args)
+    options = {name: given[name] for name in ("output", "checkpoint", "batch_files") if given[name]}
+    if unknown := sorted(set(options) - set(inspect.signature(query).parameters)):
+        flag = unknown[0].replace("_", "-")
+        raise SystemExit(f"{args.name} takes no --{flag}; use --save for its result")
     result = query(_session(), args.data, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -133,7 +147,7 @@ def _build_job(spark: SparkSession, args: argparse.Namespace) -> tuple[StreamJob
     publishes_to = POSITION_TOPIC if job_type is PositionPublisher else GESTURE_TOPIC
     openers = {
         "topic": lambda at: open_topic(spark, at or f"{args.output}/{publishes_to}", publishes_to),
-        "gesture_topic": lambda at: open_topic(spark, at, GESTURE_TOPIC),
+        "gesture_topic": lambda at: _messages(spark, args, at, GESTURE_TOPIC),
         "templates": lambda name: name and _templates(spark, name),
         "archive": lambda path: Archive(spark, path),
         "zones": lambda path: spark.read.schema(SCHEMAS["screen_zones"]).parquet(path),
@@ -141,26 +155,34 @@ def _build_job(spark: SparkSession, args: argparse.Namespace) -> tuple[StreamJob
     options = {name: openers.get(name, lambda value: value)(getattr(args, name)) for name in names}
 
     if job_type is PositionPublisher:
-        return job_type(spark, args.output, **options), stream_files(spark, args.source, SAMPLES)
+        samples = stream_files(spark, args.source, SAMPLES, args.batch_files)
+        return job_type(spark, args.output, **options), samples
     reads = GESTURE_TOPIC if job_type is archiving.GestureIngest else POSITION_TOPIC
-    stream = open_topic(spark, args.source, reads).stream()
+    stream = _messages(spark, args, args.source, reads)
     if job_type is gestures.GestureAreas:
-        stream = job_type.both_topics(options.pop("gesture_topic").stream(), stream)
+        stream = job_type.both_topics(options.pop("gesture_topic"), stream)
     if job_type is dashboard.LiveHeatmap:
-        archived = complete_points(options["archive"].positions.read())
+        archived = complete_points(options["archive"].positions.rows())
         return job_type(spark, args.output).load_archive(archived), stream
     return job_type(spark, args.output, **options), stream
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace, location: str, name: str) -> DataFrame:
+    topic = open_topic(spark, location, name, args.batch_files)
+    checkpoint = args.checkpoint or f"{args.output}/_checkpoint"
+    return subscribe(topic, f"{checkpoint}/{name}", args.start)
+
+
 def _app(args: argparse.Namespace) -> None:
     spark = _session()
 
     def topic(location: str | None, name: str) -> Topic | None:
-        return open_topic(spark, location, name) if location else None
+        return open_topic(spark, location, name, args.batch_files) if location else None
 
     topics = topic(args.position_topic, POSITION_TOPIC), topic(args.gesture_topic, GESTURE_TOPIC)
-    application = Application(spark, args.output, args.checkpoint, *topics)
-    samples = stream_files(spark, args.source, SAMPLES)
+    settings = args.lateness_ms, args.start or EARLIEST, args.batch_files
+    application = Application(spark, args.output, args.checkpoint, *topics, *settings)
+    samples = stream_files(spark, args.source, SAMPLES, args.batch_files)
     if args.every:
         _run_until_one_ends(spark, application.start(samples, args.every).values())
     else:

@@ -4,6 +4,9 @@
 POSITION_TOPIC = "cursor_positions"
 GESTURE_TOPIC = "cursor_gestures"
 
+# The most files of a topic that the application published itself that go into one micro-batch.
+TOPIC_FILES_PER_BATCH = 1_000
+
 # Capture period, and the size and allowed lateness of a statistics window.
 SAMPLE_PERIOD_MS = 100
 WINDOW_MS = 5_000

@@ -19,8 +19,8 @@ from pointrail.plans.workspace import materialize
 CELL = ("bin_x", "bin_y")
 PYRAMID_CELL_SIZES = (15, 30, 60, 120, 240, 480)
 PYRAMID = (
-    "heatmap_date date, cell_size int, bin_x bigint, bin_y bigint, "
-    "n_points bigint, n_sources bigint"
+    "cell_size int, bin_x bigint, bin_y bigint, n_points bigint, n_sources bigint, "
+    "heatmap_date date"
 )
 
 

@@ -1,100 +1,111 @@
-"""Upkeep of the position archive: backfilling from device logs and removing resends."""
+"""Upkeep of the position archive: backfilling from device logs and removing resends.
+
+Both rewrite only the days that change, and a run that was stopped is simply run again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointrail.functions.times import date_of
-from pointrail.operators.points import is_complete, one_point_per_instant
+from pointrail.operators.points import (
+    TIME_ORDER,
+    complete_points,
+    is_complete,
+    one_point_per_instant,
+    steps,
+)
 from pointrail.plans.joins import lookup
-from pointrail.plans.workspace import materialize
-from pointrail.sources.archive import with_running_ids
-from pointrail.sources.inputs import POSITIONS, SAMPLES
-from pointrail.sources.tables import SplitTable, Table
+from pointrail.plans.workspace import scratch, stored
+from pointrail.sources.archive import ARCHIVE_DAY, ArchiveTable, archive_day, with_running_ids
+from pointrail.sources.inputs import SAMPLES
+from pointrail.sources.tables import Table
 
-UNKNOWN_DAY = "unknown"
 _INSTANT = ["source_id", "ts_ms"]
 
 
-def merge_samples(positions: DataFrame, samples: DataFrame) -> DataFrame:
-    """The archive with the devices' own samples upserted; ``change`` says what befell each row.
+def backfill(archive: ArchiveTable, samples: DataFrame, output: str) -> DataFrame:
+    """Upsert the devices' own samples into the archive, and return the rows that this changed.
 
-    Rows match on source and millisecond, and the last sample uploaded for one wins. Matched
-    rows take its position; the other winners are inserted under new ids. Merging the same
-    samples again changes nothing.
+    Rows match on source and millisecond, and the last sample uploaded for one wins. Matched rows
+    take its position (their ``change`` is ``updated``); the other winners are ``inserted`` under
+    new ids. Incomplete samples are set aside under ``output``. Merging again changes nothing.
     """
-    timed = samples.where(is_complete("captured_at")).withColumn(
-        "ts_ms", F.unix_millis("captured_at")
-    )
-    winners = materialize(one_point_per_instant(timed, "sample_id"))
-    archived = positions.withColumn("ts_ms", F.unix_millis("ts"))
-    dated = archived.where(F.col("ts").isNotNull())
-
-    corrections = winners.select(*_INSTANT, F.struct("x", "y").alias("sample"))
-    matched = lookup(dated, corrections, _INSTANT)
-    differs = F.col("sample").isNotNull() & (F.col("sample") != F.struct("x", "y"))
-    merged = matched.withColumns(
-        {
-            "x": F.coalesce("sample.x", "x"),
-            "y": F.coalesce("sample.y", "y"),
-            "change": F.when(differs, "updated").otherwise("kept"),
-        }
-    )
-    undated = archived.where(F.col("ts").isNull()).withColumn("change", F.lit("kept"))
+    spark, is_usable = archive.spark, is_complete("captured_at")
+    Table(spark, f"{output}/incomplete_samples", SAMPLES).replace(samples.where(~is_usable))
+    archive.recover()
+    timed = samples.where(is_usable).withColumn("ts_ms", F.unix_millis("captured_at"))
+    with scratch(spark, "backfill") as store:
+        winners = one_point_per_instant(timed, "sample_id")
+        winners = store(winners).withColumn("ts", F.timestamp_millis("ts_ms"))
+        archived = archive.rows(_days(winners)).withColumn("ts_ms", F.unix_millis("ts"))
+        corrections = winners.select(*_INSTANT, F.struct("x", "y").alias("sample"))
+        matched = store(lookup(archived, corrections, _INSTANT, "inner"))
+        updated = matched.where(F.col("sample") != F.struct("x", "y")).select(
+            "id", "source_id", "ts", "sample.*", F.lit("updated").alias("change")
+        )
+        missing = store(winners.join(matched.select(*_INSTANT).distinct(), _INSTANT, "left_anti"))
+        inserted = with_running_ids(missing, ["sample_id"], archive.last_id())
+        inserted = inserted.withColumn("change", F.lit("inserted")).select(updated.columns)
+        changes = stored(updated.union(inserted), "backfill-changes")
+    if days := _days(changes):
+        unchanged = archive.rows(days).join(changes, "id", "left_anti")
+        archive.replace_days(unchanged.unionByName(changes.drop("change")))
+    return changes
 
-    found = matched.where(F.col("sample").isNotNull()).select(*_INSTANT).distinct()
-    missing = materialize(winners.join(found, _INSTANT, "left_anti"))
-    inserted = with_running_ids(
-        missing, ["sample_id"], positions.agg(F.max("id")).first()[0]
-    ).withColumns({"ts": F.timestamp_millis("ts_ms"), "change": F.lit("inserted")})
 
-    columns = [*positions.columns, "change"]
-    return merged.select(columns).union(undated.select(columns)).union(inserted.select(columns))
-
-
-def backfill(positions: DataFrame, samples: DataFrame, output: str) -> DataFrame:
-    """Write the merged archive and the incomplete samples under ``output``; return the former.
+def without_resends(positions: DataFrame) -> DataFrame:
+    """The first of all rows with one source, time and position, and their number, ``n_copies``.
 
-    Each table switches to its new content atomically, so a stopped run is simply run again.
+    Rows without a time all stay.
     """
-    spark = positions.sparkSession
-    incomplete = Table(spark, f"{output}/incomplete_samples", SAMPLES)
-    incomplete.replace(samples.where(~is_complete("captured_at")))
-    merged = Table(spark, f"{output}/pointer_positions", f"{POSITIONS}, change string")
-    merged.replace(merge_samples(positions.drop("change"), samples))
-    return merged.read()
-
-
-def archive_day() -> Column:
-    """The UTC date of ``ts`` as text, or ``unknown``."""
-    day = date_of(F.unix_millis("ts")).cast("string")
-    return F.coalesce(day, F.lit(UNKNOWN_DAY)).alias("archive_day")
-
-
-def without_resends(positions: DataFrame) -> DataFrame:
-    """The first of all rows with one source, time and position; rows without a time all stay."""
     kept_apart = F.when(F.col("ts").isNull(), F.col("id")).alias("undated_id")
-    first = positions.groupBy("source_id", "ts", "x", "y", kept_apart).agg(F.min("id").alias("id"))
-    return first.select("id", "source_id", "ts", "x", "y")
+    first = positions.groupBy("source_id", "ts", "x", "y", kept_apart).agg(
+        F.min("id").alias("id"), F.count("*").alias("n_copies")
+    )
+    return first.select("id", "source_id", "ts", "x", "y", "n_copies")
 
 
-def compacted_archive(spark: SparkSession, path: str) -> SplitTable:
-    """The table that :func:`compact` writes, with one folder per day."""
-    schema = f"{POSITIONS}, archive_day string"
-    return SplitTable(spark, path, schema, "archive_day", ["source_id", "ts", "id"])
+def remove_resends(archive: ArchiveTable) -> list[str]:
+    """Rewrite the archive's days that hold resends without them, and return those days."""
+    archive.recover()
+    days = _days(without_resends(archive.rows()).where(F.col("n_copies") > 1))
+    if days:
+        archive.replace_days(without_resends(archive.rows(days)))
+    return days
 
 
 def compact(positions: DataFrame, output: str) -> DataFrame:
-    """Rewrite the days in ``positions`` without resends, and report on each as it was stored."""
-    table = compacted_archive(positions.sparkSession, output)
-    table.write(without_resends(positions).select("*", archive_day()))
-    before = positions.groupBy(archive_day()).agg(F.count("*").alias("n_before"))
-    stored = table.read().groupBy("archive_day")
-    after = stored.agg(
+    """Write the days in ``positions`` without resends, and report on each as it was stored.
+
+    ``output`` may be the table that ``positions`` are read from.
+    """
+    table = ArchiveTable(positions.sparkSession, output)
+    before = stored(positions.groupBy(archive_day()).agg(F.count("*").alias("n_before")), "days")
+    table.replace_days(without_resends(positions))
+    stored_days = table.read().groupBy(ARCHIVE_DAY)
+    after = stored_days.agg(
         F.count("*").alias("n_after"),
         F.count_distinct("source_id").alias("n_sources"),
         F.min("id").alias("min_id"),
         F.max("id").alias("max_id"),
     )
-    return before.join(after, "archive_day")
+    return before.join(after, ARCHIVE_DAY)
+
+
+def daily_contents(archive: ArchiveTable) -> DataFrame:
+    """Per source and day: the rows stored, their ids, and the distance along the complete ones."""
+    rows, keys = archive.read(), ["source_id", ARCHIVE_DAY]
+    counts = rows.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        F.count_if(is_complete()).alias("n_points"),
+    )
+    stepped = steps(complete_points(rows), TIME_ORDER, keys)
+    distances = stepped.groupBy(*keys).agg(F.sum("step").alias("distance"))
+    return counts.join(distances, keys, "left").fillna({"distance": 0.0})
+
+
+def _days(rows: DataFrame) -> list[str]:
+    return sorted(day for (day,) in rows.select(archive_day()).distinct().collect())

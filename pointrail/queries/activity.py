@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pointrail.operators import flows, heatmaps, neighbours, regions, statistics, zones
 from pointrail.plans.workspace import new_folder
 from pointrail.queries.loading import archived_points
+from pointrail.sources.days import DayTable
 from pointrail.sources.inputs import read_table
-from pointrail.sources.tables import SplitTable
 
 
 def window_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,9 @@ def heatmap_auto_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def heatmap_pyramid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store daily heatmaps at six zoom levels, replacing the dates that were stored before."""
     path = output or new_folder(spark, "heatmap-pyramid")
-    table = SplitTable(spark, path, heatmaps.PYRAMID, "heatmap_date", ["cell_size", *heatmaps.CELL])
-    table.write(heatmaps.daily_pyramid(archived_points(spark, data_dir)))
-    return table.read()
+    table = DayTable(spark, path, heatmaps.PYRAMID, ["cell_size", *heatmaps.CELL])
+    table.replace_days(heatmaps.daily_pyramid(archived_points(spark, data_dir)))
+    return table.read().select(table.column, *table.schema.names[:-1])
 
 
 def similar_heatmaps_approx(spark: SparkSession, data_dir: str) -> DataFrame:

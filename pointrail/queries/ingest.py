@@ -15,10 +15,10 @@ from pointrail.plans.slicing import numbered
 from pointrail.plans.tasks import run_together
 from pointrail.plans.workspace import cached, materialize, new_folder
 from pointrail.queries.loading import gesture_topic, position_topic
-from pointrail.sources.archive import Archive, with_running_ids
+from pointrail.sources.archive import Archive, ArchiveTable, with_running_ids
 from pointrail.sources.inputs import SAMPLES, read_table, stream_files, table_path
 from pointrail.sources.tables import Table
-from pointrail.sources.topics import FolderTopic, Topic
+from pointrail.sources.topics import LATEST, FolderTopic, Topic
 from pointrail.streaming.application import Application
 from pointrail.streaming.archiving import GestureArchiver, GestureIngest, PositionArchiver
 from pointrail.streaming.job import TOPIC_ORDER, with_copy_no
@@ -28,6 +28,9 @@ from pointrail.streaming.readers import TopicCopy, resume_readers
 # The time given to archived rows without one. It is fixed so that reruns agree.
 RUN_TIME = datetime(2024, 6, 1, tzinfo=UTC)
 
+# The moment of a recorded topic at which new readers join it.
+JOIN_TIME = datetime(2024, 4, 17, tzinfo=UTC)
+
 
 def position_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position message as typed columns, with nulls for whatever cannot be read."""
@@ -76,11 +79,13 @@ def local_event_times(
     return local_time.local_times(positions, read_table(spark, data_dir, "devices"), run_time)
 
 
-def position_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def position_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Publish the devices' samples to a position topic, and return its messages as read back."""
     output = output or new_folder(spark, "position-publish")
     topic = FolderTopic(spark, f"{output}/{POSITION_TOPIC}").create()
-    PositionPublisher(spark, output, topic).publish(_sample_stream(spark, data_dir))
+    PositionPublisher(spark, output, topic).publish(_sample_stream(spark, data_dir, batch_files))
     return decoding.decode_positions(_numbered_messages(topic)).select(
         "source_id", "message_no", "ts_ms", "x", "y", F.col("payload").cast("string")
     )
@@ -96,20 +101,22 @@ def gesture_publish(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def position_stream_source(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Subscribe to the position topic and return the raw messages as they were delivered."""
     job = TopicCopy(spark, output or new_folder(spark, "topic-copy"))
-    delivered = job.drain(position_topic(spark, data_dir).stream()).result()
+    delivered = job.drain(position_topic(spark, data_dir, batch_files).stream()).result()
     payload = F.hex("payload").alias("payload_hex")
     return delivered.select("seq", "source_id", "received_at", payload, "error_code")
 
 
-def reader_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def reader_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Resume each reader of the position topic from its own offset, and report what it read."""
     commits = read_table(spark, data_dir, "reader_offsets")
     output = output or new_folder(spark, "readers")
-    return resume_readers(commits, position_topic(spark, data_dir), output)
+    return resume_readers(commits, position_topic(spark, data_dir, batch_files), output)
 
 
 def archive_tables_create(
@@ -126,7 +133,7 @@ def archive_tables_create(
     reopened = Archive(spark, output)
     tables = {"pointer_positions": reopened.positions, "gesture_events": reopened.gestures}
     return union_all(
-        table.read().agg(
+        table.rows().agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("n_rows"),
             (F.zeroifnull(F.max("id")) + 1).alias("next_id"),
@@ -143,40 +150,45 @@ def archive_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def position_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def position_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Append the position topic to a copy of the position archive, and return that archive."""
     output = output or new_folder(spark, "position-archive")
     archive = Archive(spark, f"{output}/archive")
     archive.positions.load(read_table(spark, data_dir, "pointer_positions"))
     job = PositionArchiver(spark, output, archive)
-    return job.drain(position_topic(spark, data_dir).stream()).result()
+    return job.drain(position_topic(spark, data_dir, batch_files).stream()).result()
 
 
-def gesture_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def gesture_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Append the gestures found in the position topic to a copy of the gesture archive."""
     output = output or new_folder(spark, "gesture-archive")
     job = GestureArchiver(spark, output, _archive_with_gestures(spark, data_dir, output))
-    return job.drain(position_topic(spark, data_dir).stream()).result()
+    return job.drain(position_topic(spark, data_dir, batch_files).stream()).result()
 
 
 def gesture_message_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Merge the gesture topic into a copy of the gesture archive, each event once."""
     output = output or new_folder(spark, "gesture-ingest")
     job = GestureIngest(spark, output, _archive_with_gestures(spark, data_dir, output))
-    return job.drain(gesture_topic(spark, data_dir).stream()).result()
+    return job.drain(gesture_topic(spark, data_dir, batch_files).stream()).result()
 
 
 def archive_backfill_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the position archive with its gaps filled and errors corrected from device logs."""
-    return maintenance.backfill(
-        read_table(spark, data_dir, "pointer_positions"),
-        read_table(spark, data_dir, "position_samples"),
-        output or new_folder(spark, "backfill"),
-    )
+    output = output or new_folder(spark, "backfill")
+    archive = ArchiveTable(spark, table_path(output, "pointer_positions"))
+    archive.load(read_table(spark, data_dir, "pointer_positions"))
+    changes = maintenance.backfill(archive, read_table(spark, data_dir, "position_samples"), output)
+    merged = archive.rows().join(changes.select("id", "change"), "id", "left")
+    return merged.fillna({"change": "kept"})
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -185,16 +197,58 @@ def archive_compaction(spark: SparkSession, data_dir: str, output: str | None =
     return maintenance.compact(positions, output or new_folder(spark, "compaction"))
 
 
-def publish_and_read_all(
-    spark: SparkSession, data_dir: str, output: str | None = None
+def archive_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_files: int | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
-    """Run the publisher and all four readers on the samples, and reconcile their outputs."""
-    application = Application(spark, output or new_folder(spark, "application"))
-    return application.drain(_sample_stream(spark, data_dir)).result()
+    """Create an archive, append the topic, backfill and compact it, and report what it holds."""
+    output = output or new_folder(spark, "archive")
+    archive = Archive(spark, output)
+    archive.positions.load(read_table(spark, data_dir, "pointer_positions"))
+    messages = position_topic(spark, data_dir, batch_files).stream()
+    PositionArchiver(spark, f"{output}/archiver", archive).drain(messages, checkpoint)
+    maintenance.backfill(archive.positions, read_table(spark, data_dir, "position_samples"), output)
+    maintenance.remove_resends(archive.positions)
+    return maintenance.daily_contents(archive.positions)
 
 
-def _sample_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, "position_samples"), SAMPLES)
+def publish_and_read_all(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
+    """Run the publisher and all four readers on the samples, and reconcile their outputs."""
+    output = output or new_folder(spark, "application")
+    application = Application(spark, output, files_per_batch=batch_files)
+    return application.drain(_sample_stream(spark, data_dir, batch_files)).result()
+
+
+def readers_join_live(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_files: int | None = None,
+    checkpoint: str | None = None,
+    join_time: datetime = JOIN_TIME,
+) -> DataFrame:
+    """Replay the topic, let four new readers join it midway, and count what each source got."""
+    output = output or new_folder(spark, "late-readers")
+    application = Application(
+        spark, output, checkpoint, new_readers=LATEST, files_per_batch=batch_files
+    )
+    recorded = position_topic(spark, data_dir).read()
+    first_seq = recorded.where(F.col("received_at") >= join_time).agg(F.min("seq")).first()[0]
+    is_later = F.lit(False) if first_seq is None else F.col("seq") >= first_seq
+    parts = {"n_skipped": recorded.where(~is_later), "n_read": recorded.where(is_later)}
+    for name, messages in parts.items():
+        application.positions.replay(messages, name)
+        application.catch_up()
+    return application.count_outputs(**parts).drop("n_window_points")
+
+
+def _sample_stream(spark: SparkSession, data_dir: str, batch_files: int | None) -> DataFrame:
+    return stream_files(spark, table_path(data_dir, "position_samples"), SAMPLES, batch_files)
 
 
 def _numbered_messages(topic: Topic) -> DataFrame:

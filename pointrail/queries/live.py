@@ -1,6 +1,7 @@
 """The live readers, each run over the messages that are waiting in the position topic.
 
-Given the same ``output`` again, a query resumes and processes only what has arrived since.
+Given the same ``output`` again, a query resumes and processes only what has arrived since. With
+``batch_files``, a micro-batch takes at most that many of the topic's files, the oldest first.
 """
 
 from __future__ import annotations
@@ -13,107 +14,140 @@ from pointrail.sources.inputs import read_table
 from pointrail.streaming import dashboard, gestures, statistics, tracking
 
 
-def stream_window_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each source's 5-second statistics, kept up to date under a 5-second watermark."""
-    return _run(statistics.WindowStatistics, spark, data_dir, output).result()
+def stream_window_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
+    """Each source's 5-second statistics, upserted as windows change."""
+    return _run(statistics.WindowStatistics, spark, data_dir, output, batch_files).result()
 
 
-def stats_update_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stats_update_sink(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """The 5-second statistics of all sources as one pointer, upserted as windows change."""
-    return _run(statistics.WindowStatistics, spark, data_dir, output, per_source=False).result()
+    job = _run(statistics.WindowStatistics, spark, data_dir, output, batch_files, per_source=False)
+    return job.result()
 
 
-def stream_late_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_late_data(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Points accepted, accepted late and dropped per window, by each source's own clock."""
-    return _run(statistics.PerSourceLateness, spark, data_dir, output).result()
+    return _run(statistics.PerSourceLateness, spark, data_dir, output, batch_files).result()
 
 
 def stream_stats_changelog(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Every revision that each statistics window went through."""
-    return _run(statistics.StatisticsChangelog, spark, data_dir, output).result()
+    return _run(statistics.StatisticsChangelog, spark, data_dir, output, batch_files).result()
 
 
-def stream_delivery_lag(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_delivery_lag(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """How late each source's positions arrive, hour by hour."""
-    return _run(statistics.DeliveryLag, spark, data_dir, output).result()
+    return _run(statistics.DeliveryLag, spark, data_dir, output, batch_files).result()
 
 
 def stream_gesture_detect(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Recognise the built-in shapes after every point, and publish an event for each match."""
-    events = _run(gestures.GestureDetector, spark, data_dir, output).result()
+    events = _run(gestures.GestureDetector, spark, data_dir, output, batch_files).result()
     return events.select("source_id", "point_no", "type", "gesture", "ts_ms")
 
 
-def stream_gesture_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_gesture_once(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Recognise the calibrated shapes, and publish one event per stroke."""
-    events = _run(gestures.SingleShotDetector, spark, data_dir, output).result()
+    events = _run(gestures.SingleShotDetector, spark, data_dir, output, batch_files).result()
     return events.select("source_id", "point_no", "ts_ms", "gesture", "distance")
 
 
 def stream_gesture_position_join(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Each message of the gesture topic with the screen area in which it was drawn."""
     job = gestures.GestureAreas(spark, output or new_folder(spark, "GestureAreas"))
-    topics = gesture_topic(spark, data_dir), position_topic(spark, data_dir)
+    topics = (topic(spark, data_dir, batch_files) for topic in (gesture_topic, position_topic))
     return job.drain(job.both_topics(*(topic.stream() for topic in topics))).result()
 
 
 def stream_dashboard_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Write the dashboard's panels for every 100 ms refresh, and return the summaries."""
-    return _run(dashboard.DashboardFeed, spark, data_dir, output).result()
+    return _run(dashboard.DashboardFeed, spark, data_dir, output, batch_files).result()
 
 
 def stream_refresh_snapshot(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """The panels that are left standing for each source once the topic has been read."""
-    return _run(dashboard.DashboardFeed, spark, data_dir, output).current_panels()
+    return _run(dashboard.DashboardFeed, spark, data_dir, output, batch_files).current_panels()
+
+
+def stream_heatmap_panel(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
+    """The heatmap panel that is left standing for each source: the cells of its latest refresh."""
+    return _run(dashboard.DashboardFeed, spark, data_dir, output, batch_files).current_heatmaps()
 
 
-def stream_heatmap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_heatmap(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """The all-time heatmap: the archive plus the live positions."""
     job = dashboard.LiveHeatmap(spark, output or new_folder(spark, "LiveHeatmap"))
     job.load_archive(archived_points(spark, data_dir))
-    return job.drain(position_topic(spark, data_dir).stream()).result()
+    return job.drain(position_topic(spark, data_dir, batch_files).stream()).result()
 
 
-def stream_hot_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hot_zones(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """The three busiest cells of the past minute, every ten seconds."""
-    return _run(dashboard.HotZones, spark, data_dir, output).result()
+    return _run(dashboard.HotZones, spark, data_dir, output, batch_files).result()
 
 
 def stream_dedup_positions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Each sample of the at-least-once topic exactly once."""
-    return _run(tracking.Deduplicator, spark, data_dir, output).result()
+    return _run(tracking.Deduplicator, spark, data_dir, output, batch_files).result()
 
 
 def stream_distance_travelled(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Each source's current position and total distance."""
-    return _run(tracking.Odometer, spark, data_dir, output).result()
+    return _run(tracking.Odometer, spark, data_dir, output, batch_files).result()
 
 
-def stream_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Sessions of use, merged whenever late points close a gap."""
-    return _run(tracking.SessionTracker, spark, data_dir, output).result()
+    return _run(tracking.SessionTracker, spark, data_dir, output, batch_files).result()
 
 
-def stream_zone_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_zone_events(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """An event for each time a pointer enters or exits a named screen zone."""
     zones = read_table(spark, data_dir, "screen_zones")
-    return _run(tracking.ZoneWatcher, spark, data_dir, output, zones=zones).result()
+    return _run(tracking.ZoneWatcher, spark, data_dir, output, batch_files, zones=zones).result()
 
 
-def _run(job_type: type, spark: SparkSession, data_dir: str, output: str | None, **options):
+def _run(
+    job_type: type,
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    batch_files: int | None,
+    **options,
+):
     job = job_type(spark, output or new_folder(spark, job_type.__name__), **options)
-    return job.drain(position_topic(spark, data_dir).stream())
+    return job.drain(position_topic(spark, data_dir, batch_files).stream())

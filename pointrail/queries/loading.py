@@ -26,11 +26,15 @@ def user_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return library_templates(read_table(spark, data_dir, "template_library"))
 
 
-def position_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+def position_topic(
+    spark: SparkSession, data_dir: str, batch_files: int | None = None
+) -> FolderTopic:
     """The position messages that are waiting to be read."""
-    return FolderTopic(spark, table_path(data_dir, "position_messages"))
+    return FolderTopic(spark, table_path(data_dir, "position_messages"), batch_files)
 
 
-def gesture_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+def gesture_topic(
+    spark: SparkSession, data_dir: str, batch_files: int | None = None
+) -> FolderTopic:
     """The gesture messages that are waiting to be read."""
-    return FolderTopic(spark, table_path(data_dir, "gesture_messages"))
+    return FolderTopic(spark, table_path(data_dir, "gesture_messages"), batch_files)

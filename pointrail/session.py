@@ -16,7 +16,9 @@ SETTINGS = {
     # Together these let all micro-batches of all jobs reuse the code that Spark generated.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # No job emits anything when only the watermark moves; closed windows go with the next batch.
+    # Listing the day folders of a year takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # No job emits anything for a micro-batch without messages.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 

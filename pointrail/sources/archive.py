@@ -1,15 +1,27 @@
-"""The archive: every position and every gesture event, each under a running id."""
+"""The archive: every position and every gesture event, each under a running id.
+
+An archive's folder is a data folder like any other, so the ready-made queries can read it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointrail.plans.slicing import numbered
-from pointrail.sources.inputs import GESTURE_EVENTS, POSITIONS
-from pointrail.sources.tables import Table
+from pointrail.plans.tasks import run_together
+from pointrail.sources.days import UNKNOWN_DAY, DayTable, day_of
+from pointrail.sources.folders import Folder
+from pointrail.sources.inputs import GESTURE_EVENTS, POSITIONS, table_path
+
+ARCHIVE_DAY = "archive_day"
+
+
+def archive_day() -> Column:
+    """The UTC date of ``ts`` as text, or ``unknown``."""
+    return day_of(F.unix_millis("ts")).alias(ARCHIVE_DAY)
 
 
 def with_running_ids(rows: DataFrame, order: Sequence[str], last_id: int | None) -> DataFrame:
@@ -17,25 +29,54 @@ def with_running_ids(rows: DataFrame, order: Sequence[str], last_id: int | None)
     return numbered(rows, [], order, "id").withColumn("id", F.col("id") + (last_id or 0))
 
 
-class ArchiveTable(Table):
-    """An append-only table that hands out the ids of its rows."""
+class ArchiveTable(DayTable):
+    """A table, split by the day of ``ts``, that hands out the ids of its rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str = POSITIONS):
+        order = ["source_id", "ts", "id"]
+        super().__init__(spark, path, f"{schema}, {ARCHIVE_DAY} string", order, archive_day())
+
+    def create(self) -> None:
+        """If the table is absent, store its schema, as a file without rows."""
+        if not self.days():
+            with self.folder.adding(f"{ARCHIVE_DAY}={UNKNOWN_DAY}") as draft:
+                self.rows().write.parquet(draft)
+
+    def rows(self, days: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, or those of some days, without the column of their day."""
+        return self.read(days).drop(ARCHIVE_DAY)
+
+    def last_id(self) -> int | None:
+        """The largest id that was ever stored. It is noted with each write, so no row is read."""
+        return max(map(int, self.folder.find("_notes/*", r"last-id_(-?\d+)")), default=None)
 
     def load(self, rows: DataFrame) -> None:
         """Start from an existing archive's rows, ids included. A second call changes nothing."""
-        if self.has_commits(before="loaded"):
+        if not self.has_written("loaded") and self.last_id() is not None:
             raise ValueError(f"{self.folder.path} has rows already; their ids could clash")
-        self.write(rows, "loaded")
+        self.append(rows, "loaded")
 
-    def append(self, rows: DataFrame, order: Sequence[str], tag: str | None = None) -> None:
+    def append_new(self, rows: DataFrame, order: Sequence[str], tag: str | None = None) -> None:
         """Append rows that have no id yet, numbered along ``order`` after the largest id."""
-        self.write(with_running_ids(rows, order, self.highest("id", tag)), tag)
+        if not self.has_written(tag):
+            self.append(with_running_ids(rows, order, self.last_id()), tag)
+
+    def _annotate(self, draft: Folder) -> list[str]:
+        parts = [f"{draft.path}/{ARCHIVE_DAY}={day}" for day in self._days_in(draft)]
+        if not parts:
+            return []
+        before = self.last_id()
+        newest = self.spark.read.schema("id bigint").parquet(*parts).agg(F.max("id")).first()[0]
+        if before is not None and newest <= before:
+            return []
+        draft.write_text(f"_notes/last-id_{newest}", "")
+        return [] if before is None else [f"_notes/last-id_{before}"]
 
 
 class Archive:
     """The two archive tables under one folder. Opening creates them and keeps existing rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.positions = ArchiveTable(spark, f"{path}/pointer_positions", POSITIONS)
-        self.gestures = ArchiveTable(spark, f"{path}/gesture_events", GESTURE_EVENTS)
-        self.positions.folder.create()
-        self.gestures.folder.create()
+        self.positions = ArchiveTable(spark, table_path(path, "pointer_positions"))
+        self.gestures = ArchiveTable(spark, table_path(path, "gesture_events"), GESTURE_EVENTS)
+        run_together(spark, self.positions.create, self.gestures.create)

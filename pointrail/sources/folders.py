@@ -3,42 +3,78 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder whose subfolders appear atomically and are never changed or removed."""
+    """A folder whose entries appear atomically and are never overwritten or deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
         self._hadoop = self._jvm.org.apache.hadoop.fs
-        self._root = self._hadoop.Path(self.path)
+        self._path = self._hadoop.Path
+        # One string for a whole listing: a call into the JVM per entry would be far slower.
+        self._as_text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        self._root = self._path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._root)
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry at this relative path."""
+        return self._files.exists(self._at(name))
+
+    def files(self, name: str = ".") -> list[tuple[str, int]]:
+        """The names and sizes of the files in the folder, or in one below it, sorted by name."""
+        listing = self._as_text(self._files.listStatus(self._at(name)))
+        found = re.findall(r"/([^/;]+); isDirectory=false; length=(\d+)", listing)
+        return sorted((file, int(size)) for file, size in found)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._at(name))) as stream:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file."""
+        with self.adding(name) as draft, closing(self._files.create(self._path(draft))) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry to a relative path that is not in use."""
+        target = self._at(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+            raise OSError(f"Could not move {self.path}/{name} to {new_name}; is another writer on?")
+
+    def date_in_order(self) -> None:
+        """Give the files here rising modification times in the order of their names."""
+        for name, _ in self.files():
+            time.sleep(0.001)
+            self._files.setTimes(self._at(name), time.time_ns() // 1_000_000, -1)
+
     def find(self, glob: str, pattern: str) -> list:
         """Sorted matches of the regular expression ``pattern`` at the end of paths below here."""
-        statuses = self._files.globStatus(self._hadoop.Path(self._root, glob))
+        statuses = self._files.globStatus(self._at(glob))
         if statuses is None:
             return []
-        # One string for the whole listing: a call into the JVM per entry would be far slower.
-        paths = self._hadoop.FileUtil.stat2Paths(statuses)
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        listing = self._as_text(self._hadoop.FileUtil.stat2Paths(statuses))
         return sorted(re.findall(rf"/{pattern}[,}}]", listing))
 
     @contextmanager
     def adding(self, name: str) -> Iterator[str]:
         """Give a hidden path to write to, and publish it as ``name`` if the block succeeds."""
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        yield draft
-        target = self._hadoop.Path(self._root, name)
-        if self._files.exists(target) or not self._files.rename(self._hadoop.Path(draft), target):
-            raise OSError(f"Could not publish {draft} as {name}; is another writer running?")
+        draft = f"_draft-{uuid.uuid4().hex}"
+        yield f"{self.path}/{draft}"
+        self.move(draft, name)
+
+    def _at(self, name: str) -> object:
+        return self._path(self._root, name)

@@ -26,6 +26,10 @@ SCHEMAS = {
     "template_library": "template_id bigint, gesture string, xs array<int>, ys array<int>",
     "screen_zones": "zone_id bigint, zone_name string, x_min int, y_min int, x_max int, y_max int",
     "reader_offsets": "commit_id bigint, reader string, committed_at timestamp, last_seq bigint",
+    "phase_labels": (
+        "label_id bigint, source_id bigint, start_ts timestamp, end_ts timestamp, phase string, "
+        "gesture string"
+    ),
 }
 
 
@@ -35,8 +39,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema so that no footer is read to plan the scan."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table, with its declared schema so that no footer is read to plan the scan.
+
+    The table may be split into folders, as the archive's are; their column is left out.
+    """
+    declared = [column.split()[0] for column in SCHEMAS[name].split(",")]
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return table if table.columns == declared else table.select(declared)
 
 
 def stream_files(

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pointrail.plans.tasks import task_count
 from pointrail.sources.folders import Folder
 
 _COMMIT_NAME = "commit={last:010d}-{first}-{tag}"
@@ -97,7 +96,7 @@ class Table:
         number = commits[-1].last + 1 if commits else 0
         if self.key and number and not replaces:
             self._merge_before(number, _live(commits, None))
-        self._add(self._conform(rows), 0 if replaces else number, number, tag or "untagged")
+        self._add(conform(rows, self.schema), 0 if replaces else number, number, tag or "untagged")
 
     def _merge_before(self, number: int, live: list[_Commit]) -> None:
         span = 1
@@ -114,11 +113,6 @@ class Table:
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"cast(`{f.name}` as {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
-        )
-
     def _commits(self) -> list[_Commit]:
         found = self.folder.find("commit=*", _COMMIT_PATTERN)
         commits = (_Commit(name, int(last), int(first), tag) for name, last, first, tag in found)
@@ -143,42 +137,21 @@ class Table:
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            # The optimiser sees that this is empty and drops the joins and unions that use it.
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._path, commits))
 
 
-class SplitTable(Table):
-    """A table with one folder per value of ``column``, in which a write replaces whole values.
-
-    Readers take each value from the newest commit that has it, so a filter on ``column`` skips
-    folders and a rerun for some days leaves the other days standing. Within a folder the rows are
-    sorted by ``order``, which lets filters on those columns skip data too.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, column: str, order: Sequence[str]
-    ):
-        super().__init__(spark, path, schema)
-        self.column, self.order = column, order
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, in its order and with its types."""
+    return rows.selectExpr(
+        *(f"cast(`{f.name}` as {f.dataType.simpleString()}) `{f.name}`" for f in schema)
+    )
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        # Ranges give a small value one or two files and divide a large one between many tasks.
-        ranged = rows.repartitionByRange(task_count(rows), self.column, *self.order)
-        ranged.sortWithinPartitions(self.column, *self.order).write.parquet(
-            path, partitionBy=self.column
-        )
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        names = {commit.name for commit in commits}
-        found = self.folder.find(f"commit=*/{self.column}=*", r"(commit=[\w-]+)/([^/,}]+)")
-        newest = {part: name for name, part in found if name in names}
-        if not newest:
-            return super()._scan([])
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        paths = (f"{self.folder.path}/{name}/{part}" for part, name in newest.items())
-        return reader.parquet(*paths).select(*self.schema.names)
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimiser sees to be empty, so it drops the joins and unions with it."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def _live(commits: Sequence[_Commit], before: str | None) -> list[_Commit]:

@@ -6,31 +6,51 @@ Readers get ``seq`` (arrival order), ``source_id`` (the key), ``received_at``, `
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointrail.plans.slicing import numbered
+from pointrail.plans.slicing import SLICE, Slicing
 from pointrail.plans.tasks import parallelism
+from pointrail.sources.folders import Folder
 from pointrail.sources.inputs import MESSAGES, stream_files
 from pointrail.sources.tables import Table
 
 # Kafka counts offsets per partition, so seq = offset * this + partition is unique in a topic.
 _KAFKA_PARTITION_SLOTS = 65_536
+_KAFKA_EARLIEST = -2
+_KAFKA_MESSAGES_PER_BATCH = 50_000_000
+
+EARLIEST, LATEST = "earliest", "latest"
+
+# How far a reader has come: per partition, the seq of the last message that it has handled.
+Offsets = Mapping[int, int]
 
 
 class Topic(Protocol):
     """An ordered log of keyed messages."""
 
+    spark: SparkSession
+
     def create(self) -> Topic:
         """Make sure that readers can start before anything has been published."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream. Each reader's checkpoint holds its own position."""
+    def stream(self, after: Offsets | None = None) -> DataFrame:
+        """The messages as a stream. Each reader's checkpoint holds its own position.
+
+        With ``after``, only later messages are delivered, and all of any partition not in it.
+        """
+
+    def end(self) -> Offsets | None:
+        """What to give :meth:`stream` so that a new reader skips all that the topic holds now."""
+
+    def partition(self) -> Column:
+        """The partition of a message, from its ``seq``. Only within one does ``seq`` rise."""
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
@@ -44,7 +64,10 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Publishing is exactly-once."""
+    """A topic of one partition, kept as Parquet files. Publishing is exactly-once.
+
+    Published files are dated in the order of their messages, so any ``files_per_batch`` suits them.
+    """
 
     spark: SparkSession
     path: str
@@ -54,15 +77,25 @@ class FolderTopic:
         self._table().folder.create()
         return self
 
-    def stream(self) -> DataFrame:
-        return stream_files(self.spark, self.path, MESSAGES, self.files_per_batch)
+    def stream(self, after: Offsets | None = None) -> DataFrame:
+        messages = stream_files(self.spark, self.path, MESSAGES, self.files_per_batch)
+        return unread(messages, self, after)
+
+    def end(self) -> Offsets:
+        return offsets_reached(self.read(), self)
+
+    def partition(self) -> Column:
+        return F.lit(0).cast("long")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, order: Sequence[str], tag: str | None = None) -> None:
-        table = self._table()
-        stamped = numbered(messages, [], order, "_place").select(
+        table, slicing = self._table(), Slicing.plan(messages, [], order)
+        placed = slicing.numbered(messages, "_place")
+        if slicing.cuts:
+            placed = placed.repartitionById(len(slicing.cuts) + 1, SLICE)
+        stamped = placed.select(
             (F.col("_place") + (table.highest("seq", tag) or 0)).alias("seq"),
             "source_id",
             F.current_timestamp().alias("received_at"),
@@ -71,38 +104,73 @@ class FolderTopic:
         )
         table.write(stamped, tag)
 
+    def replay(self, recorded: DataFrame, tag: str) -> None:
+        """Add messages that were recorded from another topic, as they are and once per ``tag``."""
+        self._table().write(recorded.repartitionByRange("seq"), tag)
+
     def _table(self) -> Table:
-        return Table(self.spark, self.path, MESSAGES)
+        return _MessageFiles(self.spark, self.path, MESSAGES)
+
+
+class _MessageFiles(Table):
+    """A table whose files are dated by name, which is the order in which a stream takes them."""
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        super()._save(rows, path)
+        Folder(self.spark, path).date_in_order()
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. Publishing is at-least-once.
 
-    A reader without a checkpoint starts at the end, unless ``options`` say otherwise.
+    A reader without a checkpoint starts at the end, unless ``options`` say otherwise. Kafka can
+    only seek to given offsets if the number of ``partitions`` is known; without it, a reader
+    starts at the beginning and passes over what it has handled.
     """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 0
 
     def create(self) -> KafkaTopic:
         """Kafka topics are created on the broker, so there is nothing to do here."""
         return self
 
-    def stream(self) -> DataFrame:
-        options = {"startingOffsets": "latest", **self._subscription()}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+    def stream(self, after: Offsets | None = None) -> DataFrame:
+        options = {
+            "startingOffsets": LATEST,
+            "maxOffsetsPerTrigger": str(_KAFKA_MESSAGES_PER_BATCH),
+            **self._subscription(),
+        }
+        if after is not None:
+            options["startingOffsets"] = self._starting_offsets(after)
+        records = self.spark.readStream.format("kafka").options(**options).load()
+        return unread(from_kafka_records(records), self, after)
+
+    def end(self) -> None:
+        """Kafka finds the end itself."""
+
+    def partition(self) -> Column:
+        return F.col("seq") % _KAFKA_PARTITION_SLOTS
 
     def read(self) -> DataFrame:
-        options = {**self._subscription(), "startingOffsets": "earliest"}
+        options = {**self._subscription(), "startingOffsets": EARLIEST}
         return from_kafka_records(self.spark.read.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, order: Sequence[str], tag: str | None = None) -> None:
         writer = to_kafka_records(messages, order).write.format("kafka")
         writer.options(topic=self.name, **self._connection()).save()
 
+    def _starting_offsets(self, after: Offsets) -> str:
+        if not after or not self.partitions:
+            return EARLIEST
+        following = {number: seq // _KAFKA_PARTITION_SLOTS + 1 for number, seq in after.items()}
+        beginnings = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST)
+        return json.dumps({self.name: beginnings | following})
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -112,13 +180,42 @@ class KafkaTopic:
         return {"subscribe": self.name, "minPartitions": tasks, **self._connection()}
 
 
-def open_topic(spark: SparkSession, location: str, default_name: str) -> Topic:
+def open_topic(
+    spark: SparkSession, location: str, default_name: str, files_per_batch: int | None = None
+) -> Topic:
     """The topic at a folder path or at ``kafka://host:port[/name][?option=value]``."""
     url = urlsplit(location)
     if url.scheme != "kafka":
-        return FolderTopic(spark, location)
-    name = url.path.strip("/") or default_name
-    return KafkaTopic(spark, url.netloc, name, dict(parse_qsl(url.query)))
+        return FolderTopic(spark, location, files_per_batch)
+    options = dict(parse_qsl(url.query))
+    partitions = int(options.pop("partitions", 0))
+    return KafkaTopic(spark, url.netloc, url.path.strip("/") or default_name, options, partitions)
+
+
+def subscribe(topic: Topic, checkpoint: str, start: str | None) -> DataFrame:
+    """The stream for a reader that, if it is new, starts at the ``earliest`` or ``latest`` message.
+
+    The place is noted in its ``checkpoint`` folder, so a restart does not move it to the new end.
+    Without ``start``, a folder is read from its beginning and Kafka as its options say.
+    """
+    progress = Folder(topic.spark, checkpoint)
+    if not progress.has("start.json"):
+        after = topic.end() if start == LATEST else {} if start == EARLIEST else None
+        progress.write_text("start.json", json.dumps(after))
+    after = json.loads(progress.read_text("start.json"))
+    return topic.stream(after and {int(partition): seq for partition, seq in after.items()})
+
+
+def unread(messages: DataFrame, topic: Topic, offsets: Offsets | None) -> DataFrame:
+    """The ``messages`` that lie beyond the offset of their partition, or have none."""
+    for partition, seq in (offsets or {}).items():
+        messages = messages.where((topic.partition() != partition) | (F.col("seq") > seq))
+    return messages
+
+
+def offsets_reached(messages: DataFrame, topic: Topic) -> dict[int, int]:
+    """The offsets of a reader that has handled ``messages``."""
+    return dict(messages.groupBy(topic.partition().alias("partition")).max("seq").collect())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

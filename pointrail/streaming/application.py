@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pointrail.defaults import GESTURE_TOPIC, POSITION_TOPIC
+from pointrail.defaults import GESTURE_TOPIC, LATENESS_MS, POSITION_TOPIC, TOPIC_FILES_PER_BATCH
 from pointrail.operators.decoding import UNKEYED_SOURCE
 from pointrail.plans.joins import union_all
 from pointrail.sources.archive import Archive
-from pointrail.sources.topics import FolderTopic, Topic
+from pointrail.sources.topics import EARLIEST, FolderTopic, Topic, subscribe
 from pointrail.streaming.archiving import PositionArchiver
 from pointrail.streaming.dashboard import DashboardFeed
 from pointrail.streaming.gestures import GestureDetector
@@ -26,8 +26,8 @@ class Application:
 
     Every part has its own folder under ``output`` and its own checkpoint under ``checkpoints``,
     so any of them can be stopped and resumed alone. Topics default to folders under ``output``.
-    Samples come from logs and may be of any age, so the statistics drop none as late unless
-    ``lateness_ms`` is given.
+    A reader without a checkpoint begins at the ``earliest`` message or after the ``latest``, as
+    ``new_readers`` says. ``lateness_ms`` is that of :class:`WindowStatistics`.
     """
 
     def __init__(
@@ -37,11 +37,17 @@ class Application:
         checkpoints: str | None = None,
         positions: Topic | None = None,
         gestures: Topic | None = None,
-        lateness_ms: int | None = None,
+        lateness_ms: int | None = LATENESS_MS,
+        new_readers: str = EARLIEST,
+        files_per_batch: int | None = None,
     ):
+        def own_topic(name: str) -> FolderTopic:
+            return FolderTopic(spark, f"{output}/{name}", files_per_batch or TOPIC_FILES_PER_BATCH)
+
+        self.new_readers = new_readers
         self.checkpoints = checkpoints or f"{output}/_checkpoints"
-        self.positions = (positions or FolderTopic(spark, f"{output}/{POSITION_TOPIC}")).create()
-        self.gestures = (gestures or FolderTopic(spark, f"{output}/{GESTURE_TOPIC}")).create()
+        self.positions = (positions or own_topic(POSITION_TOPIC)).create()
+        self.gestures = (gestures or own_topic(GESTURE_TOPIC)).create()
         self.archive = Archive(spark, f"{output}/archive")
         self.publisher = PositionPublisher(spark, f"{output}/publisher", self.positions)
         self.readers = {
@@ -55,15 +61,24 @@ class Application:
         self, names: Iterable[str] | None = None, every: str | None = None
     ) -> dict[str, StreamingQuery]:
         """Start the named readers, by default all four, each where it last stopped."""
-        return {
-            name: self.readers[name].start(
-                self.positions.stream(), f"{self.checkpoints}/{name}", every
-            )
-            for name in (self.readers if names is None else names)
-        }
+
+        def start(name: str) -> StreamingQuery:
+            checkpoint = f"{self.checkpoints}/{name}"
+            messages = subscribe(self.positions, checkpoint, self.new_readers)
+            return self.readers[name].start(messages, checkpoint, every)
+
+        return {name: start(name) for name in (self.readers if names is None else names)}
+
+    def catch_up(self) -> Application:
+        """Let the four readers work off what is waiting, side by side."""
+        await_all(self.start_readers().values())
+        return self
 
     def start(self, samples: DataFrame, every: str) -> dict[str, StreamingQuery]:
         """Run all five parts at the interval ``every`` until their queries are stopped."""
+        if self.new_readers == EARLIEST:
+            # Samples that are waiting become the readers' backlog, of which none is late.
+            self.publisher.publish(samples, f"{self.checkpoints}/publisher")
         readers = self.start_readers(every=every)
         publisher = self.publisher.start(samples, f"{self.checkpoints}/publisher", every)
         return {"publisher": publisher, **readers}
@@ -71,8 +86,7 @@ class Application:
     def drain(self, samples: DataFrame) -> Application:
         """Publish the waiting samples, then let the four readers catch up side by side."""
         self.publisher.publish(samples, f"{self.checkpoints}/publisher")
-        await_all(self.start_readers().values())
-        return self
+        return self.catch_up()
 
     def result(self) -> DataFrame:
         """Per source, what was published and what each reader made of it, from their outputs.
@@ -80,23 +94,28 @@ class Application:
         When all readers have caught up, ``n_published``, ``n_window_points`` and ``n_archived``
         are equal.
         """
-        one, shown = F.lit(1), self.readers["dashboard"].current_trajectories()
-        sources = F.coalesce("source_id", F.lit(UNKEYED_SOURCE)).alias("source_id")
-        outputs = [
-            self.positions.read().select(sources, one.alias("n_published")),
-            self.readers["statistics"]
-            .result()
-            .select(sources, one.alias("n_windows"), F.col("n_points").alias("n_window_points")),
-            self.gestures.read().select(sources, one.alias("n_gestures")),
-            self.archive.positions.read().select(sources, one.alias("n_archived")),
-        ]
-        counts = union_all(outputs)
-        last = shown.select(sources, *(F.element_at(f"{a}s", -1).alias(f"last_{a}") for a in "xy"))
-        return (
-            union_all([counts, last])
-            .groupBy("source_id")
-            .agg(
-                *(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]),
-                *(F.max(name).alias(name) for name in last.columns[1:]),
-            )
+        last = {f"last_{axis}": F.element_at(f"{axis}s", -1) for axis in "xy"}
+        shown = self.readers["dashboard"].panels.read().withColumns(last).select("source_id", *last)
+        counts = self.count_outputs(n_published=self.positions.read()).drop("n_refreshes")
+        return counts.join(shown, "source_id", "left")
+
+    def count_outputs(self, **others: DataFrame) -> DataFrame:
+        """Per source, its rows in each of the ``others`` tables and in the readers' outputs."""
+        windows = self.readers["statistics"].result()
+
+        def tally(name: str, rows: DataFrame, weight: Column | None = None) -> DataFrame:
+            source = F.coalesce("source_id", F.lit(UNKEYED_SOURCE)).alias("source_id")
+            return rows.select(source, (F.lit(1) if weight is None else weight).alias(name))
+
+        tallies = union_all(
+            [
+                *(tally(name, rows) for name, rows in others.items()),
+                tally("n_windows", windows),
+                tally("n_window_points", windows, F.col("n_points")),
+                tally("n_gestures", self.gestures.read()),
+                tally("n_refreshes", self.readers["dashboard"].refreshes.read()),
+                tally("n_archived", self.archive.positions.rows()),
+            ]
         )
+        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in tallies.columns[1:])
+        return tallies.groupBy("source_id").agg(*totals)

@@ -25,11 +25,11 @@ class PositionArchiver(PointJob):
 
     def process(self, points: DataFrame, tag: str) -> None:
         rows = points.withColumn("ts", F.timestamp_millis("ts_ms"))
-        self.archive.positions.append(rows, TOPIC_ORDER, tag)
+        self.archive.positions.append_new(rows, TOPIC_ORDER, tag)
 
     def result(self) -> DataFrame:
         """The whole position archive."""
-        return self.archive.positions.read()
+        return self.archive.positions.rows()
 
 
 class GestureArchiver(GestureDetector):
@@ -46,11 +46,11 @@ class GestureArchiver(GestureDetector):
         self.archive = archive
 
     def deliver(self, events: DataFrame, tag: str) -> None:
-        self.archive.gestures.append(events.withColumns(_archive_columns()), EVENT_ORDER, tag)
+        self.archive.gestures.append_new(events.withColumns(_archive_columns()), EVENT_ORDER, tag)
 
     def result(self) -> DataFrame:
         """The whole gesture archive."""
-        return self.archive.gestures.read()
+        return self.archive.gestures.rows()
 
 
 class GestureIngest(StreamJob):
@@ -73,18 +73,19 @@ class GestureIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """The whole gesture archive."""
-        return self.archive.gestures.read()
+        return self.archive.gestures.rows()
 
     def _merge(self, reports: DataFrame, tag: str) -> None:
         event = ["source_id", "ts", "gesture_type"]
-        archived = near_in_time(self.archive.gestures.read(before=tag), "ts", reports)
+        self.archive.gestures.recover()
+        archived = near_in_time(self.archive.gestures, "ts", reports)
         unknown = (
             reports.groupBy(*event)
             .agg(F.min("seq").alias("seq"), F.lit(None).cast("double").alias("confidence"))
             .join(archived.select(*event).distinct(), event, "left_anti")
         )
         with cached(unknown):
-            self.archive.gestures.append(unknown, ["seq"], tag)
+            self.archive.gestures.append_new(unknown, ["seq"], tag)
 
 
 def _archive_columns() -> dict:

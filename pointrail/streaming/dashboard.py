@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pointrail.defaults import CELL_SIZE, DASHBOARD_POINTS, REFRESH_MS
 from pointrail.functions.geometry import length
-from pointrail.functions.times import MINUTE_MS, SECOND_MS, floor_to
+from pointrail.functions.times import MINUTE_MS, SECOND_MS, duration, floor_to
 from pointrail.operators.dashboard import summary_lines
 from pointrail.operators.decoding import accepted, decode_positions
 from pointrail.operators.heatmaps import CELL, busiest_cells, cell_counts
 from pointrail.plans.joins import lookup
 from pointrail.plans.slicing import Slicing
-from pointrail.plans.tasks import run_together
 from pointrail.streaming.job import (
     TOPIC_ORDER,
     PointJob,
     StreamJob,
     accumulate,
     near_in_time,
+    require_order,
     stored_for,
 )
 
@@ -32,6 +33,9 @@ class DashboardFeed(PointJob):
     Refreshes are periods of the broker's clock, not micro-batches, so the panels are the same
     however the stream is cut. A refresh shows at most its last ``max_points`` points. A source
     that sends nothing keeps its last panels.
+
+    The table ``refreshes`` has all three panels of every refresh in one row, and ``panels`` has
+    that row for each source's latest, so the dashboard is served without reading any history.
     """
 
     def __init__(
@@ -44,72 +48,67 @@ class DashboardFeed(PointJob):
     ):
         super().__init__(spark, output)
         self.refresh_ms, self.max_points, self.cell_size = refresh_ms, max_points, cell_size
-        refresh = "source_id bigint, refresh_ms bigint"
-        self.trajectories = self.table(
-            "trajectories", f"{refresh}, n_received bigint, xs array<int>, ys array<int>", *_REFRESH
-        )
-        self.heatmaps = self.table(
-            "heatmaps", f"{refresh}, bin_x bigint, bin_y bigint, n_points bigint", *_REFRESH
+        schema = (
+            "source_id bigint, refresh_ms bigint, n_received bigint, xs array<int>, ys array<int>, "
+            "cells array<struct<bin_x: bigint, bin_y: bigint, n_points: bigint>>, "
+            "n_points bigint, sum_x bigint, sum_y bigint, distance double, last_seq bigint"
         )
-        self.summaries = self.table(
-            "summaries",
-            f"{refresh}, n_points bigint, n_dropped bigint, sum_x bigint, sum_y bigint, "
-            "distance double, n_cells bigint",
-            *_REFRESH,
-        )
-        self.current = self.table("current", refresh, "source_id")
+        self.refreshes = self.table("refreshes", schema, *_REFRESH)
+        self.panels = self.table("panels", schema, "source_id")
+
+    def follow(self, stream: DataFrame, checkpoint: str | None = None) -> StreamingQuery:
+        """Run live and ask for an update at every refresh. How long each takes is logged."""
+        return self.start(stream, checkpoint, duration(self.refresh_ms))
 
     def process(self, points: DataFrame, tag: str) -> None:
-        points = points.withColumn(
-            "refresh_ms", floor_to(F.unix_millis("received_at"), self.refresh_ms)
-        )
-        latest = points.groupBy("source_id").agg(F.max("refresh_ms").alias("refresh_ms"))
-        run_together(
-            self.spark,
-            lambda: self._write_panels(points, tag),
-            lambda: accumulate(self.current, latest, tag, merge={"refresh_ms": F.max}),
-        )
+        require_order(points, self.panels, tag)
+        refresh = floor_to(F.unix_millis("received_at"), self.refresh_ms)
+        shown = self._continue_refreshes(points.withColumn("refresh_ms", refresh), tag)
+        self.refreshes.write(self._with_cells(shown).withColumns(self._summary()), tag)
+
+        fresh = self.refreshes.written_by(tag)
+        newest = F.max_by(F.struct(*fresh.columns), F.struct("refresh_ms", "n_received"))
+        both = fresh.unionByName(stored_for(self.panels, fresh, tag, ["source_id"]))
+        self.panels.write(both.groupBy("source_id").agg(newest.alias("row")).select("row.*"), tag)
+
+    def trajectories(self) -> DataFrame:
+        """The points shown in every refresh, and how many it received."""
+        return self.refreshes.read().select(*_REFRESH, "n_received", "xs", "ys")
+
+    def heatmaps(self) -> DataFrame:
+        """The occupied cells of every refresh."""
+        return _cell_rows(self.refreshes.read())
 
     def result(self) -> DataFrame:
         """The summary of every refresh; ``is_current`` marks each source's latest."""
-        current = self.current.read().withColumnRenamed("refresh_ms", "current_ms")
-        return lookup(self.summaries.read(), current, ["source_id"]).select(
+        current = self.panels.read().select("source_id", F.col("refresh_ms").alias("current_ms"))
+        return lookup(self.refreshes.read(), current, ["source_id"]).select(
             "source_id",
-            F.timestamp_millis("refresh_ms").alias("refresh_start"),
+            _refresh_start(),
             "n_points",
-            "n_dropped",
+            (F.col("n_received") - F.col("n_points")).alias("n_dropped"),
             *((F.col(f"sum_{axis}") / F.col("n_points")).alias(f"avg_{axis}") for axis in "xy"),
             "distance",
-            "n_cells",
+            F.size("cells").cast("long").alias("n_cells"),
             (F.col("refresh_ms") == F.col("current_ms")).alias("is_current"),
         )
 
-    def current_trajectories(self) -> DataFrame:
-        """The points of each source's latest refresh."""
-        return self.current.read().join(self.trajectories.read(), _REFRESH)
+    def current_heatmaps(self) -> DataFrame:
+        """The occupied cells of each source's latest refresh."""
+        return _cell_rows(self.panels.read())
 
     def current_panels(self) -> DataFrame:
-        """What the dashboard shows now: per source, the trajectory and the summary's text."""
+        """What the dashboard shows now: per source, trajectory, heatmap and summary as text."""
         vertices = F.zip_with("xs", "ys", lambda x, y: F.concat_ws(",", x, y))
-        return (
-            self.current_trajectories()
-            .join(self.summaries.read(), _REFRESH)
-            .select(
-                "source_id",
-                F.timestamp_millis("refresh_ms").alias("refresh_start"),
-                F.array_join(vertices, " ").alias("polyline"),
-                *summary_lines(),
-            )
+        cells = F.transform(
+            "cells", lambda cell: F.format_string("%d,%d:%d", cell.bin_x, cell.bin_y, cell.n_points)
         )
-
-    def _write_panels(self, points: DataFrame, tag: str) -> None:
-        self.trajectories.write(self._continue_refreshes(points, tag), tag)
-        shown = self.trajectories.written_by(tag)
-        positions = shown.select(*_REFRESH, F.inline(F.arrays_zip("xs", "ys")).alias("x", "y"))
-        run_together(
-            self.spark,
-            lambda: self.heatmaps.write(cell_counts(positions, _REFRESH, self.cell_size), tag),
-            lambda: self.summaries.write(shown.withColumns(self._summary()), tag),
+        return self.panels.read().select(
+            "source_id",
+            _refresh_start(),
+            F.array_join(vertices, " ").alias("polyline"),
+            F.array_join(cells, " ").alias("heatmap"),
+            *summary_lines(),
         )
 
     def _newest_points(self, points: DataFrame) -> DataFrame:
@@ -122,16 +121,20 @@ class DashboardFeed(PointJob):
             Slicing.plan(points, _REFRESH, list(backwards))
             .numbered(points, "age")
             .groupBy(*_REFRESH)
-            .agg(F.count("*").alias("n_received"), F.sort_array(path, asc=False).alias("path"))
-            .select(*_REFRESH, "n_received", *(F.col(f"path.{a}").alias(f"{a}s") for a in "xy"))
+            .agg(
+                F.count("*").alias("n_received"),
+                F.max("seq").alias("last_seq"),
+                F.sort_array(path, asc=False).alias("path"),
+            )
+            .withColumns({f"{axis}s": F.col(f"path.{axis}") for axis in "xy"})
         )
 
     def _continue_refreshes(self, points: DataFrame, tag: str) -> DataFrame:
         """The batch's trajectories, after any points that earlier batches had for their refresh."""
         fresh = self._newest_points(points)
-        if not self.trajectories.has_commits(before=tag):
+        if not self.refreshes.has_commits(before=tag):
             return fresh
-        begun = stored_for(self.trajectories, points, tag, _REFRESH, "refresh_ms").select(
+        begun = stored_for(self.refreshes, points, tag, _REFRESH, "refresh_ms").select(
             *_REFRESH, F.struct("n_received", "xs", "ys").alias("begun")
         )
 
@@ -145,8 +148,6 @@ class DashboardFeed(PointJob):
         )
 
     def _summary(self) -> dict[str, Column]:
-        count = F.size("xs")
-
         def total(values: Column | str, kind: str) -> Column:
             return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
 
@@ -155,18 +156,32 @@ class DashboardFeed(PointJob):
             dy = F.get("ys", index).cast("long") - F.get("ys", index - 1)
             return F.coalesce(length(dx, dy), F.lit(0.0))
 
-        def cell_of(x: Column, y: Column) -> Column:
-            return F.struct(F.floor(x / self.cell_size), F.floor(y / self.cell_size))
-
         return {
-            "n_points": count,
-            "n_dropped": F.col("n_received") - count,
+            "n_points": F.size("xs"),
             "sum_x": total("xs", "long"),
             "sum_y": total("ys", "long"),
             "distance": total(F.transform("xs", step_to), "double"),
-            "n_cells": F.size(F.array_distinct(F.zip_with("xs", "ys", cell_of))),
         }
 
+    def _with_cells(self, shown: DataFrame) -> DataFrame:
+        """Add the occupied ``cells`` in order, counted as the runs of the points' sorted cells."""
+
+        def cell_of(x: Column, y: Column) -> Column:
+            return F.struct(*(F.floor(v / self.cell_size).alias(n) for v, n in zip((x, y), CELL)))
+
+        def ends_run(place: Column) -> Column:
+            return ~F.get("bins", place - 1).eqNullSafe(F.get("bins", place))
+
+        def counted(end: Column, run: Column) -> Column:
+            count = end - F.zeroifnull(F.get("run_ends", run - 1))
+            return F.get("bins", end - 1).withField("n_points", count)
+
+        return (
+            shown.withColumn("bins", F.sort_array(F.zip_with("xs", "ys", cell_of)))
+            .withColumn("run_ends", F.filter(F.sequence(F.lit(1), F.size("bins")), ends_run))
+            .withColumn("cells", F.transform("run_ends", counted))
+        )
+
 
 class LiveHeatmap(StreamJob):
     """The all-time heatmap: the archive's counts, loaded once, plus all points streamed since.
@@ -222,19 +237,15 @@ class HotZones(PointJob):
         super().__init__(spark, output)
         self.window_ms, self.slide_ms, self.k, self.cell_size = window_ms, slide_ms, k, cell_size
         counts = "start_ms bigint, bin_x bigint, bin_y bigint, n_points bigint"
-        self.panes = self.table("panes", counts)
+        self.panes = self.history("panes", counts, "start_ms")
         self.rankings = self.table("rankings", f"{counts}, zone_rank int", "start_ms")
 
     def process(self, points: DataFrame, tag: str) -> None:
         paned = points.withColumn("start_ms", floor_to(F.col("ts_ms"), self.slide_ms))
-        self.panes.write(cell_counts(paned, ["start_ms"], self.cell_size), tag)
-        fresh = self.panes.written_by(tag)
-        parts = self._in_windows(fresh)
-        if self.panes.has_commits(before=tag):
-            older = near_in_time(self.panes.read(before=tag), "start_ms", fresh, self.window_ms)
-            changed = parts.select("start_ms").distinct()
-            older_parts = self._in_windows(older).join(changed, "start_ms", "left_semi")
-            parts = parts.unionByName(older_parts)
+        self.panes.append(cell_counts(paned, ["start_ms"], self.cell_size), tag)
+        changed = self._in_windows(paned.select("start_ms").distinct()).distinct()
+        nearby = near_in_time(self.panes, "start_ms", paned, self.window_ms)
+        parts = self._in_windows(nearby).join(changed, "start_ms", "left_semi")
         cells = parts.groupBy("start_ms", *CELL).agg(F.sum("n_points").alias("n_points"))
         self.rankings.write(busiest_cells(cells, ["start_ms"], self.k), tag)
 
@@ -248,3 +259,12 @@ class HotZones(PointJob):
         last = F.col("start_ms")
         starts = F.sequence(last - self.window_ms + self.slide_ms, last, F.lit(self.slide_ms))
         return panes.withColumn("start_ms", F.explode(starts))
+
+
+def _refresh_start() -> Column:
+    return F.timestamp_millis("refresh_ms").alias("refresh_start")
+
+
+def _cell_rows(refreshes: DataFrame) -> DataFrame:
+    cells = refreshes.select(*_REFRESH, F.inline("cells"))
+    return cells.select("source_id", *CELL, _refresh_start(), "n_points")

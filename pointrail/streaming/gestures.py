@@ -20,8 +20,16 @@ from pointrail.plans.ranking import top_k
 from pointrail.plans.slicing import Slicing
 from pointrail.plans.tasks import run_together
 from pointrail.plans.workspace import cached
+from pointrail.sources.days import DayTable
 from pointrail.sources.topics import FolderTopic, Topic
-from pointrail.streaming.job import TOPIC_ORDER, PointJob, StreamJob, near_in_time, stored_for
+from pointrail.streaming.job import (
+    TOPIC_ORDER,
+    PointJob,
+    StreamJob,
+    near_in_time,
+    require_order,
+    stored_for,
+)
 
 # Events are ordered by the message that completed their window.
 EVENT_ORDER = ("seq", "point_no")
@@ -60,6 +68,7 @@ class GestureDetector(PointJob):
         )
 
     def process(self, points: DataFrame, tag: str) -> None:
+        require_order(points, self.buffers, tag, "seq")
         with cached(self._continue_paths(points, tag)) as paths:
             # Fewer than ``size`` points are carried over, so every full window is a new one.
             matches = detect_gestures(paths, self.templates, ["seq", "ts_ms"], [self.size])
@@ -124,7 +133,7 @@ class GestureAreas(StreamJob):
         self.span_ms = span_ms
         box = "n_points bigint, min_x int, min_y int, max_x int, max_y int"
         self.rejected = self.table("rejected", f"{decoding.REJECTED}, topic string")
-        self.instants = self.table("instants", f"source_id bigint, ts_ms bigint, {box}")
+        self.instants = self.history("instants", f"source_id bigint, ts_ms bigint, {box}", "ts_ms")
         self.areas = self.table(
             "areas",
             f"gesture_seq bigint, source_id bigint, gesture string, ts_ms bigint, {box}",
@@ -157,15 +166,14 @@ class GestureAreas(StreamJob):
         gestures = messages.where(F.col("topic") == "gestures").select(
             F.col("seq").alias("gesture_seq"), "source_id", "gesture", "ts_ms"
         )
-        self.instants.write(instants(points), tag)
-        known = self.instants.read()
+        self.instants.append(instants(points), tag)
         if self.areas.has_commits(before=tag):
             touched = self.areas.read(tag, lambda areas: self._within_span(areas, points, side=1))
             gestures = gestures.union(touched.select(*gestures.columns))
-            known = self._within_span(known, gestures, side=-1)
+        known = self._within_span(self.instants, gestures, side=-1)
         self.areas.write(drawing_areas(gestures.distinct(), known, self.span_ms), tag)
 
-    def _within_span(self, stored: DataFrame, fresh: DataFrame, side: int) -> DataFrame:
+    def _within_span(self, stored: DataFrame | DayTable, fresh: DataFrame, side: int) -> DataFrame:
         """The stored rows in a fresh row's block of time, or in the block to one ``side``."""
         block = floor_div(F.col("ts_ms"), self.span_ms)
         wanted = F.explode(F.array(block, block + side)).alias("block")

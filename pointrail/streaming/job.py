@@ -9,10 +9,13 @@ the same wherever batches are cut and whenever the job is restarted.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
+from time import perf_counter
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +24,7 @@ from pointrail.functions.times import DAY_MS, floor_div
 from pointrail.operators import decoding
 from pointrail.plans.tasks import run_together
 from pointrail.plans.workspace import cached
+from pointrail.sources.days import DayTable, day_of
 from pointrail.sources.tables import Table
 
 # Arrival order within a micro-batch. Redeliveries share a seq; copy_no tells them apart.
@@ -28,6 +32,12 @@ TOPIC_ORDER = ("seq", "copy_no")
 
 _MAX_TIME_RANGES = 64
 
+_log = logging.getLogger(__name__)
+
+
+class OutOfOrderError(RuntimeError):
+    """A micro-batch holds messages from before those that a job has handled already."""
+
 
 class StreamJob(ABC):
     """A streaming query that writes its results to tables under the folder ``output``."""
@@ -42,6 +52,11 @@ class StreamJob(ABC):
         """One of this job's tables; with a ``key``, writes to it are upserts."""
         return Table(self.spark, f"{self.output}/{name}", schema, key)
 
+    def history(self, name: str, schema: str, time_column: str) -> DayTable:
+        """A table that this job adds to and looks things up in, split by the day of a time."""
+        path, day = f"{self.output}/{name}", day_of(F.col(time_column))
+        return DayTable(self.spark, path, f"{schema}, day string", [time_column], day)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations ahead of :meth:`commit`."""
         return stream
@@ -78,9 +93,12 @@ class StreamJob(ABC):
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("The query's id is not visible; PYSPARK_PIN_THREAD must stay on")
+        began = perf_counter()
         with cached(batch):
-            if batch.count():
+            if n_rows := batch.count():
                 self.commit(batch, f"{query_id}-{batch_id}")
+                took_ms = 1_000 * (perf_counter() - began)
+                _log.info("%s: update of %d rows took %d ms", type(self).__name__, n_rows, took_ms)
 
 
 class PointJob(StreamJob):
@@ -123,22 +141,56 @@ def with_copy_no(batch: DataFrame) -> DataFrame:
     return batch.withColumn("copy_no", F.monotonically_increasing_id())
 
 
-def near_in_time(stored: DataFrame, column: str, fresh: DataFrame, margin_ms: int = 0) -> DataFrame:
+def require_order(points: DataFrame, handled: Table, tag: str, seq: str = "last_seq") -> None:
+    """Stop the job if a source has points from before the ``seq`` that ``handled`` holds for it.
+
+    A job that depends on each source's order would otherwise go on with wrong results.
+    """
+    if not handled.has_commits(before=tag):
+        return
+    firsts = points.groupBy("source_id").agg(F.min("seq").alias("first_seq"))
+    known = stored_for(handled, firsts, tag, ["source_id"]).join(firsts, "source_id")
+    if behind := known.where(F.col("first_seq") < F.col(seq)).first():
+        raise OutOfOrderError(
+            f"Source {behind.source_id} has message {behind.first_seq} after {behind[seq]}. "
+            "Files must reach a topic in the order of their messages."
+        )
+
+
+def time_ranges(fresh: DataFrame, ms: Column, margin_ms: int = 0) -> list[tuple[int, int]]:
+    """A few closed ranges that cover the times ``ms`` of some rows, give or take ``margin_ms``.
+
+    There is one per day, so that a stray clock in 1970 does not stretch a single range over
+    everything. Of too many, those with the narrowest gaps between them are merged.
+    """
+    reach = (F.min(ms) - margin_ms).alias("low"), (F.max(ms) + margin_ms + 1).alias("high")
+    days = fresh.groupBy(floor_div(ms, DAY_MS)).agg(*reach).toArrow().sort_by("low")
+    if not len(days):
+        return []
+    low, high = days["low"].to_numpy(), days["high"].to_numpy()
+    gaps = np.sort(np.argsort(high[:-1] - low[1:], kind="stable")[: _MAX_TIME_RANGES - 1])
+    return list(zip(low[np.append(0, gaps + 1)].tolist(), high[np.append(gaps, -1)].tolist()))
+
+
+def near_in_time(
+    stored: DataFrame | DayTable,
+    column: str,
+    fresh: DataFrame,
+    margin_ms: int = 0,
+    period: tuple[str, str] | None = None,
+) -> DataFrame:
     """Narrow ``stored`` to the times at which ``fresh`` has rows, give or take ``margin_ms``.
 
-    ``column`` holds timestamps or epoch milliseconds in both. The filter reaches the Parquet
-    scan, which can then skip the history that a batch does not touch. There is one range per day,
-    so that a stray clock in 1970 does not stretch a single range over everything.
+    ``column`` holds timestamps or epoch milliseconds in both, unless the stored rows have the two
+    ends of a ``period`` instead. The filter reaches the Parquet scan, and of a table that is split
+    by day, no other day is even listed.
     """
     is_timestamp = dict(fresh.dtypes)[column] == "timestamp"
-    ms = F.unix_millis(column) if is_timestamp else F.col(column)
-    reach = F.min(ms) - margin_ms, F.max(ms) + margin_ms + 1
-    days = fresh.groupBy(floor_div(ms, DAY_MS)).agg(*reach)
-    ranges = days.limit(_MAX_TIME_RANGES + 1).collect()
-    if len(ranges) > _MAX_TIME_RANGES:
-        return stored
-    bound = "timestamp_millis({})" if is_timestamp else "{}"
-    is_near = (f"{column} BETWEEN {bound} AND {bound}".format(*ends) for _, *ends in ranges)
+    ranges = time_ranges(fresh, F.unix_millis(column) if is_timestamp else F.col(column), margin_ms)
+    if isinstance(stored, DayTable):
+        stored = stored.read(stored.days_within(ranges)).drop(stored.column)
+    bound, (start, end) = "timestamp_millis({})" if is_timestamp else "{}", period or [column] * 2
+    is_near = (f"({end} >= {bound} AND {start} <= {bound})".format(*ends) for ends in ranges)
     return stored.where(" OR ".join(is_near) or "false")
 
 

@@ -23,14 +23,17 @@ class PositionPublisher(StreamJob):
         self.incomplete = self.table("incomplete", SAMPLES)
 
     def publish(self, samples: DataFrame, checkpoint: str | None = None) -> None:
-        """Publish a table of samples, or all that is waiting in a stream of them."""
+        """Publish all that is waiting in a stream of samples, or a table of them.
+
+        On a folder topic, publishing the same table again only completes what is missing.
+        """
         if samples.isStreaming:
             self.drain(samples, checkpoint)
         else:
             with cached(samples):
-                self.commit(samples, None)
+                self.commit(samples, content_tag(samples))
 
-    def commit(self, batch: DataFrame, tag: str | None) -> None:
+    def commit(self, batch: DataFrame, tag: str) -> None:
         messages = encode_samples(with_copy_no(batch))
         run_together(
             self.spark,
@@ -44,4 +47,11 @@ def publish_gesture_history(events: DataFrame, topic: Topic) -> None:
     named = events.dropna(subset=["ts", "gesture_type"]).withColumns(
         {"gesture": F.col("gesture_type"), "ts_ms": F.unix_millis("ts")}
     )
-    topic.publish(encode_gestures(named), ["id"])
+    topic.publish(encode_gestures(named), ["id"], content_tag(events))
+
+
+def content_tag(rows: DataFrame) -> str:
+    """A tag that is the same for the same rows in any order, so that a rerun is recognised."""
+    digest = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(digest.cast("decimal(28,0)"))).first()
+    return f"table-{count}-{total}"

@@ -6,16 +6,17 @@ import hashlib
 import re
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointrail.plans.joins import union_all
 from pointrail.plans.literals import local_table
 from pointrail.plans.tasks import run_together
 from pointrail.sources.inputs import MESSAGES
-from pointrail.sources.topics import Topic
+from pointrail.sources.topics import Offsets, Topic, offsets_reached, unread
 from pointrail.streaming.job import StreamJob
 
+_OFFSETS = "partition int, last_seq bigint"
 _PROGRESS = (
     "reader string, resumed_after bigint, first_seq bigint, n_messages bigint, n_errors bigint, "
     "committed_seq bigint"
@@ -41,42 +42,50 @@ class TopicCopy(StreamJob):
 
 
 class ResumingReader(TopicCopy):
-    """Delivers each message after its stored offset once, and then stores the new offset."""
+    """Delivers each message after its stored offsets once, and then stores the new offsets."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, topic: Topic):
         super().__init__(spark, output)
-        self.offset = self.table("offset", "last_seq bigint")
+        self.topic = topic
+        self.offsets = self.table("offsets", _OFFSETS)
 
-    def resume(self, topic: Topic, last_seq: int | None) -> DataFrame:
+    def resume(self, last_seq: int | None) -> DataFrame:
         """Read all that is waiting and return a one-row account of this run.
 
-        ``last_seq`` applies only while no offset is stored; ``None`` means the end of the topic.
+        ``last_seq`` applies, to its own partition, only while no offsets are stored; ``None``
+        means the end of the topic.
         """
-        if self.offset.has_commits():
-            last_seq = self.offset.highest("last_seq")
-        elif last_seq is None:
-            self.offset.replace(topic.read().agg(F.max("seq").alias("last_seq")))
-        else:
-            self.offset.replace(local_table(self.spark, [(last_seq,)], "last_seq bigint"))
-        self.drain(topic.stream())
-
-        read_now = self.result()
-        if last_seq is not None:
-            read_now = read_now.where(F.col("seq") > last_seq)
-        return read_now.agg(
-            F.lit(last_seq).cast("long").alias("resumed_after"),
+        is_new = not self.offsets.has_commits()
+        if is_new:
+            given = local_table(self.spark, [(last_seq,)], "seq bigint")
+            handled = self.topic.read() if last_seq is None else given
+            self._store(offsets_reached(handled, self.topic))
+        start = self._stored()
+        self.drain(self.topic.stream(start))
+
+        def furthest(offsets: Offsets) -> Column:
+            return F.lit(max(offsets.values(), default=None)).cast("long")
+
+        return unread(self.result(), self.topic, start).agg(
+            furthest({} if is_new and last_seq is None else start).alias("resumed_after"),
             F.min("seq").alias("first_seq"),
             F.count("*").alias("n_messages"),
             F.count("error_code").alias("n_errors"),
-            F.lit(self.offset.highest("last_seq")).cast("long").alias("committed_seq"),
+            furthest(self._stored()).alias("committed_seq"),
         )
 
     def commit(self, batch: DataFrame, tag: str) -> None:
-        last_seq = self.offset.highest("last_seq", before=tag)
-        unread = batch if last_seq is None else batch.where(F.col("seq") > last_seq)
-        self.messages.write(unread.distinct(), tag)
-        reached = F.coalesce(F.max("seq"), F.lit(last_seq)).alias("last_seq")
-        self.offset.replace(unread.agg(reached), tag)
+        offsets = self._stored(before=tag)
+        fresh = unread(batch, self.topic, offsets)
+        self.messages.write(fresh.distinct(), tag)
+        self._store(offsets | offsets_reached(fresh, self.topic), tag)
+
+    def _stored(self, before: str | None = None) -> dict[int, int]:
+        return dict(self.offsets.read(before).collect())
+
+    def _store(self, offsets: Offsets, tag: str | None = None) -> None:
+        rows = local_table(self.spark, list(offsets.items()), _OFFSETS)
+        self.offsets.replace(rows.coalesce(1), tag)
 
 
 def reader_folder(output: str, reader: str) -> str:
@@ -99,7 +108,7 @@ def resume_readers(commits: DataFrame, topic: Topic, output: str) -> DataFrame:
         return local_table(spark, [], _PROGRESS)
 
     def resume(name: str, last_seq: int | None) -> DataFrame:
-        progress = ResumingReader(spark, reader_folder(output, name)).resume(topic, last_seq)
+        progress = ResumingReader(spark, reader_folder(output, name), topic).resume(last_seq)
         return progress.select(F.lit(name).alias("reader"), "*")
 
     return union_all(run_together(spark, *(partial(resume, *reader) for reader in readers)))

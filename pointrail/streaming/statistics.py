@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pointrail.defaults import LATENESS_MS, WINDOW_MS
-from pointrail.functions.times import HOUR_MS, duration, floor_to
-from pointrail.operators.decoding import MAX_TIMESTAMP_MS, decode_positions, has_valid_time
+from pointrail.functions.times import HOUR_MS, floor_to
+from pointrail.operators.decoding import decode_positions, has_valid_time
 from pointrail.operators.points import SOURCE, sum_where
-from pointrail.operators.statistics import window_stats
-from pointrail.plans.joins import union_all
+from pointrail.plans.joins import lookup, union_all
 from pointrail.plans.slicing import Slicing
 from pointrail.plans.tasks import run_together
-from pointrail.streaming.job import TOPIC_ORDER, PointJob, StreamJob, accumulate, stored_for
+from pointrail.streaming.job import (
+    TOPIC_ORDER,
+    PointJob,
+    StreamJob,
+    accumulate,
+    require_order,
+    stored_for,
+)
 
 PREVIEW_ROWS = 5
 
@@ -21,14 +28,13 @@ PREVIEW_ROWS = 5
 class WindowStatistics(StreamJob):
     """Mean position, bounding box and count per source and window, upserted as they change.
 
-    The watermark trails the newest point of any source by ``lateness_ms`` and moves between
-    micro-batches, so a backlog that is read as one batch loses nothing. With ``None`` it never
-    moves. ``preview`` prints a few changed rows of each batch. Without ``per_source``, all
-    messages count as those of one pointer.
+    Each source has a watermark of its own, ``lateness_ms`` behind its newest time, which moves
+    between micro-batches. In live running, a message whose window it has passed goes to the table
+    ``dropped``. Messages that wait at a start or restart are never dropped, nor are any with
+    ``lateness_ms=None``. Executors hold no state between batches. ``preview`` prints a few changed
+    rows of each batch. Without ``per_source``, all messages count as those of one pointer.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -39,33 +45,72 @@ class WindowStatistics(StreamJob):
         per_source: bool = True,
     ):
         super().__init__(spark, output)
-        self.window_ms = window_ms
-        self.lateness_ms = MAX_TIMESTAMP_MS if lateness_ms is None else lateness_ms
-        self.preview = preview
+        self.window_ms, self.lateness_ms, self.preview = window_ms, lateness_ms, preview
         self.keys = SOURCE if per_source else ()
         schema = "".join(f"{key} bigint, " for key in self.keys) + (
-            "window_start timestamp, window_end timestamp, avg_x double, avg_y double, "
+            "window_ms bigint, sum_x bigint, sum_y bigint, count_x bigint, count_y bigint, "
             "min_x int, min_y int, max_x int, max_y int, n_points bigint"
         )
-        self.windows = self.table("windows", schema, *self.keys, "window_start")
+        self.windows = self.table("windows", schema, *self.keys, "window_ms")
+        self.marks = self.table("high_marks", "source_id bigint, mark_ms bigint", "source_id")
+        self.dropped = self.table(
+            "dropped", "seq bigint, source_id bigint, ts_ms bigint, x int, y int, mark_ms bigint"
+        )
+        self._is_live = False
+
+    def start(
+        self, stream: DataFrame, checkpoint: str | None = None, every: str | None = None
+    ) -> StreamingQuery:
+        """As for any job, but live running begins only once the backlog has been worked off."""
+        if every:
+            self.drain(stream, checkpoint)
+        self._is_live = bool(every)
+        return super().start(stream, checkpoint, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = (
-            decode_positions(stream.where(F.col("error_code").isNull()))
-            .where(has_valid_time())
-            .select("source_id", F.timestamp_millis("ts_ms").alias("ts"), "x", "y")
-            .withWatermark("ts", duration(self.lateness_ms))
-        )
-        return window_stats(timed, self.keys, self.window_ms)
+        window = floor_to(F.col("ts_ms"), self.window_ms).alias("window_ms")
+        decoded = decode_positions(stream.where(F.col("error_code").isNull()))
+        return decoded.where(has_valid_time()).select("seq", "source_id", "ts_ms", "x", "y", window)
 
     def commit(self, batch: DataFrame, tag: str) -> None:
-        self.windows.write(batch, tag)
+        folds = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+        measures = [fold(a).alias(f"{name}_{a}") for name, fold in folds.items() for a in "xy"]
+        extremes = {f"{name}_{a}": folds[name] for name in ("min", "max") for a in "xy"}
+        windows = self._in_time(batch, tag).groupBy(*self.windows.key)
+        partial = windows.agg(*measures, F.count("*").alias("n_points"))
+        marks = batch.groupBy("source_id").agg(F.max("ts_ms").alias("mark_ms"))
+        run_together(
+            self.spark,
+            lambda: accumulate(self.windows, partial, tag, "window_ms", extremes),
+            lambda: accumulate(self.marks, marks, tag, merge={"mark_ms": F.max}),
+        )
         if self.preview:
-            batch.show(PREVIEW_ROWS, truncate=False)
+            self._statistics(self.windows.written_by(tag)).show(PREVIEW_ROWS, truncate=False)
 
     def result(self) -> DataFrame:
         """The latest revision of every window."""
-        return self.windows.read()
+        return self._statistics(self.windows.read())
+
+    def _in_time(self, batch: DataFrame, tag: str) -> DataFrame:
+        """The batch without its late messages. They are stored first, so a replay agrees."""
+        if self._is_live and self.lateness_ms is not None:
+            marked = lookup(batch, stored_for(self.marks, batch, tag, ["source_id"]), SOURCE)
+            closes_ms = F.col("window_ms") + self.window_ms + self.lateness_ms
+            self.dropped.write(marked.where(closes_ms <= F.col("mark_ms")), tag)
+        if not self.dropped.has_commits():
+            return batch
+        late = self.dropped.written_by(tag).select("seq").distinct()
+        return lookup(batch, late, ["seq"], "left_anti")
+
+    def _statistics(self, windows: DataFrame) -> DataFrame:
+        return windows.select(
+            *self.keys,
+            F.timestamp_millis("window_ms").alias("window_start"),
+            F.timestamp_millis(F.col("window_ms") + self.window_ms).alias("window_end"),
+            *(F.try_divide(f"sum_{a}", f"count_{a}").alias(f"avg_{a}") for a in "xy"),
+            *(f"{name}_{a}" for name in ("min", "max") for a in "xy"),
+            "n_points",
+        )
 
 
 class PerSourceLateness(PointJob):
@@ -84,7 +129,9 @@ class PerSourceLateness(PointJob):
     ):
         super().__init__(spark, output)
         self.window_ms, self.lateness_ms = window_ms, lateness_ms
-        self.marks = self.table("high_marks", "source_id bigint, ts_ms bigint", "source_id")
+        self.marks = self.table(
+            "high_marks", "source_id bigint, ts_ms bigint, last_seq bigint", "source_id"
+        )
         self.windows = self.table(
             "windows",
             "source_id bigint, window_ms bigint, n_accepted bigint, n_late_accepted bigint, "
@@ -94,6 +141,7 @@ class PerSourceLateness(PointJob):
         )
 
     def process(self, points: DataFrame, tag: str) -> None:
+        require_order(points, self.marks, tag)
         # A stored mark has no seq, so it sorts ahead of its source's new points.
         timeline = union_all([points, stored_for(self.marks, points, tag, ["source_id"])])
         window = floor_to(F.col("ts_ms"), self.window_ms)
@@ -112,11 +160,13 @@ class PerSourceLateness(PointJob):
                 *(sum_where(is_accepted, axis).alias(f"sum_{axis}") for axis in "xy"),
             )
         )
-        marks = points.groupBy("source_id").agg(F.max("ts_ms").alias("ts_ms"))
+        marks = points.groupBy("source_id").agg(
+            F.max("ts_ms").alias("ts_ms"), F.max("seq").alias("last_seq")
+        )
         run_together(
             self.spark,
             lambda: accumulate(self.windows, counts, tag, time="window_ms"),
-            lambda: accumulate(self.marks, marks, tag, merge={"ts_ms": F.max}),
+            lambda: accumulate(self.marks, marks, tag, merge={"ts_ms": F.max, "last_seq": F.max}),
         )
 
     def result(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pointrail.operators.zones import crossings
 from pointrail.plans.joins import union_all
 from pointrail.plans.tasks import run_together
 from pointrail.plans.workspace import cached
-from pointrail.streaming.job import TOPIC_ORDER, PointJob, stored_for
+from pointrail.streaming.job import TOPIC_ORDER, PointJob, near_in_time, require_order, stored_for
 
 
 class Deduplicator(PointJob):
@@ -25,19 +25,20 @@ class Deduplicator(PointJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.samples = self.table("samples", TYPED_POSITIONS)
+        self.samples = self.history("samples", TYPED_POSITIONS, "ts_ms")
 
     def process(self, points: DataFrame, tag: str) -> None:
         sample = ["source_id", "ts_ms", "x", "y"]
         first = points.groupBy(*sample).agg(
             F.min("seq").alias("seq"), F.min_by("received_at", "seq").alias("received_at")
         )
-        seen = stored_for(self.samples, points, tag, sample, "ts_ms")
-        self.samples.write(first.join(seen, sample, "left_anti"), tag)
+        if not self.samples.has_written(tag):
+            seen = near_in_time(self.samples, "ts_ms", points)
+            self.samples.append(first.join(seen, sample, "left_anti"), tag)
 
     def result(self) -> DataFrame:
         """Each distinct sample once, with the ``seq`` and arrival time of its first copy."""
-        return self.samples.read()
+        return self.samples.read().drop(self.samples.column)
 
 
 class Odometer(PointJob):
@@ -55,6 +56,7 @@ class Odometer(PointJob):
         )
 
     def process(self, points: DataFrame, tag: str) -> None:
+        require_order(points, self.totals, tag)
         # A source's stored row leads its path as a point that stands for all earlier ones.
         so_far = stored_for(self.totals, points, tag, ["source_id"]).withColumnsRenamed(
             {f"last_{name}": name for name in self._LAST}
@@ -81,7 +83,9 @@ class ZoneWatcher(PointJob):
     def __init__(self, spark: SparkSession, output: str, zones: DataFrame):
         super().__init__(spark, output)
         self.zones = zones
-        self.positions = self.table("last_positions", "source_id bigint, x int, y int", "source_id")
+        self.positions = self.table(
+            "last_positions", "source_id bigint, last_seq bigint, x int, y int", "source_id"
+        )
         self.events = self.table(
             "events", "seq bigint, zone_id bigint, source_id bigint, event string, ts_ms bigint"
         )
@@ -93,7 +97,10 @@ class ZoneWatcher(PointJob):
             stepped = steps(paths, TOPIC_ORDER).where(F.col("seq").isNotNull())
             self.events.write(crossings(stepped, self.zones), tag)
 
-        last = points.groupBy("source_id").agg(*(F.max_by(a, "seq").alias(a) for a in "xy"))
+        require_order(points, self.positions, tag)
+        last = points.groupBy("source_id").agg(
+            F.max("seq").alias("last_seq"), *(F.max_by(a, "seq").alias(a) for a in "xy")
+        )
         run_together(self.spark, log_events, lambda: self.positions.write(last, tag))
 
     def result(self) -> DataFrame:
@@ -107,7 +114,8 @@ class SessionTracker(PointJob):
     def __init__(self, spark: SparkSession, output: str, gap_ms: int = SESSION_GAP_MS):
         super().__init__(spark, output)
         self.gap_ms = gap_ms
-        # A row without ``end_ms`` marks a session that has become part of another.
+        # A row without ``n_points`` marks a session that has become part of another. Its end
+        # stays, so a filter on time that passes an old row of a session passes the newer ones too.
         self.sessions = self.table(
             "sessions",
             "source_id bigint, start_ms bigint, end_ms bigint, n_points bigint, "
@@ -122,22 +130,24 @@ class SessionTracker(PointJob):
             (F.min("start_ms") - self.gap_ms).alias("from_ms"),
             (F.max("end_ms") + self.gap_ms).alias("to_ms"),
         )
-        within_reach = (
-            stored_for(self.sessions, points, tag, ["source_id"])
-            .join(reach, "source_id")
-            .where((F.col("end_ms") >= F.col("from_ms")) & (F.col("start_ms") <= F.col("to_ms")))
-            .select(*fresh.columns)
-        )
+
+        def reachable(sessions: DataFrame) -> DataFrame:
+            near = near_in_time(sessions, "ts_ms", points, self.gap_ms, ("start_ms", "end_ms"))
+            return near.join(reach, "source_id").where("end_ms >= from_ms AND start_ms <= to_ms")
+
+        standing = self.sessions.read(tag, reachable).where(F.col("n_points").isNotNull())
+        within_reach = standing.select(*fresh.columns)
         with cached(fresh.union(within_reach)) as spans:
             merged = merge_spans(spans, self.gap_ms)
             superseded = within_reach.join(merged, self.sessions.key, "left_anti")
-            self.sessions.write(union_all([merged, superseded.select(self.sessions.key)]), tag)
+            markers = superseded.select(*self.sessions.key, "end_ms")
+            self.sessions.write(union_all([merged, markers]), tag)
 
     def result(self) -> DataFrame:
         """All sessions as they stand, including those that may still go on."""
         return (
             self.sessions.read()
-            .where(F.col("end_ms").isNotNull())
+            .where(F.col("n_points").isNotNull())
             .withColumns({name: F.timestamp_millis(name) for name in ("start_ms", "end_ms")})
             .withColumnsRenamed({"start_ms": "start_ts", "end_ms": "end_ts"})
         )

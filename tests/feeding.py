@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 import time
+from functools import partialmethod
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pointrail.sources.inputs import SCHEMAS, table_path
+from pointrail.sources.days import DayTable
+from pointrail.sources.inputs import MESSAGES, SCHEMAS, table_path
 from pointrail.sources.tables import Table
+from pointrail.sources.topics import FolderTopic
 from pointrail.streaming.job import StreamJob
+from tests.awkward import position_payload
+from tests.support import at, write_parquet
 
 _ORDER = {"position_messages": "seq", "gesture_messages": "seq", "position_samples": "sample_id"}
 
@@ -42,6 +47,37 @@ class Feed:
             os.utime(path, (time.time() + self._files,) * 2)
 
 
+class LiveTopic:
+    """A folder topic to which made-up positions are sent, one file at a time."""
+
+    def __init__(self, spark, folder: Path, kind: type[FolderTopic] = FolderTopic):
+        self.topic, self._folder, self._sent = kind(spark, str(folder), 1).create(), folder, 0
+
+    def send(self, points, seqs=None) -> None:
+        """Deliver (source, ms) pairs under the next seqs, or under the given ones."""
+        seqs = seqs or range(self._sent, self._sent + len(points))
+        messages = [
+            (seq, source, at(seq), position_payload(ms, seq, seq), None)
+            for seq, (source, ms) in zip(seqs, points)
+        ]
+        write_parquet(self._folder / "_draft", messages, MESSAGES)
+        os.utime(self._folder / "_draft", (time.time() + self._sent,) * 2)
+        self._sent += len(points)
+        (self._folder / "_draft").rename(self._folder / f"{self._sent}.parquet")
+
+    def run_live(self, job: StreamJob, batches) -> None:
+        """Start ``job``, send it each batch once it has handled the one before, and stop it."""
+        query = job.start(self.topic.stream(), every="50 milliseconds")
+        try:
+            for batch in batches:
+                self.send(batch)
+                # The first wait may end on a look at the folder that began before the file came.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+
 def fail_after_batch(run) -> None:
     """Call ``run``, which dies when its batch is written but not yet in the checkpoint."""
     original = StreamJob._on_batch
@@ -58,9 +94,9 @@ def fail_after_batch(run) -> None:
 
 def fail_at_every_write(run) -> None:
     """Call ``run`` until it gets through, letting each attempt add just one commit to a table."""
-    original, allowance = Table._save, []
+    allowance = []
 
-    def save_or_die(table, rows, path):
+    def save_or_die(table, rows, path, original):
         try:
             allowance.pop()
         except IndexError:
@@ -68,7 +104,8 @@ def fail_at_every_write(run) -> None:
         original(table, rows, path)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_save", save_or_die)
+        for kind in (Table, DayTable):
+            patch.setattr(kind, "_save", partialmethod(save_or_die, original=kind._save))
         for _ in range(30):
             allowance[:] = [True]
             try:

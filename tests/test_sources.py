@@ -1,5 +1,6 @@
 """Output tables, topics and the archive's upkeep."""
 
+import json
 from datetime import date
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pointrail.operators import maintenance
 from pointrail.plans.literals import local_table
-from pointrail.queries import activity
+from pointrail.queries import activity, ingest
+from pointrail.sources.archive import ArchiveTable
+from pointrail.sources.days import DayTable
 from pointrail.sources.inputs import MESSAGES, SAMPLES, read_table
-from pointrail.sources.tables import SplitTable, Table
+from pointrail.sources.tables import Table
 from pointrail.sources.topics import KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.support import assert_rows, at, rows
 
@@ -60,31 +63,33 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_a_split_table_replaces_only_the_days_written(spark, tmp_path):
     schema, (first, second) = "day date, value string", (date(2024, 1, 1), date(2024, 1, 2))
-    table = SplitTable(spark, tmp_path, schema, "day", ["value"])
-    table.write(local_table(spark, [(first, "a"), (second, "b"), (second, "c")], schema))
-    table.write(local_table(spark, [(second, "d")], schema))
-    assert rows(table.read()) == [(first, "a"), (second, "d")]
+    table = DayTable(spark, tmp_path, "value string, day date", ["value"])
+    table.replace_days(local_table(spark, [(first, "a"), (second, "b"), (second, "c")], schema))
+    table.replace_days(local_table(spark, [(second, "d")], schema))
+    for stored in (table.read(), spark.read.parquet(str(tmp_path))):
+        assert rows(stored, "day", "value") == [(first, "a"), (second, "d")]
 
 
 def test_storing_the_heatmap_pyramid_twice_doubles_nothing(spark, awkward_dir, tmp_path):
     first = rows(activity.heatmap_pyramid(spark, awkward_dir, str(tmp_path)))
     assert rows(activity.heatmap_pyramid(spark, awkward_dir, str(tmp_path))) == first
+    assert spark.read.parquet(str(tmp_path)).count() == len(first)
 
 
 def test_compacting_again_removes_nothing(spark, awkward_dir, tmp_path):
     positions = read_table(spark, awkward_dir, "pointer_positions")
     first = rows(maintenance.compact(positions, str(tmp_path)), "archive_day", "n_after", "n_after")
-    stored = maintenance.compacted_archive(spark, str(tmp_path)).read().drop("archive_day")
+    stored = ArchiveTable(spark, str(tmp_path)).rows()
     assert stored.exceptAll(positions).isEmpty() and stored.count() < positions.count()
     again = maintenance.compact(stored, str(tmp_path))
     assert rows(again, "archive_day", "n_before", "n_after") == first
+    assert spark.read.parquet(str(tmp_path)).count() == sum(row[1] for row in first)
 
 
 def test_backfilling_again_changes_nothing(spark, awkward_dir, tmp_path):
     samples = read_table(spark, awkward_dir, "position_samples")
-    positions = read_table(spark, awkward_dir, "pointer_positions")
-    merged = maintenance.backfill(positions, samples, str(tmp_path))
-    again = maintenance.backfill(merged, samples, str(tmp_path))
+    merged = ingest.archive_backfill_merge(spark, awkward_dir, str(tmp_path))
+    again = ingest.archive_backfill_merge(spark, awkward_dir, str(tmp_path))
     assert_rows(again, merged.withColumn("change", F.lit("kept")))
     set_aside = Table(spark, tmp_path / "incomplete_samples", SAMPLES).read()
     assert_rows(set_aside, samples.exceptAll(samples.dropna()))
@@ -109,6 +114,19 @@ def test_a_new_kafka_reader_starts_at_the_end_unless_told_otherwise(spark, monke
     )
 
 
+def test_a_kafka_reader_resumes_each_partition_from_its_own_offset(spark, monkeypatch):
+    requested = []
+    records = [(None, b"", partition, offset, at(0)) for partition in range(3) for offset in (1, 8)]
+    monkeypatch.setattr(DataStreamReader, "options", lambda r, **kw: requested.append(kw) or r)
+    delivered = local_table(spark, records, KAFKA_RECORDS)
+    monkeypatch.setattr(DataStreamReader, "load", lambda r: delivered)
+    for location in ("kafka://a:9092?partitions=3", "kafka://a:9092"):
+        stream = open_topic(spark, location, "positions").stream({0: 8 * 65_536, 1: 65_536 + 1})
+        assert [divmod(seq, 65_536) for (seq,) in rows(stream, "seq")] == [(1, 2), (8, 1), (8, 2)]
+    assert json.loads(requested[0]["startingOffsets"]) == {"positions": {"0": 9, "1": 2, "2": -2}}
+    assert requested[1]["startingOffsets"] == "earliest" and requested[1]["maxOffsetsPerTrigger"]
+
+
 def test_messages_survive_the_trip_through_kafka_records(spark):
     sent = [(3, 7, b"c"), (1, 7, b"a"), (2, 7, b"b"), (4, None, b"d")]
     messages = local_table(spark, sent, "id bigint, source_id bigint, payload binary")

@@ -24,7 +24,7 @@ from pointrail.streaming.statistics import WindowStatistics
 from pointrail.streaming.tracking import Odometer, SessionTracker
 from tests import brute_force as brute
 from tests.awkward import gesture_payload, position_payload
-from tests.feeding import Feed, fail_after_batch, fail_at_every_write
+from tests.feeding import Feed, LiveTopic, fail_after_batch, fail_at_every_write
 from tests.support import assert_rows, assert_same_table, at, open_tables, rows, write_tables
 
 
@@ -99,7 +99,8 @@ def test_all_four_readers_account_for_every_published_sample(spark, tables):
 def test_a_reader_can_stop_and_resume_while_the_others_run_on(spark, awkward_dir, tmp_path):
     feed = Feed(awkward_dir, tmp_path / "data", "position_samples")
     samples = stream_files(spark, table_path(feed.data_dir, "position_samples"), SAMPLES)
-    application = Application(spark, str(tmp_path / "output"))
+    # The samples are logs of any age, and every one of them is to be counted.
+    application = Application(spark, str(tmp_path / "output"), lateness_ms=None)
     queries = application.start(samples, every="200 milliseconds")
 
     def catch_up(share):
@@ -123,9 +124,11 @@ def test_a_reader_can_stop_and_resume_while_the_others_run_on(spark, awkward_dir
 def test_the_watermark_accepts_late_points_until_their_window_closes(spark, tmp_path, capsys):
     batches = [[0, 4_999, 5_000], [3_000, 20_000], [21_000], [1_000, 16_000]]
     job = WindowStatistics(spark, tmp_path / "output", preview=True)
-    job.drain(in_batches(spark, tmp_path, batches))
+    topic = LiveTopic(spark, tmp_path / "topic")
+    topic.run_live(job, [[(1, ms) for ms in batch] for batch in batches])
     counts = [(at(0), 3), (at(5_000), 1), (at(15_000), 1), (at(20_000), 2)]
     assert rows(job.result(), "window_start", "n_points") == counts
+    assert rows(job.dropped.read(), "seq") == [(6,)]
 
     commits = sorted((tmp_path / "output/windows").glob("commit=*"))
     assert [spark.read.parquet(str(commit)).count() for commit in commits] == [2, 2, 1, 1]
@@ -187,15 +190,16 @@ def test_invalid_messages_are_set_aside_with_their_payloads(spark, awkward_dir,
 def test_dashboard_heatmaps_count_the_points_shown(spark, tmp_path):
     job = DashboardFeed(spark, tmp_path / "output", max_points=3, cell_size=2)
     job.drain(in_batches(spark, tmp_path, [[0, 0, 0], [0, 0]]))
-    assert rows(job.trajectories.read(), "n_received", "xs") == [(5, [2, 3, 4])]
-    assert rows(job.heatmaps.read(), "bin_x", "n_points") == [(1, 2), (2, 1)]
+    assert rows(job.trajectories(), "n_received", "xs") == [(5, [2, 3, 4])]
+    assert rows(job.heatmaps(), "bin_x", "n_points") == [(1, 2), (2, 1)]
 
 
-def test_samples_can_be_published_from_a_table(spark, awkward_dir, tmp_path):
+def test_a_table_of_samples_is_published_once(spark, awkward_dir, tmp_path):
     samples = read_table(spark, awkward_dir, "position_samples")
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     publisher = PositionPublisher(spark, tmp_path, topic)
     publisher.publish(samples)
+    publisher.publish(samples.repartition(3))
     complete = samples.dropna()
     assert rows(topic.read(), "seq") == [(n + 1,) for n in range(complete.count())]
     assert_rows(publisher.incomplete.read(), samples.exceptAll(complete))
@@ -239,5 +243,6 @@ def test_readers_resume_from_their_stored_offsets(spark, awkward_dir, tmp_path):
         start = halfway if starts[name] is None else starts[name]
         end = max(start, *every_seq[-1])
         assert progress == (end, None, 0, 0, end)
-        delivered = ResumingReader(spark, reader_folder(output, name)).result()
+        topic = position_topic(spark, feed.data_dir)
+        delivered = ResumingReader(spark, reader_folder(output, name), topic).result()
         assert rows(delivered, "seq") == [seq for seq in every_seq if seq > (start,)]

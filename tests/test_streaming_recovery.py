@@ -13,7 +13,8 @@ POSITION_READERS = """
     stream_late_data stream_stats_changelog stream_delivery_lag stream_gesture_detect
     stream_gesture_once stream_dashboard_refresh stream_heatmap stream_hot_zones
     stream_dedup_positions stream_distance_travelled stream_sessions stream_zone_events
-    position_archive gesture_archive position_stream_source
+    position_archive gesture_archive position_stream_source stream_window_stats
+    stream_heatmap_panel
 """.split()
 STREAMED_TABLES = {
     **{name: ["position_messages"] for name in POSITION_READERS},
