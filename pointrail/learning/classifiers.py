@@ -95,7 +95,7 @@ class Classifier:
         return self.versions.find("version-*", r"(version-\d+)")
 
 
-def stroke_features(strokes: DataFrame) -> DataFrame:
+def stroke_features(strokes: DataFrame, *keep: str) -> DataFrame:
     """Describe prepared strokes by ``features`` that ignore pace, direction and starting point."""
 
     @F.pandas_udf("array<double>")
@@ -103,7 +103,7 @@ def stroke_features(strokes: DataFrame) -> DataFrame:
         outlines = [resample_by_length(path, _OUTLINE_POINTS) for path in to_paths(xs, ys)]
         return pd.Series(list(_outline_features(normalize(np.transpose(outlines))).T))
 
-    return strokes.select("stroke_id", "label", describe("xs", "ys").alias("features"))
+    return strokes.select("stroke_id", *keep, "label", describe("xs", "ys").alias("features"))
 
 
 def movement_features(points: DataFrame) -> DataFrame:
