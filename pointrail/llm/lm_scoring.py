@@ -39,7 +39,6 @@ from pointrail.llm.batches import (
 from pointrail.llm.corpus import identified, ids_and_texts, on_all_cores
 from pointrail.llm.suffix_tree import END, Grams, SuffixTree, candidate_keys, fit_tree
 from pointrail.llm.words import LOWER_CASE, Words, mix
-from pointrail.plans.tasks import parallelism
 from pointrail.plans.workspace import scratch, stored
 
 RARE = 1
@@ -48,6 +47,7 @@ _FIRST_WORD = 2
 # Keys that a task counts together before the shuffle, and that one group sums after it.
 _KEYS_AT_ONCE = 1 << 22
 _TOKENS_PER_SHARD = 1 << 20
+_MIN_SHARDS = 64
 
 _SCORED = (
     "doc_id long, n_tokens long, n_known long, base_score double, score double, "
@@ -163,7 +163,7 @@ def _frequent_grams(
         return pa.table({"key": distinct, "count": totals}).filter(totals >= least)
 
     spark = texts.sparkSession
-    n_shards = max(4 * parallelism(spark), n_tokens // _TOKENS_PER_SHARD)
+    n_shards = max(_MIN_SHARDS, n_tokens // _TOKENS_PER_SHARD)
     shared = spark.sparkContext.broadcast((words, shorter))
     count = partial(_gram_counts, shared, n_shards)
     frequent = (
