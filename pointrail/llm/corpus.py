@@ -51,12 +51,14 @@ def on_all_cores(docs: DataFrame) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "inner") -> tuple[DataFrame, str]:
-    """Join ``findings`` by ``doc_id`` as one struct column, and tell the name that it got."""
+    """Join ``findings`` by ``doc_id`` as one struct column, and tell the name that it got.
+
+    Findings grow with the corpus, and their compressed size says little, so they are never
+    broadcast, and the plan is the same at every size.
+    """
     name = _unused_name(docs)
-    joined = docs.join(
-        findings.select(F.struct("*").alias(name)), F.col("doc_id") == F.col(name)["doc_id"], how
-    )
-    return joined, name
+    packed = findings.select(F.struct("*").alias(name)).hint("merge")
+    return docs.join(packed, F.col("doc_id") == F.col(name)["doc_id"], how), name
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
