@@ -53,6 +53,8 @@ BLOCK_SIZE = 256
 
 # A longer document takes the room of several in a block, which bounds a block's bytes too.
 _SHINGLES_PER_PLACE = 2_000
+# A tile holds signatures and no texts, so its two strips can be longer than a block.
+_BLOCKS_PER_STRIP = 8
 _PAIRS_AT_ONCE = 1 << 15
 _SIGNATURE_BYTES_AT_ONCE = 1 << 18
 # The low bits of an index key give its place among the keys of a signature.
@@ -133,7 +135,7 @@ def _links(
     places = members.join(families, "doc_id").select(
         "doc_id", "block", "signature", "family", (F.col("family") != F.col("hub")).alias("strays")
     )
-    visits = _visits(entries, places, minhash, block_size, store)
+    visits = _visits(entries, places, minhash, _BLOCKS_PER_STRIP * block_size, store)
     visits = store(visits.join(members.select("doc_id", "n_shingles"), "doc_id"))
     abroad = _confirmed(_visitor_meetings(visits, members, block_size), members, minhash)
     return families.unionByName(abroad.drop("is_guest"))
@@ -180,7 +182,7 @@ def _visitor_meetings(visits: DataFrame, members: DataFrame, block_size: int) ->
 
 
 def _visits(
-    entries: DataFrame, places: DataFrame, minhash: MinHash, block_size: int, store: Store
+    entries: DataFrame, places: DataFrame, minhash: MinHash, strip_size: int, store: Store
 ) -> DataFrame:
     """Documents with each other ``block`` in which they have a close signature to follow up."""
     buckets = store(
@@ -196,9 +198,9 @@ def _visits(
         .where(F.col("spans_blocks") & (F.col("core.size") < F.col("size")))
     )
     # The core family's strips come after the others, and never meet each other in a tile.
-    is_cut = F.col("size") > block_size
-    n_outer = F.ceil((F.col("size") - F.col("core.size")) / block_size)
-    n_core = F.when(is_cut, F.ceil(F.col("core.size") / block_size)).otherwise(0)
+    is_cut = F.col("size") > strip_size
+    n_outer = F.ceil((F.col("size") - F.col("core.size")) / strip_size)
+    n_core = F.when(is_cut, F.ceil(F.col("core.size") / strip_size)).otherwise(0)
     in_core = is_cut & (F.col("family") == F.col("core.family"))
     strip = F.when(in_core, n_outer + _lot(n_core)).otherwise(_lot(n_outer))
     facing = F.sequence(F.lit(0), F.when(in_core, n_outer).otherwise(n_outer + n_core) - 1)

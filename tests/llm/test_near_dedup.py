@@ -34,7 +34,8 @@ def test_components_equal_brute_force(corpus):
     assert_rows(find_near_copies(docs), brute_force(texts))
 
 
-def test_loose_groups_and_chains_that_span_many_blocks(spark, tiny_batches):
+@pytest.mark.parametrize("block_size", [1, 6])
+def test_loose_groups_and_chains_that_span_many_blocks(spark, tiny_batches, block_size):
     original, passage = prose("original", 150), prose("passage", 60)
     chain = [prose("chain", 200)]
     for step in range(25):
@@ -45,7 +46,8 @@ def test_loose_groups_and_chains_that_span_many_blocks(spark, tiny_batches):
     everything = [*chain, *variants, *offshoots, *quoting, *[variants[0].upper()] * 30]
     random.Random(0).shuffle(everything)
     texts = dict(enumerate(everything))
-    assert_rows(find_near_copies(documents(spark, texts), block_size=6), brute_force(texts))
+    found = find_near_copies(documents(spark, texts), block_size=block_size)
+    assert_rows(found, brute_force(texts))
 
 
 def test_the_threshold_is_inclusive(spark):
