@@ -37,6 +37,12 @@ def sliced(
     for batch in batches:
         for rows in portions(byte_lengths(batch[by]), limit):
             yield batch[rows]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed, which a long-lived worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
 
 
 def whole_runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:

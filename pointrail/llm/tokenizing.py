@@ -15,7 +15,14 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pointrail.llm.batches import binary_array, flat_bytes, list_array, offsets_of, portions
+from pointrail.llm.batches import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    portions,
+    release_memory,
+)
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -81,6 +88,7 @@ class Encoder:
         data, offsets = flat_bytes(texts)
         cuts = np.flatnonzero(piece_ends(data, offsets)) if self.can_cut else np.unique(offsets)
         encoded = self._look_up(binary_array(data, cuts))
+        release_memory()
         ids = encoded.flatten().to_numpy().astype(ID_TYPE, copy=False)
         offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
         if end_id is None:
@@ -94,6 +102,7 @@ class Encoder:
             self._stretches, self._ids = self._stretches[:half], self._ids[:half]
         n_known = len(self._stretches)
         numbered = pa.concat_arrays([self._stretches, stretches]).dictionary_encode()
+        release_memory()
         if len(numbered.dictionary) > n_known:
             ids, offsets = self.encode_stretches(numbered.dictionary[n_known:])
             self._ids = pa.concat_arrays([self._ids, list_array(ids.astype(np.uint32), offsets)])
