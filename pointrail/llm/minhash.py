@@ -87,6 +87,22 @@ class MinHash:
         symbols = placed(signatures, np.arange(1, signatures.shape[1] + 1)).reshape(shape)
         return symbols[:, :, self._key_symbols].sum(axis=3).reshape(len(signatures), -1)
 
+    def rare_marks(
+        self, signatures: np.ndarray, sample: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``signatures`` and their marks, of which any two close signatures share one.
+
+        A symbol is rare unless two signatures of ``sample`` have it in the same place. The marks
+        of a signature are its first ``max_distance + 1`` rare symbols, and 0 if it has fewer. Close
+        signatures cannot differ at all of those, so a poor sample costs time but loses no pair.
+        """
+        places = np.arange(1, signatures.shape[1] + 1) << self.bits
+        seen, counts = np.unique(sample + places, return_counts=True)
+        marks = np.pad(signatures + places, ((0, 0), (0, 1)))
+        is_rare = ~np.isin(marks, seen[counts > 1])
+        is_mark = is_rare & (is_rare.cumsum(axis=1) <= self.max_distance + 1)
+        return np.nonzero(is_mark)[0], marks[is_mark]
+
     def are_close(self, differences: np.ndarray) -> np.ndarray:
         """Whether signatures that differ at the marked symbols are within the Hamming distance."""
         return differences.sum(axis=-1, dtype=np.uint16) <= self.max_distance

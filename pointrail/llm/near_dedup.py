@@ -7,14 +7,17 @@
    are dealt into blocks of bounded size, and links are confirmed within each block and to its hub.
    This settles small groups outright, and ties a huge group of near copies into one family with
    work that is linear in its size.
-4. Buckets that still hold several blocks and families are cut into tiles, leaving out the pairs
+4. A bucket that is crowded with unrelated documents, as a common passage makes it, is divided by
+   the pigeonhole principle once more, over the symbols that are rare in it.
+5. Buckets that still hold several blocks and families are cut into tiles, leaving out the pairs
    within their largest family. Signatures are compared there, and of each close pair, one
    document visits the other's block to have its links confirmed.
-5. The confirmed links are closed into connected components.
+6. The confirmed links are closed into connected components.
 
 No pair within the Hamming distance is passed over unless its documents are connected already.
-Pairs exist only inside tasks. The work that is not linear is that for documents which are close
-to a large family without being linked to its hub: each has to be compared with all of it.
+Pairs exist only inside tasks. The work that is not linear is that for documents which consist
+mostly (by default over 60%) of text that many others have, without being linked to their hub:
+each has to be compared with all of those.
 """
 
 from __future__ import annotations
@@ -43,7 +46,7 @@ from pointrail.llm.batches import (
 )
 from pointrail.llm.corpus import identified, ids_and_texts, on_all_cores, only
 from pointrail.llm.minhash import MinHash
-from pointrail.llm.words import hash_sums, mix
+from pointrail.llm.words import hash_sums, mix, placed
 from pointrail.plans.components import connected_components
 from pointrail.plans.joins import salted_join
 from pointrail.plans.tasks import parallelism
@@ -120,9 +123,7 @@ def _links(
         classes.select("doc_id", "signature")
         .repartition(parallelism(texts.sparkSession), "doc_id")
         .mapInArrow(partial(_index_entries, minhash), _ENTRY)
-        .repartitionByRange("key", "doc_id")
-        .sortWithinPartitions("key")
-        .mapInArrow(_shared_entries, _ENTRY)
+        .transform(_without_lone_entries)
     )
     followers = store(_hubs(entries).join(classes.select("doc_id", "n_shingles"), "doc_id"))
     members = store(
@@ -135,12 +136,18 @@ def _links(
     places = members.join(families, "doc_id").select(
         "doc_id", "block", "signature", "family", (F.col("family") != F.col("hub")).alias("strays")
     )
-    visits = _visits(entries, places, minhash, _BLOCKS_PER_STRIP * block_size, store)
+    entries, buckets = _divide_crowded_buckets(entries, places, minhash, block_size, store)
+    visits = _visits(entries, buckets, places, minhash, _BLOCKS_PER_STRIP * block_size)
     visits = store(visits.join(members.select("doc_id", "n_shingles"), "doc_id"))
     abroad = _confirmed(_visitor_meetings(visits, members, block_size), members, minhash)
     return families.unionByName(abroad.drop("is_guest"))
 
 
+def _without_lone_entries(entries: DataFrame) -> DataFrame:
+    in_order = entries.repartitionByRange("key", "doc_id").sortWithinPartitions("key")
+    return in_order.mapInArrow(_shared_entries, _ENTRY)
+
+
 def _hubs(entries: DataFrame) -> DataFrame:
     """Each document's ``hub``: of those in its buckets, the one that is in the most buckets."""
     ranked = entries.withColumn("rank", -F.count("*").over(Window.partitionBy("doc_id")))
@@ -181,11 +188,9 @@ def _visitor_meetings(visits: DataFrame, members: DataFrame, block_size: int) ->
     )
 
 
-def _visits(
-    entries: DataFrame, places: DataFrame, minhash: MinHash, strip_size: int, store: Store
-) -> DataFrame:
-    """Documents with each other ``block`` in which they have a close signature to follow up."""
-    buckets = store(
+def _open_buckets(entries: DataFrame, places: DataFrame) -> DataFrame:
+    """The buckets with several blocks and families: ``size`` and largest family, the ``core``."""
+    return (
         entries.join(places.drop("signature"), "doc_id")
         .groupBy("key", "family")
         .agg(F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high"))
@@ -197,6 +202,51 @@ def _visits(
         )
         .where(F.col("spans_blocks") & (F.col("core.size") < F.col("size")))
     )
+
+
+def _divide_crowded_buckets(
+    entries: DataFrame, places: DataFrame, minhash: MinHash, block_size: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Entries and open buckets, with finer ones for those that exceed their core by over a strip.
+
+    Such a bucket is marked strip by strip. The same sample of about one block goes to each of its
+    strips, so all agree on which symbols are rare.
+    """
+
+    def finer_entries(strip: pa.Table) -> pa.Table:
+        key, doc_id, in_sample, is_own = columns(strip, "key", "doc_id", "in_sample", "is_own")
+        signatures = unpack_rows(strip["signature"], "<u2")
+        row, marks = minhash.rare_marks(signatures[is_own], signatures[in_sample])
+        keys = placed(mix(key[:1]), marks).view(np.int64) & ~_PLACE_MASK | key[0] & _PLACE_MASK
+        return pa.table({"key": keys, "doc_id": doc_id[is_own][row]})
+
+    strip_size, size = _BLOCKS_PER_STRIP * block_size, F.col("size")
+    buckets = store(_open_buckets(entries, places))
+    is_crowded = size - F.col("core.size") > strip_size
+    if buckets.where(is_crowded).isEmpty():
+        return entries, buckets
+    n_strips, in_sample = F.ceil(size / strip_size), _lot(F.ceil(size / block_size)) == 0
+    own = _lot(n_strips)
+    strips = F.when(in_sample, F.sequence(F.lit(0), n_strips - 1)).otherwise(F.array(own))
+    marked = store(
+        salted_join(entries, buckets.where(is_crowded), ["key"], "doc_id")
+        .join(places.select("doc_id", "signature"), "doc_id")
+        .withColumn("strip", F.explode(strips))
+        .withColumns({"in_sample": in_sample, "is_own": F.col("strip") == own})
+        .select("key", "strip", "doc_id", "signature", "in_sample", "is_own")
+        .repartition(parallelism(entries.sparkSession), "key", "strip")
+        .groupBy("key", "strip")
+        .applyInArrow(finer_entries, _ENTRY)
+    )
+    finer = store(_without_lone_entries(marked))
+    buckets = buckets.where(~is_crowded).unionByName(_open_buckets(finer, places))
+    return entries.unionByName(finer), store(buckets)
+
+
+def _visits(
+    entries: DataFrame, buckets: DataFrame, places: DataFrame, minhash: MinHash, strip_size: int
+) -> DataFrame:
+    """Documents with each other ``block`` in which they have a close signature to follow up."""
     # The core family's strips come after the others, and never meet each other in a tile.
     is_cut = F.col("size") > strip_size
     n_outer = F.ceil((F.col("size") - F.col("core.size")) / strip_size)

@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from pointrail.llm import near_dedup
 from pointrail.llm.minhash import MinHash
 from pointrail.llm.near_dedup import find_near_copies
 from tests.llm.corpora import documents, edited, lower, prose, words_of
@@ -50,6 +52,47 @@ def test_loose_groups_and_chains_that_span_many_blocks(spark, tiny_batches, bloc
     assert_rows(found, brute_force(texts))
 
 
+def test_a_common_passage_leaves_few_pairs_and_loses_no_link(spark, monkeypatch):
+    passage = prose("passage", 50)
+    texts = {i: f"{prose(i, 60)} {passage}" for i in range(2_000)}
+    texts |= {-1 - i: edited(texts[i], i, 2) for i in range(60)}
+    divide, n_pairs = near_dedup._divide_crowded_buckets, []
+
+    def counting(entries, places, *settings):
+        divided = divide(entries, places, *settings)
+        for buckets in (near_dedup._open_buckets(entries, places), divided[1]):
+            n_pairs.append(buckets.selectExpr("sum(size * (size - 1) / 2)").first()[0])
+        return divided
+
+    def own_hubs(entries):
+        return entries.select("doc_id", F.col("doc_id").alias("hub")).distinct()
+
+    # With every document its own hub, all links have to be found through the buckets.
+    monkeypatch.setattr(near_dedup, "_hubs", own_hubs)
+    monkeypatch.setattr(near_dedup, "_divide_crowded_buckets", counting)
+    monkeypatch.setattr(near_dedup, "_BLOCKS_PER_STRIP", 1)
+    found = find_near_copies(documents(spark, texts), block_size=24)
+    expected = {i: -1 - i if 0 <= i < 60 else i for i in texts}
+    assert dict(rows(found, "doc_id", "component_id")) == expected
+    assert n_pairs[1] < n_pairs[0] / 10
+
+
+@pytest.mark.parametrize("n_common", [0, 40, 72, 73, 120])
+def test_signatures_within_the_distance_always_share_a_mark(n_common):
+    minhash, draw = MinHash(), np.random.default_rng(n_common)
+    signature = draw.integers(0, 2**16, 120).astype("<u2")
+    rare = np.sort(draw.permutation(120)[n_common:])
+    sample = np.stack([signature, signature])
+    sample[:, rare] ^= 2
+    rare_first = np.append(rare, np.setdiff1d(np.arange(120), rare))
+    for order in [rare_first, *(draw.permutation(120) for _ in range(200))]:
+        other = signature.copy()
+        other[order[: minhash.max_distance]] ^= draw.integers(1, 3, minhash.max_distance, "<u2")
+        row, marks = minhash.rare_marks(np.stack([signature, other]), sample)
+        assert set(marks[row == 0]) & set(marks[row == 1])
+        assert np.bincount(row).max() <= minhash.max_distance + 1
+
+
 def test_the_threshold_is_inclusive(spark):
     words = prose("edge", 104).split()
     texts = {1: " ".join(words), 2: " ".join(words[:79]), 3: " ".join(words[26:])}
