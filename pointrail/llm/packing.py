@@ -125,13 +125,19 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1_024) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``n_tokens``, ``offsets`` and the padded ``ids``."""
+    """One row per sequence: ``sequence_id``, ``n_tokens``, ``offsets`` and the padded ``ids``.
+
+    A sequence is padded to ``capacity`` unless its length is a power of two, which a trainer can
+    batch as it is.
+    """
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
     in_order = F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)")
+    n_tokens = F.sum("length")
+    n_places = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(capacity).cast("int")
     return pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"),
+        n_tokens.alias("n_tokens"),
         F.sort_array(F.collect_list("offset")).alias("offsets"),
-        F.rpad(in_order, capacity * _ID_BYTES, padding).alias("ids"),
+        F.rpad(in_order, n_places * _ID_BYTES, padding).alias("ids"),
     )
 
 

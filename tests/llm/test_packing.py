@@ -10,6 +10,7 @@ from pointrail.llm.packing import (
     pack_documents,
     pack_stream,
 )
+from pointrail.plans.literals import local_table
 from tests.llm.corpora import documents, prose
 from tests.support import rows
 
@@ -68,6 +69,13 @@ def test_partitioning_changes_nothing(spark, encoder, tiny_batches):
     assert rows(few) == rows(many)
 
 
+def test_a_length_that_is_a_power_of_two_is_not_padded(spark):
+    sequences = [(n, 0, n, bytes(4 * n)) for n in (1, 3, 512, 513, 1_024)]
+    pieces = local_table(spark, sequences, "sequence_id long, offset long, length long, ids binary")
+    found = {row.n_tokens: len(row.ids) // 4 for row in assemble_sequences(pieces, 9).collect()}
+    assert found == {1: 1, 3: 1_024, 512: 512, 513: 1_024, 1_024: 1_024}
+
+
 def test_sequences_are_assembled_and_padded(spark, encoder):
     docs = documents(spark, {i: prose(i, i) for i in range(20)})
     pieces = pack_documents(docs, encoder, 0, capacity=50, top_up=False)
