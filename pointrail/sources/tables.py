@@ -3,7 +3,7 @@
 Every write adds one numbered subfolder, a commit, by an atomic rename. A commit made for a
 micro-batch carries that batch's tag in its name, so a replayed batch finds its commit and adds
 nothing. Nothing is overwritten or deleted; readers work out which rows are current. A table has
-one writer at a time.
+one writer at a time, so a running stream lists its tables only until it has written to them.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.fan_in = fan_in
+        self._left_by_run: dict[str, list[_Commit]] = {}
 
     def has_commits(self, before: str | None = None) -> bool:
         """Whether anything was written at all, or ahead of the commit tagged ``before``."""
@@ -94,26 +95,35 @@ class Table:
         if any(commit.tag == tag for commit in commits):
             return
         number = commits[-1].last + 1 if commits else 0
+        commits = _live(commits, None)
         if self.key and number and not replaces:
-            self._merge_before(number, _live(commits, None))
-        self._add(conform(rows, self.schema), 0 if replaces else number, number, tag or "untagged")
+            commits += self._merge_before(number, commits)
+        first = 0 if replaces else number
+        commits.append(self._add(conform(rows, self.schema), first, number, tag or "untagged"))
+        run = _stream_run(self.spark)
+        self._left_by_run = {run: commits} if run else {}
 
-    def _merge_before(self, number: int, live: list[_Commit]) -> None:
+    def _merge_before(self, number: int, live: list[_Commit]) -> list[_Commit]:
         span = 1
         while number % (span * self.fan_in) == 0:
             span *= self.fan_in
         due = [commit for commit in live if commit.last >= number - span]
-        if len(due) > 1:
-            self._add(self._current_rows(due), due[0].first, due[-1].last, "merged")
+        if len(due) <= 1:
+            return []
+        return [self._add(self._current_rows(due), due[0].first, due[-1].last, "merged")]
 
-    def _add(self, rows: DataFrame, first: int, last: int, tag: str) -> None:
-        with self.folder.adding(_COMMIT_NAME.format(first=first, last=last, tag=tag)) as draft:
+    def _add(self, rows: DataFrame, first: int, last: int, tag: str) -> _Commit:
+        name = _COMMIT_NAME.format(first=first, last=last, tag=tag)
+        with self.folder.adding(name) as draft:
             self._save(rows, draft)
+        return _Commit(name, last, first, tag)
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
     def _commits(self) -> list[_Commit]:
+        if known := self._left_by_run.get(_stream_run(self.spark)):
+            return known
         found = self.folder.find("commit=*", _COMMIT_PATTERN)
         commits = (_Commit(name, int(last), int(first), tag) for name, last, first, tag in found)
         return sorted(commits, key=lambda commit: (commit.last, -commit.first))
@@ -154,6 +164,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def _stream_run(spark: SparkSession) -> str | None:
+    """Within a micro-batch, the id of its stream's run, which every restart changes."""
+    local = spark.sparkContext.getLocalProperty
+    return local("sql.streaming.queryId") and local("spark.jobGroup.id")
+
+
 def _live(commits: Sequence[_Commit], before: str | None) -> list[_Commit]:
     """The commits, up to the one tagged ``before``, that no later one stands in for."""
     live: list[_Commit] = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pointrail.plans.slicing import Slicing
 from pointrail.plans.tasks import run_together
 from pointrail.plans.workspace import cached
 from pointrail.sources.days import DayTable
+from pointrail.sources.tables import Table
 from pointrail.sources.topics import FolderTopic, Topic
 from pointrail.streaming.job import (
     TOPIC_ORDER,
@@ -111,14 +113,18 @@ class SingleShotDetector(GestureDetector):
 
     default_templates = staticmethod(calibrated_templates)
 
+    @cached_property
+    def last_events(self) -> Table:
+        """The point at which each source last had an event."""
+        return self.table("last_events", "source_id bigint, point_no bigint", "source_id")
+
     def report(self, matches: DataFrame, tag: str) -> None:
-        last_events = self.table("last_events", "source_id bigint, point_no bigint", "source_id")
         with cached(matches):
-            earlier = stored_for(last_events, matches, tag, ["source_id"])
+            earlier = stored_for(self.last_events, matches, tag, ["source_id"])
             kept = first_matches(union_all([matches, earlier]), self.size)
             super().report(kept.where(F.col("gesture").isNotNull()), tag)
         reported = self.events.written_by(tag).groupBy("source_id")
-        last_events.write(reported.agg(F.max("point_no").alias("point_no")), tag)
+        self.last_events.write(reported.agg(F.max("point_no").alias("point_no")), tag)
 
 
 class GestureAreas(StreamJob):

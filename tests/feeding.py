@@ -16,7 +16,7 @@ from pointrail.sources.inputs import MESSAGES, SCHEMAS, table_path
 from pointrail.sources.tables import Table
 from pointrail.sources.topics import FolderTopic
 from pointrail.streaming.job import StreamJob
-from tests.awkward import position_payload
+from tests.awkward import gesture_payload, position_payload
 from tests.support import at, write_parquet
 
 _ORDER = {"position_messages": "seq", "gesture_messages": "seq", "position_samples": "sample_id"}
@@ -50,6 +50,10 @@ class Feed:
 class LiveTopic:
     """A folder topic to which made-up positions are sent, one file at a time."""
 
+    @staticmethod
+    def payload(ms: int, seq: int) -> bytes:
+        return position_payload(ms, seq, seq)
+
     def __init__(self, spark, folder: Path, kind: type[FolderTopic] = FolderTopic):
         self.topic, self._folder, self._sent = kind(spark, str(folder), 1).create(), folder, 0
 
@@ -57,7 +61,7 @@ class LiveTopic:
         """Deliver (source, ms) pairs under the next seqs, or under the given ones."""
         seqs = seqs or range(self._sent, self._sent + len(points))
         messages = [
-            (seq, source, at(seq), position_payload(ms, seq, seq), None)
+            (seq, source, at(seq), self.payload(ms, seq), None)
             for seq, (source, ms) in zip(seqs, points)
         ]
         write_parquet(self._folder / "_draft", messages, MESSAGES)
@@ -78,6 +82,14 @@ class LiveTopic:
             query.stop()
 
 
+class LiveGestures(LiveTopic):
+    """A folder topic to which made-up gesture reports are sent."""
+
+    @staticmethod
+    def payload(ms: int, seq: int) -> bytes:
+        return gesture_payload(ms, "circle")
+
+
 def fail_after_batch(run) -> None:
     """Call ``run``, which dies when its batch is written but not yet in the checkpoint."""
     original = StreamJob._on_batch
