@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -74,7 +75,7 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def create(self) -> FolderTopic:
-        self._table().folder.create()
+        self._table.folder.create()
         return self
 
     def stream(self, after: Offsets | None = None) -> DataFrame:
@@ -91,7 +92,7 @@ class FolderTopic:
         return self.spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, order: Sequence[str], tag: str | None = None) -> None:
-        table, slicing = self._table(), Slicing.plan(messages, [], order)
+        table, slicing = self._table, Slicing.plan(messages, [], order)
         placed = slicing.numbered(messages, "_place")
         if slicing.cuts:
             placed = placed.repartitionById(len(slicing.cuts) + 1, SLICE)
@@ -106,8 +107,9 @@ class FolderTopic:
 
     def replay(self, recorded: DataFrame, tag: str) -> None:
         """Add messages that were recorded from another topic, as they are and once per ``tag``."""
-        self._table().write(recorded.repartitionByRange("seq"), tag)
+        self._table.write(recorded.repartitionByRange("seq"), tag)
 
+    @cached_property
     def _table(self) -> Table:
         return _MessageFiles(self.spark, self.path, MESSAGES)
 

@@ -8,12 +8,15 @@ import pytest
 from pointrail.sources.archive import Archive
 from pointrail.sources.days import DayTable
 from pointrail.sources.folders import Folder
+from pointrail.sources.inputs import SAMPLES, stream_files, table_path
 from pointrail.sources.tables import Table
+from pointrail.sources.topics import FolderTopic
 from pointrail.streaming.archiving import GestureIngest
 from pointrail.streaming.dashboard import HotZones
 from pointrail.streaming.gestures import GestureAreas
+from pointrail.streaming.publishing import PositionPublisher
 from pointrail.streaming.tracking import Deduplicator, Odometer, SessionTracker
-from tests.feeding import LiveGestures, LiveTopic
+from tests.feeding import Feed, LiveGestures, LiveTopic
 from tests.support import rows
 
 # With merges after every two writes, these batches come after one and two levels of merging.
@@ -68,6 +71,21 @@ def test_a_late_batch_costs_no_more_than_an_early_one(spark, tmp_path, costs, jo
     assert listed[0] and not listed[LATE]
 
 
+def test_a_publisher_lists_its_topic_only_in_its_first_batch(spark, awkward_dir, tmp_path, costs):
+    feed = Feed(awkward_dir, tmp_path / "data", "position_samples")
+    for share in (0.3, 0.6, 1.0):
+        feed.advance(share)
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    samples = stream_files(spark, table_path(feed.data_dir, "position_samples"), SAMPLES, 1)
+    PositionPublisher(spark, tmp_path / "output", topic).publish(samples)
+
+    _, listed = costs
+    assert [topic.path in listed[batch] for batch in range(3)] == [True, False, False]
+    assert len(list((tmp_path / "topic").glob("commit=*"))) == 3
+    seqs = [seq for (seq,) in rows(topic.read(), "seq")]
+    assert seqs == list(range(1, len(seqs) + 1))
+
+
 def test_a_restarted_job_sees_what_another_wrote_in_between(spark, tmp_path):
     live = LiveTopic(spark, tmp_path / "topic")
     first, second = (Odometer(spark, tmp_path / "output") for _ in range(2))
