@@ -2,8 +2,11 @@
 
 Each point is described by the steps around it: their pace, how much that pace surges, and how
 much their direction wobbles. Spark reduces all points to a histogram of these three, which has a
-fixed number of cells, and a mixture of four Gaussians is fitted to it. The fit is anchored to a
-rough sketch of each phase, which is what gives the components their names.
+fixed number of cells, and a mixture of four Gaussians is fitted to it. The fit starts from a rough
+sketch of each phase, which gives the components their names and fades as the data grows.
+
+About three points in four get the phase that a person would give them, and a third of the drawing
+points are missed. Where hand marks exist, :mod:`pointrail.learning.drawings` learns from them.
 """
 
 from __future__ import annotations
@@ -32,7 +35,10 @@ _SKETCH = {
     "drifting": ((2.0, 0.5, 0.8), (0.8, 0.1, 0.12)),
     "drawing": ((2.9, 0.3, 0.5), (0.6, 0.1, 0.22)),
 }
-_SKETCH_WEIGHT = 0.5
+# The points that each phase's sketch counts for.
+_SKETCH_POINTS = 1_000
+# Every phase is widened by this many bins, or resting would shrink to the perfectly still points.
+_BLUR_BINS = 2
 _FIT_STEPS = 30
 
 # Missing a drawing loses a gesture, while a false alarm only wastes some matching.
@@ -110,16 +116,17 @@ def _describe(points: DataFrame, slicing: Slicing) -> DataFrame:
 def _fit_mixture(features: np.ndarray, counts: np.ndarray) -> list[tuple]:
     """Expectation-maximisation on histogram cells, with the sketch as extra observations."""
     means, spreads = (np.array(part) for part in zip(*_SKETCH.values()))
-    anchor = _SKETCH_WEIGHT * max(counts.sum(), 1) / len(_SKETCH)
-    anchor_sums, anchor_squares = anchor * means, anchor * (means**2 + spreads**2)
+    sketch_sums, sketch_squares = _SKETCH_POINTS * means, _SKETCH_POINTS * (means**2 + spreads**2)
+    blur = _BLUR_BINS / _BINS * np.array(list(_FEATURES.values()))
     sizes = np.ones(len(_SKETCH))
     for _ in range(_FIT_STEPS):
         misfit = (((features[:, None] - means) / spreads) ** 2).sum(axis=2)
         density = sizes / spreads.prod(axis=1) * np.exp(-misfit / 2)
         members = (density * (counts / density.sum(axis=1))[:, None]).T
-        sizes = members.sum(axis=1) + anchor
-        means = (members @ features + anchor_sums) / sizes[:, None]
-        spreads = np.sqrt((members @ features**2 + anchor_squares) / sizes[:, None] - means**2)
+        sizes = members.sum(axis=1) + _SKETCH_POINTS
+        means = (members @ features + sketch_sums) / sizes[:, None]
+        variances = (members @ features**2 + sketch_squares) / sizes[:, None] - means**2
+        spreads = np.sqrt(variances + blur**2)
     return list(zip(_SKETCH, sizes / sizes.sum(), means, spreads))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pointrail.functions.shapes import to_paths
 from pointrail.functions.warping import pair_distances
-from pointrail.learning import anomalies, classifiers, medoids
+from pointrail.learning import anomalies, classifiers, medoids, phases
 from pointrail.learning.forecast import Forecaster
 from pointrail.learning.phases import PhaseModel
 from pointrail.operators.detection import detect_gestures
@@ -215,6 +215,32 @@ def test_drawing_covers_the_real_gestures_but_little_else(spark, data_dir, tmp_p
     assert [phase for _, phase in long_stretches] == ["resting", "drawing"]
 
 
+def test_phases_mostly_agree_with_the_hand_marks(spark, large_data_dir):
+    tables = open_tables(large_data_dir)
+    tables.register("stretches", models.movement_phases(spark, large_data_dir).toArrow())
+    agreement = tables.sql(
+        """
+        SELECT m.phase, avg((s.phase = m.phase)::INT)
+        FROM pointer_positions p
+        JOIN phase_labels m ON m.source_id = p.source_id AND p.ts BETWEEN m.start_ts AND m.end_ts
+        ASOF JOIN stretches s ON s.source_id = p.source_id AND p.ts >= s.start_ts
+        WHERE m.phase IN (SELECT phase FROM stretches)
+        GROUP BY ROLLUP (m.phase)
+        """
+    )
+    shares = dict(agreement.fetchall())
+    assert len(shares) == 5 and shares[None] >= 0.7 and min(shares.values()) >= 0.6, shares
+
+
+def test_the_sketch_of_the_phases_fades_as_the_data_grows():
+    centres = 0.9 * np.array([means for means, _ in phases._SKETCH.values()])
+    few, many = (
+        np.abs([means for _, _, means, _ in phases._fit_mixture(centres, np.full(4, n))] - centres)
+        for n in (10, 10**9)
+    )
+    assert few.max() > 0.3 and many.max() < 0.01
+
+
 @pytest.mark.parametrize("query", [models.movement_phases, models.unusual_sessions])
 def test_results_are_the_same_under_the_plans_for_huge_tables(spark, awkward_dir, request, query):
     plain = rows(query(spark, awkward_dir))
