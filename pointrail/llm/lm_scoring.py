@@ -9,8 +9,9 @@ The model has two parts, both counted over all training documents:
 
 "Frequent" means at least ``min_share`` of all tokens, so at most ``1 / min_share`` words, and as
 many sequences of each length, can be frequent. That bounds what is collected and broadcast. Only
-rare words are joined to the vocabulary, so the join has no frequent key. Words are told apart by
-a 64-bit hash.
+rare words are joined to the vocabulary, so the join has no frequent key unless the scored corpus is
+unlike the training one; that case is left to Spark's adaptive skew join. Words are told apart by a
+64-bit hash.
 """
 
 from __future__ import annotations
