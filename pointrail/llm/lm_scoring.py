@@ -1,23 +1,24 @@
 """Language-model scoring of documents with a probabilistic suffix tree over words.
 
 A text's tokens are its words (parted by ASCII white space, A-Z in lower case) and one end mark.
-The model has two parts, both counted over all training documents:
+The model has two parts. Both are counted over all training documents, grow with the corpus and
+stay distributed:
 
-* The vocabulary, a table of every word's count. It grows with the corpus and stays distributed.
+* The vocabulary, a table of every word's count.
 * The suffix tree. Its symbols are the frequent words, the end mark, and one symbol for all rare
   words, which share that symbol's probability in proportion to their counts plus one.
 
-"Frequent" means at least ``min_share`` of all tokens, so at most ``1 / min_share`` words, and as
-many sequences of each length, can be frequent. That bounds what is collected and broadcast. Only
-rare words are joined to the vocabulary, so the join has no frequent key unless the scored corpus is
-unlike the training one; that case is left to Spark's adaptive skew join. Words are told apart by a
-64-bit hash.
+"Frequent" means seen ``min_count`` times, in a corpus of any size. The commonest rows of each table,
+its head, are broadcast and all others are joined. So those joins have no very frequent key, unless
+the scored corpus is unlike the training one or a key slips through a filter; these cases are left
+to Spark's adaptive skew join. Words and sequences are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,34 +26,56 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointrail.llm.batches import (
     Batches,
+    binary_array,
     columns,
     count_per_row,
+    flat_bytes,
     list_array,
     offsets_of,
+    ranges,
     run_offsets,
+    run_starts,
     sliced,
+    struct_array,
 )
 from pointrail.llm.corpus import identified, ids_and_texts, on_all_cores
-from pointrail.llm.suffix_tree import END, Grams, SuffixTree, candidate_keys, fit_tree
-from pointrail.llm.words import LOWER_CASE, Words, mix
-from pointrail.plans.workspace import scratch, stored
+from pointrail.llm.key_filter import KeyFilter, key_filter
+from pointrail.llm.suffix_tree import (
+    END,
+    SuffixTree,
+    candidate_grams,
+    fit_tree,
+    keys_of,
+    sequence_keys,
+)
+from pointrail.llm.words import LOWER_CASE, Words
+from pointrail.plans.literals import local_table
+from pointrail.plans.workspace import Store, scratch, stored
 
 RARE = 1
 _FIRST_WORD = 2
 
+# Words are numbered by falling count in this many interleaved lanes, so no task sorts them all.
+_LANES = 4_096
+
 # Keys that a task counts together before the shuffle, and that one group sums after it.
-_KEYS_AT_ONCE = 1 << 22
+_KEYS_AT_ONCE = 1 << 21
 _TOKENS_PER_SHARD = 1 << 20
 _MIN_SHARDS = 64
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_DRAFT = (
+    "doc_id long, symbols binary, n_known long, log_counts double, "
+    "others array<struct<place: int, word: long>>"
+)
 _SCORED = (
-    "doc_id long, n_tokens long, n_known long, base_score double, score double, "
-    "rare_words array<long>"
+    "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>"
 )
 
 
@@ -60,69 +83,76 @@ _SCORED = (
 class TreeSettings:
     """How the tree is grown.
 
-    Contexts have up to ``max_depth`` tokens. A word or sequence is a candidate if it makes up
-    ``min_share`` of the tokens and occurs ``min_count`` times. ``prior`` and ``min_gain`` set the
-    smoothing and the divergence test; see :func:`pointrail.llm.suffix_tree.fit_tree`.
+    Contexts have up to ``max_depth`` tokens. A word or sequence is a candidate if it occurs
+    ``min_count`` times. ``prior`` and ``min_gain`` set the smoothing and the divergence test; see
+    :func:`pointrail.llm.suffix_tree.fit_tree`.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 8
     prior: float = 500.0
     min_gain: float = 4.0
 
 
+@dataclass(frozen=True)
+class BroadcastSizes:
+    """The most that is sent to every task to spare it joins. No score depends on these."""
+
+    words: int = 1 << 18
+    sequences: int = 1 << 19
+    filter_slots: int = 1 << 22
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted model.
 
-    ``words`` are the hashes of the frequent words, ``rare_words`` is the table of all others, and
-    ``rare_weight`` is the sum of their counts plus one each, and one more for an unseen word.
+    ``vocabulary`` has the hash (``word``), ``count`` and ``symbol`` of every word. ``total_weight``
+    is the sum of all tokens' counts plus one each, and one more for an unseen word.
     """
 
     tree: SuffixTree
-    words: pd.Index
-    rare_words: DataFrame
-    rare_weight: int
+    vocabulary: DataFrame
+    total_weight: int
+    n_texts: int
     n_tokens: int
 
 
-def train_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame,
+    settings: TreeSettings = TreeSettings(),
+    sizes: BroadcastSizes = BroadcastSizes(),
+) -> LanguageModel:
     """Count the tokens of all ``docs``, then their sequences length by length, and fit the tree.
 
     Odd rows are treated as in :func:`score_documents`. Without documents, the model knows no token
     and gives each the probability 1.
     """
-    texts = on_all_cores(ids_and_texts(identified(docs))).select("text")
-    vocabulary = stored(
-        texts.mapInArrow(_word_counts, "word long, count long")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count")),
-        "vocabulary",
-    )
-    n_texts = texts.count()
-    n_words, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    n_tokens = n_words + n_texts
-    least = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
-
-    frequent = vocabulary.where(F.col("count") >= least).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    hashes, word_counts = columns(frequent, "word", "count")
-    words = pd.Index(hashes)
-    counts = np.append([n_texts, n_words - word_counts.sum()], word_counts)
-    weights = counts + 1
-    weights[RARE] += n_distinct - len(words)
-
-    grams: list[Grams] = []
-    while len(grams) < settings.max_depth and (not grams or len(grams[-1].keys)):
-        grams.append(_frequent_grams(texts, words, tuple(grams), least, n_tokens))
-    root = weights / (n_tokens + n_distinct + min(n_texts, 1) + 1)
-    tree = fit_tree(root, counts, grams, settings.prior, settings.min_gain)
-    rare_words = vocabulary.where(F.col("count") < least)
-    return LanguageModel(tree, words, rare_words, int(weights[RARE]), n_tokens)
-
-
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    spark, texts = docs.sparkSession, on_all_cores(ids_and_texts(identified(docs)))
+    with _releasing_shuffles(spark), scratch(spark, "tree-counts") as store:
+        vocabulary = _vocabulary(texts, settings.min_count)
+        n_texts = texts.count()
+        root, n_tokens, total_weight = _root(vocabulary, n_texts)
+
+        with scratch(spark, "tree-drafts") as briefly:
+            drafts = _looked_up(texts, vocabulary, sizes.words, briefly).select("symbols", "found")
+            encoded = store(drafts.mapInArrow(_encoded, "symbols binary"))
+
+        grams: list[DataFrame] = []
+        filters: list[KeyFilter] = []
+        while len(grams) < settings.max_depth and not (grams and grams[-1].isEmpty()):
+            if grams:
+                filters.append(key_filter(grams[-1], sizes.filter_slots))
+            shared = spark.sparkContext.broadcast(tuple(filters))
+            grams.append(store(_frequent_grams(encoded, shared, settings.min_count, n_tokens)))
+            shared.unpersist()
+        tree = fit_tree(root, grams, settings.prior, settings.min_gain)
+    return LanguageModel(tree, vocabulary, total_weight, n_texts, n_tokens)
+
+
+def score_documents(
+    docs: DataFrame, model: LanguageModel, sizes: BroadcastSizes = BroadcastSizes()
+) -> DataFrame:
     """The log10 probability of every document.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (by the
@@ -132,112 +162,260 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ignored, and no documents give no rows. Rows without an id are left out, and rows with one id
     are one document.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.tree, model.words))
-    score = partial(_tree_scores, shared, model.rare_weight, model.n_tokens > 0)
-    with scratch(docs.sparkSession, "tree-scores") as store:
-        scored = store(on_all_cores(ids_and_texts(identified(docs))).mapInArrow(score, _SCORED))
-        rare = (
-            scored.select("doc_id", F.explode("rare_words").alias("word"))
-            .join(model.rare_words, "word")
+    spark, texts = docs.sparkSession, on_all_cores(ids_and_texts(identified(docs)))
+    weights = model.tree.weights
+    in_head = F.col("count") > _count_below_head(weights, sizes.sequences)
+    head = columns(weights.where(in_head).select("key", "weight").toArrow(), "key", "weight")
+    shared = spark.sparkContext.broadcast((*head, key_filter(weights, sizes.filter_slots)))
+    score = partial(_tree_scores, shared, model.tree.depth, model.total_weight, model.n_texts)
+    with _releasing_shuffles(spark), scratch(spark, "tree-scores") as store:
+        with scratch(spark, "tree-drafts") as briefly:
+            drafts = _looked_up(texts, model.vocabulary, sizes.words, briefly)
+            scored = store(drafts.mapInArrow(score, _SCORED))
+        rest = (
+            scored.select("doc_id", F.explode("others").alias("key"))
+            .join(weights.where(~in_head).hint("merge"), "key")
             .groupBy("doc_id")
-            .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + 1)).alias("weight"))
+            .agg(F.sum("weight").alias("weight"))
         )
-        result = scored.join(rare, "doc_id", "left").select(
+        result = scored.join(rest.hint("merge"), "doc_id", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.zeroifnull("seen")).alias("n_known"),
-            (F.col("base_score") + F.zeroifnull("weight")).alias("base_score"),
+            "n_known",
+            "base_score",
             (F.col("score") + F.zeroifnull("weight")).alias("score"),
         )
         return stored(result, "document-scores")
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark release a query's shuffle output when it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _vocabulary(texts: DataFrame, min_count: int) -> DataFrame:
+    """Every ``word`` with its ``count`` and ``symbol``. Commoner words tend to lower symbols."""
+    lane, is_frequent = F.pmod("word", _LANES), F.col("count") >= min_count
+    rank = F.row_number().over(Window.partitionBy(lane).orderBy(F.desc("count"), "word"))
+    symbol = ((rank.cast("long") - 1) * _LANES + lane + _FIRST_WORD).cast("int")
+    counts = (
+        texts.select("text")
+        .mapInArrow(_word_counts, "word long, count long")
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+    )
+    numbered = counts.withColumn("symbol", F.when(is_frequent, symbol).otherwise(RARE))
+    return stored(numbered, "vocabulary")
+
+
+def _root(vocabulary: DataFrame, n_texts: int) -> tuple[DataFrame, int, int]:
+    """Every symbol's count and add-one probability, the number of tokens, and the total weight."""
+    is_rare = F.col("symbol") == RARE
+    n_words, n_distinct, n_rare, n_distinct_rare = vocabulary.agg(
+        F.zeroifnull(F.sum("count")),
+        F.count("*"),
+        F.zeroifnull(F.sum(F.when(is_rare, F.col("count")))),
+        F.count_if(is_rare),
+    ).first()
+    n_tokens = n_words + n_texts
+    total_weight = n_tokens + n_distinct + min(n_texts, 1) + 1
+    marks = [(END, n_texts, n_texts + 1), (RARE, n_rare, n_rare + n_distinct_rare + 1)]
+    root = (
+        local_table(vocabulary.sparkSession, marks, "key long, count long, weight long")
+        .union(vocabulary.where(~is_rare).select("symbol", "count", F.col("count") + 1))
+        .select("key", "count", (F.col("weight") / total_weight).alias("probability"))
+    )
+    return root, n_tokens, total_weight
+
+
+def _looked_up(texts: DataFrame, vocabulary: DataFrame, head_size: int, store: Store) -> DataFrame:
+    """Each text's ``symbols`` as far as the head has them, and those ``found`` by a join.
+
+    ``n_known`` counts its words that are in the vocabulary, and ``log_counts`` sums the log10 of
+    their counts plus one.
+    """
+    in_head = F.col("symbol").between(_FIRST_WORD, _FIRST_WORD + head_size - 1)
+    head = vocabulary.where(in_head).toArrow().sort_by("symbol")
+    shared = texts.sparkSession.sparkContext.broadcast(columns(head, "word", "symbol", "count"))
+    drafts = store(texts.mapInArrow(partial(_drafts, shared), _DRAFT))
+    shared.unpersist()
+    own_symbol = F.when(F.col("symbol") != RARE, F.struct("place", "symbol"))
+    rest = (
+        drafts.select("doc_id", F.inline("others"))
+        .join(vocabulary.where(~in_head).hint("merge"), "word")
+        .groupBy("doc_id")
+        .agg(
+            F.count("*").alias("seen"),
+            F.sum(F.log10(F.col("count") + 1)).alias("weight"),
+            F.collect_list(own_symbol).alias("found"),
+        )
+    )
+    return drafts.join(rest.hint("merge"), "doc_id", "left").select(
+        "doc_id",
+        "symbols",
+        "found",
+        (F.col("n_known") + F.zeroifnull("seen")).alias("n_known"),
+        (F.col("log_counts") + F.zeroifnull("weight")).alias("log_counts"),
+    )
+
+
 def _frequent_grams(
-    texts: DataFrame, words: pd.Index, shorter: tuple[Grams, ...], least: int, n_tokens: int
-) -> Grams:
+    encoded: DataFrame, filters: Broadcast, min_count: int, n_tokens: int
+) -> DataFrame:
     """Count the next longer sequences. Partial counts travel as arrays, one row per shard."""
+    length = len(filters.value) + 2
 
     def frequent_in_shard(parts: pa.Table) -> pa.Table:
-        keys, counts = (parts[name].combine_chunks().flatten() for name in ("keys", "counts"))
-        codes, distinct = pd.factorize(keys.to_numpy())
-        totals = np.bincount(codes, counts.to_numpy()).astype(np.int64)
-        return pa.table({"key": distinct, "count": totals}).filter(totals >= least)
-
-    spark = texts.sparkSession
-    n_shards = max(_MIN_SHARDS, n_tokens // _TOKENS_PER_SHARD)
-    shared = spark.sparkContext.broadcast((words, shorter))
-    count = partial(_gram_counts, shared, n_shards)
-    frequent = (
-        texts.mapInArrow(count, "shard long, keys array<long>, counts array<int>")
+        grams = flat_bytes(parts["grams"])[0].view(np.int32).reshape(-1, length)
+        keys, grams, counts = _summed(grams, flat_bytes(parts["counts"])[0].view(np.int32))
+        chosen = counts >= min_count
+        return pa.table(
+            {
+                "key": keys[chosen],
+                "count": counts[chosen],
+                "context": keys_of(grams[chosen, :-1]),
+                "suffix": keys_of(grams[chosen, 1:]),
+            }
+        )
+
+    count = partial(_gram_counts, filters, max(_MIN_SHARDS, n_tokens // _TOKENS_PER_SHARD))
+    return (
+        encoded.mapInArrow(count, "shard long, grams binary, counts binary")
         .groupBy("shard")
-        .applyInArrow(frequent_in_shard, "key long, count long")
-        .toArrow()
+        .applyInArrow(frequent_in_shard, "key long, count long, context long, suffix long")
     )
-    shared.unpersist()
-    keys, counts = columns(frequent.sort_by("key"), "key", "count")
-    return Grams(pd.Index(keys), counts)
+
+
+def _count_below_head(table: DataFrame, head_size: int) -> int:
+    """The least ``count`` that at most ``head_size`` rows exceed."""
+    for count, n_rows in sorted(table.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        head_size -= n_rows
+        if head_size < 0:
+            return count
+    return 0
 
 
 def _word_counts(batches: Batches) -> Batches:
     hashes = (Words(batch["text"], LOWER_CASE).hashes.view(np.int64) for batch in sliced(batches))
-    for word, count in _tallies(hashes):
+    for some in _gathered(hashes):
+        word, count = np.unique(some, return_counts=True)
         yield from pa.table({"word": word, "count": count}).to_batches(1 << 16)
 
 
-def _gram_counts(shared: Broadcast, n_shards: int, batches: Batches) -> Batches:
-    words, shorter = shared.value
-    symbols = (_symbols(Words(batch["text"], LOWER_CASE), words) for batch in sliced(batches))
-    candidates = (candidate_keys(some, _FIRST_WORD + len(words), shorter) for some in symbols)
-    for keys, counts in _tallies(candidates):
-        shard = (mix(keys) % n_shards).astype(np.min_scalar_type(n_shards))
-        order = np.argsort(shard, kind="stable")
-        offsets = run_offsets(shard[order])
+def _gram_counts(filters: Broadcast, n_shards: int, batches: Batches) -> Batches:
+    texts = (flat_bytes(batch["symbols"])[0] for batch in sliced(batches, by="symbols"))
+    for some in _gathered(candidate_grams(raw.view(np.int32), filters.value) for raw in texts):
+        keys, grams, counts = _summed(some, np.ones(len(some), np.int8))
+        shard = (keys >> 32) * n_shards >> 32
+        offsets = run_offsets(shard)
         yield pa.record_batch(
             {
-                "shard": shard[order[offsets[:-1]]].astype(np.int64),
-                "keys": list_array(keys[order], offsets),
-                "counts": list_array(counts[order].astype(np.int32), offsets),
+                "shard": shard[offsets[:-1]],
+                "grams": binary_array(grams.ravel(), offsets * grams.shape[1]),
+                "counts": binary_array(counts.astype(np.int32), offsets),
             }
         )
 
 
-def _tallies(arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct values and their counts, for a bounded number of values at a time."""
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, with their sequences and summed counts."""
+    keys = keys_of(grams)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = run_starts(keys)
+    totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
+    return keys[starts], grams.take(order[starts], axis=0), totals
+
+
+def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same rows, a bounded number at a time."""
     held, size = [], 0
     for values in arrays:
         held.append(values)
         size += len(values)
         if size >= _KEYS_AT_ONCE:
             merged, held, size = np.concatenate(held), [], 0
-            yield np.unique(merged, return_counts=True)
+            yield merged
     if size:
-        yield np.unique(np.concatenate(held), return_counts=True)
+        yield np.concatenate(held)
+
+
+def _drafts(shared: Broadcast, batches: Batches) -> Batches:
+    """Texts as symbols, in which every word outside the head is taken for unseen, and those words."""
+    hashes, symbols, counts = shared.value
+    # The place -1 of a word outside the head picks what is appended here.
+    symbols, logs = np.append(symbols, np.int32(RARE)), np.log10(np.append(counts, 0) + 1)
+    head = pd.Index(hashes)
+    for batch in sliced(batches):
+        words = Words(batch["text"], LOWER_CASE)
+        at = head.get_indexer(words.hashes.view(np.int64))
+        is_other = at < 0
+        n_others = count_per_row(is_other, words.offsets)
+        others = struct_array(
+            place=ranges(0, words.counts)[is_other].astype(np.int32),
+            word=words.hashes[is_other].view(np.int64),
+        )
+        ends, offsets = words.offsets[1:], offsets_of(words.counts + 1)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "symbols": binary_array(np.insert(symbols[at], ends, END), offsets),
+                "n_known": words.counts - n_others,
+                "log_counts": np.add.reduceat(np.insert(logs[at], ends, 0), offsets[:-1]),
+                "others": list_array(others, offsets_of(n_others)),
+            }
+        )
+
 
+def _symbols(drafts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of whole texts, with those that the join found filled in, and their offsets."""
+    raw, bounds = flat_bytes(drafts["symbols"])
+    symbols = raw.view(np.int32).copy()
+    offsets, found = bounds // symbols.itemsize, drafts["found"]
+    place, symbol = (field.to_numpy() for field in found.flatten().flatten())
+    symbols[np.repeat(offsets[:-1], found.value_lengths().fill_null(0).to_numpy()) + place] = symbol
+    return symbols, offsets
 
-def _symbols(words: Words, frequent: pd.Index) -> np.ndarray:
-    """The symbols of whole texts. The place -1 of a word that is not frequent becomes RARE."""
-    symbols = frequent.get_indexer(words.hashes.view(np.int64)) + _FIRST_WORD
-    return np.insert(symbols, words.offsets[1:], END)
+
+def _encoded(batches: Batches) -> Batches:
+    for batch in sliced(batches, by="symbols"):
+        yield pa.record_batch({"symbols": binary_array(*_symbols(batch))})
 
 
 def _tree_scores(
-    shared: Broadcast, rare_weight: int, is_trained: bool, batches: Batches
+    shared: Broadcast, depth: int, total_weight: int, n_texts: int, batches: Batches
 ) -> Batches:
-    """Scores in which every rare word is taken for unseen, and those words."""
-    tree, frequent = shared.value
-    for batch in sliced(batches):
-        words = Words(batch["text"], LOWER_CASE)
-        symbols, offsets = _symbols(words, frequent), offsets_of(words.counts + 1)
-        n_rare = count_per_row(symbols == RARE, offsets)
-        rare_words = words.hashes[symbols[symbols != END] == RARE].view(np.int64)
-        unseen = -math.log10(rare_weight) * n_rare
+    """Scores by the head of the tree, and the keys of other sequences that it may have."""
+    head_keys, head_weights, in_tree = shared.value
+    head, weights = pd.Index(head_keys), np.append(head_weights, 0)
+    for batch in sliced(batches, by="symbols"):
+        symbols, offsets = _symbols(batch)
+        gained, other_ends, other_keys = np.zeros(len(symbols)), [], []
+        for ends, keys in sequence_keys(symbols, depth):
+            passed = np.flatnonzero(in_tree.may_hold(keys))
+            ends, keys = ends[passed], keys[passed]
+            at = head.get_indexer(keys)
+            gained[ends] += weights[at]
+            other_ends.append(ends[at < 0])
+            other_keys.append(keys[at < 0])
+        ends, keys = np.concatenate(other_ends), np.concatenate(other_keys)
+        order = np.argsort(ends, kind="stable")
+        n_known, log_counts = columns(batch, "n_known", "log_counts")
+        n_tokens = np.diff(offsets)
+        base = log_counts + math.log10(n_texts + 1) - n_tokens * math.log10(total_weight)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "n_tokens": words.counts + 1,
-                "n_known": words.counts - n_rare + is_trained,
-                "base_score": np.add.reduceat(tree.log_root[symbols], offsets[:-1]) + unseen,
-                "score": np.add.reduceat(tree.log_probabilities(symbols), offsets[:-1]) + unseen,
-                "rare_words": list_array(rare_words, offsets_of(n_rare)),
+                "n_tokens": n_tokens,
+                "n_known": n_known + (n_texts > 0),
+                "base_score": base,
+                "score": base + np.add.reduceat(gained, offsets[:-1]),
+                "others": list_array(keys[order], np.searchsorted(ends[order], offsets)),
             }
         )

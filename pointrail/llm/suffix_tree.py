@@ -1,18 +1,23 @@
-"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996): fitting it and scoring with it.
+"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996) as a table, fitted by joins.
 
 Symbols are small integers. :data:`END` closes every text and also stands before its first symbol,
-and no context reaches back beyond it.
+and no context reaches back beyond it. A sequence of symbols is known by a 64-bit key; the key of a
+single symbol is that symbol.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pointrail.llm.key_filter import KeyFilter
 from pointrail.llm.words import placed
+from pointrail.plans.workspace import scratch, stored
 
 END = 0
 
@@ -20,117 +25,124 @@ _TINY = 1e-300
 
 
 @dataclass(frozen=True)
-class Grams:
-    """The frequent symbol sequences of one length, from two on, and their ``counts``.
+class SuffixTree:
+    """The ``n_states`` retained contexts, the empty one included, of up to ``depth`` symbols.
 
-    A key is ``prefix * n_symbols + last``, where ``prefix`` is the place of all but the last
-    symbol among the sequences that are one shorter.
+    A state lists its frequent successors. Any other symbol gets the probability that the next
+    shorter state gives it, times the state's escape weight. So each state multiplies what the
+    shorter ones say by a factor, and ``weights`` holds the log10 of these factors by sequence, as
+    ``key``, ``count`` and ``weight``. The log10 probability of a text by its longest suffix states
+    is that by the root plus the weights of all sequences in it, looked up in any order.
     """
 
-    keys: pd.Index
-    counts: np.ndarray
+    weights: DataFrame
+    n_states: int
+    depth: int
 
 
-@dataclass(frozen=True)
-class Level:
-    """The states whose contexts have one length, and what they predict, both found by hash.
+def sequence_keys(symbols: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For lengths from 1 to ``depth + 1``, where the sequences of whole texts end, and their keys."""
+    continues = _shifted(symbols, END) != END
+    keys, fits = symbols.astype(np.int64), np.ones(len(symbols), bool)
+    yield np.arange(len(symbols)), keys
+    for _ in range(depth):
+        keys = _longer(_shifted(keys, END), symbols)
+        yield np.flatnonzero(fits), keys[fits]
+        fits = continues & _shifted(fits, False)
 
-    A state lists the log10 probability of its frequent successors. Any other symbol gets the
-    probability that the next shorter state gives it, times the state's escape weight.
-    """
 
-    contexts: pd.Index
-    log_escape: np.ndarray
-    successors: pd.Index
-    log_probability: np.ndarray
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """The key of each row of symbols."""
+    return reduce(_longer, grams.T[1:], grams[:, 0].astype(np.int64))
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """The log10 probabilities of the symbols without any context, and the deeper states."""
-
-    log_root: np.ndarray
-    levels: tuple[Level, ...]
-
-    @property
-    def n_states(self) -> int:
-        """How many contexts were retained, the empty one included."""
-        return 1 + sum(len(level.contexts) for level in self.levels)
-
-    def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """The log10 probability of each symbol of whole texts, by its longest suffix state."""
-        result = self.log_root[symbols]
-        previous = _shifted(symbols, END)
-        history = np.zeros(len(symbols), np.uint64)
-        for level in self.levels:
-            context = _longer(history, previous)
-            state = level.contexts.get_indexer(context)
-            at = np.flatnonzero(state >= 0)
-            listed = level.successors.get_indexer(_longer(context[at], symbols[at]))
-            result[at] += level.log_escape[state[at]]
-            result[at[listed >= 0]] = level.log_probability[listed[listed >= 0]]
-            history = np.where(previous == END, 0, _shifted(context, 0))
-        return result
-
-
-def candidate_keys(symbols: np.ndarray, n_symbols: int, grams: Sequence[Grams]) -> np.ndarray:
-    """The keys of the next longer sequences in whole texts whose two shorter parts are frequent."""
-    previous = _shifted(symbols, END)
-    keys, ends = previous * n_symbols + symbols, np.arange(len(symbols))
-    for shorter in grams:
-        node = np.full(len(symbols), -1)
-        node[ends] = shorter.keys.get_indexer(keys)
-        prefix = _shifted(node, -1)
-        ends = np.flatnonzero((prefix >= 0) & (node >= 0) & (previous != END))
-        keys = prefix[ends] * n_symbols + symbols[ends]
-    return keys
+def candidate_grams(symbols: np.ndarray, frequent: Sequence[KeyFilter]) -> np.ndarray:
+    """The next longer sequences in whole texts whose two shorter parts may be frequent, as rows.
+
+    ``frequent`` has a filter for each length from two on that was counted already.
+    """
+    padded = np.insert(symbols, 0, END)
+    ends, keys = np.arange(1, len(padded)), _longer(padded[:-1].astype(np.int64), symbols)
+    for shorter in frequent:
+        passed = np.flatnonzero(shorter.may_hold(keys))
+        ends, keys = ends[passed], keys[passed]
+        grows = np.flatnonzero((np.diff(ends) == 1) & (padded[ends[:-1]] != END))
+        ends = ends[grows] + 1
+        keys = _longer(keys[grows], padded[ends])
+    return np.stack([padded[ends - back] for back in range(len(frequent) + 1, -1, -1)], axis=1)
 
 
 def fit_tree(
-    root: np.ndarray, counts: np.ndarray, grams: Sequence[Grams], prior: float, min_gain: float
+    root: DataFrame, grams: Sequence[DataFrame], prior: float, min_gain: float
 ) -> SuffixTree:
-    """Grow the tree from the ``root`` distribution and the ``counts`` of symbols and ``grams``.
+    """Grow the tree from the ``key``, ``count`` and ``probability`` of the ``root``'s symbols.
+
+    ``grams`` are the frequent sequences of each length from two on: their ``key`` and ``count``,
+    and the keys of all but their last symbol (``context``) and all but their first (``suffix``).
 
     A context's distribution is smoothed with ``prior`` pseudo-counts from that of its suffix. The
     context is retained if its count times the Kullback-Leibler divergence between the two is at
     least ``min_gain`` nats per listed successor. A longer context may pass where its suffix fails.
     """
-    n_symbols = len(root)
-    hashes = _longer(np.zeros(n_symbols, np.uint64), np.arange(n_symbols))
-    probability, suffixes, keys = root, np.zeros(n_symbols, np.int64), pd.RangeIndex(n_symbols)
-    levels = []
-    for longer in grams:
-        context, symbol = np.divmod(longer.keys.to_numpy(), n_symbols)
-        suffixes = keys.get_indexer(suffixes[context] * n_symbols + symbol)
-        inherited = probability[suffixes]
-        own = (longer.counts + prior * inherited) / (counts[context] + prior)
-
-        n_listed, own_mass, inherited_mass, divergence = (
-            np.bincount(context, weights, len(counts))
-            for weights in (None, own, inherited, own * np.log(own / inherited))
-        )
-        rest = np.maximum(1 - own_mass, _TINY)
-        escape = rest / np.maximum(1 - inherited_mass, _TINY)
-        gain = counts * (divergence + rest * np.log(escape))
-        is_state = (n_listed > 0) & (gain >= min_gain * n_listed)
-
-        is_listed, successors = is_state[context], _longer(hashes[context], symbol)
-        levels.append(
-            Level(
-                pd.Index(hashes[is_state]),
-                np.log10(escape[is_state]),
-                pd.Index(successors[is_listed]),
-                np.log10(own[is_listed]),
+    own, inherited, escape = F.col("own"), F.col("inherited"), F.col("escape")
+    shorter, n_states = root, 1
+    factors = root.select("key", "count", F.lit(1.0).alias("factor")).limit(0)
+    # Each step is stored, so that Spark is free to divide a context with very many successors.
+    with scratch(root.sparkSession, "tree-levels") as store:
+        for longer in grams:
+            smoothed = store(
+                longer.join(_side(shorter, suffix="key", inherited="probability"), "suffix")
+                .join(_side(shorter, context="key", seen="count"), "context")
+                .withColumn("own", (F.col("count") + prior * inherited) / (F.col("seen") + prior))
+            )
+            states = store(_states(smoothed, min_gain))
+            escapes = _side(states, context="key", escape="factor")
+            shorter = store(
+                smoothed.join(escapes, "context", "left").select(
+                    "key",
+                    "count",
+                    F.when(escape.isNull(), inherited).otherwise(own).alias("probability"),
+                    (own / inherited).alias("lift"),
+                    "escape",
+                )
             )
+            listed = shorter.where(escape.isNotNull())
+            # A listed successor takes back the escape weight that its context gives to all.
+            factor = F.explode(F.array("lift", 1 / escape))
+            factors = factors.union(states).union(listed.select("key", "count", factor))
+            n_states += states.count()
+        weights = factors.groupBy("key").agg(
+            F.max("count").alias("count"), F.sum(F.log10("factor")).alias("weight")
         )
-        probability = np.where(is_listed, own, inherited)
-        hashes, counts, keys = successors, longer.counts, longer.keys
-    return SuffixTree(np.log10(root), tuple(levels))
+        return SuffixTree(stored(weights, "suffix-tree"), n_states, len(grams))
+
+
+def _states(smoothed: DataFrame, min_gain: float) -> DataFrame:
+    """The contexts that pass the divergence test, with their escape weight as ``factor``."""
+    own, inherited = F.col("own"), F.col("inherited")
+    rest = F.greatest(1 - F.sum(own), F.lit(_TINY))
+    escape = rest / F.greatest(1 - F.sum(inherited), F.lit(_TINY))
+    gain = F.max("seen") * (F.sum(own * F.log(own / inherited)) + rest * F.log(escape))
+    return (
+        smoothed.groupBy(F.col("context").alias("key"))
+        .agg(
+            F.max("seen").alias("count"),
+            escape.alias("factor"),
+            (gain >= min_gain * F.count("*")).alias("is_state"),
+        )
+        .where("is_state")
+        .drop("is_state")
+    )
+
+
+def _side(rows: DataFrame, **names: str) -> DataFrame:
+    """Some columns under new names, for a join in which they are never broadcast."""
+    return rows.select(*names.values()).toDF(*names).hint("merge")
 
 
-def _longer(hashes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The hashes of sequences with one more symbol at their end; 0 is the empty sequence."""
-    return placed(hashes, symbols + 1)
+def _longer(keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The keys of sequences with one more symbol at their end."""
+    return placed(keys.view(np.uint64), symbols + 1).view(np.int64)
 
 
 def _shifted(values: np.ndarray, first: int) -> np.ndarray:

@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
+from pointrail.llm import lm_scoring
 from pointrail.llm.lm_scoring import TreeSettings, score_documents, train_language_model
 from pointrail.llm.queries import suffix_tree_scores
 from tests.llm.corpora import by_id, documents, given_column, lower, words_of
@@ -97,6 +99,30 @@ def test_scores_equal_a_plain_tree_and_long_contexts_pay(spark, tiny_batches):
     assert sum(row["base_score"] for row in scores.values()) < totals[0] < totals[1] - 40
 
 
+@pytest.mark.parametrize("most", [(0, 0, 1), (2_000, 9, 4)])
+def test_scores_do_not_depend_on_what_is_broadcast(spark, tiny_batches, most):
+    training, unseen = {i: phrases(i) for i in range(300)}, {i: phrases(i) for i in range(300, 360)}
+    settings, sizes = TreeSettings(prior=5.0), lm_scoring.BroadcastSizes(*most)
+    model = train_language_model(documents(spark, training), settings, sizes)
+    scores = by_id(score_documents(documents(spark, unseen), model, sizes))
+    expected = plain_tree(training.values(), settings)
+    assert_unigram_columns(scores, unseen, training.values())
+    assert {i: row["score"] for i, row in scores.items()} == pytest.approx(
+        {i: expected(text) for i, text in unseen.items()}
+    )
+
+
+def test_a_phrase_is_learned_however_much_unrelated_text_there_is(spark):
+    # Made up for the test: eight copies of a phrase among nine million tokens of filler.
+    phrase = "quick brown fox jumps"
+    text = F.when(F.col("id") < 8, phrase).otherwise(F.repeat(F.lit("a "), 9_000))
+    docs = spark.range(1_008).select(F.col("id").alias("doc_id"), text.alias("text"))
+    model = train_language_model(docs, TreeSettings(prior=5.0))
+    scores = by_id(score_documents(documents(spark, {1: phrase, 2: "fox quick jumps brown"}), model))
+    assert scores[1]["base_score"] == pytest.approx(scores[2]["base_score"])
+    assert scores[1]["score"] > scores[2]["score"] + 10
+
+
 def test_contexts_that_tell_nothing_are_not_retained(spark):
     draw = random.Random(0)
     texts = {i: " ".join(draw.choices("abcde", k=2_000)) for i in range(5)}
