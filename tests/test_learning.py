@@ -15,6 +15,7 @@ from pointrail.operators.detection import detect_gestures
 from pointrail.operators.strokes import nearest_templates
 from pointrail.operators.templates import TEMPLATES, load_templates
 from pointrail.plans.joins import union_all
+from pointrail.plans.literals import local_table
 from pointrail.queries import gestures, models, plain_sql
 from pointrail.queries.loading import recorded_strokes
 from pointrail.sources.tables import Table
@@ -173,6 +174,15 @@ def test_no_member_of_a_large_cluster_is_a_much_better_medoid(spark, large_data_
         assert totals.min() >= 0.85 * clusters[medoid][1]
 
 
+def test_a_better_medoid_is_found_outside_the_panel_and_the_nominees(spark):
+    # Lines that are shifted round a ring are all equally good, and the unshifted one a fifth better.
+    shifts = np.append(20 * np.exp(2j * np.pi * np.arange(200) / 200), 0)
+    lines = [(n, [s.real - 50, s.real + 50], [s.imag] * 2) for n, s in enumerate(shifts.tolist())]
+    strokes = local_table(spark, lines, "stroke_id long, xs array<double>, ys array<double>")
+    search = medoids.Search(seed_sample=1, panel_size=1, nominees=1)
+    assert [medoid.template_id for medoid in medoids.find_medoids(strokes, 1, search)] == [200]
+
+
 def test_medoids_do_not_depend_on_partitioning(spark, small_data_dir):
     strokes = recorded_strokes(spark, small_data_dir)
     first, second = (medoids.find_medoids(table) for table in (strokes, strokes.repartition(3)))
