@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pointrail.functions.shapes import to_paths
+from pointrail.functions.warping import pair_distances
 from pointrail.operators import neighbours
 from pointrail.plans.literals import local_table
 from pointrail.queries import activity, gestures
@@ -49,7 +51,19 @@ def test_similar_strokes(spark, tables):
 
 def test_similar_strokes_when_each_sees_a_small_share_of_the_others(spark, data_dir):
     strokes = recorded_strokes(spark, data_dir)
-    check_strokes(neighbours.similar_strokes(strokes, block_size=32), data_dir)
+    check_strokes(neighbours.similar_strokes(strokes, per_neighbor=3, block_size=32), data_dir)
+
+
+def test_nine_in_ten_true_neighbours_are_found_among_thousands_of_strokes(spark, large_data_dir):
+    strokes = recorded_strokes(spark, large_data_dir).toPandas()
+    paths = dict(zip(strokes["stroke_id"], to_paths(strokes["xs"], strokes["ys"])))
+    found = gestures.similar_strokes_approx(spark, large_data_dir).where("stroke_id % 50 = 0")
+    hits = []
+    for stroke, distances in found.toPandas().groupby("stroke_id")["distance"]:
+        others = [path for other, path in paths.items() if other != stroke]
+        exact = pair_distances([paths[stroke]] * len(others), others, distances.max() + 1)
+        hits.extend(distances <= np.sort(exact)[4] + 1e-6)
+    assert np.mean(hits) >= 0.9
 
 
 def test_similar_sources(spark, tables):
