@@ -9,9 +9,9 @@ stay distributed:
   words, which share that symbol's probability in proportion to their counts plus one.
 
 "Frequent" means seen ``min_count`` times, in a corpus of any size. The commonest rows of each table,
-its head, are broadcast and all others are joined. So those joins have no very frequent key, unless
-the scored corpus is unlike the training one or a key slips through a filter; these cases are left
-to Spark's adaptive skew join. Words and sequences are told apart by 64-bit hashes.
+its head, are broadcast. All others are looked up shard by shard, in arrays, so no step makes a row
+per token however little of the model the head covers. Words and sequences are told apart by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -35,16 +35,15 @@ from pointrail.llm.batches import (
     columns,
     count_per_row,
     flat_bytes,
-    list_array,
     offsets_of,
     ranges,
     run_offsets,
     run_starts,
     sliced,
-    struct_array,
 )
 from pointrail.llm.corpus import identified, ids_and_texts, on_all_cores
 from pointrail.llm.key_filter import KeyFilter, key_filter
+from pointrail.llm.shard_lookup import Requests, look_up
 from pointrail.llm.suffix_tree import (
     END,
     SuffixTree,
@@ -71,11 +70,12 @@ _MIN_SHARDS = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _DRAFT = (
-    "doc_id long, symbols binary, n_known long, log_counts double, "
-    "others array<struct<place: int, word: long>>"
+    "doc_id long, symbols binary, n_known long, log_counts double, others binary, places binary"
 )
+_FOUND = "doc_id long, seen long, weight double, found binary"
 _SCORED = (
-    "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>"
+    "doc_id long, n_tokens long, n_known long, base_score double, score double, "
+    "symbols binary, wanted binary"
 )
 
 
@@ -172,11 +172,13 @@ def score_documents(
         with scratch(spark, "tree-drafts") as briefly:
             drafts = _looked_up(texts, model.vocabulary, sizes.words, briefly)
             scored = store(drafts.mapInArrow(score, _SCORED))
-        rest = (
-            scored.select("doc_id", F.explode("others").alias("key"))
-            .join(weights.where(~in_head).hint("merge"), "key")
-            .groupBy("doc_id")
-            .agg(F.sum("weight").alias("weight"))
+        rest = look_up(
+            scored.select("doc_id", "symbols", "wanted"),
+            partial(_other_sequences, model.tree.depth),
+            weights.where(~in_head).select("key", "weight"),
+            _summed_weights,
+            "doc_id long, weight double",
+            add_up=True,
         )
         result = scored.join(rest.hint("merge"), "doc_id", "left").select(
             "doc_id",
@@ -235,7 +237,7 @@ def _root(vocabulary: DataFrame, n_texts: int) -> tuple[DataFrame, int, int]:
 
 
 def _looked_up(texts: DataFrame, vocabulary: DataFrame, head_size: int, store: Store) -> DataFrame:
-    """Each text's ``symbols`` as far as the head has them, and those ``found`` by a join.
+    """Each text's ``symbols`` as far as the head has them, and those ``found`` beyond it.
 
     ``n_known`` counts its words that are in the vocabulary, and ``log_counts`` sums the log10 of
     their counts plus one.
@@ -245,16 +247,12 @@ def _looked_up(texts: DataFrame, vocabulary: DataFrame, head_size: int, store: S
     shared = texts.sparkSession.sparkContext.broadcast(columns(head, "word", "symbol", "count"))
     drafts = store(texts.mapInArrow(partial(_drafts, shared), _DRAFT))
     shared.unpersist()
-    own_symbol = F.when(F.col("symbol") != RARE, F.struct("place", "symbol"))
-    rest = (
-        drafts.select("doc_id", F.inline("others"))
-        .join(vocabulary.where(~in_head).hint("merge"), "word")
-        .groupBy("doc_id")
-        .agg(
-            F.count("*").alias("seen"),
-            F.sum(F.log10(F.col("count") + 1)).alias("weight"),
-            F.collect_list(own_symbol).alias("found"),
-        )
+    rest = look_up(
+        drafts.select("doc_id", "others", "places"),
+        _other_words,
+        vocabulary.where(~in_head).select("word", F.col("symbol").cast("long"), "count"),
+        _found_words,
+        _FOUND,
     )
     return drafts.join(rest.hint("merge"), "doc_id", "left").select(
         "doc_id",
@@ -357,10 +355,7 @@ def _drafts(shared: Broadcast, batches: Batches) -> Batches:
         at = head.get_indexer(words.hashes.view(np.int64))
         is_other = at < 0
         n_others = count_per_row(is_other, words.offsets)
-        others = struct_array(
-            place=ranges(0, words.counts)[is_other].astype(np.int32),
-            word=words.hashes[is_other].view(np.int64),
-        )
+        places = ranges(0, words.counts)[is_other].astype(np.int32)
         ends, offsets = words.offsets[1:], offsets_of(words.counts + 1)
         yield pa.record_batch(
             {
@@ -368,18 +363,45 @@ def _drafts(shared: Broadcast, batches: Batches) -> Batches:
                 "symbols": binary_array(np.insert(symbols[at], ends, END), offsets),
                 "n_known": words.counts - n_others,
                 "log_counts": np.add.reduceat(np.insert(logs[at], ends, 0), offsets[:-1]),
-                "others": list_array(others, offsets_of(n_others)),
+                "others": binary_array(words.hashes[is_other], offsets_of(n_others)),
+                "places": binary_array(places, offsets_of(n_others)),
             }
         )
 
 
+def _other_words(batches: Batches) -> Requests:
+    for batch in sliced(batches, by="others"):
+        raw, bounds = flat_bytes(batch["others"])
+        words, places = raw.view(np.int64), flat_bytes(batch["places"])[0].view(np.int32)
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds) // words.itemsize)
+        yield words, np.stack([doc_ids, places], axis=1)
+
+
+def _found_words(
+    doc_ids: np.ndarray, places: np.ndarray, symbols: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """Per document, what its words outside the head add. ``found`` pairs places with symbols."""
+    offsets, is_frequent = run_offsets(doc_ids), symbols != RARE
+    pairs = np.stack([places[is_frequent], symbols[is_frequent]], axis=1).astype(np.int32)
+    n_found = count_per_row(is_frequent, offsets)
+    return pa.table(
+        {
+            "doc_id": doc_ids[offsets[:-1]],
+            "seen": np.diff(offsets),
+            "weight": np.add.reduceat(np.log10(counts + 1), offsets[:-1]),
+            "found": binary_array(pairs.ravel(), 2 * offsets_of(n_found)),
+        }
+    )
+
+
 def _symbols(drafts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of whole texts, with those that the join found filled in, and their offsets."""
+    """The symbols of whole texts, with those beyond the head filled in, and their offsets."""
     raw, bounds = flat_bytes(drafts["symbols"])
     symbols = raw.view(np.int32).copy()
-    offsets, found = bounds // symbols.itemsize, drafts["found"]
-    place, symbol = (field.to_numpy() for field in found.flatten().flatten())
-    symbols[np.repeat(offsets[:-1], found.value_lengths().fill_null(0).to_numpy()) + place] = symbol
+    offsets, (found, found_bounds) = bounds // symbols.itemsize, flat_bytes(drafts["found"])
+    place, symbol = found.view(np.int32).reshape(-1, 2).T
+    n_found = np.diff(found_bounds) // (2 * symbol.itemsize)
+    symbols[np.repeat(offsets[:-1], n_found) + place] = symbol
     return symbols, offsets
 
 
@@ -391,21 +413,21 @@ def _encoded(batches: Batches) -> Batches:
 def _tree_scores(
     shared: Broadcast, depth: int, total_weight: int, n_texts: int, batches: Batches
 ) -> Batches:
-    """Scores by the head of the tree, and the keys of other sequences that it may have."""
+    """Scores by the head of the tree, and which other sequences the tree may have.
+
+    For every token, ``wanted`` has one bit per length of the sequences that end there.
+    """
     head_keys, head_weights, in_tree = shared.value
     head, weights = pd.Index(head_keys), np.append(head_weights, 0)
     for batch in sliced(batches, by="symbols"):
         symbols, offsets = _symbols(batch)
-        gained, other_ends, other_keys = np.zeros(len(symbols)), [], []
-        for ends, keys in sequence_keys(symbols, depth):
+        gained, wanted = np.zeros(len(symbols)), np.zeros((len(symbols), depth // 8 + 1), np.uint8)
+        for bit, (ends, keys) in enumerate(sequence_keys(symbols, depth)):
             passed = np.flatnonzero(in_tree.may_hold(keys))
             ends, keys = ends[passed], keys[passed]
             at = head.get_indexer(keys)
             gained[ends] += weights[at]
-            other_ends.append(ends[at < 0])
-            other_keys.append(keys[at < 0])
-        ends, keys = np.concatenate(other_ends), np.concatenate(other_keys)
-        order = np.argsort(ends, kind="stable")
+            wanted[ends[at < 0], bit // 8] |= 1 << bit % 8
         n_known, log_counts = columns(batch, "n_known", "log_counts")
         n_tokens = np.diff(offsets)
         base = log_counts + math.log10(n_texts + 1) - n_tokens * math.log10(total_weight)
@@ -416,6 +438,27 @@ def _tree_scores(
                 "n_known": n_known + (n_texts > 0),
                 "base_score": base,
                 "score": base + np.add.reduceat(gained, offsets[:-1]),
-                "others": list_array(keys[order], np.searchsorted(ends[order], offsets)),
+                "symbols": binary_array(symbols, offsets),
+                "wanted": binary_array(wanted.ravel(), offsets * wanted.shape[1]),
             }
         )
+
+
+def _other_sequences(depth: int, batches: Batches) -> Requests:
+    for batch in sliced(batches, by="symbols"):
+        raw, bounds = flat_bytes(batch["symbols"])
+        symbols = raw.view(np.int32)
+        wanted = flat_bytes(batch["wanted"])[0].reshape(len(symbols), -1)
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds) // symbols.itemsize)
+        asked = []
+        for bit, (ends, keys) in enumerate(sequence_keys(symbols, depth)):
+            chosen = np.flatnonzero(wanted[:, bit // 8][ends] & (1 << bit % 8))
+            asked.append((ends[chosen], keys[chosen]))
+        ends, keys = map(np.concatenate, zip(*asked))
+        order = np.argsort(ends, kind="stable")
+        yield keys[order], doc_ids[ends[order], None]
+
+
+def _summed_weights(doc_ids: np.ndarray, weights: np.ndarray) -> pa.Table:
+    starts = run_starts(doc_ids)
+    return pa.table({"doc_id": doc_ids[starts], "weight": np.add.reduceat(weights, starts)})

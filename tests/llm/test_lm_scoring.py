@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pointrail.llm import lm_scoring
 from pointrail.llm.lm_scoring import TreeSettings, score_documents, train_language_model
 from pointrail.llm.queries import suffix_tree_scores
+from pointrail.plans import workspace
 from tests.llm.corpora import by_id, documents, given_column, lower, words_of
 
 END, RARE = "end mark", "rare word"
@@ -112,6 +113,21 @@ def test_scores_do_not_depend_on_what_is_broadcast(spark, tiny_batches, most):
     )
 
 
+def test_lookups_beyond_the_head_make_no_row_per_token(spark, monkeypatch):
+    docs = documents(spark, {i: phrases(i) for i in range(100)})
+    model = train_language_model(docs, TreeSettings(max_depth=1, prior=5.0))
+    plans, write = [], workspace._write_and_read
+
+    def recording(rows, path):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(rows, path)
+
+    monkeypatch.setattr(workspace, "_write_and_read", recording)
+    scores = score_documents(docs, model, lm_scoring.BroadcastSizes(0, 0, 1))
+    assert scores.where("score > base_score").count() > 80
+    assert plans and not any("Generate" in plan for plan in plans)
+
+
 def test_a_phrase_is_learned_however_much_unrelated_text_there_is(spark):
     # Made up for the test: eight copies of a phrase among nine million tokens of filler.
     phrase = "quick brown fox jumps"
