@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointrail.llm.batches import (
@@ -54,7 +53,7 @@ from pointrail.llm.suffix_tree import (
 )
 from pointrail.llm.words import LOWER_CASE, Words
 from pointrail.plans.literals import local_table
-from pointrail.plans.workspace import Store, scratch, stored
+from pointrail.plans.workspace import Store, releasing_shuffles, scratch, stored
 
 RARE = 1
 _FIRST_WORD = 2
@@ -67,8 +66,6 @@ _KEYS_AT_ONCE = 1 << 21
 _TOKENS_PER_SHARD = 1 << 20
 _MIN_SHARDS = 64
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _DRAFT = (
     "doc_id long, symbols binary, n_known long, log_counts double, others binary, places binary"
 )
@@ -129,7 +126,7 @@ def train_language_model(
     and gives each the probability 1.
     """
     spark, texts = docs.sparkSession, on_all_cores(ids_and_texts(identified(docs)))
-    with _releasing_shuffles(spark), scratch(spark, "tree-counts") as store:
+    with releasing_shuffles(spark), scratch(spark, "tree-counts") as store:
         vocabulary = _vocabulary(texts, settings.min_count)
         n_texts = texts.count()
         root, n_tokens, total_weight = _root(vocabulary, n_texts)
@@ -168,7 +165,7 @@ def score_documents(
     head = columns(weights.where(in_head).select("key", "weight").toArrow(), "key", "weight")
     shared = spark.sparkContext.broadcast((*head, key_filter(weights, sizes.filter_slots)))
     score = partial(_tree_scores, shared, model.tree.depth, model.total_weight, model.n_texts)
-    with _releasing_shuffles(spark), scratch(spark, "tree-scores") as store:
+    with releasing_shuffles(spark), scratch(spark, "tree-scores") as store:
         with scratch(spark, "tree-drafts") as briefly:
             drafts = _looked_up(texts, model.vocabulary, sizes.words, briefly)
             scored = store(drafts.mapInArrow(score, _SCORED))
@@ -190,17 +187,6 @@ def score_documents(
         return stored(result, "document-scores")
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark release a query's shuffle output when it ends, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _vocabulary(texts: DataFrame, min_count: int) -> DataFrame:
     """Every ``word`` with its ``count`` and ``symbol``. Commoner words tend to lower symbols."""
     lane, is_frequent = F.pmod("word", _LANES), F.col("count") >= min_count

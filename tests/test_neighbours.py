@@ -1,6 +1,8 @@
 """Approximate neighbours: exact distances, right ranks, and a choice close to the true one."""
 
 from collections import Counter, defaultdict
+from contextlib import nullcontext, suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from pointrail.plans.literals import local_table
 from pointrail.queries import activity, gestures
 from pointrail.queries.loading import archived_points, recorded_strokes
 from tests import brute_force as brute
-from tests.support import rows
+from tests.support import assert_rows, rows
 
 
 def check_ranking(found, ids, exact, k, sign):
@@ -66,6 +68,51 @@ def test_nine_in_ten_true_neighbours_are_found_among_thousands_of_strokes(spark,
     assert np.mean(hits) >= 0.9
 
 
+def scribbles(spark, size):
+    """Made up for the test: random walks, as paths and as a table of strokes."""
+    paths = list(np.random.default_rng(0).normal(0, 9, (size, 80)).view(complex).cumsum(axis=1))
+    table = [(n, path.real.tolist(), path.imag.tolist()) for n, path in enumerate(paths)]
+    return paths, local_table(spark, table, "stroke_id long, xs array<double>, ys array<double>")
+
+
+def test_similar_strokes_are_the_best_of_all_their_candidates(spark):
+    paths, strokes = scribbles(spark, 300)
+    sketches = [(n, neighbours._stroke_vector(path).tolist()) for n, path in enumerate(paths)]
+    items = local_table(spark, sketches, "id long, vector array<float>")
+    pairs = rows(neighbours.candidate_pairs(items, 15, orders=3, block_size=32))
+    scored = defaultdict(list)
+    distances = pair_distances(*([paths[n] for n in side] for side in zip(*pairs)))
+    for (stroke, other), distance in zip(pairs, distances):
+        scored[stroke].append((distance, other))
+    expected = [
+        (stroke, rank, other, distance)
+        for stroke, own in scored.items()
+        for rank, (distance, other) in enumerate(sorted(own)[:5], 1)
+    ]
+    found = neighbours.similar_strokes(strokes, per_neighbor=3, block_size=32, orders=3)
+    assert_rows(found, expected)
+
+
+def test_a_stroke_is_not_shuffled_once_for_each_of_its_candidates(spark, monkeypatch):
+    # Shuffle files are kept here, so that they can be measured afterwards.
+    monkeypatch.setattr(neighbours, "releasing_shuffles", nullcontext, raising=False)
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        sizes = {}
+        for folder in disk.localDirsString():
+            for file in Path(folder).rglob("shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+        return sizes
+
+    (paths, strokes), before = scribbles(spark, 600), shuffle_files()
+    found = neighbours.similar_strokes(strokes)
+    assert len(found.collect()) == 5 * len(paths)
+    written = sum(size for file, size in shuffle_files().items() if file not in before)
+    assert written < 20 * sum(path.nbytes for path in paths)
+
+
 def test_similar_sources(spark, tables):
     check_sources(activity.similar_heatmaps_approx(spark, tables), tables)
 
