@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pointrail.functions.shapes import to_paths
-from pointrail.functions.warping import pair_distances
+from pointrail.functions.warping import cross_bounds, pair_distances
 from pointrail.learning import anomalies, classifiers, medoids, phases
 from pointrail.learning.forecast import Forecaster
 from pointrail.learning.phases import PhaseModel
@@ -183,6 +183,45 @@ def test_a_better_medoid_is_found_outside_the_panel_and_the_nominees(spark):
     assert [medoid.template_id for medoid in medoids.find_medoids(strokes, 1, search)] == [200]
 
 
+def circles(spark, size):
+    """Made up for the test: circles that begin at different places, and so are all far apart."""
+    turns = np.arange(size)[:, None] / size + np.linspace(0, 1, 20)
+    paths = 100 * np.exp(2j * np.pi * turns)
+    table = [(n, path.real.tolist(), path.imag.tolist()) for n, path in enumerate(paths)]
+    return local_table(spark, table, "stroke_id long, xs array<double>, ys array<double>")
+
+
+def test_members_are_ruled_out_without_scoring_all_pairs_exactly(spark, monkeypatch):
+    n_scored = spark.sparkContext.accumulator(0)
+
+    def counting(lefts, rights):
+        n_scored.add(len(lefts))
+        return pair_distances(lefts, rights)
+
+    monkeypatch.setattr(medoids, "pair_distances", counting)
+    assert len(medoids.find_medoids(circles(spark, 400), 1, medoids.Search(seed_sample=8))) == 1
+    assert 0 < n_scored.value < 40 * 400
+
+
+def test_the_one_better_medoid_outlasts_every_round_of_bounds(spark, monkeypatch):
+    monkeypatch.setattr(medoids, "_PAIRS_PER_ROUND", 15_000)
+    shifts = [*(20 * np.exp(2j * np.pi * np.arange(200) / 200)).tolist() * 2, 0j]
+    lines = [(n, [s.real - 50, s.real + 50], [s.imag] * 2) for n, s in enumerate(shifts)]
+    strokes = local_table(spark, lines, "stroke_id long, xs array<double>, ys array<double>")
+    search = medoids.Search(seed_sample=1, panel_size=1, nominees=1)
+    assert [medoid.template_id for medoid in medoids.find_medoids(strokes, 1, search)] == [400]
+
+
+@pytest.mark.parametrize("scale", [0, 1, 100, 1e6])
+def test_cross_bounds_lie_just_below_the_distances(scale):
+    draw = np.random.default_rng(0)
+    sizes = [1, 2, 129, 600, *draw.integers(3, 70, 70)]
+    paths = [scale * draw.uniform(-1, 1, 2 * size).view(complex) for size in sizes]
+    exact = pair_distances([left for left in paths[:40] for _ in paths], paths * 40)
+    bounds = cross_bounds(paths[:40], paths).ravel()
+    assert (bounds <= exact).all() and (bounds >= 0.99 * exact).all()
+
+
 def test_medoids_do_not_depend_on_partitioning(spark, small_data_dir):
     strokes = recorded_strokes(spark, small_data_dir)
     first, second = (medoids.find_medoids(table) for table in (strokes, strokes.repartition(3)))
