@@ -36,11 +36,14 @@ class Classifier:
             spark, f"{folder}/report", "n_train bigint, n_test bigint, accuracy double"
         )
 
-    def train_and_label(self, examples: DataFrame, id_column: str) -> DataFrame:
+    def train_and_label(
+        self, examples: DataFrame, id_column: str, to_label: DataFrame | None = None
+    ) -> DataFrame:
         """Learn ``label`` from the training examples, save the model, and predict for all rows.
 
         ``split`` tells whether a row was ``train``, ``test`` or ``unlabeled``. Without training
-        rows there is no model and the predictions are null.
+        rows there is no model and the predictions are null. If ``to_label`` is given, its rows are
+        predicted and returned instead, and examples without a label need no features.
         """
         split = (
             F.when(F.col("label").isNull(), "unlabeled")
@@ -49,9 +52,8 @@ class Classifier:
         )
         examples = materialize(examples.withColumn("split", split))
         model = self._fit(examples.where(F.col("split") == "train"))
-        labelled = _predict(model, examples)
         is_test = F.col("split") == "test"
-        figures = labelled.agg(
+        figures = _predict(model, examples.where(F.col("label").isNotNull())).agg(
             F.count_if(F.col("split") == "train").alias("n_train"),
             F.count_if(is_test).alias("n_test"),
             _share(F.col("predicted") == F.col("label"), is_test).alias("accuracy"),
@@ -59,7 +61,7 @@ class Classifier:
         run_together(
             self.spark, lambda: self._save(model), lambda: publish_report(self.report, figures)
         )
-        return labelled
+        return _predict(model, examples if to_label is None else to_label)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted`` and ``confidence`` by the model that was saved last."""

@@ -7,6 +7,10 @@ then named by the second model, and those that it takes for scribbles are droppe
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +27,7 @@ from pointrail.operators.points import (
     within,
 )
 from pointrail.operators.strokes import NO_GESTURE, clean_label, prepare_strokes
-from pointrail.plans.slicing import Slicing
+from pointrail.plans.slicing import IS_OWN, Slicing
 from pointrail.plans.tasks import run_together, spread
 from pointrail.plans.workspace import stored
 from pointrail.sources.inputs import GESTURE_EVENTS
@@ -39,6 +43,8 @@ _LONGEST_MARK_MS = HOUR_MS
 # Times are joined to periods through blocks of this length.
 _BLOCK_MS = 10 * SECOND_MS
 _ENDS = ("start", "end")
+_POINT = (*SOURCE, *TIME_ORDER, "dt_ms", "x", "y")
+_MEASURES = ("pace", "surge", "bend", "wobble")
 
 
 class DrawingRecognizer:
@@ -68,10 +74,12 @@ class DrawingRecognizer:
         share of named marks that agree with a drawing, and of marked drawings that agree with one.
         """
         described = stored(_describe(points), "described-points")
-        examples = described.join(_marked_phases(described, marks), "id", "left")
+        marked = described.join(_marked_phases(described, marks), "id", "left")
+        if_marked = F.when(F.col("label").isNotNull(), F.col("features"))
+        examples = spread(marked.withColumn("features", if_marked), "id")
         phased, named = run_together(
             self.spark,
-            lambda: self.phases.train_and_label(spread(examples, "id"), "source_id"),
+            lambda: self.phases.train_and_label(examples, "source_id", described),
             lambda: self.shapes.train_and_label(stroke_features(strokes, *SOURCE), "source_id"),
         )
         runs = self._runs(phased)
@@ -166,8 +174,7 @@ def _named_drawings(runs: DataFrame) -> DataFrame:
 
 def _describe(points: DataFrame) -> DataFrame:
     """One point per instant, with ``features`` of the pace and the turns before and after it."""
-    points = one_point_per_instant(points)
-    slicing = Slicing.plan(points, SOURCE, TIME_ORDER, before=_REACH + 3, after=_REACH)
+    slicing = Slicing.plan(points, SOURCE, ["ts_ms"], before=_REACH + 3, after=_REACH)
     motion = {
         "pace": F.log1p(F.col("step") * SAMPLE_PERIOD_MS / F.col("dt_ms")),
         "turn": signed_turn(slicing.lag("dx"), slicing.lag("dy"), F.col("dx"), F.col("dy")),
@@ -177,17 +184,68 @@ def _describe(points: DataFrame) -> DataFrame:
         "bend": F.sqrt(F.abs("turn")),
         "wobble": F.sqrt(F.abs(F.col("turn") - slicing.lag("turn"))),
     }
-    measures = [*map(F.avg, ("pace", *changes)), F.min("pace"), F.stddev_pop("pace")]
-    sides = (-_REACH, 0), (1, _REACH), (-_REACH // 2, _REACH // 2)
-    features = [
-        *(slicing.lag("pace", offset) for offset in (1, 0, -1, -2)),
-        *(value.over(slicing.window.rowsBetween(*side)) for side in sides for value in measures),
-    ]
-    known = F.array(*(F.coalesce(feature, F.lit(-1.0)) for feature in features))
-    described = slicing.with_neighbours(
-        points, *step_stages(slicing), motion, changes, features=known
+    measured = slicing.overlapping(one_point_per_instant(points))
+    for stage in (*step_stages(slicing), motion, changes):
+        measured = measured.withColumns(stage)
+    kept = ", ".join(f"{name} {kind}" for name, kind in measured.select(*_POINT).dtypes)
+    return (
+        measured.sortWithinPartitions(*slicing.partition, *slicing.order)
+        .select(*_POINT, *_MEASURES, IS_OWN)
+        .mapInArrow(_with_features, f"{kept}, features array<double>")
     )
-    return described.select(*SOURCE, *TIME_ORDER, "dt_ms", "x", "y", "features")
+
+
+def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Describe the own points of sorted slices. The last of a batch wait for those after them."""
+
+    def described(rows: pa.RecordBatch, start: int, end: int) -> pa.RecordBatch:
+        own = start + np.flatnonzero(rows[IS_OWN][start:end].to_numpy(zero_copy_only=False))
+        features = _features(rows, own)
+        offsets = np.arange(len(own) + 1, dtype=np.int32) * features.shape[1]
+        lists = pa.ListArray.from_arrays(offsets, features.ravel())
+        return rows.select(_POINT).take(own).append_column("features", lists)
+
+    held, n_done = None, 0
+    for batch in filter(len, batches):
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        n_ready = max(n_done, len(rows) - _REACH)
+        yield described(rows, n_done, n_ready)
+        held, n_done = rows[max(0, n_ready - _REACH) :], min(n_ready, _REACH)
+    if held is not None:
+        yield described(held, n_done, len(held))
+
+
+def _features(rows: pa.RecordBatch, chosen: np.ndarray) -> np.ndarray:
+    """The nearby paces, and statistics of three stretches, of the ``chosen`` rows; -1 if unknown.
+
+    Sliding window aggregates give the same numbers, but work through every frame row by row.
+    """
+    # Slices are laid out with unknown values between them, so no stretch reaches into another.
+    begins_slice = rows["dt_ms"].is_null().to_numpy(zero_copy_only=False)
+    places = np.arange(len(rows)) + _REACH * begins_slice.cumsum()
+    width = places[-1] + 1
+    values = np.full((len(_MEASURES), width + 2 * _REACH), np.nan)
+    values[:, places + _REACH] = [rows[name].to_numpy(zero_copy_only=False) for name in _MEASURES]
+    is_known, terms = ~np.isnan(values), np.nan_to_num(values)
+
+    def ahead(steps: int) -> slice:
+        return slice(_REACH + steps, _REACH + steps + width)
+
+    features = [values[0, ahead(steps)] for steps in (-1, 0, 1, 2)]
+    for first, last in (-_REACH, 0), (1, _REACH), (-_REACH // 2, _REACH // 2):
+        sums, counts = np.zeros((2, len(_MEASURES), width))
+        (mean, scatter), least = np.zeros((2, width)), np.nan
+        for at in map(ahead, range(first, last + 1)):
+            sums += terms[:, at]
+            counts += is_known[:, at]
+            least = np.fmin(least, values[0, at])
+            excess = (terms[0, at] - mean) * is_known[0, at]
+            shift = excess / np.maximum(counts[0], 1)
+            mean += shift
+            scatter += excess * (excess - shift)
+        counts[counts == 0] = np.nan
+        features += [*(sums / counts), least, np.sqrt(scatter / counts[0])]
+    return np.nan_to_num(np.array(features).T[places[chosen]], copy=False, nan=-1.0)
 
 
 def _marked_phases(points: DataFrame, marks: DataFrame) -> DataFrame:

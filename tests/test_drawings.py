@@ -5,12 +5,17 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from pointrail.learning import classifiers, drawings
 from pointrail.learning.drawings import DrawingRecognizer
+from pointrail.operators.motion import kinematics
+from pointrail.operators.points import TIME_ORDER, one_point_per_instant
 from pointrail.queries import models
 from pointrail.queries.loading import archived_points
 from pointrail.sources.inputs import read_table
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, at, rows, settings, write_tables
 
 
 def agree(drawing, mark):
@@ -50,3 +55,52 @@ def test_drawings_agree_with_held_out_marks(spark, large_data_dir, tmp_path):
     some = "source_id % 10 = 0"
     again = saved.recognize(archived_points(spark, large_data_dir).where(some))
     assert_rows(again, result.where(some))
+
+
+def wandering(*n_points):
+    """Made up for the test: a random walk for each source, with rests and repeated instants."""
+    draw, positions = np.random.default_rng(0), []
+    for source, size in enumerate(n_points, 1):
+        steps = draw.integers(-9, 10, (size, 2)) * (draw.random((size, 1)) < 0.7)
+        times = draw.choice([0, 90, 100, 110], size).cumsum().tolist()
+        for ms, (x, y) in zip(times, steps.cumsum(axis=0).tolist()):
+            positions.append((len(positions), source, at(ms), x, y))
+    return positions
+
+
+def test_features_equal_sliding_window_aggregates(spark, tmp_path, any_plan):
+    points = archived_points(spark, write_tables(tmp_path, pointer_positions=wandering(1, 4, 400)))
+    window = Window.partitionBy("source_id").orderBy("ts_ms")
+    pace = F.log1p(F.col("step") * 100 / F.col("dt_ms"))
+    changes = {
+        "surge": F.sqrt(F.abs(F.col("pace") - F.lag("pace").over(window))),
+        "bend": F.sqrt(F.abs("turn")),
+        "wobble": F.sqrt(F.abs(F.col("turn") - F.lag("turn").over(window))),
+    }
+    measures = [*map(F.avg, ("pace", *changes)), F.min("pace"), F.stddev_pop("pace")]
+    frames = [window.rowsBetween(*side) for side in ((-6, 0), (1, 6), (-3, 3))]
+    features = [F.lag("pace", offset).over(window) for offset in (1, 0, -1, -2)]
+    features += [value.over(frame) for frame in frames for value in measures]
+    expected = (
+        kinematics(one_point_per_instant(points), TIME_ORDER)
+        .withColumn("pace", pace)
+        .withColumns(changes)
+        .select("id", F.array(*(F.coalesce(value, F.lit(-1.0)) for value in features)))
+    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        assert rows(drawings._describe(points), "id", "features") == rows(expected)
+
+
+def test_features_of_unmarked_points_are_not_held_for_training(spark, tmp_path, monkeypatch):
+    marks, held = [(1, 1, at(0), at(3_000), "drawing", "circle")], []
+    folder = write_tables(tmp_path, pointer_positions=wandering(300, 300), phase_labels=marks)
+    materialize = classifiers.materialize
+
+    def recording(examples):
+        held.append(examples.where(F.col("features").isNotNull()).count())
+        return materialize(examples)
+
+    monkeypatch.setattr(classifiers, "materialize", recording)
+    models.drawing_recognition(spark, folder)
+    marked = archived_points(spark, folder).where("source_id = 1").where(F.col("ts") <= at(3_000))
+    assert sum(held) == marked.select("ts").distinct().count()
