@@ -5,7 +5,7 @@ Both rewrite only the days that change, and a run that was stopped is simply run
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pointrail.operators.points import (
@@ -18,6 +18,7 @@ from pointrail.operators.points import (
 from pointrail.plans.joins import lookup
 from pointrail.plans.workspace import scratch, stored
 from pointrail.sources.archive import ARCHIVE_DAY, ArchiveTable, archive_day, with_running_ids
+from pointrail.sources.days import day_of
 from pointrail.sources.inputs import SAMPLES
 from pointrail.sources.tables import Table
 
@@ -35,10 +36,12 @@ def backfill(archive: ArchiveTable, samples: DataFrame, output: str) -> DataFram
     Table(spark, f"{output}/incomplete_samples", SAMPLES).replace(samples.where(~is_usable))
     archive.recover()
     timed = samples.where(is_usable).withColumn("ts_ms", F.unix_millis("captured_at"))
+    sampled, changed = Observation(), Observation()
     with scratch(spark, "backfill") as store:
         winners = one_point_per_instant(timed, "sample_id")
+        winners = winners.observe(sampled, F.collect_set(day_of(F.col("ts_ms"))).alias("days"))
         winners = store(winners).withColumn("ts", F.timestamp_millis("ts_ms"))
-        archived = archive.rows(_days(winners)).withColumn("ts_ms", F.unix_millis("ts"))
+        archived = archive.rows(sampled.get["days"]).withColumn("ts_ms", F.unix_millis("ts"))
         corrections = winners.select(*_INSTANT, F.struct("x", "y").alias("sample"))
         matched = store(lookup(archived, corrections, _INSTANT, "inner"))
         updated = matched.where(F.col("sample") != F.struct("x", "y")).select(
@@ -47,8 +50,10 @@ def backfill(archive: ArchiveTable, samples: DataFrame, output: str) -> DataFram
         missing = store(winners.join(matched.select(*_INSTANT).distinct(), _INSTANT, "left_anti"))
         inserted = with_running_ids(missing, ["sample_id"], archive.last_id())
         inserted = inserted.withColumn("change", F.lit("inserted")).select(updated.columns)
-        changes = stored(updated.union(inserted), "backfill-changes")
-    if days := _days(changes):
+        changes = updated.union(inserted)
+        changes = changes.observe(changed, F.collect_set(archive_day()).alias("days"))
+        changes = stored(changes, "backfill-changes")
+    if days := changed.get["days"]:
         unchanged = archive.rows(days).join(changes, "id", "left_anti")
         archive.replace_days(unchanged.unionByName(changes.drop("change")))
     return changes

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pointrail.plans.slicing import numbered
@@ -61,12 +61,14 @@ class ArchiveTable(DayTable):
         if not self.has_written(tag):
             self.append(with_running_ids(rows, order, self.last_id()), tag)
 
-    def _annotate(self, draft: Folder) -> list[str]:
-        parts = [f"{draft.path}/{ARCHIVE_DAY}={day}" for day in self._days_in(draft)]
-        if not parts:
+    def _observe(self, rows: DataFrame, measured: Observation) -> DataFrame:
+        # Unlike a count, a maximum stays right when a task is run again.
+        return rows.observe(measured, F.max(F.col("id").cast("long")).alias("last_id"))
+
+    def _annotate(self, draft: Folder, measured: Observation) -> list[str]:
+        if not self._days_in(draft):
             return []
-        before = self.last_id()
-        newest = self.spark.read.schema("id bigint").parquet(*parts).agg(F.max("id")).first()[0]
+        before, newest = self.last_id(), measured.get["last_id"]
         if before is not None and newest <= before:
             return []
         draft.write_text(f"_notes/last-id_{newest}", "")

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Collection, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,15 +106,16 @@ class DayTable:
         superseded: Sequence[str] = (),
         replaces_days: bool = False,
     ) -> list[str]:
-        name = tag or uuid.uuid4().hex
+        name, measured = tag or uuid.uuid4().hex, Observation()
         with self.folder.adding(f"_pending/{name}") as path:
-            self._save(rows, path)
+            self._save(self._observe(rows, measured), path)
             draft = Folder(self.spark, path)
             days = self._days_in(draft)
             if replaces_days:
                 stored = set(self.days()).intersection(days)
                 superseded = [file for day in stored for file, _ in self._files(day)]
-            draft.write_text(_SUPERSEDED_LIST, json.dumps([*superseded, *self._annotate(draft)]))
+            old_notes = self._annotate(draft, measured)
+            draft.write_text(_SUPERSEDED_LIST, json.dumps([*superseded, *old_notes]))
         self._move_into_place(name)
         return days
 
@@ -126,7 +127,11 @@ class DayTable:
             path, partitionBy=self.column
         )
 
-    def _annotate(self, draft: Folder) -> list[str]:
+    def _observe(self, rows: DataFrame, measured: Observation) -> DataFrame:
+        """Let a subclass measure ``rows`` for :meth:`_annotate` while they are being written."""
+        return rows
+
+    def _annotate(self, draft: Folder, measured: Observation) -> list[str]:
         """Let a subclass add files under ``_notes`` to a draft, and name the notes they replace."""
         return []
 

@@ -4,6 +4,7 @@ from contextlib import suppress
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from pointrail.operators import maintenance
 from pointrail.plans.literals import local_table
@@ -48,6 +49,36 @@ def test_upkeep_rewrites_only_the_days_that_change_and_queries_read_the_result(s
     assert rows(report, "n_before", "n_after") == [(1, 1), (1, 1), (2, 2)]
 
 
+def test_the_last_id_is_noted_without_reading_back_what_was_written(spark, tmp_path, monkeypatch):
+    table = Archive(spark, str(tmp_path)).positions
+    stored = [(3, 7, at(0), 0, 0), (9, None, None, None, None), (None, 7, at(DAY), 1, 1)]
+    points = local_table(spark, stored * 2, POSITIONS)
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda *_: pytest.fail("a file was opened"))
+    table.load(points)
+    assert table.last_id() == 9
+    table.append_new(points.drop("id").where("x > 5"), ["x"])
+    assert table.last_id() == 9
+    table.append_new(points.drop("id"), ["x"])
+    assert table.last_id() == 15
+    table.replace_days(points)
+    assert table.last_id() == 15
+
+
+def test_backfill_with_null_keys_repeated_ids_and_nothing_to_merge(spark, tmp_path, any_plan):
+    def merge(samples):
+        changes = maintenance.backfill(table, local_table(spark, samples, SAMPLES), str(tmp_path))
+        return rows(changes, "id", "change")
+
+    table = Archive(spark, str(tmp_path)).positions
+    assert merge([]) == []
+    untouched = [(2, None, at(DAY), 1, 1), (3, 7, None, 2, 2)]
+    table.load(local_table(spark, [(1, 7, at(0), None, 0)] * 2 + untouched, POSITIONS))
+    samples = [(1, 7, at(0.5), 4, 4), (2, None, at(DAY), 5, 5), (3, 7, None, 6, 6)]
+    assert merge(samples * 2) == [(1, "updated"), (1, "updated"), (4, "inserted")]
+    assert merge(samples[:1]) == []
+    assert_rows(table.rows(), [(1, 7, at(0), 4, 4)] * 2 + untouched + [(4, None, at(DAY), 5, 5)])
+
+
 def test_a_write_that_stops_between_any_two_renames_is_completed(spark, tmp_path, monkeypatch):
     table = Archive(spark, str(tmp_path)).positions
     points = local_table(spark, [(n, 7, at(n * DAY), n, n) for n in (1, 2)], POSITIONS)
