@@ -7,7 +7,7 @@ Readers get ``seq`` (arrival order), ``source_id`` (the key), ``received_at``, `
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Protocol
@@ -194,15 +194,21 @@ def open_topic(
     return KafkaTopic(spark, url.netloc, url.path.strip("/") or default_name, options, partitions)
 
 
-def subscribe(topic: Topic, checkpoint: str, start: str | None) -> DataFrame:
+def subscribe(
+    topic: Topic,
+    checkpoint: str,
+    start: str | None,
+    find_end: Callable[[], Offsets | None] | None = None,
+) -> DataFrame:
     """The stream for a reader that, if it is new, starts at the ``earliest`` or ``latest`` message.
 
     The place is noted in its ``checkpoint`` folder, so a restart does not move it to the new end.
-    Without ``start``, a folder is read from its beginning and Kafka as its options say.
+    Without ``start``, a folder is read from its beginning and Kafka as its options say. Readers
+    that start together may share a ``find_end`` that remembers the answer of :meth:`Topic.end`.
     """
-    progress = Folder(topic.spark, checkpoint)
+    progress, find_end = Folder(topic.spark, checkpoint), find_end or topic.end
     if not progress.has("start.json"):
-        after = topic.end() if start == LATEST else {} if start == EARLIEST else None
+        after = find_end() if start == LATEST else {} if start == EARLIEST else None
         progress.write_text("start.json", json.dumps(after))
     after = json.loads(progress.read_text("start.json"))
     return topic.stream(after and {int(partition): seq for partition, seq in after.items()})

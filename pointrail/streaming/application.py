@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,10 +62,12 @@ class Application:
         self, names: Iterable[str] | None = None, every: str | None = None
     ) -> dict[str, StreamingQuery]:
         """Start the named readers, by default all four, each where it last stopped."""
+        # Finding the end of a folder takes a scan of it, so readers that start together share one.
+        find_end = cache(self.positions.end)
 
         def start(name: str) -> StreamingQuery:
             checkpoint = f"{self.checkpoints}/{name}"
-            messages = subscribe(self.positions, checkpoint, self.new_readers)
+            messages = subscribe(self.positions, checkpoint, self.new_readers, find_end)
             return self.readers[name].start(messages, checkpoint, every)
 
         return {name: start(name) for name in (self.readers if names is None else names)}
@@ -102,16 +105,16 @@ class Application:
     def count_outputs(self, **others: DataFrame) -> DataFrame:
         """Per source, its rows in each of the ``others`` tables and in the readers' outputs."""
         windows = self.readers["statistics"].result()
+        windows = windows.withColumnRenamed("n_points", "n_window_points")
 
-        def tally(name: str, rows: DataFrame, weight: Column | None = None) -> DataFrame:
+        def tally(name: str, rows: DataFrame, *amounts: str) -> DataFrame:
             source = F.coalesce("source_id", F.lit(UNKEYED_SOURCE)).alias("source_id")
-            return rows.select(source, (F.lit(1) if weight is None else weight).alias(name))
+            return rows.select(source, F.lit(1).alias(name), *amounts)
 
         tallies = union_all(
             [
                 *(tally(name, rows) for name, rows in others.items()),
-                tally("n_windows", windows),
-                tally("n_window_points", windows, F.col("n_points")),
+                tally("n_windows", windows, "n_window_points"),
                 tally("n_gestures", self.gestures.read()),
                 tally("n_refreshes", self.readers["dashboard"].refreshes.read()),
                 tally("n_archived", self.archive.positions.rows()),

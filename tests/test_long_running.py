@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pointrail.plans.literals import local_table
 from pointrail.queries import ingest, plain_sql
 from pointrail.sources.topics import LATEST, FolderTopic, subscribe
+from pointrail.streaming.application import Application
 from pointrail.streaming.dashboard import DashboardFeed
 from pointrail.streaming.gestures import GestureDetector
-from pointrail.streaming.job import time_ranges
+from pointrail.streaming.job import await_all, time_ranges
 from pointrail.streaming.readers import ResumingReader, TopicCopy
 from pointrail.streaming.statistics import WindowStatistics
 from pointrail.streaming.tracking import Deduplicator, Odometer
@@ -70,6 +71,31 @@ def test_readers_that_join_after_the_last_message_read_nothing(spark, small_data
     assert found and all(row[1] > 0 and not any(row[2:]) for row in found)
 
 
+def test_readers_share_a_search_for_the_end_and_their_outputs_are_scanned_once(spark, tmp_path):
+    ends = []
+
+    class WatchedTopic(FolderTopic):
+        def end(self):
+            ends.append(super().end())
+            return ends[-1]
+
+    live = LiveTopic(spark, tmp_path / "topic", WatchedTopic)
+    application = Application(spark, tmp_path / "output", positions=live.topic, new_readers=LATEST)
+    live.send([(1, 0), (2, 0)])
+    await_all(application.start_readers(["statistics", "gestures", "archiver"]).values())
+    assert ends == [{0: 1}]
+
+    # The dashboard joins later, so it must find the end anew.
+    live.send([(1, 100), (1, 100), (None, 100)], seqs=[2, 2, 3])
+    application.catch_up()
+    live.send([(1, 200)])
+    counts = application.catch_up().count_outputs()
+    assert ends == [{0: 1}, {0: 3}]
+    assert rows(counts) == [(0, 1, 1, 0, 0, 1), (1, 1, 3, 0, 1, 3)]
+    scans = counts._jdf.queryExecution().optimizedPlan().collectLeaves().toString()
+    assert scans.count("window_ms") == 1
+
+
 def test_a_fast_clock_closes_only_its_own_windows_and_never_a_backlog(spark, tmp_path):
     live, job = LiveTopic(spark, tmp_path / "topic"), WindowStatistics(spark, tmp_path / "output")
     live.send([(1, 600_000), (2, 9_999)])
