stream_gesture_position_join: sum up a batch's points only once

Symptom: The join read almost twice as many rows as its two topics hold.
Evidence: A batch wrote its 987,699 instants to the history, read nearly all of them back and grouped them by source and millisecond a second time. Its gestures were picked out of the whole batch five times.
Fix: A batch keeps its instants and gestures until it ends and joins them directly. Only instants of earlier batches are read from the history and merged, and a replayed batch still counts each point once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 532 -> 541 s, shuffle 1.11 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.68 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 1576 -> 1595 s, shuffle 6.77 -> 5.63 GB, spill 0.42 -> 1.45 GB, read 25.14 -> 16.10 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 909 -> 1057 MB; with hot keys, at 1 GB of input CPU 540 -> 546 s, shuffle 1.05 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.68 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointrail.defaults import WINDOW_MS
@@ -52,47 +52,38 @@ def instants(points: DataFrame) -> DataFrame:
     return points.groupBy("source_id", "ts_ms").agg(F.count("*").alias("n_points"), *bounding_box())
 
 
+def merged_instants(moments: DataFrame) -> DataFrame:
+    """One row per source and millisecond out of several results of :func:`instants`."""
+    n_points = F.sum("n_points").alias("n_points")
+    return moments.groupBy("source_id", "ts_ms").agg(n_points, *merged_box())
+
+
 def drawing_areas(gestures: DataFrame, moments: DataFrame, span_ms: int = WINDOW_MS) -> DataFrame:
     """Add the count and bounding box of the source's points in the ``span_ms`` up to ``ts_ms``.
 
     The points come as ``moments``, the result of :func:`instants`. With time cut into blocks of
     ``span_ms``, a span is the end of one block and the start of the next (van Herk, 1992). Running
-    aggregates from either end of each block answer all spans in linear time, and a block has at
-    most one row per millisecond.
+    aggregates from either end of each block answer all spans in linear time. Beside its moments, a
+    block has at most two rows per millisecond, which mark the edges of spans.
     """
-    now = F.col("ts_ms")
-    marks = union_all(
-        [
-            moments,
-            gestures.select("source_id", "ts_ms", F.lit(True).alias("ends_span")),
-            gestures.select(
-                "source_id", (now - span_ms).alias("ts_ms"), F.lit(True).alias("precedes_span")
-            ),
-        ]
-    )
-    ticks = marks.groupBy("source_id", "ts_ms").agg(
-        F.sum("n_points").alias("n_points"),
-        *merged_box(),
-        F.max("ends_span").alias("ends_span"),
-        F.max("precedes_span").alias("precedes_span"),
-    )
-    block = Window.partitionBy("source_id", "block_ms")
-    up_to_here = block.orderBy(now).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after_here = block.orderBy(now.desc()).rowsBetween(Window.unboundedPreceding, -1)
-
-    def part(span_end: Column, frame: WindowSpec) -> Column:
-        measures = (merge(name).over(frame).alias(name) for name, merge in _MEASURES.items())
-        return F.struct(span_end.alias("ts_ms"), *measures)
+    now, end = F.col("ts_ms"), F.col("end_ms")
+    spans = gestures.select("source_id", now.alias("end_ms")).distinct()
+    marks = spans.withColumn("ts_ms", F.explode(F.array(end - span_ms, end)))
 
-    parts = F.array(
-        F.when(F.col("ends_span"), part(now, up_to_here)),
-        F.when(F.col("precedes_span"), part(now + span_ms, after_here)),
-    )
+    # A moment has no end_ms, so it counts as earlier than the marks of its own millisecond.
+    block = Window.partitionBy("source_id", "block_ms")
+    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to_here, after_here = so_far.orderBy(now, end), so_far.orderBy(now.desc(), end.desc())
+    parts = {
+        name: F.when(now == end, fold(name).over(up_to_here)).otherwise(fold(name).over(after_here))
+        for name, fold in _MEASURES.items()
+    }
     areas = (
-        ticks.withColumn("block_ms", floor_to(now, span_ms))
-        .select("source_id", F.array_compact(parts).alias("parts"))
-        .select("source_id", F.inline("parts"))
-        .groupBy("source_id", "ts_ms")
+        union_all([moments, marks])
+        .withColumn("block_ms", floor_to(now, span_ms))
+        .withColumns(parts)
+        .where(end.isNotNull())
+        .groupBy("source_id", end.alias("ts_ms"))
         .agg(F.zeroifnull(F.sum("n_points")).alias("n_points"), *merged_box())
     )
     return gestures.join(areas, ["source_id", "ts_ms"], "left")

@@ -13,7 +13,7 @@ from pointrail.functions.payloads import GESTURE_MESSAGE_TYPE
 from pointrail.functions.times import floor_div
 from pointrail.operators import decoding
 from pointrail.operators.detection import detect_gestures, first_matches
-from pointrail.operators.gesture_places import drawing_areas, instants
+from pointrail.operators.gesture_places import drawing_areas, instants, merged_instants
 from pointrail.operators.points import SOURCE
 from pointrail.operators.templates import Template, calibrated_templates, literal_templates
 from pointrail.plans.joins import union_all
@@ -172,20 +172,29 @@ class GestureAreas(StreamJob):
         gestures = messages.where(F.col("topic") == "gestures").select(
             F.col("seq").alias("gesture_seq"), "source_id", "gesture", "ts_ms"
         )
-        self.instants.append(instants(points), tag)
         if self.areas.has_commits(before=tag):
             touched = self.areas.read(tag, lambda areas: self._within_span(areas, points, side=1))
             gestures = gestures.union(touched.select(*gestures.columns))
-        known = self._within_span(self.instants, gestures, side=-1)
-        self.areas.write(drawing_areas(gestures.distinct(), known, self.span_ms), tag)
+        # In a replay, the history may hold the batch's points already.
+        is_stored = self.instants.has_written(tag)
+        with cached(gestures), cached(instants(points)) as arrived:
+            known = merged_instants(self._within_span(self.instants, gestures, side=-1))
+            if not is_stored:
+                known = known.unionByName(self._in_blocks(arrived, gestures, side=-1))
+            self.areas.write(drawing_areas(gestures.distinct(), known, self.span_ms), tag)
+            # This comes last because it may merge the files from which the history was read.
+            self.instants.append(arrived, tag)
 
     def _within_span(self, stored: DataFrame | DayTable, fresh: DataFrame, side: int) -> DataFrame:
-        """The stored rows in a fresh row's block of time, or in the block to one ``side``."""
+        """:meth:`_in_blocks` for a stored table, of which only the times nearby are read."""
+        return self._in_blocks(near_in_time(stored, "ts_ms", fresh, self.span_ms), fresh, side)
+
+    def _in_blocks(self, rows: DataFrame, fresh: DataFrame, side: int) -> DataFrame:
+        """The ``rows`` in a fresh row's block of time, or in the block to one ``side``."""
         block = floor_div(F.col("ts_ms"), self.span_ms)
         wanted = F.explode(F.array(block, block + side)).alias("block")
         return (
-            near_in_time(stored, "ts_ms", fresh, self.span_ms)
-            .withColumn("block", block)
+            rows.withColumn("block", block)
             .join(fresh.select("source_id", wanted).distinct(), ["source_id", "block"], "left_semi")
             .drop("block")
         )
