@@ -107,7 +107,8 @@ def daily_contents(archive: ArchiveTable) -> DataFrame:
         F.max("id").alias("max_id"),
         F.count_if(is_complete()).alias("n_points"),
     )
-    stepped = steps(complete_points(rows), TIME_ORDER, keys)
+    counts = stored(counts, "daily-counts")
+    stepped = steps(complete_points(rows), TIME_ORDER, keys, sizes=counts.select("n_points"))
     distances = stepped.groupBy(*keys).agg(F.sum("step").alias("distance"))
     return counts.join(distances, keys, "left").fillna({"distance": 0.0})
 

@@ -59,9 +59,17 @@ def with_steps(points: DataFrame, slicing: Slicing, **neighbours: Column) -> Dat
     return slicing.with_neighbours(points, previous | neighbours, **step)
 
 
-def steps(points: DataFrame, order: Sequence[str], keys: Sequence[str] = SOURCE) -> DataFrame:
-    """:func:`with_steps` for callers that need nothing else from the order."""
-    return with_steps(points, Slicing.plan(points, keys, order, before=1))
+def steps(
+    points: DataFrame,
+    order: Sequence[str],
+    keys: Sequence[str] = SOURCE,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`with_steps` for callers that need nothing else from the order.
+
+    ``sizes`` are those of :meth:`Slicing.plan`.
+    """
+    return with_steps(points, Slicing.plan(points, keys, order, before=1, sizes=sizes))
 
 
 def within(gap_ms: int) -> Column:

@@ -71,12 +71,14 @@ class Slicing:
         *,
         before: int = 0,
         after: int = 0,
+        sizes: DataFrame | None = None,
     ) -> Slicing:
         """Measure the groups of ``rows`` and choose cuts for the oversized ones.
 
         ``keys`` and ``order`` name number or string columns; no keys means one global order.
         ``before`` and ``after`` are how many neighbours each row must be able to see. The result
-        fits any table that holds all the (keys, order) values of ``rows``.
+        fits any table that holds all the (keys, order) values of ``rows``. A caller that has
+        counted the groups already spares a scan by giving ``sizes``, one column of those counts.
         """
         spark = rows.sparkSession
         places = rows.select(*keys, *order)
@@ -86,7 +88,8 @@ class Slicing:
         if estimated_bytes(places) <= min_rows * unmeasured:
             return uncut
 
-        total, largest = places.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+        sizes = places.groupBy(*keys).count() if sizes is None else sizes.toDF("count")
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
         uncut = replace(uncut, largest_group=largest or 0)
         max_slices = min(_MAX_SLICES, _SLICES_PER_TASK * parallelism(spark))
         slice_rows = max(min_rows, (total or 0) // max_slices)

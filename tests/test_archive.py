@@ -8,12 +8,13 @@ from pyspark.sql import DataFrameReader
 
 from pointrail.operators import maintenance
 from pointrail.plans.literals import local_table
+from pointrail.plans.slicing import SLICE_ROWS_SETTING
 from pointrail.queries import ingest, movement, plain_sql
 from pointrail.sources.archive import Archive
 from pointrail.sources.folders import Folder
 from pointrail.sources.inputs import POSITIONS, SAMPLES, table_path
 from tests.feeding import Feed, fail_after_batch
-from tests.support import assert_rows, assert_same_table, at, open_tables, rows
+from tests.support import assert_rows, assert_same_table, at, open_tables, rows, settings
 
 DAY = 86_400_000
 
@@ -79,6 +80,37 @@ def test_backfill_with_null_keys_repeated_ids_and_nothing_to_merge(spark, tmp_pa
     assert_rows(table.rows(), [(1, 7, at(0), 4, 4)] * 2 + untouched + [(4, None, at(DAY), 5, 5)])
 
 
+def test_the_daily_report_reads_the_archive_twice(spark, tmp_path, monkeypatch):
+    table = Archive(spark, str(tmp_path)).positions
+    stored = [(n, n % 100, at(n), n, 0) for n in range(2_000)]
+    table.load(local_table(spark, stored, POSITIONS))
+    archived, n_read = table.read(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(table, "read", lambda: archived.mapInArrow(counted, archived.schema))
+    # Large enough for its groups to be measured, though none of them needs to be cut.
+    with settings(spark, {SLICE_ROWS_SETTING: 10}):
+        report = rows(maintenance.daily_contents(table), "n_points", "distance")
+    assert report == [(20, 1_900.0)] * 100 and n_read.value == 2 * len(stored)
+
+
+def test_the_daily_report_keeps_null_keys_and_repeated_rows(spark, tmp_path, any_plan):
+    table = Archive(spark, str(tmp_path)).positions
+    assert maintenance.daily_contents(table).isEmpty()
+    busy = [(n, 7, at(n), None if n == 20 else 3 * n, 4 * n) for n in range(41)]
+    odd = [(50, 7, None, 1, 1), (51, None, at(0), 0, 0), (52, None, at(1), 3, 4)]
+    table.load(local_table(spark, (busy + odd) * 2, POSITIONS))
+    assert rows(maintenance.daily_contents(table)) == [
+        (7, "2024-01-01", 82, 0, 40, 80, 200.0),
+        (7, "unknown", 2, 50, 50, 0, 0.0),
+        (None, "2024-01-01", 4, 51, 52, 4, 0.0),
+    ]
+
+
 def test_a_write_that_stops_between_any_two_renames_is_completed(spark, tmp_path, monkeypatch):
     table = Archive(spark, str(tmp_path)).positions
     points = local_table(spark, [(n, 7, at(n * DAY), n, n) for n in (1, 2)], POSITIONS)

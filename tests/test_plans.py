@@ -57,6 +57,13 @@ def test_ordinary_groups_are_not_cut(spark):
     assert (slicing.largest_group, slicing.partition) == (3_000, ("key",))
 
 
+def test_hot_groups_are_also_cut_when_their_sizes_are_given(skewed, as_if_huge):
+    sizes = skewed.groupBy("key").agg(F.count("*").alias("n_rows")).select("n_rows")
+    slicing = Slicing.plan(skewed, ["key"], ["place"], before=1, sizes=sizes)
+    assert slicing.largest_group == 3_000
+    assert slicing.assign(skewed).groupBy(*slicing.partition).count().where("count > 300").isEmpty()
+
+
 def test_numbering_an_empty_table(skewed, any_plan):
     assert numbered(skewed.where("value > 5000"), [], ["place"], "number").isEmpty()
 
